@@ -24,6 +24,9 @@ IGNORED_PUNCTUATION = "#',."
 STRAIGHT_QUOTES = {"‘": "'", "’": "'", "“": '"', "”": '"'}
 EXPANSIONS = {"ß": "ss", "…": "..."}
 
+# Noise is matched first and not captured, so that no term is found inside it.
+_TERM_OR_NOISE = r"\Art (?=@)|https?:\S*|[@&]\w+|#?\w++\.{3}(?= http|\z)|(#\w+|[a-z]\w+)|\w+"
+
 # Code points to search: the blocks with Latin letters, and the planes with combining marks.
 _LATIN_BLOCKS = range(0x80, 0x2200)
 _MARK_PLANES = (range(0x20000), range(0xE0000, 0xE1000))
@@ -108,3 +111,12 @@ def is_hashtag(token: Column | str) -> Column:
 def is_retweet(text: Column | str) -> Column:
     """Whether a text passes on another account's post."""
     return F.startswith(text, F.lit(RETWEET_PREFIX))
+
+
+def content_terms(text: Column | str) -> Column:
+    """The distinct words and hashtags that say what a text is about, folded and sorted.
+
+    Links, account names, the retweet marker, HTML entities and a cut-off last word are left out.
+    """
+    found = F.regexp_extract_all(word_form(text), F.lit(_TERM_OR_NOISE), 1)
+    return F.sort_array(F.array_remove(F.array_distinct(found), ""))

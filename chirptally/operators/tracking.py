@@ -54,6 +54,12 @@ class Subscriptions:
         """One row per input row and profile that tracks it, with the ``keywords`` that hit."""
         return self.hits(rows).where("size(keywords) > 0").drop("exact")
 
+    def words_by_profile(self) -> dict[str, list[str]]:
+        """Each profile's distinct keywords in lower case, for lists short enough to hold."""
+        if not self._few:
+            raise ValueError(f"over {MAX_INLINE_KEYWORDS} keywords: choose fewer profiles")
+        return {profile: _lower_case(listed) for profile, listed in self._spellings.items()}
+
     def _compiled_hits(self, rows: DataFrame) -> DataFrame:
         spellings = sorted(set().union(*self._spellings.values()))
         # The plain search rules out most texts before the slower pattern has to run.

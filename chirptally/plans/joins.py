@@ -32,25 +32,33 @@ def join_lookup(
     """
     if fits_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    salting = Salting(rows, on)
+    return salting.scatter(rows).join(salting.copy(lookup), salting.keys, how).drop("_salt")
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """A shuffle join that scatters the rows of hot keys and copies their lookup rows to match.
+class Salting:
+    """Prepares both sides of a shuffle join on ``keys`` so that hot keys use many tasks.
 
-    One pass in bounded space finds at most ``1 / HOT_SHARE`` candidates for hot keys. They only
-    affect where rows meet, never the result. The salt is a hash of the row and its partition, so
-    exact copies are scattered too, and a retried task sends each row where it went before.
+    One pass over ``rows`` in bounded space finds at most ``1 / HOT_SHARE`` candidates for hot
+    keys. They only affect where rows meet, never the result.
     """
-    key = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
-    hot = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    if not hot:
-        return rows.join(lookup, list(on), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = f"IF({key} IN ({', '.join(f'{value}L' for value in hot)}), {partitions}, 1)"
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.expr(spread))
-    scattered = rows.withColumn("_salt", salt)
-    copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {spread} - 1))"))
-    return scattered.join(copied, [*on, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+        self.keys = [*on, "_salt"]
+        key = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+        hot = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+        is_hot = f"{key} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._spread = f"IF({is_hot}, {partitions}, 1)"
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row one salt: a hash of the row and its partition.
+
+        Exact copies are thus scattered too, and a retried task sends each row where it went before.
+        """
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.expr(self._spread))
+        return rows.withColumn("_salt", salt)
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each lookup row for every salt that its key can have."""
+        return lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {self._spread} - 1))"))

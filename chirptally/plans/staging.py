@@ -20,6 +20,9 @@ from chirptally.sources.folders import OwnFolder, scratch_folder
 # Room for one value in a row in memory, not counting the characters of a string.
 FIELD_BYTES = 16
 
+# Less than this is not worth a task of its own, nor the shuffles that more tasks would need.
+_MIN_TASK_BYTES = 4 << 20
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("staging_scope", default=None)
 
 
@@ -53,9 +56,10 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     ).write.parquet(folder.path)
     observed = dict(observation.get)
     rows, size = observed.pop("_rows"), observed.pop("_bytes")
+    written = spark.read.schema(schema).parquet(folder.path)
     if not all(isinstance(field.dataType, AtomicType) for field in schema):
-        size = math.inf
-    return Staged(spark.read.schema(schema).parquet(folder.path), rows, size, observed, folder)
+        return Staged(written, rows, math.inf, observed, folder)
+    return Staged(written.coalesce(size // _MIN_TASK_BYTES + 1), rows, size, observed, folder)
 
 
 @contextmanager

@@ -9,9 +9,11 @@ from chirptally.queries import (
     audience,
     feed,
     feed_streams,
+    graphs,
     hashtags,
     maintenance,
     mentions,
+    models,
     series,
     text,
     tweet_streams,
@@ -29,6 +31,8 @@ _MODULES = (
     audience,
     maintenance,
     tweet_streams,
+    graphs,
+    models,
 )
 
 
