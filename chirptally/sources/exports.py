@@ -22,6 +22,8 @@ CSV = FileFormat(
 
 JSON = FileFormat("json", {"mode": "FAILFAST"})
 
+FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON)}
+
 
 class Export:
     """One table as Parquet, CSV and JSON, each in its own folder under ``path``.
@@ -32,10 +34,8 @@ class Export:
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.copies = {
-            file_format.name: StoredTable(
-                spark, f"{path}/{file_format.name}", schema, file_format=file_format
-            )
-            for file_format in (PARQUET, CSV, JSON)
+            name: StoredTable(spark, f"{path}/{name}", schema, file_format=file_format)
+            for name, file_format in FORMATS.items()
         }
 
     def write(self, rows: DataFrame) -> None:
