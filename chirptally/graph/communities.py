@@ -17,7 +17,8 @@ from chirptally.plans.joins import join_lookup
 from chirptally.plans.ranking import top_per_group
 from chirptally.plans.staging import Staged, stage
 
-# Neighbours that move at the same time can trade places forever, so only some may in each sweep.
+# Neighbours that move at the same time can trade places forever, so only some may in each turn.
+# Two turns in a row give every node a chance.
 _MOVING_PERCENT = 65
 
 # Collapsing stops once a level leaves this share of its nodes where they were.
@@ -54,14 +55,14 @@ def louvain(edges: DataFrame, final_sweeps: int = 2) -> Staged:
     """Rows ``(node, degree, community)`` for the edges ``(source, target, weight)``, undirected."""
     ground = _Level.of(both_directions(edges))
     assignment = _merge_upwards(ground)
-    for seed in range(1, final_sweeps + 1):
-        assignment = _sweep(ground, assignment, seed)
+    for turn in range(1, final_sweeps + 1):
+        assignment = _sweep(ground, assignment, turn)
     return assignment
 
 
 def _merge_upwards(level: _Level) -> Staged:
     """Group a level's nodes, and their groups in turn for as long as that merges many."""
-    merged = _sweep(level, _sweep(level, level.singletons, None), seed=0)
+    merged = _sweep(level, _sweep(level, level.singletons, None), turn=0)
     if merged.metrics["unmoved"] >= _SETTLED_SHARE * merged.rows:
         return merged
     coarser = _Level.of(_between_communities(level.edges, merged))
@@ -73,10 +74,10 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
 
 
-def _sweep(level: _Level, current: Staged, seed: int | None) -> Staged:
+def _sweep(level: _Level, current: Staged, turn: int | None) -> Staged:
     """Move nodes to their best neighbouring community.
 
-    ``seed`` picks the nodes that may move. Without one all may, but only towards heavier nodes,
+    ``turn`` picks the nodes that may move. Without one all may, but only towards heavier nodes,
     which is safe while every community is a single node.
     """
     volumes = current.frame.groupBy("community").agg(F.expr("sum(degree) AS volume"))
@@ -84,14 +85,14 @@ def _sweep(level: _Level, current: Staged, seed: int | None) -> Staged:
         "node AS target", "community", "volume"
     )
     pulls = join_lookup(level.pulls, targets, ["target"], current.size)
-    if seed is None:
+    if turn is None:
         pulls = pulls.where("volume > degree OR volume = degree AND community >= source")
     gains = pulls.groupBy("source", "degree", "community", "volume").agg(
         F.expr(f"sum(weight) - degree * volume / {level.volume}D AS gain"),
         F.expr("bool_or(source = target) AS own"),
     )
-    draw = f"pmod(xxhash64(source, degree, {seed}), 100)"
-    moves = "true" if seed is None else f"{draw} < {_MOVING_PERCENT}"
+    draw = f"pmod(bigint(hash(source, degree)) + 50 * {turn}, 100)"
+    moves = "true" if turn is None else f"{draw} < {_MOVING_PERCENT}"
     best = F.expr(f"max_by(community, struct(IF({moves}, gain, 0), own, community)) AS community")
     moved = gains.groupBy(F.expr("source AS node"), "degree").agg(best)
     return stage(moved, unmoved=F.expr("count_if(community = node)"))

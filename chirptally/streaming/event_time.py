@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirptally.functions.text import is_hashtag, tokens
 from chirptally.functions.times import event_ms, event_window
 from chirptally.operators.dictionary import EntityDictionary
-from chirptally.operators.hashtags import count_hashtags, hashtag_occurrences
+from chirptally.operators.hashtags import count_hashtags
 from chirptally.operators.lateness import with_event_time
 from chirptally.operators.mentions import count_mentions
 from chirptally.sources.stored import StoredTable, sum_by
@@ -25,8 +26,12 @@ def watermarked_hashtag_counts(
     has been seen, and later tweets are dropped. :class:`HashtagCounts` drops none.
     """
     timed = with_event_time(tweets).select(F.timestamp_millis("event_ms").alias("written"), "text")
+    # Texts are not filtered before they are split: Spark would run that filter ahead of the
+    # watermark, and tweets without hashtags would no longer advance it.
     return (
-        hashtag_occurrences(timed.withWatermark("written", f"{delay_seconds} seconds"))
+        timed.withWatermark("written", f"{delay_seconds} seconds")
+        .withColumn("hashtag", F.explode(tokens("text")))
+        .where(is_hashtag("hashtag"))
         .groupBy(F.window("written", f"{window_seconds} seconds"), "hashtag")
         .count()
         .selectExpr("unix_seconds(window.start) AS window_start", "hashtag", "count")

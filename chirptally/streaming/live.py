@@ -15,36 +15,29 @@ def run_live_report(receiver: Receiver, lines: DataFrame, interval_seconds: floa
     """Run ``receiver`` for one report's cycles and write the final tables.
 
     ``lines`` must be stamped with the wall clock, as those of ``socket_lines`` and ``file_lines``
-    are. The first cycle is the window of the first line counted; the session waits for that line.
+    are. The first cycle is the window of the first line counted. If none comes for as long as a
+    report lasts, the session ends with empty tables.
     """
+    if receiver.counts.next_load() > 0:
+        raise ValueError(f"{receiver.folder} holds an earlier session; a live one needs a new folder")
+    length = receiver.profile.report_seconds
+    origin = int(time.time())
     query = receiver.start(lines, interval_seconds)
     try:
-        origin = _await_first_window(query, receiver)
-        if origin is None:
-            return
-        end = origin + receiver.profile.report_seconds
-        while not query.awaitTermination(_POLL_SECONDS):
-            if time.time() >= end + interval_seconds and _has_read_up_to(query, end):
-                break
+        _read_up_to(query, origin + length, interval_seconds)
+        if (first_window := receiver.first_window()) is not None:
+            origin = first_window
+            _read_up_to(query, origin + length, interval_seconds)
     finally:
         query.stop()
-    receiver.write_reports(origin, until=end)
+    receiver.write_reports(origin, until=origin + length)
 
 
-def _await_first_window(query: StreamingQuery, receiver: Receiver) -> int | None:
-    """Wait until a line has been counted; ``None`` if the query is stopped before that."""
-    batches_seen = 0
+def _read_up_to(query: StreamingQuery, moment: int, interval_seconds: float) -> None:
+    """Wait until all lines received before ``moment`` are stored, or the query is stopped."""
     while not query.awaitTermination(_POLL_SECONDS):
-        if (batches := receiver.counts.next_load()) > batches_seen:
-            batches_seen = batches
-            if (first := receiver.first_window()) is not None:
-                return first
-    return None
-
-
-def _has_read_up_to(query: StreamingQuery, moment: int) -> bool:
-    """Whether nothing is waiting, or a batch that began after ``moment`` has finished."""
-    if not query.status["isDataAvailable"]:
-        return True
-    progress = query.lastProgress
-    return progress is not None and datetime.fromisoformat(progress.timestamp).timestamp() >= moment
+        if time.time() < moment + interval_seconds or (progress := query.lastProgress) is None:
+            continue
+        last_batch_began = datetime.fromisoformat(progress.timestamp).timestamp()
+        if last_batch_began >= moment or not query.status["isDataAvailable"]:
+            return
