@@ -105,8 +105,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def append_rows(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one more file to a table."""
+    """Add one more file to a table, in such a way that a running stream never sees half of it."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    path = table / f"part-{len(list(table.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema(_SCHEMAS[name])), path)
+    hidden = table / "_incoming"
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(_SCHEMAS[name])), hidden)
+    hidden.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
