@@ -25,7 +25,9 @@ STRAIGHT_QUOTES = {"‘": "'", "’": "'", "“": '"', "”": '"'}
 EXPANSIONS = {"ß": "ss", "…": "..."}
 
 # Noise is matched first and not captured, so that no term is found inside it.
-_TERM_OR_NOISE = r"\Art (?=@)|https?:\S*|[@&]\w+|#?\w++\.{3}(?= http|\z)|(#\w+|[a-z]\w+)|\w+"
+_NOISE = r"\Art (?=@)|https?:\S*|[@&]\w+"
+_CUT_OFF = r"\.{3}(?: http|\z)"
+_TERM_OR_NOISE = rf"(?:{_NOISE}|([#a-z]\w++)(?!{_CUT_OFF})|\w+) ?"
 
 # Code points to search: the blocks with Latin letters, and the planes with combining marks.
 _LATIN_BLOCKS = range(0x80, 0x2200)

@@ -71,7 +71,8 @@ def _merge_upwards(level: _Level) -> Staged:
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each weighted edge once from each of its ends."""
-    return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
+    ends = "stack(2, source, target, target, source) AS (source, target)"
+    return edges.selectExpr(ends, "weight")
 
 
 def _sweep(level: _Level, current: Staged, turn: int | None) -> Staged:
@@ -142,7 +143,9 @@ def describe_camps(tweets: DataFrame, edges: DataFrame, hashtag_limit: int) -> D
     )
 
 
-def _typical_hashtags(tweets: DataFrame, members: Staged, camps: DataFrame, limit: int) -> DataFrame:
+def _typical_hashtags(
+    tweets: DataFrame, members: Staged, camps: DataFrame, limit: int
+) -> DataFrame:
     """Per community, the hashtags that most exceed their usual share of users.
 
     Users are counted, not uses, and only in their own posts, so that neither one prolific account

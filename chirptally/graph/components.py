@@ -15,11 +15,12 @@ from chirptally.plans.staging import Staged, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Per ``node``: its ``component``, named by its least node, that one's ``size``, its ``degree``.
+    """Rows ``(node, component, size, degree)``; a component is named after its least node.
 
     ``edges`` has one row ``(source, target)`` per undirected edge between different nodes.
     """
-    links = stage(edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low"))
+    ordered = ["greatest(source, target) AS high", "least(source, target) AS low"]
+    links = stage(edges.selectExpr(*ordered))
     stars = _contract_to_stars(links)
     sizes = stars.frame.groupBy("low").agg(F.expr("count(1) + 1 AS size"))
     members = join_lookup(stars.frame, sizes, ["low"], stars.size).select("high", "low", "size")

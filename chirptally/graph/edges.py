@@ -9,8 +9,8 @@ from chirptally.operators.cooccurrence import cooccurrence
 
 def mention_edges(tweets: DataFrame) -> DataFrame:
     """One edge from an account to each other account that it mentions, answers or retweets."""
-    mentions = tweets.selectExpr("user_id AS source", "explode(entities.user_mentions.id) AS target")
-    return mentions.where("source != target").distinct()
+    target = "explode(entities.user_mentions.id) AS target"
+    return tweets.selectExpr("user_id AS source", target).where("source != target").distinct()
 
 
 def retweet_edges(tweets: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from chirptally.plans.joins import Salting, fits_broadcast, join_lookup
 from chirptally.plans.staging import Staged, cached, stage
 
+Step = Callable[[DataFrame], DataFrame]
+
 # Steps are chained into one Spark query, and written out after this many.
 _STEPS_PER_STAGE = 4
 
@@ -35,8 +37,9 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     flow = nodes.frame.selectExpr("node", "1D AS flow")
     flows = nodes.frame.selectExpr("node", "1D AS flow", "0 AS step", "in_degree")
     totals = [float(max(nodes.rows, 1))]
-    with _stepping_along(weighted) as advance:
-        for first in range(1, iterations + 1, _STEPS_PER_STAGE):
+    firsts = range(1, iterations + 1, _STEPS_PER_STAGE)
+    with _stepping_along(weighted, stages=len(firsts)) as advance:
+        for first in firsts:
             steps = range(first, min(first + _STEPS_PER_STAGE, iterations + 1))
             staged = _stage_steps(flow, steps, advance)
             totals += [staged.metrics[f"total_{step}"] or 0.0 for step in steps]
@@ -58,7 +61,7 @@ def _flow_weights(totals: list[float]) -> list[float]:
     return weights
 
 
-def _stage_steps(flow: DataFrame, steps: range, advance: Callable[[DataFrame], DataFrame]) -> Staged:
+def _stage_steps(flow: DataFrame, steps: range, advance: Step) -> Staged:
     flows = flow.withColumn("step", F.lit(0)).limit(0)
     for step in steps:
         flow = advance(flow)
@@ -68,15 +71,15 @@ def _stage_steps(flow: DataFrame, steps: range, advance: Callable[[DataFrame], D
 
 
 @contextmanager
-def _stepping_along(weighted: Staged) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that moves a flow one step. The edges are broadcast or else shuffled only once."""
+def _stepping_along(weighted: Staged, stages: int) -> Iterator[Step]:
+    """A function that moves a flow one step. Edges are broadcast per stage, or shuffled once."""
 
     def collect_flow(moved: DataFrame) -> DataFrame:
         return moved.groupBy("target").agg(F.expr("sum(flow * share)")).toDF("node", "flow")
 
-    # Stated here, these filters make a step's plan the same for both its readers, who then share it.
+    # Spark would add these filters for only one of a step's two readers, and compute it twice.
     edges = weighted.frame.where("source IS NOT NULL AND target IS NOT NULL")
-    if fits_broadcast(edges.sparkSession, weighted.size):
+    if fits_broadcast(edges.sparkSession, weighted.size * stages):
         copied = F.broadcast(edges)
         yield lambda flow: collect_flow(flow.toDF("source", "flow").join(copied, "source"))
         return

@@ -41,8 +41,8 @@ def reply_threads(tweets: DataFrame) -> DataFrame:
 def _follow_to_roots(replies: DataFrame, size: int) -> DataFrame:
     """Rows ``(id, root_id, depth)``. A reply that has found its root is not written again."""
     jumps = _BROADCAST_JUMPS if fits_broadcast(replies.sparkSession, size) else 1
-    known = climbing = replies.selectExpr("id", "parent AS root_id", "1L AS depth", "false AS settled")
-    settled = None
+    known = replies.selectExpr("id", "parent AS root_id", "1L AS depth", "false AS settled")
+    climbing, settled = known, None
     while True:
         ancestors = known.toDF("root_id", "further", "distance", "ends")
         for _ in range(jumps):

@@ -5,18 +5,15 @@ from pyspark.sql import functions as F
 
 from chirptally.functions.text import is_retweet, match_form, word_runs, words
 from chirptally.operators.dictionary import EntityDictionary
+from chirptally.plans.ranking import strict_leaders
 from chirptally.plans.staging import stage
 
 
 def tone_examples(tweets: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every tweet, labelled with the tone that most of its distinct ratings agree on, if any."""
     votes = ratings.where("tone IS NOT NULL").distinct().groupBy("tweet_id", "tone").count()
-    # Breaking ties both ways gives the same tone only if there is no tie.
-    winners = votes.groupBy(F.expr("tweet_id AS id")).agg(
-        F.expr("max_by(tone, struct(count, tone)) AS label"),
-        F.expr("min_by(tone, struct(-count, tone)) AS rival"),
-    )
-    labelled = _one_text_per_id(tweets).join(winners.where("label = rival"), "id", "left")
+    labels = strict_leaders(votes, ["tweet_id"], "tone", "count").toDF("id", "label", "votes")
+    labelled = _one_text_per_id(tweets).join(labels, "id", "left")
     return labelled.select("id", words("text").alias("words"), "label")
 
 

@@ -1,15 +1,27 @@
 """One-step forecasts of each entity's mentions, by ridge regression on its recent windows."""
 
-import numpy as np
-import pandas as pd
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirptally.operators.dictionary import EntityDictionary
 from chirptally.operators.series import Timeline
+from chirptally.plans.columns import with_column_once
 from chirptally.plans.joins import broadcast_if_small
 from chirptally.plans.staging import stage
 
+# Gauss-Jordan elimination of rows that end in their right-hand side. The penalty makes the system
+# positive definite, so no pivot is zero and none needs to be searched for.
+_SOLVE_EQUATIONS = """aggregate(
+    sequence(0, size(equations) - 1),
+    equations,
+    (rows, p) -> transform(rows, (row, i) -> zip_with(
+        row, rows[p], (x, y) -> IF(i = p, x / rows[p][p], x - row[p] * y / rows[p][p])
+    )),
+    rows -> transform(rows, row -> element_at(row, -1))
+)"""
+
 
 def forecast_mentions(
     counts: DataFrame,
@@ -35,7 +47,7 @@ def forecast_mentions(
     models = _fit(training, lags, max(examples, 1), penalty)
 
     tested = timeline.windows(counts.sparkSession, first_test if examples > 0 else timeline.length)
-    terms = "".join(f" + model[{lag}] * lag_{lag}" for lag in range(1, lags + 1))
+    terms = "".join(f" + weights[{lag - 1}] * lag_{lag}" for lag in range(1, lags + 1))
     return (
         dictionary.for_each_entity(tested)
         .join(lagged, ["entity", "window_start"], "left")
@@ -45,13 +57,13 @@ def forecast_mentions(
             "entity",
             "window_start",
             "lag_0 AS mentions",
-            f"coalesce(model[0]{terms}, 0D) AS forecast",
+            f"coalesce(constant{terms}, 0D) AS forecast",
         )
     )
 
 
 def _with_lags(counts: DataFrame, lags: int, window_seconds: int) -> DataFrame:
-    """Per entity and window, ``lag_k``: its mentions k windows earlier. All-zero rows are absent."""
+    """Per entity and window, ``lag_k``: its mentions k windows earlier, unless all are zero."""
     shifted = counts.withColumn("lag", F.expr(f"explode(sequence(0, {lags}))"))
     later_window = F.expr(f"window_start + lag * {window_seconds} AS window_start")
     return shifted.groupBy("entity", later_window).agg(
@@ -60,28 +72,28 @@ def _with_lags(counts: DataFrame, lags: int, window_seconds: int) -> DataFrame:
 
 
 def _fit(training: DataFrame, lags: int, examples: int, penalty: float) -> DataFrame:
-    """Per entity, ``model``: the constant, then the weight of each lag.
+    """Per entity, the ``constant`` and the ``weights`` of the lags.
 
     Spark reduces the series to exact sums and centred sums of products, to which the absent
     all-zero rows add nothing. What is left is one small linear system per entity.
     """
-    values = [f"CAST(lag_{lag} AS DECIMAL(14, 0))" for lag in range(lags + 1)]
-    means = [f"double(sum({value})) / {examples}" for value in values]
-    scatter = [
-        f"double({examples} * sum({a} * {b}) - sum({a}) * sum({b})) / {examples}"
-        for a, b in (sorted((row, column)) for row in values[1:] for column in values)
-    ]
+    target, *inputs = (f"CAST(lag_{lag} AS DECIMAL(14, 0))" for lag in range(lags + 1))
+
+    def coefficient(row: str, column: str) -> str:
+        a, b = sorted((row, column))
+        centred = f"double({examples} * sum({a} * {b}) - sum({a}) * sum({b})) / {examples}"
+        return f"{centred} + {penalty}D" if row == column else centred
+
+    equations = _array(_array(coefficient(a, b) for b in [*inputs, target]) for a in inputs)
     moments = training.groupBy("entity").agg(
-        F.expr(f"array({', '.join(means)}) AS means"),
-        F.expr(f"array({', '.join(scatter)}) AS scatter"),
+        F.expr(f"double(sum({target})) / {examples} AS mean"),
+        F.expr(f"{_array(f'double(sum({value})) / {examples}' for value in inputs)} AS means"),
+        F.expr(f"{equations} AS equations"),
     )
+    explained = "aggregate(zip_with(weights, means, (w, m) -> w * m), 0D, (sum, x) -> sum + x)"
+    solved = with_column_once(moments, "weights", F.expr(_SOLVE_EQUATIONS))
+    return solved.selectExpr("entity", "weights", f"mean - {explained} AS constant")
 
-    @F.pandas_udf("array<double>")
-    def solve(means: pd.Series, scatter: pd.Series) -> pd.Series:
-        centre = np.stack(means)
-        system = np.stack(scatter).reshape(-1, lags, lags + 1)
-        weights = np.linalg.solve(system[:, :, 1:] + penalty * np.eye(lags), system[:, :, :1])
-        constant = centre[:, 0] - (centre[:, 1:] * weights[:, :, 0]).sum(axis=1)
-        return pd.Series(list(np.column_stack([constant, weights[:, :, 0]])))
 
-    return moments.select("entity", solve("means", "scatter").alias("model"))
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"

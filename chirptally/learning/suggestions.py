@@ -9,7 +9,7 @@ fixed number, and never with each other.
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirptally.functions.text import content_terms
@@ -53,25 +53,23 @@ def similar_terms(posts: Staged, names: list[str], min_texts: int) -> DataFrame:
 
 def _association(posts: Staged, frequencies: Staged, contexts: list[str]) -> DataFrame:
     """Terms that meet a ``context`` more often than chance, with ``count`` and ``strength``."""
-    present = F.array_intersect(_terms_literal(contexts), "terms")
+    quoted = ", ".join(f"'{context}'" for context in contexts) or "NULL"
     meetings = stage(
-        posts.frame.select(F.explode(present).alias("context"), "terms")
+        posts.frame.select(F.explode("terms").alias("context"), "terms")
+        .where(f"context IN ({quoted})")
         .select("context", F.explode("terms").alias("term"))
         .where("context != term")
         .groupBy("context", "term")
         .count()
     ).frame
-    shares = frequencies.frame.selectExpr("term AS context", f"texts / {max(posts.rows, 1)} AS share")
+    share = f"texts / {max(posts.rows, 1)} AS share"
+    shares = frequencies.frame.selectExpr("term AS context", share)
     meetings = join_lookup(meetings, shares, ["context"], frequencies.size)
     meetings = join_lookup(meetings, frequencies.frame, ["term"], frequencies.size)
     strength = F.expr(f"ln((count + {_SMOOTHING}) / (texts * share + {_SMOOTHING}))")
     return meetings.withColumn("strength", strength).where("strength > 0")
 
 
-def _terms_literal(terms: list[str]) -> Column:
-    return F.split(F.lit(" ".join(terms)), " ")
-
-
 def suggest_keywords(
     tweets: DataFrame,
     entities: DataFrame,
@@ -109,10 +107,10 @@ def suggest_keywords(
     proposed = best.frame.withColumn("keyword", F.expr("replace(term, '#')"))
     gains = join_lookup(missed, proposed, ["profile", "keyword"], best.size, "semi")
     gains = gains.groupBy("profile", "keyword").count()
-    owners = entities.selectExpr("profile", "entity", "aliases", "explode(aliases) AS name").distinct()
+    owners = entities.selectExpr("profile", "entity", "aliases", "explode(aliases) AS name")
     return (
         proposed.join(gains, ["profile", "keyword"], "left")
-        .join(owners, ["profile", "name"], "left")
+        .join(owners.distinct(), ["profile", "name"], "left")
         .selectExpr(
             "profile",
             "name",

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirptally.functions.text import content_terms
+from chirptally.functions.text import content_terms, match_form
 from chirptally.functions.times import arrival_window
 from chirptally.operators.dictionary import EntityDictionary
 from chirptally.plans.staging import stage
@@ -146,7 +146,9 @@ def _known_terms(terms: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.
     return texts.to_numpy(), positions.drop_null().to_numpy()
 
 
-def _weigh(log_odds: np.ndarray, text_of: np.ndarray, term_of: np.ndarray, texts: int) -> np.ndarray:
+def _weigh(
+    log_odds: np.ndarray, text_of: np.ndarray, term_of: np.ndarray, texts: int
+) -> np.ndarray:
     """The probability of each topic for each text."""
     scores = _sum_rows(log_odds[term_of], text_of, texts) + log_odds[-1]
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -162,11 +164,10 @@ def topic_volumes(
 ) -> DataFrame:
     """The tweets of each topic per window: in all, and among those that name each entity."""
     texts = tweets.where("text IS NOT NULL").select(arrival_window(window_seconds), "text")
-    assigned = stage(model.assign(texts)).frame
+    assigned = model.assign(texts).withColumn("form", match_form("text"))
     volumes = (
-        dictionary.mentions(assigned)
-        .select("topic", "window_start", "entity")
-        .union(assigned.select("topic", "window_start", F.lit(ALL_ENTITIES)))
+        dictionary.find_and_keep(assigned, "form")
+        .fillna({"entity": ALL_ENTITIES})
         .groupBy("topic", "window_start", "entity")
         .agg(F.expr("count(1) AS n_tweets"))
     )

@@ -7,7 +7,8 @@ from chirptally.functions.text import is_retweet
 from chirptally.functions.times import DAY, HOUR, arrival_window, floor_to
 from chirptally.operators.dictionary import EntityDictionary
 from chirptally.operators.mentions import count_mentions, with_entity_share
-from chirptally.plans.ranking import top_per_group
+from chirptally.plans.ranking import strict_leaders, top_per_group
+from chirptally.plans.running import trailing
 from chirptally.plans.staging import stage
 
 
@@ -86,3 +87,43 @@ def mentions_by_post_kind(tweets: DataFrame, dictionary: EntityDictionary) -> Da
     counts = count_mentions(posts, dictionary, kind.otherwise("original").alias("kind"))
     share = F.try_divide("mentions", F.sum("mentions").over(Window.partitionBy("entity")))
     return counts.select("entity", "kind", "n_tweets", "mentions", share.alias("share"))
+
+
+def account_weighted_share(tweets: DataFrame, dictionary: EntityDictionary) -> DataFrame:
+    """Hourly popularity when each account has one vote, split over the entities that it names.
+
+    ``mention_share`` is the plain share of the same accounts' mentions. Where it is far above
+    ``vote_share``, a few busy accounts are making an entity look popular.
+    """
+    vote = "mentions / sum(mentions) OVER (PARTITION BY hour_start, user_id) AS vote"
+    ballots = _hourly_by_author(tweets, dictionary).selectExpr("*", vote)
+    totals = ballots.groupBy("hour_start", "entity").agg(
+        F.expr("sum(mentions) AS mentions"), F.expr("sum(vote) AS votes")
+    )
+    return totals.selectExpr(
+        "*",
+        "mentions / sum(mentions) OVER (PARTITION BY hour_start) AS mention_share",
+        "votes / sum(votes) OVER (PARTITION BY hour_start) AS vote_share",
+    )
+
+
+def attention_shifts(tweets: DataFrame, dictionary: EntityDictionary) -> DataFrame:
+    """How many ``accounts`` turn from one entity to another, or stay, from one hour to the next.
+
+    An account attends to the entity that it mentions strictly most in an hour.
+    """
+    favourites = strict_leaders(
+        _hourly_by_author(tweets, dictionary), ["user_id", "hour_start"], "entity", "mentions"
+    )
+    before = {"from_entity": F.max("entity")}
+    return (
+        trailing(favourites, ["user_id"], "hour_start", HOUR, before)
+        .where("from_entity IS NOT NULL")
+        .groupBy("hour_start", "from_entity", F.expr("entity AS to_entity"))
+        .agg(F.expr("count(1) AS accounts"))
+    )
+
+
+def _hourly_by_author(tweets: DataFrame, dictionary: EntityDictionary) -> DataFrame:
+    signed = tweets.where("user_id IS NOT NULL")
+    return count_mentions(signed, dictionary, arrival_window(HOUR, "hour_start"), "user_id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirptally.functions.text import word_form, word_runs
+from chirptally.functions.times import HOUR, arrival_window
 from chirptally.operators.dictionary import EntityDictionary
 from chirptally.operators.hashtags import count_hashtags, top_hashtags
 from chirptally.plans.joins import join_lookup
@@ -14,7 +15,19 @@ from chirptally.plans.staging import stage
 def entity_hashtags(tweets: DataFrame, dictionary: EntityDictionary, limit: int) -> DataFrame:
     """The hashtags used most in the tweets that name each entity."""
     tagged = tweets.select("text").where("contains(text, '#')")
-    return top_hashtags(count_hashtags(dictionary.mentions(tagged), "entity"), limit, "entity")
+    return top_hashtags(count_hashtags(dictionary.mentions(tagged), "entity"), limit, ["entity"])
+
+
+def spike_hashtags(
+    tweets: DataFrame, spikes: DataFrame, dictionary: EntityDictionary, seconds: int, limit: int
+) -> DataFrame:
+    """For each spike, the top hashtags of the tweets that name its entity in its window."""
+    keys = ["window_start", "entity"]
+    moments = stage(spikes.select(*keys, "mentions"))
+    tagged = tweets.select(arrival_window(seconds), "text").where("contains(text, '#')")
+    during = join_lookup(tagged, moments.frame, ["window_start"], moments.size, "semi")
+    top = top_hashtags(count_hashtags(dictionary.mentions(during), *keys), limit, keys)
+    return moments.frame.join(top, keys)
 
 
 def context_terms(tweets: DataFrame, dictionary: EntityDictionary, limit: int) -> DataFrame:
@@ -26,31 +39,39 @@ def context_terms(tweets: DataFrame, dictionary: EntityDictionary, limit: int) -
     # The empty word is given to every tweet, so that its counts are the numbers of tweets.
     words = F.array_append(F.array_distinct(word_runs("form")), "")
     forms = tweets.where("text IS NOT NULL").select(word_form("text").alias("form"))
-    posts = forms.withColumn("words", words)
-    about = dictionary.find(posts, "form").where("arrays_overlap(words, aliases)")
-    scoped = about.select("entity", "words").unionByName(
-        posts.select("words"), allowMissingColumns=True
-    )
-    uses = scoped.select("entity", F.explode_outer("words").alias("word"))
-    staged = stage(
-        uses.groupBy("entity", "word").count(),
-        tweets=F.expr("coalesce(max(count), 0)"),
-    )
-    counts = staged.frame
+    scoped = dictionary.find_and_keep(forms.withColumn("words", words), "form")
+    about = scoped.where("entity IS NULL OR arrays_overlap(words, aliases)")
+    uses = about.select("entity", F.explode_outer("words").alias("word"))
+    staged = stage(uses.groupBy("entity", "word").count(), tweets=F.max("count"))
+    counts, all_rows = staged.frame, staged.metrics["tweets"] or 1
 
-    overall = counts.where("entity IS NULL AND word != ''").selectExpr("word", "count AS all_tweets")
-    overall = overall.join(dictionary.find(overall, "word").select("word"), "word", "anti")
+    vocabulary = counts.where("entity IS NULL AND word != ''").drop("entity")
+    with_alias = dictionary.find(vocabulary, "word").select("word")
+    overall = vocabulary.join(with_alias, "word", "anti").withColumnRenamed("count", "all_tweets")
     own = counts.where("entity IS NOT NULL").withColumnRenamed("count", "n_tweets")
     sizes = own.where("word = ''").selectExpr("entity", "n_tweets AS about")
-    scored = (
-        join_lookup(own, sizes, ["entity"], dictionary.size)
-        .join(overall, "word")
-        .selectExpr(
-            "entity",
-            "word",
-            "n_tweets",
-            "all_tweets",
-            f"n_tweets / about - try_divide(all_tweets, {staged.metrics['tweets']}L) AS score",
-        )
+    compared = join_lookup(own, sizes, ["entity"], dictionary.size).join(overall, "word")
+    # Ranked by the score's numerator, in whole numbers, so that rounding never decides a tie.
+    excess = f"n_tweets * {all_rows}BD - CAST(all_tweets AS DECIMAL(18, 0)) * about"
+    top = top_per_group(compared, ["entity"], [F.desc(F.expr(excess)), "word"], limit)
+    score = f"n_tweets / about - all_tweets / {all_rows} AS score"
+    return top.selectExpr("entity", "word", "n_tweets", "all_tweets", score, "rank")
+
+
+def tone_balance(tweets: DataFrame, tones: DataFrame, dictionary: EntityDictionary) -> DataFrame:
+    """Per hour and entity: the naming tweets by tone, and ``net_tone``, from -1 to 1.
+
+    ``tones`` has each id's rated ``label`` and ``predicted`` tone; a rating outranks the model.
+    A tweet counts once, in the hour in which its text first arrived.
+    """
+    posts = tweets.where("text IS NOT NULL").groupBy("id")
+    posts = posts.agg(F.expr("min(received_at) AS received_at"), F.expr("min(text) AS text"))
+    toned = dictionary.mentions(posts).join(tones, "id")
+    counts = toned.groupBy(arrival_window(HOUR, "hour_start"), "entity").agg(
+        F.expr("count(1) AS n_tweets"),
+        *(
+            F.expr(f"count_if(coalesce(label, predicted) = '{tone}') AS {tone}")
+            for tone in ("positive", "negative", "neutral")
+        ),
     )
-    return top_per_group(scored, ["entity"], [F.desc("score"), "word"], limit)
+    return counts.withColumn("net_tone", F.expr("(positive - negative) / n_tweets"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chirptally.functions.text import match_form
 from chirptally.plans.columns import with_column_once
-from chirptally.plans.joins import broadcast_if_small, fits_broadcast
+from chirptally.plans.joins import broadcast_if_small, fits_broadcast, join_lookup
 
 ALIAS_PATTERN = "[a-z]+"
 
@@ -47,6 +47,10 @@ class EntityDictionary(ABC):
         It needs no key in ``rows`` and keeps no state, so it also works on streams.
         """
 
+    def find_and_keep(self, rows: DataFrame, form: str) -> DataFrame:
+        """The rows of :meth:`find`, and every input row once more with a null ``entity``."""
+        return self.find(rows, form).unionByName(rows, allowMissingColumns=True)
+
     @abstractmethod
     def for_each_entity(self, rows: DataFrame, name: str = "entity") -> DataFrame:
         """Repeat each summary row once per entity, to report on unmentioned entities too."""
@@ -60,6 +64,9 @@ class InlineDictionary(EntityDictionary):
         self._listed = listed
 
     def find(self, rows: DataFrame, form: str) -> DataFrame:
+        return self.find_and_keep(rows, form).where("entity IS NOT NULL")
+
+    def find_and_keep(self, rows: DataFrame, form: str) -> DataFrame:
         named, counts, aliases = [], [], []
         for index, entry in enumerate(self._listed):
             quoted = [f"'{alias}'" for alias in entry.aliases]
@@ -68,11 +75,12 @@ class InlineDictionary(EntityDictionary):
             pattern = f"(?:{'|'.join(entry.aliases)})[^ ]*"
             counts.append(f"WHEN {index} THEN regexp_count(`{form}`, '{pattern}')")
             aliases.append(f"array({', '.join(quoted)})")
-        tested = rows.selectExpr("*", f"posexplode(array({', '.join(named)})) AS (_index, _named)")
+        tests = f"array({', '.join(named)}, true)"
+        tested = rows.selectExpr("*", f"posexplode({tests}) AS (_index, _named)")
         found = {
             "entity": F.get(F.lit([entry.entity for entry in self._listed]), "_index"),
             "profile": F.get(F.lit([entry.profile for entry in self._listed]), "_index"),
-            "aliases": F.expr(f"array({', '.join(aliases)})[_index]"),
+            "aliases": F.expr(f"get(array({', '.join(aliases)}), _index)"),
             "mentions": F.expr(f"bigint(CASE _index {' '.join(counts)} END)"),
         }
         return tested.where("_named").withColumns(found).drop("_index", "_named")
@@ -107,11 +115,9 @@ class JoinedDictionary(EntityDictionary):
             F.regexp_extract_all(form, F.lit(f"(?=([a-z]{{{length}}}))"), 1)
             for length in self._lengths
         ]
-        hits = (
-            rows.withColumn("_piece", F.explode(F.array_distinct(F.concat(*pieces))))
-            .join(broadcast_if_small(self._index, self.size), "_piece")
-            .where(F.contains(form, "_alias"))
-        )
+        probes = rows.withColumn("_piece", F.explode(F.array_distinct(F.concat(*pieces))))
+        candidates = join_lookup(probes, self._index, ["_piece"], self.size)
+        hits = candidates.where(F.contains(form, "_alias"))
         # Only the first alias that the text holds speaks for its entity. That leaves one row per
         # text and entity without a shuffle to remove the others.
         speaks = F.expr(f"filter(aliases, alias -> contains(`{form}`, alias))[0] = _alias")

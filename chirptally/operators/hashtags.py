@@ -3,6 +3,8 @@
 A hashtag is a token that starts with ``#``, exactly as written: ``#A``, ``#a`` and ``#a,`` differ.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,11 @@ def rank_hashtags(counts: DataFrame, *group: str) -> DataFrame:
     return rank_all(counts, group, _most_used_first())
 
 
-def top_hashtags(counts: DataFrame, limit: int, group: str = "window_start") -> DataFrame:
+def top_hashtags(
+    counts: DataFrame, limit: int, group: Sequence[str] = ("window_start",)
+) -> DataFrame:
     """The ``limit`` most used hashtags of each group, with their ``rank``; ties by hashtag."""
-    return top_per_group(counts, [group], _most_used_first(), limit)
+    return top_per_group(counts, group, _most_used_first(), limit)
 
 
 def sum_windows(counts: DataFrame, *keys: Column | str) -> DataFrame:

@@ -76,7 +76,8 @@ def lateness_loss(
             'delay_seconds', {delay}L,
             'n_tweets', coalesce(sum(tweets), 0),
             'lost', coalesce(sum(tweets) FILTER (
-                WHERE written - pmod(written, {window * 1000}) + {(window + delay) * 1000} <= horizon
+                WHERE written - pmod(written, {window * 1000}) + {(window + delay) * 1000}
+                    <= horizon
             ), 0)
         )"""
         for window in window_seconds

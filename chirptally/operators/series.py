@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chirptally.functions.times import arrival_window
 from chirptally.operators.dictionary import EntityDictionary
 from chirptally.operators.posts import has_any
+from chirptally.plans.ranking import strict_leaders
 from chirptally.plans.running import earlier_sum, trailing
 from chirptally.plans.staging import stage
 
@@ -90,16 +91,8 @@ def share_of_voice(
 
 def lead_spells(counts: DataFrame, window_seconds: int) -> DataFrame:
     """The maximal runs of adjacent windows in which one entity has strictly most mentions."""
-    leaders = (
-        counts.groupBy("window_start")
-        .agg(
-            F.expr("max(mentions) AS mentions"),
-            F.expr("max_by(entity, struct(mentions, entity)) AS entity"),
-            F.expr("min_by(entity, struct(-mentions, entity)) AS rival"),
-        )
-        .where("entity = rival")
-        .selectExpr("window_start", "entity", "mentions", f"{window_seconds}L AS seconds")
-    )
+    leaders = strict_leaders(counts, ["window_start"], "entity", "mentions")
+    leaders = leaders.withColumn("seconds", F.lit(window_seconds))
     blocks = [window_seconds * _BLOCK_WINDOWS]
     led = earlier_sum(stage(leaders).frame, ["entity"], "window_start", "seconds", "led", blocks)
     # The time that an entity has spent not leading stands still exactly while a spell lasts.

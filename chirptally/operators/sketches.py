@@ -21,8 +21,8 @@ _RANK_ERROR = 1 / 10_000
 
 def audience_sketches(tweets: DataFrame, dictionary: EntityDictionary) -> DataFrame:
     """One sketch of the naming accounts per hour and entity."""
-    signed = tweets.where("user_id IS NOT NULL")
-    naming = dictionary.mentions(signed.select(arrival_window(HOUR, "hour_start"), "user_id", "text"))
+    posts = tweets.select(arrival_window(HOUR, "hour_start"), "user_id", "text")
+    naming = dictionary.mentions(posts.where("user_id IS NOT NULL"))
     sketch = F.hll_sketch_agg("user_id", _LOG_REGISTERS)
     return naming.groupBy("hour_start", "entity").agg(sketch.alias("sketch"))
 

@@ -61,40 +61,31 @@ class Subscriptions:
         return {profile: _lower_case(listed) for profile, listed in self._spellings.items()}
 
     def _compiled_hits(self, rows: DataFrame) -> DataFrame:
-        spellings = sorted(set().union(*self._spellings.values()))
+        """Search each text once for the keywords of all profiles, then share out the hits."""
+        lists = list(self._spellings.values()) or [set()]
+        spellings = set().union(*lists)
         # The plain search rules out most texts before the slower pattern has to run.
-        as_words = [
+        word_tests = [
             rf"IF(contains(_lower, '{word}') AND _lower RLIKE r'{word}(?<!\w{word})(?!\w)', "
             f"'{word}', NULL)"
             for word in _lower_case(spellings)
         ]
-        as_tokens = [f"IF(contains(_spaced, ' {word} '), '{word}', NULL)" for word in spellings]
-        lists = list(self._spellings.values()) or [set()]
-        own_words = _nested_array(_lower_case(listed) for listed in lists)
-        own_spellings = _nested_array(sorted(listed) for listed in lists)
+        searched = rows.withColumn("_folded", fold("text")).withColumn("_lower", F.lower("_folded"))
+        searched = searched.selectExpr(
+            "*",
+            f"{_string_array(word_tests)} AS _words",
+            f"array_intersect(split(replace(_folded, '#'), ' '), {_quoted(spellings)}) AS _tokens",
+        )
+
         profiles = F.lit(list(self._spellings)).cast("array<string>")
-        indexes = f"sequence(0, {len(lists) - 1})"
-        return (
-            rows.withColumn("_folded", fold("text"))
-            .selectExpr(
-                "*", "lower(_folded) AS _lower", "' ' || replace(_folded, '#') || ' ' AS _spaced"
-            )
-            .selectExpr(
-                "*",
-                f"{_string_array(as_words)} AS _words",
-                f"{_string_array(as_tokens)} AS _tokens",
-            )
-            .selectExpr("*", f"explode(IF(text IS NULL, array(NULL), {indexes})) AS _at")
-            .select(
-                *rows.columns,
-                F.get(profiles, "_at").alias("profile"),
-                F.expr(f"array_intersect(get({own_words}, _at), _words) AS keywords"),
-                F.expr(
-                    f"""sort_array(array_distinct(transform(
-                        array_intersect(get({own_spellings}, _at), _tokens), hit -> lower(hit)
-                    ))) AS exact"""
-                ),
-            )
+        each_profile = f"explode(IF(text IS NULL, array(NULL), sequence(0, {len(lists) - 1})))"
+        own_words = ", ".join(_quoted(_lower_case(listed)) for listed in lists)
+        own_tokens = f"array_intersect(get(array({', '.join(map(_quoted, lists))}), _at), _tokens)"
+        return searched.withColumn("_at", F.expr(each_profile)).select(
+            *rows.columns,
+            F.get(profiles, "_at").alias("profile"),
+            F.expr(f"array_intersect(get(array({own_words}), _at), _words) AS keywords"),
+            F.expr(f"sort_array(array_distinct(transform({own_tokens}, t -> lower(t)))) AS exact"),
         )
 
     def _joined_hits(self, rows: DataFrame) -> DataFrame:
@@ -158,6 +149,5 @@ def _string_array(items: Iterable[str]) -> str:
     return f"CAST(array({', '.join(items)}) AS ARRAY<STRING>)"
 
 
-def _nested_array(lists: Iterable[list[str]]) -> str:
-    arrays = (_string_array(f"'{word}'" for word in listed) for listed in lists)
-    return f"array({', '.join(arrays)})"
+def _quoted(words: Iterable[str]) -> str:
+    return _string_array(f"'{word}'" for word in sorted(words))

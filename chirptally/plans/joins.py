@@ -28,10 +28,13 @@ def join_lookup(
     """Join ``rows`` to a ``lookup`` with few rows per key and at most ``size`` bytes.
 
     A small lookup is broadcast. A large one is joined by a salted shuffle, which reads ``rows``
-    twice, so they should come from files. ``how`` is any inner or left-sided join.
+    twice; a stream cannot be read ahead, and is shuffled without salt. ``how`` is any inner or
+    left-sided join.
     """
     if fits_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if rows.isStreaming:
+        return rows.join(lookup, list(on), how)
     salting = Salting(rows, on)
     return salting.scatter(rows).join(salting.copy(lookup), salting.keys, how).drop("_salt")
 

@@ -21,6 +21,17 @@ def top_per_group(
     return kept.withColumn("rank", F.expr("bigint(rank)"))
 
 
+def strict_leaders(rows: DataFrame, group: Sequence[str], name: str, score: str) -> DataFrame:
+    """Per group, the ``name`` with the greatest ``score``; no row where the top is tied."""
+    # Breaking ties both ways gives the same name only if there is no tie.
+    both_ways = rows.groupBy(*group).agg(
+        F.expr(f"max_by({name}, struct({score}, {name})) AS {name}"),
+        F.expr(f"min_by({name}, struct(-{score}, {name})) AS _rival"),
+        F.expr(f"max({score}) AS {score}"),
+    )
+    return both_ways.where(f"{name} = _rival").drop("_rival")
+
+
 def rank_all(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Every row with its ``rank`` from 1 within its group, or overall if ``group`` is empty.
 

@@ -85,6 +85,49 @@ QUALIFY rank <= 10
 """
 
 
+_HOURLY_BY_AUTHOR = f"""(
+    SELECT {window_of(3600)} AS hour_start, user_id, entity, sum(mentions) AS mentions
+    FROM {mentions_in("tweets", "parties")} WHERE user_id IS NOT NULL GROUP BY ALL
+)"""
+
+
+def account_weighted_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each party's hourly share with one vote per account, which no busy account can inflate."""
+    dictionary = dictionary_in(spark, data_dir, PARTIES.name)
+    return audience.account_weighted_share(tweets_in(spark, data_dir), dictionary)
+
+
+ACCOUNT_WEIGHTED_SHARE_SQL = f"""
+WITH by_author AS {_HOURLY_BY_AUTHOR}
+SELECT hour_start, entity, sum(mentions)::BIGINT AS mentions, sum(mentions / own) AS votes,
+       sum(mentions) / min(overall) AS mention_share, votes / min(accounts) AS vote_share
+FROM by_author
+NATURAL JOIN (SELECT hour_start, user_id, sum(mentions) AS own FROM by_author GROUP BY ALL)
+NATURAL JOIN (SELECT hour_start, sum(mentions) AS overall, count(DISTINCT user_id) AS accounts
+              FROM by_author GROUP BY ALL)
+GROUP BY hour_start, entity
+"""
+
+
+def attention_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that turn from mostly naming one party to another, hour by hour."""
+    dictionary = dictionary_in(spark, data_dir, PARTIES.name)
+    return audience.attention_shifts(tweets_in(spark, data_dir), dictionary)
+
+
+ATTENTION_SHIFTS_SQL = f"""
+WITH favourites AS (
+    SELECT * FROM {_HOURLY_BY_AUTHOR}
+    QUALIFY count(*) OVER (PARTITION BY user_id, hour_start ORDER BY mentions DESC) = 1
+)
+SELECT later.hour_start, earlier.entity AS from_entity, later.entity AS to_entity,
+       count(*) AS accounts
+FROM favourites earlier JOIN favourites later
+    ON later.user_id = earlier.user_id AND later.hour_start = earlier.hour_start + 3600
+GROUP BY ALL
+"""
+
+
 def top_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's ten most retweeted texts, which drive many hashtag and mention counts."""
     return amplification.top_retweets(tweets_in(spark, data_dir), limit=10)
@@ -124,7 +167,8 @@ SELECT message, make_timestamp(min(arrival)) AS first_seen,
        make_timestamp(max(arrival)) AS last_seen,
        count(DISTINCT user_id) AS authors, count(DISTINCT id) AS n_tweets
 FROM (
-    SELECT *, count(*) FILTER (gap > 600000000) OVER (PARTITION BY message ORDER BY arrival) AS burst
+    SELECT *, count(*) FILTER (gap > 600000000) OVER (PARTITION BY message ORDER BY arrival)
+        AS burst
     FROM spaced
 )
 GROUP BY message, burst HAVING authors >= 3

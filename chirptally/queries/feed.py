@@ -54,7 +54,7 @@ BATCH_PREVIEW_SQL = f"""
 SELECT {window_of(15)} AS window_start,
        row_number() OVER (PARTITION BY window_start ORDER BY received_at, line_id) AS position,
        line_id, text,
-       CASE WHEN len(hashtags) > 0 THEN coalesce(array_to_string(hashtags, ' '), '') END AS hashtags,
+       if(len(hashtags) > 0, coalesce(array_to_string(hashtags, ' '), ''), NULL) AS hashtags,
        followers, count(*) OVER (PARTITION BY window_start) > 10 AS has_more
 FROM {ACCEPTED_LINES}
 QUALIFY position <= 10

@@ -68,7 +68,8 @@ def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 ACCOUNT_INFLUENCE_SQL = """
 WITH RECURSIVE edges AS (
     SELECT *, count(*) OVER (PARTITION BY source) AS fanout
-    FROM (SELECT DISTINCT user_id AS source, unnest(entities.user_mentions).id AS target FROM tweets)
+    FROM (SELECT DISTINCT user_id AS source, unnest(entities.user_mentions).id AS target
+          FROM tweets)
     WHERE source != target
 ),
 accounts AS (
@@ -117,7 +118,8 @@ distances(user_id, entity, hops) USING KEY (user_id, entity) AS (
     SELECT DISTINCT source, entity, hops + 1
     FROM distances JOIN edges ON target = user_id
     WHERE NOT EXISTS (
-        FROM recurring.distances known WHERE known.user_id = source AND known.entity = distances.entity
+        FROM recurring.distances known
+        WHERE known.user_id = source AND known.entity = distances.entity
     )
 )
 SELECT user_id, min(entity) AS entity, hops, count(*) > 1 AS contested

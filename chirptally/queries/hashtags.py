@@ -91,7 +91,8 @@ compared AS (
     FROM counts WHERE count >= 2
 )
 SELECT *, count / (previous + 1) AS score,
-       row_number() OVER (PARTITION BY window_start ORDER BY score DESC, count DESC, hashtag) AS rank
+       row_number() OVER (PARTITION BY window_start ORDER BY score DESC, count DESC, hashtag)
+           AS rank
 FROM compared
 QUALIFY rank <= 5
 """

@@ -6,6 +6,7 @@ from chirptally.learning import suggestions
 from chirptally.learning.classifier import WordClassifier
 from chirptally.learning.examples import implicit_entity_examples, tone_examples
 from chirptally.learning.topics import fit_topics, topic_volumes
+from chirptally.operators.context import tone_balance
 from chirptally.profiles import PARTIES
 from chirptally.queries.inputs import dictionary_in, job_folder, subscriptions_in, tweets_in
 from chirptally.sources.tables import read_table
@@ -17,6 +18,12 @@ def tone_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
     return WordClassifier(spark, job_folder(spark, output_dir)).train(examples)
 
 
+def tone_by_party(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each party's hourly tweets split into praise, attack and neutral, by the tone model."""
+    tweets, dictionary = tweets_in(spark, data_dir), dictionary_in(spark, data_dir, PARTIES.name)
+    return tone_balance(tweets, tone_classifier(spark, data_dir, output_dir), dictionary)
+
+
 def implicit_party_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chirptally.functions.times import arrival_window
 from chirptally.learning.forecast import forecast_mentions
-from chirptally.operators import reports, series
+from chirptally.operators import context, reports, series
 from chirptally.operators.dictionary import EntityDictionary
 from chirptally.operators.mentions import count_mentions
 from chirptally.profiles import CANDIDATES, PARTIES, Profile
 from chirptally.queries.inputs import dictionary_in, tweets_in
-from chirptally.queries.sql_parts import series_of, timeline_of, window_of
+from chirptally.queries.sql_parts import hashtags_in, mentions_in, series_of, timeline_of, window_of
 
 
 def _window_counts(
@@ -70,7 +70,8 @@ def mentions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CYCLE_TOTALS = f"""(
     SELECT window_start // 1500 * 1500 AS report_start, entity, step AS cycle,
-           coalesce(sum(mentions) FILTER (window_start % 1500 < step * 300), 0)::BIGINT AS cumulative
+           coalesce(sum(mentions) FILTER (window_start % 1500 < step * 300), 0)::BIGINT
+               AS cumulative
     FROM {series_of("parties", 300)}, range(1, 6) steps(step)
     WHERE report_start IN (SELECT {window_of(1500)} FROM tweets)
     GROUP BY ALL
@@ -126,7 +127,8 @@ WITH leaders AS (
 )
 SELECT min(window_start) AS spell_start, max(window_start) + 15 AS spell_end, entity,
        count(*) AS windows, sum(mentions)::BIGINT AS mentions
-FROM (SELECT *, cycle - row_number() OVER (PARTITION BY entity ORDER BY cycle) AS spell FROM leaders)
+FROM (SELECT *, cycle - row_number() OVER (PARTITION BY entity ORDER BY cycle) AS spell
+      FROM leaders)
 GROUP BY entity, spell
 """
 
@@ -150,6 +152,26 @@ WHERE cycle > 40 AND mentions >= 3 AND 40 * mentions > total
 """
 
 
+def spike_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each spike was about: the top three hashtags of the tweets that made it."""
+    counts, dictionary = _window_counts(spark, data_dir, CANDIDATES)
+    spikes = series.spikes(counts, _timeline(spark, data_dir, CANDIDATES))
+    tweets = tweets_in(spark, data_dir)
+    return context.spike_hashtags(tweets, spikes, dictionary, CANDIDATES.window_seconds, limit=3)
+
+
+SPIKE_HASHTAGS_SQL = f"""
+SELECT window_start, entity, mentions, hashtag, count,
+       row_number() OVER (PARTITION BY window_start, entity ORDER BY count DESC, hashtag) AS rank
+FROM ({MENTION_SPIKES_SQL})
+JOIN (
+    SELECT {window_of(15)} AS window_start, entity, hashtag, count(*) AS count
+    FROM {hashtags_in(mentions_in("tweets", "candidates"))} GROUP BY ALL
+) USING (window_start, entity)
+QUALIFY rank <= 3
+"""
+
+
 def mention_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's mentions in the final hour, as forecast from the five windows before."""
     counts, dictionary = _window_counts(spark, data_dir, CANDIDATES)

@@ -93,7 +93,8 @@ TIMED_TWEETS = f"(FROM (SELECT *, {EVENT_MS} AS event_ms FROM tweets) WHERE even
 
 PARSED_LINES = """(
     SELECT *, document ->> '$.text' AS text,
-           CASE WHEN document IS NULL THEN 'malformed' WHEN text IS NULL THEN 'no_text' END AS reason
+           CASE WHEN document IS NULL THEN 'malformed'
+                WHEN text IS NULL THEN 'no_text' END AS reason
     FROM (
         SELECT *, CASE WHEN json_valid(value) AND regexp_matches(value, '^\\s*[{]') THEN value END
             AS document

@@ -10,19 +10,17 @@ from chirptally.sources.tables import stream_files
 MALFORMED = "malformed"
 NO_TEXT = "no_text"
 
-# The declared schema of a line. STRING and VARIANT accept any JSON value, so a mistyped member
-# never looks like broken JSON. Types are enforced afterwards, one field at a time.
+# The declared schema of a line. STRING takes any JSON value, as its spelling. Hashtags are read
+# that way too, so that one odd element does not void the list.
 _MEMBER_TYPES = {
-    "id": "VARIANT",
+    "id": "BIGINT",
     "created_at": "STRING",
     "timestamp_ms": "STRING",
     "text": "STRING",
-    "user": "STRING",
-    "entities": "STRING",
+    "user": "STRUCT<followers_count: BIGINT>",
+    "entities": "STRUCT<hashtags: ARRAY<STRING>>",
     "limit": "STRING",
 }
-_USER_SCHEMA = "followers_count BIGINT"
-_ENTITIES_SCHEMA = "hashtags ARRAY<STRING>"
 
 # The optional output fields, and the members that each one is read from.
 _FIELD_MEMBERS = {
@@ -71,31 +69,40 @@ def decode_lines(lines: DataFrame, *fields: str) -> DataFrame:
     ``event_ms``, ``followers``, ``hashtags`` and ``limit_notice``; one that is missing or
     mistyped is null. Members that no field needs are skipped, not built.
     """
-    members = sorted({"text"}.union(*(_FIELD_MEMBERS[field] for field in fields)))
-    declared = ", ".join(f"`{member}`: {_MEMBER_TYPES[member]}" for member in members)
-    # Spark stops reading at the end of the first object. Inside an envelope, anything that
-    # follows the object is a syntax error, as it should be.
-    envelope = F.concat(F.lit('{"tweet":'), "value", F.lit(',"complete":true}'))
-    schema = f"tweet STRUCT<{declared}>, complete BOOLEAN, corrupt STRING"
-    parsed = with_column_once(lines, "_line", F.from_json(envelope, schema, _STRICT_JSON))
-    tweet = F.expr("IF(_line.complete AND _line.corrupt IS NULL, _line.tweet, NULL)")
+    members = {"text"}.union(*(_FIELD_MEMBERS[field] for field in fields))
+    parsed = with_column_once(lines, "_line", _parse(members))
+    valid = _is_flawless(F.col("_line"))
+    if any(_MEMBER_TYPES[member] != "STRING" for member in members):
+        # Spark flags a mistyped member as it does broken JSON. Only the few flagged lines are
+        # read again, without types, to tell the two apart.
+        valid = valid | F.exists(F.array(_parse({"text"})), _is_flawless)
+    parsed = with_column_once(parsed, "_tweet", F.when(valid, F.col("_line.tweet")))
     reason = F.when(F.isnull("_tweet"), MALFORMED).when(F.isnull("_tweet.text"), NO_TEXT)
     columns = {"text": F.col("_tweet.text"), "reason": reason}
     columns |= {field: _field(field) for field in fields}
-    return parsed.withColumn("_tweet", tweet).withColumns(columns).drop("_line", "_tweet")
+    return parsed.withColumns(columns).drop("_line", "_tweet")
+
+
+def _parse(members: set[str]) -> Column:
+    """Parse ``value`` inside an envelope, since Spark ignores whatever follows a bare object."""
+    envelope = F.concat(F.lit('{"tweet":'), "value", F.lit(',"complete":true}'))
+    declared = ", ".join(f"`{member}`: {_MEMBER_TYPES[member]}" for member in sorted(members))
+    schema = f"tweet STRUCT<{declared}>, complete BOOLEAN, corrupt STRING"
+    return F.from_json(envelope, schema, _STRICT_JSON)
+
+
+def _is_flawless(line: Column) -> Column:
+    return line["complete"] & F.isnull(line["corrupt"])
 
 
 def _field(name: str) -> Column:
     match name:
-        case "id":
-            is_integer = F.schema_of_variant("_tweet.id") == "BIGINT"
-            return F.when(is_integer, F.try_variant_get("_tweet.id", "$", "bigint"))
         case "event_ms":
             return event_ms("_tweet.timestamp_ms", "_tweet.created_at")
         case "followers":
-            return F.from_json("_tweet.user", _USER_SCHEMA)["followers_count"]
+            return F.col("_tweet.user.followers_count")
         case "hashtags":
-            listed = F.from_json("_tweet.entities", _ENTITIES_SCHEMA)["hashtags"]
+            listed = F.col("_tweet.entities.hashtags")
             return F.transform(listed, lambda element: F.get_json_object(element, "$.text"))
         case "limit_notice":
             return F.isnotnull("_tweet.limit")

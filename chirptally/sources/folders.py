@@ -33,10 +33,11 @@ _scratch_roots: dict[str, OwnFolder] = {}
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder that every executor can reach. It lasts until this process ends."""
     shared = shared_folder(spark)
-    if shared not in _scratch_roots:
-        _scratch_roots[shared] = OwnFolder(spark, shared, "chirptally")
-        atexit.register(_remove_at_exit, _scratch_roots[shared])
-    return OwnFolder(spark, _scratch_roots[shared].path, label)
+    fresh = OwnFolder(spark, shared, "chirptally")
+    root = _scratch_roots.setdefault(shared, fresh)
+    if root is fresh:
+        atexit.register(_remove_at_exit, root)
+    return OwnFolder(spark, root.path, label)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,7 +1,6 @@
 """Leaderboards and alerts that follow the hashtag counts of a stream.
 
-Each batch revises only what its own windows can change, so the work per batch does not grow with
-the age of the stream.
+Each batch revises only what its own windows can change, and does not read the counts of older ones.
 """
 
 from abc import abstractmethod
@@ -56,11 +55,10 @@ class SlidingLeaderboard(_CountFollower):
 
     def _revise(self, first: int, last: int, batch_id: int) -> None:
         reach = self._window_seconds * (self._steps - 1)
-        nearby = self.counts.read().where(f"window_start BETWEEN {first - reach} AND {last + reach}")
-        changed = slide(nearby, self._window_seconds, self._steps).where(
-            f"window_start BETWEEN {first - reach} AND {last}"
-        )
-        self.leaderboard.add(top_hashtags(changed, self._limit), batch_id)
+        changed = f"window_start BETWEEN {first - reach} AND {last}"
+        needed = f"window_start BETWEEN {first - reach} AND {last + reach}"
+        counts = slide(self.counts.read().where(needed), self._window_seconds, self._steps)
+        self.leaderboard.add(top_hashtags(counts.where(changed), self._limit), batch_id)
 
     def _current_top(self, boards: DataFrame) -> DataFrame:
         """Counts only grow, so an outdated entry always ranks below those that displaced it."""
@@ -83,7 +81,8 @@ class HashtagMilestones(_CountFollower):
         added = self.counts.read_newest().drop("window_start")
         self._totals.add(sum_by("hashtag")(added), batch_id)
         recent = self.counts.read().where(f"window_start >= {first}")
-        self.alerts.add(milestones(recent, self._totals.read()), batch_id)
+        grown = self._totals.read().join(added, "hashtag", "semi")
+        self.alerts.add(milestones(recent, grown), batch_id)
 
 
 def _corrected_alerts(alerts: DataFrame) -> DataFrame:

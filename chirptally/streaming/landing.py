@@ -59,10 +59,13 @@ class Relay(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         lines = decode_lines(stream)
         if self._subscriptions is None:
-            lines = lines.selectExpr("*", "string(NULL) AS profile", "boolean(NULL) AS keyword_flag")
+            lines = lines.selectExpr("*", "string(NULL) AS profile", "false AS keyword_flag")
         else:
-            lines = self._subscriptions.hits(lines).where("reason IS NOT NULL OR size(keywords) > 0")
-            lines = lines.withColumn("keyword_flag", F.expr("size(exact) > 0"))
+            lines = (
+                self._subscriptions.hits(lines)
+                .where("reason IS NOT NULL OR size(keywords) > 0")
+                .withColumn("keyword_flag", F.expr("size(exact) > 0"))
+            )
         area = "IF(reason IS NULL, 'landing', 'quarantine') AS area"
         routed = lines.selectExpr(
             "line_id", "received_at", "value", "keyword_flag", "reason", area, "profile"

@@ -19,7 +19,7 @@ def run_live_report(receiver: Receiver, lines: DataFrame, interval_seconds: floa
     report lasts, the session ends with empty tables.
     """
     if receiver.counts.next_load() > 0:
-        raise ValueError(f"{receiver.folder} holds an earlier session; a live one needs a new folder")
+        raise ValueError(f"{receiver.folder} holds an earlier session; choose a new folder")
     length = receiver.profile.report_seconds
     origin = int(time.time())
     query = receiver.start(lines, interval_seconds)

@@ -49,7 +49,8 @@ class ReplyPairs(MicroBatchJob):
 
 
 def _replies(posts: DataFrame) -> DataFrame:
-    return posts.where("parent_id IS NOT NULL").selectExpr("parent_id", "id AS reply_id", "event_ms")
+    answering = posts.where("parent_id IS NOT NULL")
+    return answering.selectExpr("parent_id", "id AS reply_id", "event_ms")
 
 
 def _fastest(pairs: DataFrame) -> DataFrame:

@@ -109,7 +109,8 @@ def _random_tweet(chance: random.Random) -> dict:
 def _planted_tweets() -> list[dict]:
     """Structures that chance would not produce."""
     chain = [tweet(1000 + step, 600, "ya", in_reply_to_status_id=999 + step) for step in range(40)]
-    linked = [tweet(2000 + n, 615, f"#c{n // 2 * 7 % 13} #c{(n // 2 + 1) * 7 % 13}") for n in range(24)]
+    links = [f"#c{step * 7 % 13} #c{(step + 1) * 7 % 13}" for step in range(12)]
+    linked = [tweet(2000 + number, 615, text) for number, text in enumerate(links * 2)]
     pasted = [
         tweet(3000 + n, seconds, f"@u{n}  vota ya http://x.example/{n}", user_id=n % 4)
         for n, seconds in enumerate([0, 600, 1200, 1800.000001, 1801, 1802, 4000])

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from chirptally.functions.times import event_ms, utc_date
 from chirptally.sources.feed import MALFORMED, NO_TEXT, decode_lines, socket_lines
+from chirptally.sources.schemas import FEED_LINES
 from tests.compare import rows_of
 
 REASONS = {
@@ -34,7 +35,8 @@ FIELDS = {
     '{"text":"a","id":"12","user":{"followers_count":3}}': (None, 3, None),
     '{"user":{"followers_count":"3"},"id":1.0,"text":"a"}': (None, None, None),
     '{"user":[],"entities":{"hashtags":[]},"text":"a","id":-4}': (-4, None, []),
-    '{"entities":{"hashtags":[{"text":"\\u00f1"},2,{}]},"text":"a"}': (None, None, ["ñ", None, None]),
+    '{"entities":{"hashtags":[{"text":"\\u00f1"},2]},"text":"a"}': (None, None, ["ñ", None]),
+    '{"entities":{"hashtags":[{},null]},"text":"a"}': (None, None, [None, None]),
     '{"entities":{"hashtags":{"text":"x"}},"text":"a","id":2}': (2, None, None),
 }
 
@@ -73,4 +75,4 @@ def test_a_socket_gives_the_columns_of_the_feed(spark):
     # The stream is only defined, never started, so no connection is made.
     lines = socket_lines(spark, "localhost", 9992)
     assert lines.isStreaming
-    assert lines.dtypes == [("line_id", "bigint"), ("received_at", "timestamp"), ("value", "string")]
+    assert lines.dtypes == spark.createDataFrame([], FEED_LINES).dtypes

@@ -1,7 +1,7 @@
 """Models against brute force, held-out labels and structure planted in made-up texts."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +13,7 @@ from chirptally.learning.topics import ALL_ENTITIES, NO_TOPIC, fit_topics
 from chirptally.queries import models, series
 from chirptally.queries.inputs import dictionary_in, tweets_in
 from chirptally.queries.sql_parts import mentions_in, window_of
-from tests.builders import ALIASES, tweet, write_tables
+from tests.builders import ALIASES, ORIGIN, tweet, write_tables
 from tests.compare import assert_same, rows_of, run_statement
 
 _SPLIT = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END"
@@ -102,7 +102,7 @@ def test_a_saved_model_scores_new_tweets_and_ignores_test_labels(spark, tmp_path
     data_dir = write_tables(
         tmp_path / "data",
         tweets=[tweet(number, 0, text) for number, text, _ in rated],
-        tone_labels=[{"tweet_id": number, "rater_id": 1, "tone": tone} for number, _, tone in rated],
+        tone_labels=[{"tweet_id": key, "rater_id": 1, "tone": tone} for key, _, tone in rated],
     )
     classifier = WordClassifier(spark, str(tmp_path / "model"))
     later = spark.createDataFrame([("¡bravo!",), ("qué FATAL",)], "text STRING")
@@ -114,6 +114,19 @@ def test_a_saved_model_scores_new_tweets_and_ignores_test_labels(spark, tmp_path
     assert scored == {"¡bravo!": "positive", "qué FATAL": "negative"}
 
 
+def test_tone_by_party_counts_each_tweet_once_and_trusts_ratings_first(spark, tmp_path):
+    texts = {1: "bravo", 2: "fatal", 3: "bravo Faro", 4: "fatal Olmo Faro", 5: "bravo Olmo"}
+    tweets = [tweet(number, 0, text) for number, text in texts.items()]
+    tweets += [tweet(3, 3600, texts[3]), tweet(4, -3600, None)]
+    tones = {1: "positive", 2: "negative", 5: "neutral"}
+    ratings = [{"tweet_id": key, "rater_id": 1, "tone": tone} for key, tone in tones.items()]
+    data_dir = write_tables(tmp_path, tweets=tweets, tone_labels=ratings)
+    assert rows_of(models.tone_by_party(spark, data_dir)) == [
+        (ORIGIN, "faro", 2, 1, 1, 0, 0.0),
+        (ORIGIN, "olmo", 2, 0, 1, 1, -0.5),
+    ]
+
+
 def _themed_text(chance, theme):
     own = chance.sample([f"{theme}{letter}" for letter in "abcdefghij"], 4)
     return " ".join(own + chance.sample([f"relleno{letter}" for letter in "abcdefghij"], 3))

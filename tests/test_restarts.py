@@ -84,7 +84,7 @@ def test_repeated_tweets_are_recognised_across_restarts(spark, awkward_dir, tmp_
         (tweet_streams.stream_reply_pairs, "pairs"),
     ],
 )
-def test_a_failure_between_two_tables_of_a_batch(spark, tmp_path, monkeypatch, query, failing_table):
+def test_a_failure_halfway_through_a_batch(spark, tmp_path, monkeypatch, query, failing_table):
     data_dir, job_folder = write_tables(tmp_path / "data"), str(tmp_path / "job")
     _deliver(data_dir, 0, 2)
     query(spark, data_dir, job_folder)
@@ -190,3 +190,10 @@ def test_a_live_session_stops_by_itself_after_its_cycles(spark, empty_dir, tmp_p
     assert (report_start, "almar", 1, 1, 1) in rows_of(receiver.mention_report.read())
     assert rows_of(receiver.quarantine.read().select("value")) == [("not a tweet",)]
     assert not spark.streams.active
+
+
+def test_a_live_session_on_a_silent_feed_ends_with_empty_tables(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    receiver = Receiver(spark, str(tmp_path / "job"), Profile("any", window_seconds=1, cycles=1))
+    run_live_report(receiver, file_lines(spark, str(tmp_path / "lines")))
+    assert rows_of(receiver.hashtag_report.read()) == []

@@ -65,8 +65,8 @@ def test_stored_sketches_of_large_audiences_combine(spark, empty_dir, tmp_path):
         stored.add(spark.range(first, last).selectExpr("id AS user_id", f"'{text}' text", received))
     [(_, _, faro, _), (_, _, olmo, _)] = rows_of(stored.growth())
     assert (faro, olmo) == pytest.approx((200_000, 100_000), rel=0.03)
-    [(either, shared)] = [row[2:] for row in rows_of(stored.overlap()) if row[:2] == ("faro", "olmo")]
-    assert (either, shared) == pytest.approx((200_000, 100_000), rel=0.03)
+    overlaps = {row[:2]: row[2:] for row in rows_of(stored.overlap())}
+    assert overlaps["faro", "olmo"] == pytest.approx((200_000, 100_000), rel=0.03)
 
 
 def test_follower_quantiles(spark, data_dir, naming):
@@ -97,7 +97,8 @@ def test_a_full_summary_stays_small_and_within_its_error(spark, tmp_path):
         exact.update(uses)
         append_rows(tmp_path, "tweets", [tweet(0, 0, hashtag) for hashtag in uses])
         job = HeavyHashtags(spark, str(tmp_path / "job"), capacity)
-        summary = dict(rows_of(job.run(stream_table(spark, str(tmp_path), "tweets")).summary.read()))
+        job.run(stream_table(spark, str(tmp_path), "tweets"))
+        summary = dict(rows_of(job.summary.read()))
         assert summary.pop(None) == exact.total() and len(summary) <= capacity
         for hashtag, count in exact.items():
             assert 0 <= count - summary.get(hashtag, 0) <= exact.total() / (capacity + 1)

@@ -95,8 +95,8 @@ def test_the_archive_is_the_same_in_either_order_of_merging(spark, awkward_dir,
 
 
 def test_hourly_loads_may_be_repeated_completed_and_out_of_order(spark, awkward_dir, tmp_path):
-    tweets = tweets_in(spark, awkward_dir)
-    counts = BackfilledCounts(spark, str(tmp_path), dictionary_in(spark, awkward_dir, "parties"), 300)
+    tweets, dictionary = tweets_in(spark, awkward_dir), dictionary_in(spark, awkward_dir, "parties")
+    counts = BackfilledCounts(spark, str(tmp_path), dictionary, window_seconds=300)
     for start, end in [(0, 600), (7200, 10800), (0, 3600), (3600, 7200), (3600, 7200)]:
         received = f"unix_seconds(received_at) - {ORIGIN}"
         counts.apply(tweets.where(f"{received} >= {start} AND {received} < {end}"))
