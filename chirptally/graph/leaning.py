@@ -1,16 +1,11 @@
 """The party that an account is nearest to along chains of retweets."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirptally.operators.dictionary import EntityDictionary
 from chirptally.plans.joins import broadcast_if_small, join_lookup
-from chirptally.plans.staging import stage
-
-# The accounts found so far are rewritten as one table after this many hops.
-_HOPS_PER_TABLE = 16
+from chirptally.plans.staging import read_together, stage
 
 
 def anchor_accounts(tweets: DataFrame, dictionary: EntityDictionary) -> DataFrame:
@@ -32,21 +27,21 @@ def nearest_anchors(edges: DataFrame, anchors: DataFrame) -> DataFrame:
     One breadth-first search starts from all anchors at once. It carries the least and greatest
     entity among the nearest anchors; where they differ, the node is ``contested``.
     """
-    links = stage(edges.select("source", "target")).frame
-    frontier = stage(anchors.selectExpr("node", "entity", "entity AS rival", "0L AS hops"))
-    found, found_size = frontier.frame, frontier.size
-    for hops in count(1):
-        if not frontier.rows:
-            break
-        targets = frontier.frame.selectExpr("node AS target", "entity", "rival")
+    links = stage(edges.select("source", "target"))
+    levels = [stage(anchors.selectExpr("node", "entity", "entity AS rival", "0L AS hops"))]
+    while (frontier := levels[-1]).rows:
+        targets = frontier.frame.withColumnRenamed("node", "target")
         reached = (
-            join_lookup(links, targets, ["target"], frontier.size)
+            join_lookup(links.frame, targets, ["target"], frontier.size)
             .groupBy(F.expr("source AS node"))
-            .agg(F.expr("min(entity) AS entity"), F.expr("max(rival) AS rival"))
+            .agg(
+                F.expr("min(entity) AS entity"),
+                F.expr("max(rival) AS rival"),
+                F.expr("min(hops) + 1 AS hops"),
+            )
         )
-        new = reached.join(broadcast_if_small(found.select("node"), found_size), "node", "anti")
-        frontier = stage(new.selectExpr("*", f"{hops}L AS hops"))
-        found, found_size = found.union(frontier.frame), found_size + frontier.size
-        if hops % _HOPS_PER_TABLE == 0:
-            found = stage(found).frame
+        found = broadcast_if_small(read_together(levels), sum(level.size for level in levels))
+        levels.append(stage(reached.join(found, "node", "anti")))
+    links.release()
+    found = read_together(levels)
     return found.selectExpr("node", "entity", "hops", "entity != rival AS contested")

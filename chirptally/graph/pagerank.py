@@ -6,49 +6,40 @@ after k steps if every node starts with one. The weights need only the total of
 step waits for a global sum, and a flow involves only the nodes that it still reaches.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirptally.plans.joins import Salting, fits_broadcast, join_lookup
-from chirptally.plans.staging import Staged, cached, stage
-
-Step = Callable[[DataFrame], DataFrame]
-
-# Steps are chained into one Spark query, and written out after this many.
-_STEPS_PER_STAGE = 4
+from chirptally.plans.staging import Staged, cached, read_together, stage
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Per ``node`` of the distinct edges ``(source, target)``: its ``score`` and ``in_degree``."""
-    links = stage(edges).frame
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    links = stage(edges)
     nodes = stage(
-        links.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (node, leaves, enters)")
+        links.frame.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (node, leaves, enters)")
         .groupBy("node")
         .agg(F.expr("sum(leaves) AS out_degree"), F.expr("sum(enters) AS in_degree"))
     )
     shares = nodes.frame.where("out_degree > 0").selectExpr(
         "node AS source", f"{damping}D / out_degree AS share"
     )
-    weighted = stage(join_lookup(links, shares, ["source"], nodes.size))
-
-    flow = nodes.frame.selectExpr("node", "1D AS flow")
-    flows = nodes.frame.selectExpr("node", "1D AS flow", "0 AS step", "in_degree")
-    totals = [float(max(nodes.rows, 1))]
-    firsts = range(1, iterations + 1, _STEPS_PER_STAGE)
-    with _stepping_along(weighted, stages=len(firsts)) as advance:
-        for first in firsts:
-            steps = range(first, min(first + _STEPS_PER_STAGE, iterations + 1))
-            staged = _stage_steps(flow, steps, advance)
-            totals += [staged.metrics[f"total_{step}"] or 0.0 for step in steps]
-            flows = flows.unionByName(staged.frame, allowMissingColumns=True)
-            flow = staged.frame.where(f"step = {steps[-1]}").drop("step")
+    weighted = stage(join_lookup(links.frame, shares, ["source"], nodes.size))
+    start = nodes.frame.selectExpr("node", "1D AS flow", "0 AS step", "in_degree")
+    flows = _flows_along(weighted.frame, start, nodes.size, iterations)
+    links.release()
+    weighted.release()
 
+    totals = [max(nodes.rows, 1), *(flow.metrics["total"] or 0.0 for flow in flows)]
     weight = F.get(F.lit(_flow_weights(totals)), "step")
-    return flows.groupBy("node").agg(
-        F.sum(weight * F.col("flow")).alias("score"), F.expr("max(in_degree) AS in_degree")
+    return (
+        start.unionByName(read_together(flows), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.sum(weight * F.col("flow")).alias("score"), F.expr("max(in_degree) AS in_degree"))
     )
 
 
@@ -61,33 +52,23 @@ def _flow_weights(totals: list[float]) -> list[float]:
     return weights
 
 
-def _stage_steps(flow: DataFrame, steps: range, advance: Step) -> Staged:
-    flows = flow.withColumn("step", F.lit(0)).limit(0)
-    for step in steps:
-        flow = advance(flow)
-        flows = flows.union(flow.withColumn("step", F.lit(step)))
-    totals = {f"total_{step}": F.expr(f"sum(IF(step = {step}, flow, 0))") for step in steps}
-    return stage(flows, **totals)
-
-
-@contextmanager
-def _stepping_along(weighted: Staged, stages: int) -> Iterator[Step]:
-    """A function that moves a flow one step. Edges are broadcast per stage, or shuffled once."""
-
-    def collect_flow(moved: DataFrame) -> DataFrame:
-        return moved.groupBy("target").agg(F.expr("sum(flow * share)")).toDF("node", "flow")
-
-    # Spark would add these filters for only one of a step's two readers, and compute it twice.
-    edges = weighted.frame.where("source IS NOT NULL AND target IS NOT NULL")
-    if fits_broadcast(edges.sparkSession, weighted.size * stages):
-        copied = F.broadcast(edges)
-        yield lambda flow: collect_flow(flow.toDF("source", "flow").join(copied, "source"))
-        return
+def _flows_along(edges: DataFrame, start: DataFrame, size: float, steps: int) -> list[Staged]:
+    """The flows after 1 to ``steps`` steps. Flows are broadcast, or else edges shuffled once."""
+    if fits_broadcast(edges.sparkSession, size):
+        return _walk(start, steps, lambda flow: edges.join(F.broadcast(flow), "source"))
     salting = Salting(edges, ["source"])
-    with cached(salting.scatter(edges).repartition(*salting.keys)) as placed:
-
-        def advance(flow: DataFrame) -> DataFrame:
-            sources = salting.copy(flow.toDF("source", "flow")).hint("shuffle_hash")
-            return collect_flow(placed.join(sources, salting.keys))
-
-        yield advance
+    by_source = salting.scatter(edges).repartition(*salting.keys)
+    with cached(by_source.sortWithinPartitions(*salting.keys)) as placed:
+        return _walk(start, steps, lambda flow: placed.join(salting.copy(flow), salting.keys))
+
+
+def _walk(
+    flow: DataFrame, steps: int, meet_edges: Callable[[DataFrame], DataFrame]
+) -> list[Staged]:
+    sums = F.expr("sum(flow * share) AS flow"), F.expr("max(step) + 1 AS step")
+    flows = []
+    for _ in range(steps):
+        moved = meet_edges(flow.withColumnRenamed("node", "source"))
+        flows.append(stage(moved.groupBy(F.expr("target AS node")).agg(*sums), total=F.sum("flow")))
+        flow = flows[-1].frame
+    return flows

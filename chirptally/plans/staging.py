@@ -5,7 +5,7 @@ computation, and measures the result, which is what later decides whether it may
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -62,6 +62,12 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     return Staged(written.coalesce(size // _MIN_TASK_BYTES + 1), rows, size, observed, folder)
 
 
+def read_together(parts: Sequence[Staged]) -> DataFrame:
+    """The rows of several results with the same columns, as one scan instead of a long union."""
+    first = parts[0].frame
+    return first.sparkSession.read.schema(first.schema).parquet(*(p.folder.path for p in parts))
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Release whatever is staged within a block, so that an endless job leaves nothing behind."""
