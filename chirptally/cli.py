@@ -3,24 +3,31 @@
 import argparse
 import dataclasses
 import logging
+import signal
+import threading
 from collections.abc import Sequence
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from chirptally.operators.tracking import Subscriptions
 from chirptally.profiles import PROFILES, Profile
 from chirptally.queries.catalog import all_queries, keeps_tables
 from chirptally.queries.inputs import dictionary_in, subscriptions_in
 from chirptally.session import build_session
 from chirptally.sources.exports import FORMATS
 from chirptally.sources.feed import file_lines, socket_lines
+from chirptally.sources.folders import scratch_folder
 from chirptally.sources.schemas import FEED_LINES
 from chirptally.sources.tables import stream_files
-from chirptally.streaming.job import StreamJob
 from chirptally.streaming.landing import Ingest, Relay
-from chirptally.streaming.live import run_live_report
+from chirptally.streaming.live import Preview, run_live_report
 from chirptally.streaming.receiver import Receiver
 
+# The window length of a profile that is not one of the presets.
+_OWN_WINDOW_SECONDS = 60
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
@@ -47,19 +54,24 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
-    relay = Relay(spark, args.output, subscriptions_in(spark, args.data, *args.profile))
-    _run(relay, _lines(spark, args), args.follow)
+    relay = Relay(spark, args.output, _subscriptions(spark, args.data, *args.profile))
+    _await_end(relay.start(_lines(spark, args), args.follow))
     relay.landed().groupBy("profile", "keyword_flag").count().show()
     relay.rejected().groupBy("reason").count().show()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest = Ingest(spark, args.output)
-    _run(ingest, _lines(spark, args), args.follow)
+    _await_end(ingest.start(_lines(spark, args), args.follow))
     ingest.tweets().groupBy("event_date").count().orderBy("event_date", ascending=False).show()
     ingest.rejected().groupBy("reason").count().show()
 
 
+def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
+    preview = Preview(spark, scratch_folder(spark, "preview").path)
+    _await_end(preview.start(_lines(spark, args), args.follow))
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     profile = _profile(args)
     receiver = Receiver(
@@ -67,21 +79,31 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         args.output,
         profile,
         dictionary=dictionary_in(spark, args.data, profile.name),
-        subscriptions=None if args.all_lines else subscriptions_in(spark, args.data, profile.name),
+        subscriptions=None if args.all_lines else _subscriptions(spark, args.data, profile.name),
     )
     if args.command == "live":
         run_live_report(receiver, _lines(spark, args))
     else:
-        _run(receiver, _lines(spark, args), args.follow)
+        _await_end(receiver.start(_lines(spark, args), args.follow))
         receiver.write_reports()
     receiver.mention_report.read().orderBy(["report_start", "entity"], ascending=[0, 1]).show()
     receiver.hashtag_report.read().orderBy("report_start", "count", ascending=False).show()
 
 
+def _subscriptions(spark: SparkSession, data_dir: str, *profiles: str) -> Subscriptions:
+    """The profiles' keywords. A misspelt profile is fatal, or it would use up the input."""
+    subscriptions = subscriptions_in(spark, data_dir, *profiles)
+    for profile in profiles:
+        if subscriptions.keywords.where(F.col("profile") == profile).isEmpty():
+            raise SystemExit(f"profile {profile!r} has no keywords in {data_dir}")
+    return subscriptions
+
+
 def _profile(args: argparse.Namespace) -> Profile:
     chosen = {name: vars(args)[name] for name in ("window_seconds", "cycles", "top_hashtags")}
     changes = {name: value for name, value in chosen.items() if value is not None}
-    return dataclasses.replace(PROFILES.get(args.profile, Profile(args.profile, 60)), **changes)
+    own = Profile(args.profile, _OWN_WINDOW_SECONDS)
+    return dataclasses.replace(PROFILES.get(args.profile, own), **changes)
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,15 +119,20 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             return stream_files(spark, args.source, "parquet", FEED_LINES)
 
 
-def _run(job: StreamJob, lines: DataFrame, interval_seconds: float | None) -> None:
-    """Run until the input so far is used up or, with an interval, until interrupted."""
-    query = job.start(lines, interval_seconds)
+def _await_end(query: StreamingQuery) -> None:
+    """Wait until the query ends by itself, or stop it cleanly on an interrupt or termination."""
+    signalled = threading.Event()
+    previous = {
+        number: signal.signal(number, lambda *_: signalled.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
     try:
-        with suppress(KeyboardInterrupt):
-            while not query.awaitTermination(1):
-                pass
+        while not (signalled.is_set() or query.awaitTermination(1)):
+            pass
     finally:
         query.stop()
+        for number, handler in previous.items():
+            signal.signal(number, handler)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,22 +150,33 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(run=_query)
 
     relay = commands.add_parser("relay", help="land the lines that keyword profiles track")
-    _add_stream(relay, ["parquet", "text", "socket"], follows=True)
+    _add_source(relay, ["parquet", "text", "socket"])
+    _add_output(relay)
     _add_data(relay)
     relay.add_argument("--profile", action="append", default=[], help="repeatable; default: all")
     relay.set_defaults(run=_relay)
 
     ingest = commands.add_parser("ingest", help="decode lines into a tweet table divided by date")
-    _add_stream(ingest, ["text", "parquet", "socket"], follows=True)
+    _add_source(ingest, ["text", "parquet", "socket"])
+    _add_output(ingest)
     ingest.set_defaults(run=_ingest)
 
+    preview = commands.add_parser("preview", help="print the first tweets of every batch")
+    _add_source(preview, ["text", "parquet", "socket"])
+    preview.set_defaults(run=_preview)
+
     report = commands.add_parser("report", help="count hashtags and mentions; write final tables")
-    _add_stream(report, ["parquet", "text", "relay"], follows=True)
+    _add_source(report, ["parquet", "text", "relay"])
     _add_report(report)
 
     live = commands.add_parser("live", help="make one report by the wall clock, then stop")
-    _add_stream(live, ["socket", "text"], follows=False)
+    _add_source(live, ["socket", "text"])
     _add_report(live)
+
+    for command in (relay, ingest, preview, report):
+        command.add_argument(
+            "--follow", type=float, metavar="SECONDS", help="keep looking for new input this often"
+        )
     return parser
 
 
@@ -146,20 +184,20 @@ def _add_data(command: argparse.ArgumentParser) -> None:
     command.add_argument("--data", required=True, help="folder of the input tables")
 
 
-def _add_stream(command: argparse.ArgumentParser, formats: list[str], follows: bool) -> None:
+def _add_source(command: argparse.ArgumentParser, formats: list[str]) -> None:
     command.add_argument("--source", required=True, help="file, folder, or HOST:PORT of a socket")
     command.add_argument("--source-format", choices=formats, default=formats[0])
+
+
+def _add_output(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="folder for results and the checkpoint")
-    if follows:
-        command.add_argument(
-            "--follow", type=float, metavar="SECONDS", help="keep looking for new input this often"
-        )
 
 
 def _add_report(command: argparse.ArgumentParser) -> None:
+    _add_output(command)
     _add_data(command)
     command.add_argument("--profile", required=True, help=f"{', '.join(PROFILES)} or your own")
-    command.add_argument("--window-seconds", type=int, help="default: the preset's, or 60")
+    command.add_argument("--window-seconds", type=int, help="length of a window")
     command.add_argument("--cycles", type=int, help="windows per report")
     command.add_argument("--top-hashtags", type=int, help="hashtags kept per window")
     command.add_argument("--all-lines", action="store_true", help="skip the keyword filter")

@@ -1,14 +1,30 @@
-"""A live session of the receiver: one report by the wall clock, then a clean stop."""
+"""Watching a live feed: a console preview, and one report by the wall clock."""
 
 import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chirptally.sources.feed import accepted_lines
+from chirptally.streaming.job import StreamJob
 from chirptally.streaming.receiver import Receiver
 
 _POLL_SECONDS = 0.2
+_PREVIEW_ROWS = 10
+
+
+class Preview(StreamJob):
+    """Prints the first tweets of every batch, to see what a feed is delivering."""
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        def show(batch: DataFrame, batch_id: int) -> None:
+            print(f"Batch {batch_id}")
+            batch.show(_PREVIEW_ROWS, truncate=False)
+
+        tweets = accepted_lines(stream, "hashtags", "followers")
+        # Spark's console sink would collect the whole batch in order to print ten rows of it.
+        return tweets.drop("line_id", "value").writeStream.foreachBatch(show)
 
 
 def run_live_report(receiver: Receiver, lines: DataFrame, interval_seconds: float = 1.0) -> None:

@@ -39,3 +39,16 @@ def test_relay_then_report(spark, awkward_dir, tmp_path):
     tables = Receiver(spark, report, PARTIES)
     assert_same(tables.mention_report.read(), run_statement(PARTY_MENTION_REPORT_SQL, awkward_dir))
     assert_same(tables.hashtag_report.read(), run_statement(PARTY_HASHTAG_REPORT_SQL, awkward_dir))
+
+
+def test_an_unknown_profile_is_refused_before_any_input_is_used(spark, awkward_dir, tmp_path):
+    options = ["--data", awkward_dir, "--source", awkward_dir, "--output", str(tmp_path / "out")]
+    with pytest.raises(SystemExit, match="partys"):
+        main(["report", "--profile", "partys", *options], spark)
+    assert not (tmp_path / "out").exists()
+
+
+def test_preview_prints_ten_tweets_of_a_batch(spark, tmp_path, capsys):
+    (tmp_path / "lines").write_text("not a tweet\n" + '{"text":"hola"}\n' * 12)
+    main(["preview", "--source", str(tmp_path)], spark)
+    assert capsys.readouterr().out.count("hola") == 10
