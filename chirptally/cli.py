@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from chirptally.operators.tracking import Subscriptions
 from chirptally.profiles import PROFILES, Profile
@@ -21,6 +20,7 @@ from chirptally.sources.feed import file_lines, socket_lines
 from chirptally.sources.folders import scratch_folder
 from chirptally.sources.schemas import FEED_LINES
 from chirptally.sources.tables import stream_files
+from chirptally.streaming.job import StreamJob
 from chirptally.streaming.landing import Ingest, Relay
 from chirptally.streaming.live import Preview, run_live_report
 from chirptally.streaming.receiver import Receiver
@@ -55,21 +55,20 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
     relay = Relay(spark, args.output, _subscriptions(spark, args.data, *args.profile))
-    _await_end(relay.start(_lines(spark, args), args.follow))
+    _run(relay, args)
     relay.landed().groupBy("profile", "keyword_flag").count().show()
     relay.rejected().groupBy("reason").count().show()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest = Ingest(spark, args.output)
-    _await_end(ingest.start(_lines(spark, args), args.follow))
+    _run(ingest, args)
     ingest.tweets().groupBy("event_date").count().orderBy("event_date", ascending=False).show()
     ingest.rejected().groupBy("reason").count().show()
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
-    preview = Preview(spark, scratch_folder(spark, "preview").path)
-    _await_end(preview.start(_lines(spark, args), args.follow))
+    _run(Preview(spark, scratch_folder(spark, "preview").path), args)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +83,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.command == "live":
         run_live_report(receiver, _lines(spark, args))
     else:
-        _await_end(receiver.start(_lines(spark, args), args.follow))
+        _run(receiver, args)
         receiver.write_reports()
     receiver.mention_report.read().orderBy(["report_start", "entity"], ascending=[0, 1]).show()
     receiver.hashtag_report.read().orderBy("report_start", "count", ascending=False).show()
@@ -119,8 +118,9 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             return stream_files(spark, args.source, "parquet", FEED_LINES)
 
 
-def _await_end(query: StreamingQuery) -> None:
-    """Wait until the query ends by itself, or stop it cleanly on an interrupt or termination."""
+def _run(job: StreamJob, args: argparse.Namespace) -> None:
+    """Run a job until it ends by itself, or stop it cleanly on an interrupt or termination."""
+    query = job.start(_lines(job.spark, args), args.follow)
     signalled = threading.Event()
     previous = {
         number: signal.signal(number, lambda *_: signalled.set())
@@ -130,9 +130,9 @@ def _await_end(query: StreamingQuery) -> None:
         while not (signalled.is_set() or query.awaitTermination(1)):
             pass
     finally:
-        query.stop()
         for number, handler in previous.items():
             signal.signal(number, handler)
+        job.stop()
 
 
 def _parser() -> argparse.ArgumentParser:

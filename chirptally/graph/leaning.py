@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirptally.operators.dictionary import EntityDictionary
-from chirptally.plans.joins import broadcast_if_small, join_lookup
-from chirptally.plans.staging import read_together, stage
+from chirptally.plans.joins import join_lookup
+from chirptally.plans.staging import Staged, read_together, stage
+
+# The edges of nodes already found are dropped this often, which makes a search's long tail cheap.
+_HOPS_PER_PRUNING = 5
 
 
 def anchor_accounts(tweets: DataFrame, dictionary: EntityDictionary) -> DataFrame:
@@ -29,19 +32,24 @@ def nearest_anchors(edges: DataFrame, anchors: DataFrame) -> DataFrame:
     """
     links = stage(edges.select("source", "target"))
     levels = [stage(anchors.selectExpr("node", "entity", "entity AS rival", "0L AS hops"))]
+    pruned = 0
     while (frontier := levels[-1]).rows:
         targets = frontier.frame.withColumnRenamed("node", "target")
         reached = (
             join_lookup(links.frame, targets, ["target"], frontier.size)
-            .groupBy(F.expr("source AS node"))
-            .agg(
-                F.expr("min(entity) AS entity"),
-                F.expr("max(rival) AS rival"),
-                F.expr("min(hops) + 1 AS hops"),
-            )
+            .groupBy("source")
+            .agg(F.min("entity"), F.max("rival"), F.expr("min(hops) + 1"))
         )
-        found = broadcast_if_small(read_together(levels), sum(level.size for level in levels))
-        levels.append(stage(reached.join(found, "node", "anti")))
+        levels.append(stage(_not_yet_found(reached, levels[pruned:]).toDF(*frontier.frame.columns)))
+        if len(levels) - pruned > _HOPS_PER_PRUNING:
+            searched, links = links, stage(_not_yet_found(links.frame, levels[pruned:]))
+            searched.release()
+            pruned = len(levels) - 1
     links.release()
     found = read_together(levels)
     return found.selectExpr("node", "entity", "hops", "entity != rival AS contested")
+
+
+def _not_yet_found(rows: DataFrame, levels: list[Staged]) -> DataFrame:
+    found = read_together(levels).selectExpr("node AS source")
+    return join_lookup(rows, found, ["source"], sum(level.size for level in levels), "anti")

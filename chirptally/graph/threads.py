@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirptally.plans.joins import fits_broadcast, join_lookup
-from chirptally.plans.staging import FIELD_BYTES, stage
+from chirptally.plans.staging import FIELD_BYTES, read_together, stage
+
+# Every lookup here has at most one row of four fields per reply.
+_REPLY_BYTES = 4 * FIELD_BYTES
 
 # Once the ancestors are broadcast, further jumps in the same pass cost next to nothing.
 _BROADCAST_JUMPS = 5
@@ -21,8 +24,7 @@ def reply_threads(tweets: DataFrame) -> DataFrame:
     """
     parent = F.expr("min(IF(in_reply_to_status_id < id, in_reply_to_status_id, NULL)) AS parent")
     posts = stage(tweets.groupBy("id").agg(parent), replies=F.count("parent"))
-    # Every lookup below has at most one row of four fields per reply.
-    size = posts.metrics["replies"] * 4 * FIELD_BYTES
+    size = posts.metrics["replies"] * _REPLY_BYTES
     replies = _follow_to_roots(posts.frame.where("parent IS NOT NULL"), size)
 
     starters = posts.frame.where("parent IS NULL").selectExpr("id AS root_id", "true AS starts")
@@ -40,22 +42,33 @@ def reply_threads(tweets: DataFrame) -> DataFrame:
 
 def _follow_to_roots(replies: DataFrame, size: int) -> DataFrame:
     """Rows ``(id, root_id, depth)``. A reply that has found its root is not written again."""
-    jumps = _BROADCAST_JUMPS if fits_broadcast(replies.sparkSession, size) else 1
     known = replies.selectExpr("id", "parent AS root_id", "1L AS depth", "false AS settled")
-    climbing, settled = known, None
+    climbing, climbing_size, passes = known, size, []
     while True:
-        ancestors = known.toDF("root_id", "further", "distance", "ends")
-        for _ in range(jumps):
-            climbing = join_lookup(climbing, ancestors, ["root_id"], size, "left").selectExpr(
-                "id",
-                "coalesce(further, root_id) AS root_id",
-                "depth + coalesce(distance, 0) AS depth",
-                "coalesce(ends, true) AS settled",
-            )
-        jumped = stage(climbing, climbing=F.expr("count_if(NOT settled)"))
-        arrived = jumped.frame.where("settled")
-        settled = arrived if settled is None else settled.union(arrived)
-        if not jumped.metrics["climbing"]:
+        climbed = _climb(climbing, climbing_size, known, size)
+        passes.append(stage(climbed, climbing=F.expr("count_if(NOT settled)")))
+        settled = read_together(passes).where("settled")
+        climbing_size = passes[-1].metrics["climbing"] * _REPLY_BYTES
+        if not climbing_size:
             return settled.drop("settled")
-        climbing = jumped.frame.where("NOT settled")
+        climbing = passes[-1].frame.where("NOT settled")
         known = settled.union(climbing)
+
+
+def _climb(climbing: DataFrame, climbing_size: int, known: DataFrame, size: int) -> DataFrame:
+    """One pass, which moves as little data as the sizes of its two sides allow."""
+    ancestors = known.toDF("root_id", "further", "distance", "ends")
+    jumps = 1
+    if fits_broadcast(known.sparkSession, size):
+        jumps = _BROADCAST_JUMPS
+    elif fits_broadcast(known.sparkSession, climbing_size):
+        size = climbing_size
+        ancestors = join_lookup(ancestors, climbing, ["root_id"], size, "semi")
+    for _ in range(jumps):
+        climbing = join_lookup(climbing, ancestors, ["root_id"], size, "left").selectExpr(
+            "id",
+            "coalesce(further, root_id) AS root_id",
+            "depth + coalesce(distance, 0) AS depth",
+            "coalesce(ends, true) AS settled",
+        )
+    return climbing

@@ -47,6 +47,7 @@ def rank_all(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str
     runs = placed.groupBy(*group, "_run").agg(
         F.count("*").alias("rows"), F.min("_place").alias("first")
     )
+    # This window sees one row per run, so at most one per partition of the sort.
     through = F.sum("rows").over(Window.partitionBy(*group).orderBy("_run"))
     shifts = runs.select(*group, "_run", (through + F.expr("1 - rows - first")).alias("_shift"))
     ranked = placed.join(shifts, [*group, "_run"])

@@ -60,6 +60,7 @@ def _earlier(
     """Aggregate inside each block, then bring in what all earlier blocks amount to."""
     before = Window.orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
     if not blocks:
+        # What is left by now is one row per key and longest block.
         return rows.withColumn(name, aggregate(value).over(before.partitionBy(*keys)))
     block, carried = f"_block{len(blocks)}", f"_carried{len(blocks)}"
     blocked = rows.withColumn(block, floor_to(position, blocks[0]))

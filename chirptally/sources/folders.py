@@ -57,9 +57,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in ``parent`` whose write Spark has marked as complete."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
+def finished_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """Names that start with ``prefix`` of the folders in ``parent`` whose write is complete."""
+    file_system, pattern = _locate(spark, f"{parent}/{prefix}*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return [marker.getPath().getParent().getName() for marker in markers]
 

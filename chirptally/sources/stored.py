@@ -116,7 +116,7 @@ class StoredTable:
 
     def _parts(self) -> list[_Part]:
         """The complete folders that no wider one supersedes, oldest first."""
-        found = map(_Part.named, finished_folders(self.spark, self.path))
+        found = map(_Part.named, finished_folders(self.spark, self.path, "loads-"))
         current: list[_Part] = []
         for part in sorted(found, key=lambda part: (part.first, -part.last, part.name)):
             if not current or part.first > current[-1].last:
@@ -132,7 +132,7 @@ class StoredTable:
         folder = OwnFolder(self.spark, self.path, f"loads-{first:08d}-{last:08d}")
         writer = rows.to(self.schema).write.options(**self._format.options)
         writer.save(folder.path, self._format.name)
-        if folder.name not in finished_folders(self.spark, self.path):
+        if not finished_folders(self.spark, self.path, folder.name):
             raise OSError(f"{folder.path} has no _SUCCESS marker; stored tables depend on them")
         self._written.append(folder)
 

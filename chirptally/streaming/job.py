@@ -1,5 +1,6 @@
 """What all streaming jobs share: one folder for checkpoint and results, and a way to run."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._query: StreamingQuery | None = None
+        self._storing = threading.Lock()
 
     def start(self, stream: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
         """Run a batch every ``interval_seconds``, or else until the input so far is used up."""
@@ -32,15 +35,22 @@ class StreamJob(ABC):
             writer = writer.trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
         defaults = _state_defaults(self.spark) if self.keeps_state else {}
         with _unless_set(stream.sparkSession, defaults):
-            return writer.start()
+            self._query = writer.start()
+        return self._query
+
+    def stop(self) -> None:
+        """Let the batch that is being stored finish, then stop. Any harder stop is safe too."""
+        with self._storing:
+            query, self._query = self._query, None
+        if query is not None:
+            query.stop()
 
     def run(self, stream: DataFrame) -> Self:
         """Take in all input that has not been taken in yet, then stop."""
-        query = self.start(stream)
         try:
-            query.awaitTermination()
+            self.start(stream).awaitTermination()
         finally:
-            query.stop()
+            self.stop()
         return self
 
     @abstractmethod
@@ -67,7 +77,7 @@ class MicroBatchJob(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
-            with staging_scope():
+            with self._storing, staging_scope():
                 self.store(batch, batch_id)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)

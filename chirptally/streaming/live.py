@@ -45,7 +45,7 @@ def run_live_report(receiver: Receiver, lines: DataFrame, interval_seconds: floa
             origin = first_window
             _read_up_to(query, origin + length, interval_seconds)
     finally:
-        query.stop()
+        receiver.stop()
     receiver.write_reports(origin, until=origin + length)
 
 

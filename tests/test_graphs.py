@@ -9,6 +9,7 @@ from chirptally.graph.components import connected_components
 from chirptally.graph.leaning import nearest_anchors
 from chirptally.graph.threads import reply_threads
 from chirptally.operators.cooccurrence import cooccurrence
+from chirptally.plans.joins import BROADCAST_SETTING
 from chirptally.queries.graphs import account_communities
 from chirptally.queries.hashtags import HASHTAG_COOCCURRENCE_SQL
 from chirptally.queries.inputs import tweets_in
@@ -21,6 +22,14 @@ def test_a_thread_of_thousands_of_replies(spark):
     assert rows_of(reply_threads(chain)) == [(n, 0, n, False, 3000) for n in range(1, 3001)]
 
 
+def test_a_few_deep_replies_among_too_many_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "10000")
+    posts = session.range(1000).selectExpr("id", "IF(id <= 12, id - 1, 0) AS in_reply_to_status_id")
+    depths = [(number, -1, number + 1 if number <= 12 else 2) for number in range(1000)]
+    assert rows_of(reply_threads(posts)) == [(*row, False, 1000) for row in depths]
+
+
 def test_a_long_path_and_a_star_are_two_components(spark):
     path = random.Random(1).sample(range(100), 100)
     edges = [*zip(path, path[1:], strict=False), *((500, leaf) for leaf in range(400, 450))]

@@ -102,6 +102,21 @@ def test_a_failure_halfway_through_a_batch(spark, tmp_path, monkeypatch, query,
     assert_same(query(spark, data_dir, job_folder), run_statement(statement_of(query), data_dir))
 
 
+def test_a_stop_in_the_middle_of_a_batch_is_clean(spark, tmp_path):
+    data_dir, job_folder = write_tables(tmp_path / "data"), str(tmp_path / "job")
+    for part in range(3):
+        _deliver(data_dir, part, 3)
+    dictionary = dictionary_in(spark, data_dir, PARTIES.name)
+    receiver = Receiver(spark, job_folder, PARTIES, dictionary=dictionary)
+    query = receiver.start(stream_table(spark, data_dir, "feed_lines", files_per_batch=1))
+    while query.isActive and not list(tmp_path.glob("job/counts/loads-00000001-*")):
+        time.sleep(0.01)
+    receiver.stop()
+    assert query.exception() is None and 2 <= receiver.counts.next_load() < 4
+    resumed = feed_streams.stream_report(spark, data_dir, job_folder)
+    assert_same(resumed, run_statement(feed_streams.STREAM_REPORT_SQL, data_dir))
+
+
 def test_views_answer_while_running_and_come_back_in_a_new_session(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", feed_lines=[line(0, 1, {"text": "#a #a #b Faro"})])
 
