@@ -11,10 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirptally.functions.text import is_retweet
-from chirptally.operators.hashtags import hashtag_occurrences
 from chirptally.plans.joins import join_lookup
-from chirptally.plans.ranking import top_per_group
 from chirptally.plans.staging import Staged, stage
 
 # Neighbours that move at the same time can trade places forever, so only some may in each turn.
@@ -27,7 +24,11 @@ _SETTLED_SHARE = 0.75
 
 @dataclass(frozen=True)
 class _Level:
-    """A graph with each edge in both directions, and each node alone in its community."""
+    """A graph with each of its ``edges`` in both directions, whose weights add up to ``volume``.
+
+    ``singletons`` has each node alone in its community. ``pulls`` are the edges as a sweep needs
+    them: with the degree of their source, and with one from every node to itself.
+    """
 
     edges: DataFrame
     singletons: Staged
@@ -79,7 +80,8 @@ def _sweep(level: _Level, current: Staged, turn: int | None) -> Staged:
     """Move nodes to their best neighbouring community.
 
     ``turn`` picks the nodes that may move. Without one all may, but only towards heavier nodes,
-    which is safe while every community is a single node.
+    which is safe while every community is a single node. ``current`` is used up, unless it is the
+    level's own ``singletons``.
     """
     volumes = current.frame.groupBy("community").agg(F.expr("sum(degree) AS volume"))
     targets = join_lookup(current.frame, volumes, ["community"], current.size).selectExpr(
@@ -96,7 +98,10 @@ def _sweep(level: _Level, current: Staged, turn: int | None) -> Staged:
     moves = "true" if turn is None else f"{draw} < {_MOVING_PERCENT}"
     best = F.expr(f"max_by(community, struct(IF({moves}, gain, 0), own, community)) AS community")
     moved = gains.groupBy(F.expr("source AS node"), "degree").agg(best)
-    return stage(moved, unmoved=F.expr("count_if(community = node)"))
+    swept = stage(moved, unmoved=F.expr("count_if(community = node)"))
+    if current is not level.singletons:
+        current.release()
+    return swept
 
 
 def _compose(assignment: Staged, merged: Staged) -> Staged:
@@ -107,60 +112,14 @@ def _compose(assignment: Staged, merged: Staged) -> Staged:
 
 
 def _between_communities(edges: DataFrame, assignment: Staged) -> DataFrame:
-    return _with_communities(edges, assignment).selectExpr(
+    return with_communities(edges, assignment).selectExpr(
         "source_community AS source", "target_community AS target", "weight"
     )
 
 
-def _with_communities(edges: DataFrame, assignment: Staged) -> DataFrame:
+def with_communities(edges: DataFrame, assignment: Staged) -> DataFrame:
+    """Add the ``source_community`` and ``target_community`` of each edge."""
     for end in ("source", "target"):
         lookup = assignment.frame.selectExpr(f"node AS {end}", f"community AS {end}_community")
         edges = join_lookup(edges, lookup, [end], assignment.size)
     return edges
-
-
-def describe_camps(tweets: DataFrame, edges: DataFrame, hashtag_limit: int) -> DataFrame:
-    """Per account of a retweet graph: its camp, how much it keeps to it, and the camp's hashtags.
-
-    A camp is named after its least account. ``inside_share`` is the part of the account's retweets,
-    given and received, that stays within the camp.
-    """
-    edges = stage(edges).frame
-    members = louvain(edges)
-    camps = members.frame.groupBy("community").agg(
-        F.expr("min(node) AS camp"), F.expr("count(1) AS camp_size")
-    )
-    typical = _typical_hashtags(tweets, members, camps, hashtag_limit)
-    camps = stage(camps.join(typical, "community", "left"))
-    inside = "sum(IF(source_community = target_community, weight, 0)) / sum(weight)"
-    accounts = stage(
-        _with_communities(both_directions(edges), members)
-        .groupBy(F.expr("source AS user_id"), F.expr("source_community AS community"))
-        .agg(F.expr("sum(weight) AS retweets"), F.expr(f"{inside} AS inside_share"))
-    )
-    return join_lookup(accounts.frame, camps.frame, ["community"], camps.size).select(
-        "user_id", "camp", "camp_size", "retweets", "inside_share", "typical_hashtags"
-    )
-
-
-def _typical_hashtags(
-    tweets: DataFrame, members: Staged, camps: DataFrame, limit: int
-) -> DataFrame:
-    """Per community, the hashtags that most exceed their usual share of users.
-
-    Users are counted, not uses, and only in their own posts, so that neither one prolific account
-    nor one viral tweet speaks for a camp.
-    """
-    own_posts = tweets.where(~is_retweet("text")).selectExpr("user_id AS node", "text")
-    used = hashtag_occurrences(own_posts).drop("text").distinct()
-    in_camps = join_lookup(stage(used).frame, members.frame, ["node"], members.size)
-    users = stage(in_camps.groupBy("community", "hashtag").count())
-    overall = users.frame.groupBy("hashtag").agg(F.expr("sum(count) AS overall"))
-    compared = join_lookup(users.frame, overall, ["hashtag"], users.size)
-    compared = join_lookup(compared, camps, ["community"], members.size)
-    expected = f"double(overall) * camp_size / {max(members.rows, 1)}"
-    scored = compared.withColumn("score", F.expr(f"count * ln(count / ({expected}))"))
-    order = [F.desc("score"), F.desc("count"), "hashtag"]
-    top = top_per_group(scored.where("score >= 0"), ["community"], order, limit)
-    in_order = "array_join(sort_array(collect_list(struct(rank, hashtag))).hashtag, ' ')"
-    return top.groupBy("community").agg(F.expr(f"{in_order} AS typical_hashtags"))

@@ -23,6 +23,8 @@ CONTEXTS_PER_NAME = 40
 # Added to observed and expected counts alike, so that one chance meeting means little.
 _SMOOTHING = 2
 
+_KEYWORD = ["profile", "keyword"]
+
 
 def similar_terms(posts: Staged, names: list[str], min_texts: int) -> DataFrame:
     """Rows ``(name, term, similarity, texts)`` from distinct posts with their ``terms``."""
@@ -86,30 +88,15 @@ def suggest_keywords(
     posts = stage(tweets.select(content_terms("text").alias("terms")).distinct())
     tracked = subscriptions.words_by_profile()
     names = sorted(set().union(*tracked.values()))
-    by_profile = F.from_json(F.lit(json.dumps(tracked)), "MAP<STRING, ARRAY<STRING>>")
-    for_profiles = F.explode(by_profile).alias("profile", "tracked")
-
-    candidates = (
-        similar_terms(posts, names, min_texts)
-        .select("*", for_profiles)
-        .where("array_contains(tracked, name) AND NOT array_contains(tracked, replace(term, '#'))")
+    candidates = _per_profile(similar_terms(posts, names, min_texts), tracked).where(
+        "array_contains(tracked, name) AND NOT array_contains(tracked, replace(term, '#'))"
     )
     order = [F.desc("similarity"), "term"]
-    best = stage(top_per_group(candidates.drop("tracked"), ["profile", "name"], order, limit))
-
-    words = "array_distinct(transform(terms, term -> replace(term, '#'))) AS words"
-    missed = (
-        posts.frame.selectExpr(words)
-        .select("words", for_profiles)
-        .where("NOT arrays_overlap(words, tracked)")
-        .select("profile", F.explode("words").alias("keyword"))
-    )
-    proposed = best.frame.withColumn("keyword", F.expr("replace(term, '#')"))
-    gains = join_lookup(missed, proposed, ["profile", "keyword"], best.size, "semi")
-    gains = gains.groupBy("profile", "keyword").count()
+    best = top_per_group(candidates.drop("tracked"), ["profile", "name"], order, limit)
+    proposed = stage(best.withColumn("keyword", F.expr("replace(term, '#')")))
     owners = entities.selectExpr("profile", "entity", "aliases", "explode(aliases) AS name")
     return (
-        proposed.join(gains, ["profile", "keyword"], "left")
+        proposed.frame.join(_untracked_texts(posts, proposed, tracked), _KEYWORD, "left")
         .join(owners.distinct(), ["profile", "name"], "left")
         .selectExpr(
             "profile",
@@ -124,3 +111,20 @@ def suggest_keywords(
             "NOT coalesce(exists(aliases, alias -> contains(term, alias)), true) AS new_alias",
         )
     )
+
+
+def _untracked_texts(posts: Staged, proposed: Staged, tracked: dict[str, list[str]]) -> DataFrame:
+    """Per profile and proposed keyword, the ``count`` of its texts that the profile now misses."""
+    words = "array_distinct(transform(terms, term -> replace(term, '#'))) AS words"
+    missed = (
+        _per_profile(posts.frame.selectExpr(words), tracked)
+        .where("NOT arrays_overlap(words, tracked)")
+        .select("profile", F.explode("words").alias("keyword"))
+    )
+    gained = join_lookup(missed, proposed.frame, _KEYWORD, proposed.size, "semi")
+    return gained.groupBy(*_KEYWORD).count()
+
+
+def _per_profile(rows: DataFrame, tracked: dict[str, list[str]]) -> DataFrame:
+    by_profile = F.from_json(F.lit(json.dumps(tracked)), "MAP<STRING, ARRAY<STRING>>")
+    return rows.select("*", F.explode(by_profile).alias("profile", "tracked"))

@@ -7,7 +7,7 @@ longer word. A token counts once per entity, and can count for several entities.
 import re
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chirptally.functions.text import match_form
@@ -16,6 +16,9 @@ from chirptally.plans.joins import broadcast_if_small, fits_broadcast, join_look
 
 ALIAS_PATTERN = "[a-z]+"
 
+# Any of the aliases, running on to the end of the token so that no token is counted twice.
+_MENTION_PATTERN = "(?:%s)[^ ]*"
+
 # Up to this many aliases, trying each of them on every text is faster than a join.
 MAX_INLINE_ALIASES = 64
 
@@ -25,6 +28,7 @@ _PREFIX_LENGTH = 6
 # Room for one alias of one entity in memory, not counting characters.
 _ENTRY_BYTES = 128
 
+# A large dictionary is handed out to summary rows in shards, so that no join key holds all of it.
 _ENTITIES_PER_SHARD = 1000
 
 
@@ -71,8 +75,7 @@ class InlineDictionary(EntityDictionary):
         for index, entry in enumerate(self._listed):
             quoted = [f"'{alias}'" for alias in entry.aliases]
             named.append(" OR ".join(f"contains(`{form}`, {alias})" for alias in quoted))
-            # A match runs on to the end of its token, so no token is counted twice.
-            pattern = f"(?:{'|'.join(entry.aliases)})[^ ]*"
+            pattern = _MENTION_PATTERN % "|".join(entry.aliases)
             counts.append(f"WHEN {index} THEN regexp_count(`{form}`, '{pattern}')")
             aliases.append(f"array({', '.join(quoted)})")
         tests = f"array({', '.join(named)}, true)"
@@ -120,12 +123,9 @@ class JoinedDictionary(EntityDictionary):
         hits = candidates.where(F.contains(form, "_alias"))
         # Only the first alias that the text holds speaks for its entity. That leaves one row per
         # text and entity without a shuffle to remove the others.
-        speaks = F.expr(f"filter(aliases, alias -> contains(`{form}`, alias))[0] = _alias")
-        mentions = F.expr(
-            f"""bigint(size(filter(
-                split(`{form}`, ' '), part -> exists(aliases, alias -> contains(part, alias))
-            ))) AS mentions"""
-        )
+        speaks = first_alias(form) == F.col("_alias")
+        pattern = F.format_string(_MENTION_PATTERN, F.array_join("aliases", "|"))
+        mentions = F.regexp_count(form, pattern).cast("bigint").alias("mentions")
         found = with_column_once(hits, "_speaks", speaks).where("_speaks")
         return found.select(*rows.columns, "entity", "profile", "aliases", mentions)
 
@@ -153,5 +153,10 @@ def load_dictionary(entities: DataFrame, *profiles: str) -> EntityDictionary:
     return JoinedDictionary(entries)
 
 
+def first_alias(form: str) -> Column:
+    """The first of a row's ``aliases`` that the column ``form`` contains."""
+    return F.expr(f"get(filter(aliases, spelling -> contains(`{form}`, spelling)), 0)")
+
+
 def _invalid_alias(alias: str | None) -> ValueError:
     return ValueError(f"alias {alias!r} must be made of the letters a-z, without accents")

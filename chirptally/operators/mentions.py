@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirptally.functions.text import match_form, token_count, tokens
-from chirptally.operators.dictionary import EntityDictionary
+from chirptally.operators.dictionary import EntityDictionary, first_alias
 from chirptally.operators.posts import numbered_tokens
 from chirptally.plans.joins import broadcast_if_small, join_lookup
 from chirptally.plans.staging import stage
@@ -29,8 +29,7 @@ def count_tokens(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def token_matches(tweets: DataFrame, dictionary: EntityDictionary) -> DataFrame:
     """One row per token and entity that it names, with the first ``alias`` that it contains."""
     found = dictionary.find(numbered_tokens(tweets, tokens(match_form("text"))), "token")
-    alias = "filter(aliases, name -> contains(token, name))[0] AS alias"
-    return found.selectExpr("id", "position", "profile", "entity", alias)
+    return found.select("id", "position", "profile", "entity", first_alias("token").alias("alias"))
 
 
 def histogram(counts: DataFrame, totals: DataFrame, dictionary: EntityDictionary) -> DataFrame:

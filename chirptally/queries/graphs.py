@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chirptally.graph import threads
-from chirptally.graph.communities import describe_camps
+from chirptally.graph.camps import describe_camps
 from chirptally.graph.components import connected_components
 from chirptally.graph.edges import hashtag_links, mention_edges, retweet_edges
 from chirptally.graph.leaning import anchor_accounts, nearest_anchors

@@ -56,6 +56,7 @@ def merge_counts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     totals = HashtagTotals(spark, job_folder(spark, output_dir), ["archive", "feed"])
     totals.merge(tweets_in(spark, data_dir), "archive", load=0)
     totals.merge(accepted_lines(lines_in(spark, data_dir)), "feed", load=1)
+    totals.table.compact()
     return totals.table.read()
 
 
@@ -76,6 +77,7 @@ def archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     archive = TweetArchive(spark, job_folder(spark, output_dir))
     archive.merge_tweets(tweets_in(spark, data_dir), load=0)
     archive.merge_feed(lines_in(spark, data_dir), load=1)
+    archive.table.compact()
     return archive.table.read()
 
 

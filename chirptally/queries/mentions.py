@@ -153,9 +153,10 @@ about AS (
 ),
 spellings AS (SELECT unnest(aliases) AS spelling FROM {entities_of("parties")})
 SELECT entity, word, n_tweets, all_tweets, score,
-       row_number() OVER (PARTITION BY entity ORDER BY score DESC, word) AS rank
+       row_number() OVER (PARTITION BY entity ORDER BY excess DESC, word) AS rank
 FROM (
-    SELECT *, n_tweets / size - all_tweets / (SELECT count(*) FROM posts) AS score
+    SELECT *, n_tweets / size - all_tweets / (SELECT count(*) FROM posts) AS score,
+           n_tweets * (SELECT count(*) FROM posts) - all_tweets * size AS excess
     FROM (SELECT entity, size, word, count(*) AS n_tweets
           FROM (SELECT entity, size, unnest(words) AS word FROM about) GROUP BY ALL)
     JOIN (SELECT word, count(*) AS all_tweets

@@ -57,11 +57,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def finished_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
-    """Names that start with ``prefix`` of the folders in ``parent`` whose write is complete."""
-    file_system, pattern = _locate(spark, f"{parent}/{prefix}*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chirptally.sources.folders import OwnFolder, finished_folders
+from chirptally.sources.folders import OwnFolder, is_file, names_in
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -21,7 +21,7 @@ Merge = Callable[[DataFrame], DataFrame]
 MAX_PARTS = 16
 
 # How long a superseded folder is kept for readers that have already listed it.
-GRACE_SECONDS = 300
+GRACE_SECONDS = 120
 
 
 @dataclass(frozen=True)
@@ -116,13 +116,17 @@ class StoredTable:
 
     def _parts(self) -> list[_Part]:
         """The complete folders that no wider one supersedes, oldest first."""
-        found = map(_Part.named, finished_folders(self.spark, self.path, "loads-"))
+        names = names_in(self.spark, self.path)
+        found = [_Part.named(name) for name in names if name.startswith("loads-")]
         current: list[_Part] = []
         for part in sorted(found, key=lambda part: (part.first, -part.last, part.name)):
-            if not current or part.first > current[-1].last:
+            if (not current or part.first > current[-1].last) and self._is_complete(part.name):
                 current.append(part)
         return current
 
+    def _is_complete(self, name: str) -> bool:
+        return is_file(self.spark, f"{self.path}/{name}/_SUCCESS")
+
     def _read(self, parts: list[_Part]) -> DataFrame:
         paths = [f"{self.path}/{part.name}" for part in parts]
         rows = self.spark.read.load(paths, self._format.name, self.schema, **self._format.options)
@@ -132,7 +136,7 @@ class StoredTable:
         folder = OwnFolder(self.spark, self.path, f"loads-{first:08d}-{last:08d}")
         writer = rows.to(self.schema).write.options(**self._format.options)
         writer.save(folder.path, self._format.name)
-        if not finished_folders(self.spark, self.path, folder.name):
+        if not self._is_complete(folder.name):
             raise OSError(f"{folder.path} has no _SUCCESS marker; stored tables depend on them")
         self._written.append(folder)
 
