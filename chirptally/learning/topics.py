@@ -8,7 +8,7 @@ current topics, Spark adds up the weighted term counts, and these become the nex
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +30,38 @@ ALL_ENTITIES = "*"
 
 _BACKGROUND_SHARE = 0.5
 
+# Started with only as many topics as wanted, a fit tends to split large themes and lump small ones
+# together. So it starts with more, and drops the spare ones for its last few iterations.
+_SEEDS_PER_TOPIC = 3
+_SETTLING_ITERATIONS = 3
+
 # Executors then need only NumPy and Arrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``counts[term, topic]`` are expected uses of ``vocabulary``; ``sizes`` are expected texts."""
+    """A mixture of topics over ``vocabulary``.
+
+    ``shares[term, topic]`` is a term's share of a topic's terms and ``background[term, 0]`` its
+    share of all terms. ``sizes`` are the expected numbers of texts.
+    """
 
     vocabulary: pa.Array
-    counts: np.ndarray
+    background: np.ndarray
+    shares: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def from_counts(cls, vocabulary: pa.Array, counts: np.ndarray) -> "TopicModel":
+        """From expected counts per topic: a row for each term, and a last one for the texts."""
+        uses, sizes = counts[:-1], counts[-1]
+        background = uses.sum(axis=1, keepdims=True) / max(uses.sum(), 1)
+        return cls(vocabulary, background, uses / np.maximum(uses.sum(axis=0), 1), sizes)
+
     def describe(self, terms: int) -> list[str]:
         """For each topic, the terms that set it apart from the background."""
-        own, background = self._term_shares()
-        distinction = own * np.log(np.maximum(own / background, 1))
+        distinction = self.shares * np.log(np.maximum(self.shares / self.background, 1))
         return [
             " ".join(self.vocabulary.take(np.argsort(-column, kind="stable")[:terms]).to_pylist())
             for column in distinction.T
@@ -66,13 +82,20 @@ class TopicModel:
 
     def log_odds(self) -> np.ndarray:
         """How much each term speaks for each topic; the last row holds the topics' priors."""
-        own, background = self._term_shares()
-        odds = (1 - _BACKGROUND_SHARE) * own / background + _BACKGROUND_SHARE
+        odds = (1 - _BACKGROUND_SHARE) * self.shares / self.background + _BACKGROUND_SHARE
         return np.log(np.vstack([odds, self.sizes + 1]))
 
-    def _term_shares(self) -> tuple[np.ndarray, np.ndarray]:
-        own = self.counts / np.maximum(self.counts.sum(axis=0), 1)
-        return own, self.counts.sum(axis=1, keepdims=True) / max(self.counts.sum(), 1)
+    def pruned_to(self, topics: int) -> "TopicModel":
+        """Drop topics that are small or much like another, and put the largest first."""
+        profiles = np.maximum(np.sqrt(self.shares) - np.sqrt(self.background), 0)
+        products = profiles.T @ profiles
+        distances = np.add.outer(products.diagonal(), products.diagonal()) - 2 * products
+        np.fill_diagonal(distances, np.inf)
+        kept = np.argsort(-self.sizes, kind="stable")
+        while len(kept) > topics:
+            losses = (self.sizes[kept] + 1) * distances[np.ix_(kept, kept)].min(axis=1)
+            kept = np.delete(kept, losses.argmin())
+        return replace(self, shares=self.shares[:, kept], sizes=self.sizes[kept])
 
 
 def fit_topics(
@@ -88,8 +111,9 @@ def fit_topics(
     The model knows the ``vocabulary_size`` commonest terms that occur in at least ``min_texts``
     texts and in at most ``max_share`` of them. That bounds all that is collected or broadcast.
     """
+    seeds = _SEEDS_PER_TOPIC * topics
     distinct = tweets.select(content_terms("text").alias("terms")).distinct()
-    texts = stage(distinct.withColumn("seed", F.pmod(F.xxhash64("terms"), F.lit(topics))))
+    texts = stage(distinct.withColumn("seed", F.pmod(F.xxhash64("terms"), F.lit(seeds))))
     commonest = (
         texts.frame.select(F.explode("terms").alias("term"))
         .groupBy("term")
@@ -99,12 +123,13 @@ def fit_topics(
         .limit(vocabulary_size)
     )
     vocabulary = commonest.toArrow()["term"].combine_chunks()
-    model = None
-    for _ in range(iterations + 1):
-        model = _refit(texts.frame, vocabulary, topics, model)
+    model = _refit(texts.frame, vocabulary, seeds, None)
+    for remaining in range(iterations, 0, -1):
+        if remaining <= _SETTLING_ITERATIONS:
+            model = model.pruned_to(topics)
+        model = _refit(texts.frame, vocabulary, len(model.sizes), model)
     texts.release()
-    largest_first = np.argsort(-model.sizes, kind="stable")
-    return TopicModel(vocabulary, model.counts[:, largest_first], model.sizes[largest_first])
+    return model.pruned_to(topics)
 
 
 def _refit(
@@ -117,7 +142,6 @@ def _refit(
 
     def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, log_odds = shared.value
-        # One row per term, and a last one for the texts themselves.
         counts = np.zeros((len(known) + 1, topics))
         for batch in batches:
             text_of, term_of = _known_terms(batch["terms"], known)
@@ -125,7 +149,7 @@ def _refit(
                 weights = np.eye(topics)[batch["seed"].to_numpy()]
             else:
                 weights = _weigh(log_odds, text_of, term_of, len(batch))
-            counts[:-1] += _sum_rows(weights[text_of], term_of, len(known))
+            counts[:-1] += _sum_rows(weights, text_of, term_of, len(known))
             counts[-1] += weights.sum(axis=0)
         seen = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([seen, *counts[seen].T], names=names)
@@ -136,7 +160,7 @@ def _refit(
     counts = np.zeros((len(vocabulary) + 1, topics))
     terms, *sums = (column.to_numpy() for column in totals.columns)
     counts[terms] = np.column_stack(sums)
-    return TopicModel(vocabulary, counts[:-1], counts[-1])
+    return TopicModel.from_counts(vocabulary, counts)
 
 
 def _known_terms(terms: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -150,13 +174,15 @@ def _weigh(
     log_odds: np.ndarray, text_of: np.ndarray, term_of: np.ndarray, texts: int
 ) -> np.ndarray:
     """The probability of each topic for each text."""
-    scores = _sum_rows(log_odds[term_of], text_of, texts) + log_odds[-1]
+    scores = _sum_rows(log_odds, term_of, text_of, texts) + log_odds[-1]
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _sum_rows(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, size) for column in values.T])
+def _sum_rows(table: np.ndarray, rows: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` groups, the sum of the ``rows`` of ``table`` that belong to it."""
+    columns = np.ascontiguousarray(table.T)
+    return np.column_stack([np.bincount(groups, column[rows], size) for column in columns])
 
 
 def topic_volumes(

@@ -6,6 +6,7 @@ from chirptally.sources.stored import PARQUET, FileFormat, StoredTable
 
 # Hashtags can hold quotes, backslashes, line breaks and trailing white space. Spark's CSV
 # defaults would trim or split them, so fields are quoted as in RFC 4180 and left as they are.
+# CSV cannot tell an empty text from a null; the final tables hold neither.
 CSV = FileFormat(
     "csv",
     {

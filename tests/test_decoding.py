@@ -1,5 +1,8 @@
 """Decoding of feed lines. The lines are made up, and the broken ones broken on purpose."""
 
+import json
+import random
+
 from pyspark.sql import functions as F
 
 from chirptally.functions.times import event_ms, utc_date
@@ -56,6 +59,54 @@ def test_a_mistyped_field_is_null_and_spoils_no_other(spark):
     assert {row[0]: row[1:] for row in rows_of(decoded)} == FIELDS
 
 
+def _any_json(chance, depth):
+    """Any JSON value, with the names of a tweet's members turning up at every level."""
+    scalars = [None, True, 7, -(2**63), 2**63, 0.5, "", "7", 'a"\\\n', "ñ🔥"]
+    if depth == 0 or chance.random() < 0.3:
+        return chance.choice(scalars)
+    if chance.random() < 0.3:
+        return [_any_json(chance, depth - 1) for _ in range(chance.randrange(3))]
+    names = chance.sample(["id", "text", "user", "entities", "followers_count", "hashtags"], 4)
+    return {name: _any_json(chance, depth - 1) for name in names}
+
+
+def _decode_in_python(value):
+    def member(node, *path):
+        for name in path:
+            node = node.get(name) if isinstance(node, dict) else None
+        return node
+
+    def integer(node):
+        return node if type(node) is int and node < 2**63 else None
+
+    try:
+        parsed = json.loads(value)
+    except ValueError:
+        parsed = None
+    if not isinstance(parsed, dict):
+        return MALFORMED, None, None, None
+    hashtags = member(parsed, "entities", "hashtags")
+    return (
+        NO_TEXT if member(parsed, "text") is None else None,
+        integer(member(parsed, "id")),
+        integer(member(parsed, "user", "followers_count")),
+        len(hashtags) if isinstance(hashtags, list) else None,
+    )
+
+
+def test_random_and_damaged_json_decodes_as_in_python(spark):
+    chance = random.Random(9)
+    values = set()
+    for _ in range(3000):
+        whole = json.dumps(_any_json(chance, depth=3))
+        cut = chance.randrange(len(whole))
+        values |= {whole, whole[:cut], whole[cut:], whole[:cut] + whole[cut + 1 :]}
+    decoded = _decode(spark, values, "id", "followers", "hashtags")
+    rows = rows_of(decoded.selectExpr("value", "reason", "id", "followers", "array_size(hashtags)"))
+    assert [row for row in rows if row[1:] != _decode_in_python(row[0])] == []
+    assert len(rows) == len(values)
+
+
 def test_time_of_writing_falls_back_to_the_date_text(spark):
     cases = [
         ("1715731199999", "junk", 1715731199999, "2024-05-14"),
