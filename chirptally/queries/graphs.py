@@ -129,6 +129,11 @@ GROUP BY user_id, hops
 
 
 def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Camps of accounts that mostly retweet one another, with each camp's typical hashtags."""
+    """Camps of accounts that mostly retweet one another, with each camp's typical hashtags.
+
+    One row per account that retweets or is retweeted: ``user_id``, its ``camp`` and
+    ``camp_size``, its ``retweets`` given and received, the ``inside_share`` of those that stay in
+    the camp, and the camp's ``typical_hashtags``. The number of camps comes from the data.
+    """
     tweets = tweets_in(spark, data_dir)
     return describe_camps(tweets, retweet_edges(tweets), hashtag_limit=5)

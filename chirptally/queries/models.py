@@ -13,7 +13,11 @@ from chirptally.sources.tables import read_table
 
 
 def tone_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn tone from hand ratings and label every tweet, to tell praise from attack."""
+    """Learn tone from hand ratings and label every tweet, to tell praise from attack.
+
+    One row per tweet: ``id``, ``split``, its rated ``label`` and the ``predicted`` tone. The model
+    and a report of its test accuracy are saved in ``output_dir``.
+    """
     examples = tone_examples(tweets_in(spark, data_dir), read_table(spark, data_dir, "tone_labels"))
     return WordClassifier(spark, job_folder(spark, output_dir)).train(examples)
 
@@ -27,20 +31,31 @@ def tone_by_party(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def implicit_party_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Attribute tweets that name no party, learning from those that name exactly one."""
+    """Attribute tweets that name no party, learning from those that name exactly one.
+
+    The columns, the saved model and its report are as for :func:`tone_classifier`.
+    """
     dictionary = dictionary_in(spark, data_dir, PARTIES.name)
     examples = implicit_entity_examples(tweets_in(spark, data_dir), dictionary)
     return WordClassifier(spark, job_folder(spark, output_dir)).train(examples)
 
 
 def conversation_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve themes found in the texts, and their volume per 5-minute window and party."""
+    """Twelve themes found in the texts, and their volume per 5-minute window and party.
+
+    One row per ``topic``, ``window_start`` and ``entity`` with ``n_tweets``. ``terms`` describes
+    the topic. The entity ``*`` counts all tweets, and topic 0 those without a known term.
+    """
     tweets, dictionary = tweets_in(spark, data_dir), dictionary_in(spark, data_dir, PARTIES.name)
     return topic_volumes(tweets, fit_topics(tweets, topics=12), dictionary, PARTIES.window_seconds)
 
 
 def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each tracked name, ten words or hashtags used like it, as new keywords or aliases."""
+    """For each tracked name, ten words or hashtags used like it, as new keywords or aliases.
+
+    One row per ``profile``, ``name`` and ``rank``: the ``suggestion``, its ``similarity``, and the
+    ``new_texts`` that tracking it would bring in.
+    """
     entities = read_table(spark, data_dir, "tracked_entities")
     return suggestions.suggest_keywords(
         tweets_in(spark, data_dir), entities, subscriptions_in(spark, data_dir), limit=10

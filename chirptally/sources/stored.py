@@ -48,6 +48,9 @@ class _Part:
         _, first, last, _ = name.split("-")
         return cls(int(first), int(last), name)
 
+    def supersedes(self, other: "_Part") -> bool:
+        return self != other and self.first <= other.first and other.last <= self.last
+
 
 class StoredTable:
     """A table under ``path``, with one writer at a time and loads numbered in rising order.
@@ -80,7 +83,10 @@ class StoredTable:
         return parts[-1].last + 1 if parts else 0
 
     def add(self, rows: DataFrame, load: int) -> bool:
-        """Add ``rows``, merged among themselves, unless ``load`` is in. Say whether they were."""
+        """Add ``rows`` as ``load`` and return true, or return false if that load is already in.
+
+        ``rows`` must already be merged among themselves: one row per key.
+        """
         parts = self._parts()
         if parts and load <= parts[-1].last:
             return False
@@ -114,12 +120,23 @@ class StoredTable:
         """The table as it was before the load added last."""
         return self._read(self._parts()[:-1])
 
+    def current_folders(self) -> list[str]:
+        """The folders that make up the table, for tools that read its files themselves."""
+        return self._paths(self._parts())
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders whose loads are held by others. The table does not need them any more."""
+        found, current = self._all_parts(), self._parts()
+        return self._paths([part for part in found if any(c.supersedes(part) for c in current)])
+
+    def _all_parts(self) -> list[_Part]:
+        names = names_in(self.spark, self.path)
+        return [_Part.named(name) for name in names if name.startswith("loads-")]
+
     def _parts(self) -> list[_Part]:
         """The complete folders that no wider one supersedes, oldest first."""
-        names = names_in(self.spark, self.path)
-        found = [_Part.named(name) for name in names if name.startswith("loads-")]
         current: list[_Part] = []
-        for part in sorted(found, key=lambda part: (part.first, -part.last, part.name)):
+        for part in sorted(self._all_parts(), key=lambda part: (part.first, -part.last, part.name)):
             if (not current or part.first > current[-1].last) and self._is_complete(part.name):
                 current.append(part)
         return current
@@ -127,8 +144,11 @@ class StoredTable:
     def _is_complete(self, name: str) -> bool:
         return is_file(self.spark, f"{self.path}/{name}/_SUCCESS")
 
+    def _paths(self, parts: list[_Part]) -> list[str]:
+        return [f"{self.path}/{part.name}" for part in parts]
+
     def _read(self, parts: list[_Part]) -> DataFrame:
-        paths = [f"{self.path}/{part.name}" for part in parts]
+        paths = self._paths(parts)
         rows = self.spark.read.load(paths, self._format.name, self.schema, **self._format.options)
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 

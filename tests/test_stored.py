@@ -59,6 +59,7 @@ def test_compaction_keeps_totals_and_removes_only_its_own_folders(spark, tmp_pat
     table.compact()
     assert rows_of(table.read()) == [(0, 9), (1, 8)]
     assert from_earlier_run.exists() and len(list(tmp_path.iterdir())) == 2
+    assert table.obsolete_folders() == [str(from_earlier_run)]
 
 
 def test_exports_damage_no_value_and_a_second_write_replaces_the_first(spark, tmp_path):
@@ -70,8 +71,9 @@ def test_exports_damage_no_value_and_a_second_write_replaces_the_first(spark, tm
         assert rows_of(export.read(name)) == [(value,) for value in sorted(values)]
 
     read_by_python = []
-    for path in export.read("csv").inputFiles():
-        with Path(path.removeprefix("file://")).open(newline="", encoding="utf-8") as file:
+    [edition] = export.copies["csv"].current_folders()
+    for path in Path(edition).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
             read_by_python += [row["hashtag"] for row in csv.DictReader(file)]
     assert sorted(read_by_python) == sorted(values)
 
