@@ -34,23 +34,21 @@ class Cooccurrence:
 def cooccurrence(tweets: DataFrame, narrow_hashtags: int = NARROW_HASHTAGS) -> Cooccurrence:
     """Count the tweets that hold each pair of hashtags, and each of its two hashtags."""
     uses = hashtag_occurrences(tweets.select("id", "text"))
-    holdings = stage(uses.select("id", "hashtag").distinct())
-    widths = stage(
-        holdings.frame.groupBy("id").count(), wide=F.expr(f"count_if(count > {narrow_hashtags})")
-    )
-    if widths.metrics["wide"]:
-        wide_ids = stage(widths.frame.where(f"count > {narrow_hashtags}").select("id"))
-        shared = _count_around_wide_tweets(holdings.frame, wide_ids)
+    holdings = stage(uses.select("id", "hashtag").distinct()).frame
+    widths, is_wide = holdings.groupBy("id").count(), f"count > {narrow_hashtags}"
+    tagged_tweets, wide_tweets = widths.selectExpr("count(1)", f"count_if({is_wide})").first()
+    if wide_tweets:
+        shared = _count_around_wide_tweets(holdings, stage(widths.where(is_wide).select("id")))
     else:
-        shared = _count_within_tweets(holdings.frame)
+        shared = _count_within_tweets(holdings)
 
     pairs = stage(shared.where("shared >= 2")).frame
-    totals = stage(holdings.frame.groupBy("hashtag").count().where("count >= 2"))
+    totals = stage(holdings.groupBy("hashtag").count().where("count >= 2"))
     for side in "ab":
         lookup = totals.frame.selectExpr(f"hashtag AS hashtag_{side}", f"count AS tweets_{side}")
         pairs = join_lookup(pairs, lookup, [f"hashtag_{side}"], totals.size)
     columns = ["hashtag_a", "hashtag_b", "shared", "tweets_a", "tweets_b"]
-    return Cooccurrence(pairs.select(*columns), widths.rows)
+    return Cooccurrence(pairs.select(*columns), tagged_tweets)
 
 
 def _count_within_tweets(holdings: DataFrame) -> DataFrame:

@@ -37,23 +37,28 @@ def run_live_report(receiver: Receiver, lines: DataFrame, interval_seconds: floa
     if receiver.counts.next_load() > 0:
         raise ValueError(f"{receiver.folder} holds an earlier session; choose a new folder")
     length = receiver.profile.report_seconds
+    # One more interval lets the lines stamped at the very end reach a batch.
+    patience = length + interval_seconds
     origin = int(time.time())
     query = receiver.start(lines, interval_seconds)
     try:
-        _read_up_to(query, origin + length, interval_seconds)
+        _read_up_to(query, origin + patience)
         if (first_window := receiver.first_window()) is not None:
             origin = first_window
-            _read_up_to(query, origin + length, interval_seconds)
+            _read_up_to(query, origin + patience)
     finally:
         receiver.stop()
     receiver.write_reports(origin, until=origin + length)
 
 
-def _read_up_to(query: StreamingQuery, moment: int, interval_seconds: float) -> None:
-    """Wait until all lines received before ``moment`` are stored, or the query is stopped."""
+def _read_up_to(query: StreamingQuery, moment: float) -> None:
+    """Wait until the lines available at ``moment`` are stored, or the query is stopped."""
     while not query.awaitTermination(_POLL_SECONDS):
-        if time.time() < moment + interval_seconds or (progress := query.lastProgress) is None:
+        if time.time() < moment or (progress := query.lastProgress) is None:
             continue
         last_batch_began = datetime.fromisoformat(progress.timestamp).timestamp()
-        if last_batch_began >= moment or not query.status["isDataAvailable"]:
+        # No data is reported while a trigger is still looking for some, so both must be off.
+        status = query.status
+        idle = not (status["isDataAvailable"] or status["isTriggerActive"])
+        if idle or last_batch_began >= moment:
             return

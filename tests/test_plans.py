@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -80,6 +81,18 @@ def test_staging_writes_to_the_shared_folder_and_a_scope_cleans_up(spark):
     assert not written.exists()
 
 
+def test_a_task_that_dies_halfway_is_neither_written_nor_measured_twice(spark):
+    @F.udf("bigint")
+    def dying_once(value):
+        if value % 500 == 400 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+        return value
+
+    staged = stage(spark.range(0, 1000, 1, 2).select(dying_once("id").alias("id")), sum=F.sum("id"))
+    assert (staged.rows, staged.metrics["sum"]) == (1000, sum(range(1000)))
+    assert_same(staged.frame, spark.range(1000))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):

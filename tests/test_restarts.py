@@ -212,3 +212,14 @@ def test_a_live_session_on_a_silent_feed_ends_with_empty_tables(spark, tmp_path)
     receiver = Receiver(spark, str(tmp_path / "job"), Profile("any", window_seconds=1, cycles=1))
     run_live_report(receiver, file_lines(spark, str(tmp_path / "lines")))
     assert rows_of(receiver.hashtag_report.read()) == []
+
+
+def test_a_live_session_on_an_endless_feed_counts_its_cycles_in_full(spark, empty_dir, tmp_path):
+    ticks = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
+    value = "to_json(named_struct('text', 'Almar')) AS value"
+    lines = ticks.selectExpr("value AS line_id", "timestamp AS received_at", value)
+    profile = Profile(CANDIDATES.name, window_seconds=1)
+    dictionary = dictionary_in(spark, empty_dir, profile.name)
+    receiver = Receiver(spark, str(tmp_path), profile, dictionary=dictionary)
+    run_live_report(receiver, lines)
+    assert ("almar", 1, 2, 3, 4, 5) in rows_of(receiver.mention_report.read().drop("report_start"))
