@@ -9,7 +9,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirptally.functions.text import fold, word_runs
@@ -21,6 +21,9 @@ KEYWORD_PATTERN = "[A-Za-z0-9_]+"
 # Up to this many keywords are compiled into an expression; longer lists are joined.
 MAX_INLINE_KEYWORDS = 1000
 
+# Up to this many, searching for each keyword is faster than cutting the text into words.
+_MAX_SEARCHED_KEYWORDS = 24
+
 
 class Subscriptions:
     """The rows ``(keyword, profile)`` of the given profiles, or of all if none is given."""
@@ -64,17 +67,10 @@ class Subscriptions:
         """Search each text once for the keywords of all profiles, then share out the hits."""
         lists = list(self._spellings.values()) or [set()]
         spellings = set().union(*lists)
-        # The plain search rules out most texts before the slower pattern has to run.
-        word_tests = [
-            rf"IF(contains(_lower, '{word}') AND _lower RLIKE r'{word}(?<!\w{word})(?!\w)', "
-            f"'{word}', NULL)"
-            for word in _lower_case(spellings)
-        ]
         searched = rows.withColumn("_folded", fold("text")).withColumn("_lower", F.lower("_folded"))
-        searched = searched.selectExpr(
-            "*",
-            f"{_string_array(word_tests)} AS _words",
-            f"array_intersect(split(replace(_folded, '#'), ' '), {_quoted(spellings)}) AS _tokens",
+        exact = f"array_intersect(split(replace(_folded, '#'), ' '), {_quoted(spellings)})"
+        searched = searched.withColumns(
+            {"_words": _candidate_words("_lower", _lower_case(spellings)), "_tokens": F.expr(exact)}
         )
 
         profiles = F.lit(list(self._spellings)).cast("array<string>")
@@ -141,6 +137,19 @@ def keyword_yield(tweets: DataFrame, subscriptions: Subscriptions) -> DataFrame:
     )
 
 
+def _candidate_words(form: str, keywords: list[str]) -> Column:
+    """Words of the column ``form``, among them all that are ``keywords``, and perhaps nulls."""
+    if len(keywords) > _MAX_SEARCHED_KEYWORDS:
+        return word_runs(form)
+    # The plain search rules out most texts before the slower pattern has to run.
+    tests = (
+        rf"IF(contains({form}, '{word}') AND {form} RLIKE r'{word}(?<!\w{word})(?!\w)', "
+        f"'{word}', NULL)"
+        for word in keywords
+    )
+    return F.expr(_string_array(tests))
+
+
 def _lower_case(spellings: Iterable[str]) -> list[str]:
     return sorted({spelling.lower() for spelling in spellings})
 

@@ -20,8 +20,10 @@ from chirptally.sources.folders import OwnFolder, scratch_folder
 # Room for one value in a row in memory, not counting the characters of a string.
 FIELD_BYTES = 16
 
-# Less than this is not worth a task of its own, nor the shuffles that more tasks would need.
+# A result that fills only a few tasks of this size is read by just those, which spares small
+# iterations their shuffles. Anything larger keeps the partitions of its files.
 _MIN_TASK_BYTES = 4 << 20
+_FEW_TASKS = 8
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("staging_scope", default=None)
 
@@ -58,8 +60,10 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     rows, size = observed.pop("_rows"), observed.pop("_bytes")
     written = spark.read.schema(schema).parquet(folder.path)
     if not all(isinstance(field.dataType, AtomicType) for field in schema):
-        return Staged(written, rows, math.inf, observed, folder)
-    return Staged(written.coalesce(size // _MIN_TASK_BYTES + 1), rows, size, observed, folder)
+        size = math.inf
+    elif (tasks := size // _MIN_TASK_BYTES + 1) < _FEW_TASKS:
+        written = written.coalesce(tasks)
+    return Staged(written, rows, size, observed, folder)
 
 
 def read_together(parts: Sequence[Staged]) -> DataFrame:

@@ -8,9 +8,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chirptally.functions import text as rules
-from chirptally.operators.dictionary import InlineDictionary, JoinedDictionary, load_dictionary
-from chirptally.operators.tracking import Subscriptions
+from chirptally.operators.dictionary import (
+    MAX_INLINE_ALIASES,
+    InlineDictionary,
+    JoinedDictionary,
+    load_dictionary,
+)
+from chirptally.operators.tracking import MAX_INLINE_KEYWORDS, Subscriptions
 from chirptally.queries.inputs import dictionary_in
+from chirptally.sources.schemas import SCHEMAS
 from tests.awkward import PIECES
 from tests.builders import ALIASES
 from tests.compare import rows_of
@@ -74,6 +80,32 @@ def test_both_dictionaries_count_tokens_that_contain_an_alias(spark, empty_dir,
         assert rows_of(dictionary.mentions(_frame(spark, texts)).drop("text")) == expected
 
 
+@pytest.mark.parametrize("others", [0, 100, MAX_INLINE_KEYWORDS])
+def test_keyword_lists_of_any_length_give_the_same_hits(spark, others):
+    listed = ["Almar", "uu", "UU", *(f"otro{number}" for number in range(others))]
+    keywords = spark.createDataFrame([(word, "p") for word in listed], SCHEMAS["track_keywords"])
+    texts = ["#Álmar/UU", "calmar", "Almar u#u", "Almar u#u", "ALMAR", None]
+    hits = Subscriptions(keywords).hits(_frame(spark, texts)).where("size(keywords) > 0")
+    assert rows_of(hits.select("id", "keywords", "exact")) == [
+        (0, ["almar", "uu"], []),
+        (2, ["almar"], ["almar", "uu"]),
+        (3, ["almar"], ["almar", "uu"]),
+        (4, ["almar"], []),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("size", "kind"),
+    [(MAX_INLINE_ALIASES, InlineDictionary), (MAX_INLINE_ALIASES + 1, JoinedDictionary)],
+)
+def test_dictionaries_on_either_side_of_the_inline_limit(spark, size, kind):
+    rows = [(f"it's {length}", "p", 1, ["z" * length]) for length in range(1, size + 1)]
+    dictionary = load_dictionary(spark.createDataFrame(rows, SCHEMAS["tracked_entities"]), "p")
+    assert isinstance(dictionary, kind)
+    found = dictionary.mentions(_frame(spark, ["Z zz z.z.z"])).select("entity", "mentions")
+    assert rows_of(found) == [("it's 1", 3), ("it's 2", 2), ("it's 3", 1)]
+
+
 def test_content_terms_leave_out_what_is_not_content(spark):
     texts = ["RT @ana: Más #Voto &amp; más 2024 y luz… https://x.example/abc", "¿Sí? cort…", None]
     terms = _frame(spark, texts).select("id", rules.content_terms("text").alias("terms"))
