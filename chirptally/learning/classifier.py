@@ -8,7 +8,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chirptally.plans.staging import stage
+from chirptally.plans.staging import cached, stage
 from chirptally.sources.folders import OwnFolder
 from chirptally.sources.stored import StoredTable
 
@@ -56,8 +56,10 @@ class WordClassifier:
         if not labels:
             return staged.frame.selectExpr("id", "split", "label", "string(NULL) AS predicted")
 
-        training = _with_terms(staged.frame.where("split = 'train'"))
-        model = _pipeline().fit(training.withColumn("class", _position_in(labels)))
+        # Copies count once, or a pasted text would crowd out all other words of its label.
+        distinct = staged.frame.where("split = 'train'").select("words", "label").distinct()
+        with cached(_with_terms(distinct).withColumn("class", _position_in(labels))) as training:
+            model = _pipeline().fit(training)
         saved = OwnFolder(self._spark, self._folder, "model")
         model.save(saved.path)
         tested = _predict(model, labels, staged.frame.where("split = 'test'"))

@@ -82,3 +82,19 @@ def test_camps_of_the_sample_keep_most_retweets_to_themselves(spark, sample_dir)
     by_chance = ((accounts.groupby("camp").retweets.sum() / ends) ** 2).sum()
     assert accounts.user_id.is_unique
     assert inside > 0.7 and inside - by_chance > 0.55
+
+
+def test_camp_figures_agree_with_a_count_by_hand(spark, awkward_dir):
+    statement = """SELECT DISTINCT id, user_id, entities.user_mentions[1].id AS author
+                   FROM tweets WHERE starts_with(text, 'RT @') AND user_id != author"""
+    partners = defaultdict(list)
+    for _, account, author in rows_of(run_statement(statement, awkward_dir)):
+        partners[account].append(author)
+        partners[author].append(account)
+    accounts = account_communities(spark, awkward_dir).collect()
+    assert sorted(row.user_id for row in accounts) == sorted(partners)
+    for row in accounts:
+        members = {other.user_id for other in accounts if other.camp == row.camp}
+        inside = [partner in members for partner in partners[row.user_id]]
+        assert (row.camp, row.camp_size, row.retweets) == (min(members), len(members), len(inside))
+        assert row.inside_share == pytest.approx(sum(inside) / len(inside))

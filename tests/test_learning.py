@@ -6,14 +6,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from chirptally.functions.text import words
+from chirptally.functions.text import content_terms, words
 from chirptally.learning.classifier import WordClassifier
 from chirptally.learning.examples import implicit_entity_examples
 from chirptally.learning.topics import ALL_ENTITIES, NO_TOPIC, fit_topics
 from chirptally.queries import models, series
 from chirptally.queries.inputs import dictionary_in, tweets_in
 from chirptally.queries.sql_parts import mentions_in, window_of
-from tests.builders import ALIASES, ORIGIN, tweet, write_tables
+from tests.builders import ALIASES, KEYWORDS, ORIGIN, tweet, write_tables
 from tests.compare import assert_same, rows_of, run_statement
 
 _SPLIT = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END"
@@ -114,6 +114,15 @@ def test_a_saved_model_scores_new_tweets_and_ignores_test_labels(spark, tmp_path
     assert scored == {"¡bravo!": "positive", "qué FATAL": "negative"}
 
 
+def test_a_flood_of_one_text_does_not_drown_out_its_label(spark, tmp_path):
+    rated = [(["bravo", "hoy"], "positive"), (["fatal", "hoy"], "negative")]
+    flood = [(["vota", "ya", "por", "el", "faro"], "positive")] * 500
+    rows = [(1, *example) for example in rated + flood] + [(2, ["bravo", "hoy"], None)]
+    examples = spark.createDataFrame(rows, "id BIGINT, words ARRAY<STRING>, label STRING")
+    result = WordClassifier(spark, str(tmp_path)).train(examples)
+    assert rows_of(result.where("id = 2")) == [(2, "unlabelled", None, "positive")]
+
+
 def test_tone_by_party_counts_each_tweet_once_and_trusts_ratings_first(spark, tmp_path):
     texts = {1: "bravo", 2: "fatal", 3: "bravo Faro", 4: "fatal Olmo Faro", 5: "bravo Olmo"}
     tweets = [tweet(number, 0, text) for number, text in texts.items()]
@@ -166,3 +175,16 @@ def test_a_nickname_that_never_meets_the_name_is_suggested(spark, tmp_path):
         ("almar", "capitana", "word", pytest.approx(100, abs=2), True),
         ("brenes", "#brenesya", "hashtag", pytest.approx(100, abs=2), False),
     ]
+
+
+def test_the_yield_of_each_suggestion_agrees_with_a_count_by_hand(spark, awkward_dir):
+    terms = tweets_in(spark, awkward_dir).select(content_terms("text").alias("terms"))
+    texts = {frozenset(row.terms or ()) for row in terms.collect()}
+    as_words = [{term.lstrip("#") for term in text} for text in texts]
+    suggested = models.suggest_keywords(spark, awkward_dir).collect()
+    assert len({(row.profile, row.name, row.rank) for row in suggested}) == len(suggested) > 0
+    for row in suggested:
+        tracked, word = set(map(str.lower, KEYWORDS[row.profile])), row.suggestion.lstrip("#")
+        assert row.name in tracked and word not in tracked and 0 < row.similarity <= 1
+        assert row.texts == sum(row.suggestion in text for text in texts)
+        assert row.new_texts == sum(word in text and not text & tracked for text in as_words)
