@@ -19,6 +19,7 @@ from chirptally.sources.exports import FORMATS
 from chirptally.sources.feed import file_lines, socket_lines
 from chirptally.sources.folders import scratch_folder
 from chirptally.sources.schemas import FEED_LINES
+from chirptally.sources.stored import StoredTable
 from chirptally.sources.tables import stream_files
 from chirptally.streaming.job import StreamJob
 from chirptally.streaming.landing import Ingest, Relay
@@ -80,6 +81,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         dictionary=dictionary_in(spark, args.data, profile.name),
         subscriptions=None if args.all_lines else _subscriptions(spark, args.data, profile.name),
     )
+    lines = "all lines" if args.all_lines else "tracked lines"
+    _pin_settings(spark, args.output, f"{profile.name}, {profile.window_seconds} s, {lines}")
     if args.command == "live":
         run_live_report(receiver, _lines(spark, args))
     else:
@@ -89,6 +92,16 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     receiver.hashtag_report.read().orderBy("report_start", "count", ascending=False).show()
 
 
+def _pin_settings(spark: SparkSession, folder: str, settings: str) -> None:
+    """Remember what a folder's counts mean, so that a restart cannot mix others into them."""
+    table = StoredTable(spark, f"{folder}/settings", "settings STRING", file_format=FORMATS["json"])
+    pinned = table.read().first()
+    if pinned is None:
+        table.replace(spark.range(1).select(F.lit(settings).alias("settings")))
+    elif pinned.settings != settings:
+        raise SystemExit(f"{folder} holds counts for {pinned.settings}, not for {settings}")
+
+
 def _subscriptions(spark: SparkSession, data_dir: str, *profiles: str) -> Subscriptions:
     """The profiles' keywords. A misspelt profile is fatal, or it would use up the input."""
     subscriptions = subscriptions_in(spark, data_dir, *profiles)

@@ -40,6 +40,11 @@ def test_relay_then_report(spark, awkward_dir, tmp_path):
     assert_same(tables.mention_report.read(), run_statement(PARTY_MENTION_REPORT_SQL, awkward_dir))
     assert_same(tables.hashtag_report.read(), run_statement(PARTY_HASHTAG_REPORT_SQL, awkward_dir))
 
+    with pytest.raises(SystemExit, match="300 s"):
+        main(["report", *shared, *from_relay, "--output", report, "--window-seconds", "15"], spark)
+    main(["report", *shared, *from_relay, "--output", report], spark)
+    assert_same(tables.mention_report.read(), run_statement(PARTY_MENTION_REPORT_SQL, awkward_dir))
+
 
 def test_an_unknown_profile_is_refused_before_any_input_is_used(spark, awkward_dir, tmp_path):
     options = ["--data", awkward_dir, "--source", awkward_dir, "--output", str(tmp_path / "out")]
