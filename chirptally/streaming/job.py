@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chirptally.plans.staging import staging_scope
+from chirptally.sources.folders import names_in
+from chirptally.sources.stored import StoredTable
 
+_CHECKPOINT = "checkpoint"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -28,7 +31,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
         """Run a batch every ``interval_seconds``, or else until the input so far is used up."""
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/{_CHECKPOINT}")
         if interval_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -67,6 +70,14 @@ class MicroBatchJob(StreamJob):
 
     output_mode = "append"
 
+    def start(self, stream: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
+        # Without its checkpoint a job numbers batches from 0 again, and they would be skipped.
+        tables = [value for value in vars(self).values() if isinstance(value, StoredTable)]
+        is_new = _CHECKPOINT not in names_in(self.spark, self.folder)
+        if is_new and any(table.next_load() for table in tables):
+            raise ValueError(f"{self.folder} has tables but no checkpoint; choose a new folder")
+        return super().start(stream, interval_seconds)
+
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan. Spark prunes no column after it, so keep it narrow."""

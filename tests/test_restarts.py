@@ -13,7 +13,7 @@ from chirptally.queries.inputs import dictionary_in, subscriptions_in
 from chirptally.sources.feed import file_lines
 from chirptally.sources.stored import StoredTable
 from chirptally.sources.tables import stream_table
-from chirptally.streaming.event_time import ClosedWindows
+from chirptally.streaming.event_time import ClosedWindows, HashtagCounts
 from chirptally.streaming.landing import Ingest, Relay
 from chirptally.streaming.live import run_live_report
 from chirptally.streaming.receiver import Receiver
@@ -117,6 +117,13 @@ def test_a_stop_in_the_middle_of_a_batch_is_clean(spark, tmp_path):
     assert_same(resumed, run_statement(feed_streams.STREAM_REPORT_SQL, data_dir))
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(spark, empty_dir, tmp_path):
+    job = HashtagCounts(spark, str(tmp_path), window_seconds=15)
+    job.counts.add(spark.createDataFrame([(0, "#a", 1)], job.counts.schema), 0)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        job.run(stream_table(spark, empty_dir, "tweets"))
+
+
 def test_views_answer_while_running_and_come_back_in_a_new_session(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", feed_lines=[line(0, 1, {"text": "#a #a #b Faro"})])
 
