@@ -1,4 +1,4 @@
-"""Control over how often a costly expression is evaluated."""
+"""Working columns: what they are called, and how often they are evaluated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,17 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     once for each test. It does not look through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, so that dots and spaces in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"

@@ -3,7 +3,7 @@
 import atexit
 import tempfile
 import uuid
-from contextlib import suppress
+from contextlib import closing, suppress
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Content is handed to the JVM in parts of this size.
+_WRITE_BYTES = 1 << 20
+
 
 class OwnFolder:
     """A folder under a fresh random name, made by this process.
@@ -65,6 +68,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def shared_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
+    """Write a file with a fresh name to a scratch folder, and return its full address."""
+    folder = scratch_folder(spark, label)
+    file_system, location = _locate(spark, f"{folder.path}/{folder.name}{suffix}")
+    with closing(file_system.create(location, False)) as stream:
+        for start in range(0, len(content), _WRITE_BYTES):
+            stream.write(content[start : start + _WRITE_BYTES])
+    return file_system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
