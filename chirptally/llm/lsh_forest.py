@@ -79,7 +79,7 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Candidates:
-    """``members`` are the ``node`` and ``block`` of the texts that have a candidate in each tile."""
+    """``members`` are the ``node`` and ``block`` of the texts with a candidate, by tile."""
 
     members: Staged
     depth: int

@@ -104,8 +104,8 @@ def place_pieces(pieces: DataFrame, sequence_length: int, id_col: str = "doc_id"
             F.expr("first_offset + (rank - first_rank) % run * length AS offset"),
         )
     )
-    placed = stored.frame.join(broadcast_if_small(places, stored.rows * 3 * FIELD_BYTES), number)
-    return placed.drop(number, content)
+    places = broadcast_if_small(places, stored.rows * len(places.columns) * FIELD_BYTES)
+    return stored.frame.join(places, number, "left").drop(number, content)
 
 
 def assemble_sequences(
@@ -114,7 +114,7 @@ def assemble_sequences(
     """Rows ``(sequence_id, ids, pieces)``: the padded tokens, and where each piece lies in them."""
     piece = F.struct("offset", "length", F.col(quoted(id_col)), "start", "ids")
     filled = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    joined = F.aggregate("pieces.ids", F.lit(b""), F.concat)
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.lit(np.array(pad_id, _ID_TYPE).tobytes())
     return filled.where("sequence_id IS NOT NULL").select(
         "sequence_id",
@@ -124,7 +124,7 @@ def assemble_sequences(
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
-    """Patterns, and how many sequences follow each, for ``histogram[length]`` pieces of each length.
+    """Patterns, and how many sequences follow each, for so many pieces of each length.
 
     Lengths are placed longest first, each into the shortest sequences so far if it fits there. All
     the sequences of one pattern are extended in one move.

@@ -30,7 +30,7 @@ class PieceModel:
             for number in range(self.size)
             if not any(is_special(number) for is_special in special)
         }
-        self.rules = _merge_rules(ids, {number: library.get_score(number) for number in ids.values()})
+        self.rules = _merge_rules(ids, {it: library.get_score(it) for it in ids.values()})
         self._byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
 
         self._alphabet = np.full(_CODE_POINTS, self.unknown, np.min_scalar_type(self.size))

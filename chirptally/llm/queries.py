@@ -47,9 +47,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EMBEDDING_NEIGHBOURS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id % 100 = 0 AND q.vec_id != v.vec_id
@@ -106,7 +106,7 @@ def document_token_counts(
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the documents in random order to shards of equal row count; list what each one holds."""
+    """Write the documents in random order to shards of equal row count; list what they hold."""
     sharded = shuffle_into_shards(corpus_table(spark, data_dir, "documents"), SHARDS)
     return write_shards(sharded, output_dir or scratch_folder(spark, "shards").path).selectExpr(
         "doc_id",

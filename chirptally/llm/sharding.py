@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from chirptally.plans.columns import quoted
@@ -54,6 +55,7 @@ def shuffle_into_shards(
     scattered = _with_distinct_keys(keyed).withColumn("bucket", F.pmod("key", F.lit(buckets)))
     sizes = stage(scattered.groupBy("bucket").count()).frame
     origins = earlier_sum(sizes, [], "bucket", "count", "origin", [_BUCKETS_PER_BLOCK])
+    schema = StructType([scattered.schema["row"]]).add("shard", "integer").add("slot", "long")
 
     def shuffle(bucket: pa.Table, origin: pa.Table) -> pa.Table:
         # Rows arrive in any order, so the shuffle starts from that of their keys.
@@ -63,13 +65,11 @@ def shuffle_into_shards(
         numbers = np.arange(shards)
         firsts = numbers * (total // shards) + np.minimum(numbers, total % shards)
         shard = np.searchsorted(firsts, places, "right").astype(np.int32) - 1
-        return pa.table(
-            {"row": bucket["row"].take(order), "shard": shard, "slot": places - firsts[shard]}
-        )
+        shuffled = bucket["row"].take(order).cast(to_arrow_type(schema["row"].dataType))
+        return pa.table({"row": shuffled, "shard": shard, "slot": places - firsts[shard]})
 
-    schema = StructType([keyed.schema["row"]]).add("shard", "integer").add("slot", "long")
-    shuffled = scattered.groupBy("bucket").cogroup(origins.groupBy("bucket"))
-    return shuffled.applyInArrow(shuffle, schema).select("row.*", "shard", "slot")
+    by_bucket = scattered.groupBy("bucket").cogroup(origins.groupBy("bucket"))
+    return by_bucket.applyInArrow(shuffle, schema).select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
