@@ -1,16 +1,24 @@
 """Joins of many rows to a lookup table, where one key may hold a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirptally.plans.columns import quoted, unused_name
+
 BROADCAST_SETTING = "spark.chirptally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 # A key with more than this share of the rows is spread over all shuffle partitions.
 HOT_SHARE = 0.001
 
+# A stream cannot be read ahead to find its hot keys, so each key is spread over this many tasks.
+_STREAM_SALTS = 16
+
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
+
 
 def fits_broadcast(spark: SparkSession, size: float) -> bool:
     """Whether a table of ``size`` bytes may be copied to every executor."""
@@ -28,15 +36,12 @@ def join_lookup(
     """Join ``rows`` to a ``lookup`` with few rows per key and at most ``size`` bytes.
 
     A small lookup is broadcast. A large one is joined by a salted shuffle, which reads ``rows``
-    twice; a stream cannot be read ahead, and is shuffled without salt. ``how`` is any inner or
-    left-sided join.
+    twice unless they are a stream. ``how`` is any inner or left-sided join.
     """
     if fits_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(lookup), list(on), how)
-    if rows.isStreaming:
-        return rows.join(lookup, list(on), how)
     salting = Salting(rows, on)
-    return salting.scatter(rows).join(salting.copy(lookup), salting.keys, how).drop("_salt")
+    return salting.scatter(rows).join(salting.copy(lookup), salting.keys, how).drop(salting.salt)
 
 
 class Salting:
@@ -47,7 +52,11 @@ class Salting:
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
-        self.keys = [*on, "_salt"]
+        self.salt = unused_name(rows, "salt")
+        self.keys = [*on, self.salt]
+        if rows.isStreaming:
+            self._spread = str(_STREAM_SALTS)
+            return
         key = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
         hot = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_SHARE).first()[0]
         is_hot = f"{key} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
@@ -59,9 +68,10 @@ class Salting:
 
         Exact copies are thus scattered too, and a retried task sends each row where it went before.
         """
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.expr(self._spread))
-        return rows.withColumn("_salt", salt)
+        hashable = [quoted(name) for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.expr(self._spread))
+        return rows.withColumn(self.salt, salt)
 
     def copy(self, lookup: DataFrame) -> DataFrame:
         """Repeat each lookup row for every salt that its key can have."""
-        return lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {self._spread} - 1))"))
+        return lookup.withColumn(self.salt, F.expr(f"explode(sequence(0, {self._spread} - 1))"))

@@ -5,9 +5,10 @@ computation, and measures the result, which is what later decides whether it may
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -67,18 +68,28 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
 
 
 def read_together(parts: Sequence[Staged]) -> DataFrame:
-    """The rows of several results with the same columns, as one scan instead of a long union."""
+    """The rows of results with the same columns, as one scan that keeps all their partitions."""
     first = parts[0].frame
     return first.sparkSession.read.schema(first.schema).parquet(*(p.folder.path for p in parts))
 
 
 @contextmanager
-def staging_scope() -> Iterator[None]:
-    """Release whatever is staged within a block, so that an endless job leaves nothing behind."""
-    folders: list[OwnFolder] = []
+def staging_scope() -> Iterator[Callable[[Staged], Staged]]:
+    """Release whatever is staged within a block, so that a long job leaves nothing behind.
+
+    The block gets a function that lets a result outlive it.
+    """
+    outer, folders = _scope.get(), []
+
+    def keep(result: Staged) -> Staged:
+        folders.remove(result.folder)
+        if outer is not None:
+            outer.append(result.folder)
+        return result
+
     token = _scope.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for folder in folders:
@@ -95,6 +106,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def side_by_side(*steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run at once because small Spark jobs mostly wait."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, step) for step in steps]
+    return [step.result() for step in running]
+
+
 def _row_bytes(schema: StructType) -> str:
     lengths = [
         f"coalesce(octet_length(`{field.name}`), 0)"
