@@ -1,5 +1,7 @@
 """The raw feed: where its lines come from, and how they become typed tweets."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,15 @@ _FIELD_MEMBERS = {
     "limit_notice": ("limit",),
 }
 
+# A member name that no line can know.
+_SEAL = f"seal{uuid.uuid4().hex[:16]}"
+
+# How Spark's parser writes those numbers that a line may have spelled otherwise.
+_RESPELLED = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+_LONGEST_RESPELLED = 26
+
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[-+.\deE]*+)'
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -76,29 +87,46 @@ def decode_lines(lines: DataFrame, *fields: str) -> DataFrame:
         # Spark flags a mistyped member as it does broken JSON. Only the few flagged lines are
         # read again, without types, to tell the two apart.
         valid = valid | F.exists(F.array(_parse({"text"})), _is_flawless)
-    parsed = with_column_once(parsed, "_tweet", F.when(valid, F.col("_line.tweet")))
+    parsed = with_column_once(parsed, "_tweet", F.when(valid, F.get(f"_line.{_SEAL}", 0)))
     reason = F.when(F.isnull("_tweet"), MALFORMED).when(F.isnull("_tweet.text"), NO_TEXT)
-    columns = {"text": F.col("_tweet.text"), "reason": reason}
+    columns = {"text": _as_spelled("text"), "reason": reason}
     columns |= {field: _field(field) for field in fields}
     return parsed.withColumns(columns).drop("_line", "_tweet")
 
 
 def _parse(members: set[str]) -> Column:
-    """Parse ``value`` inside an envelope, since Spark ignores whatever follows a bare object."""
-    envelope = F.concat(F.lit('{"tweet":'), "value", F.lit(',"complete":true}'))
+    """Parse ``value`` inside an envelope, since Spark ignores whatever follows a bare object.
+
+    The envelope is a list of the line and a seal. Only if the line is exactly one value does the
+    seal come second, and a line can neither forge the seal nor open the envelope anew.
+    """
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), "value", F.lit(f',{{"{_SEAL}":true}}]}}'))
     declared = ", ".join(f"`{member}`: {_MEMBER_TYPES[member]}" for member in sorted(members))
-    schema = f"tweet STRUCT<{declared}>, complete BOOLEAN, corrupt STRING"
+    schema = f"{_SEAL} ARRAY<STRUCT<{declared}, {_SEAL}: BOOLEAN>>, corrupt STRING"
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
 def _is_flawless(line: Column) -> Column:
-    return line["complete"] & F.isnull(line["corrupt"])
+    return F.get(line[_SEAL], 1)[_SEAL] & F.isnull(line["corrupt"])
+
+
+def _as_spelled(member: str) -> Column:
+    """A member that is read as a string. A number keeps its spelling, such as ``1.50``.
+
+    Only the rare line whose member looks like one is read again, with its numbers in quotes.
+    """
+    parsed = f"_tweet.{member}"
+    in_quotes = f"""regexp_replace(value, r'{_STRING_OR_NUMBER}', '"$1$2"')"""
+    suspect = f"octet_length({parsed}) <= {_LONGEST_RESPELLED} AND {parsed} RLIKE r'{_RESPELLED}'"
+    return F.expr(f"IF({suspect}, get_json_object({in_quotes}, '$.{member}'), {parsed})")
 
 
 def _field(name: str) -> Column:
     match name:
         case "event_ms":
             return event_ms("_tweet.timestamp_ms", "_tweet.created_at")
+        case "created_at" | "timestamp_ms":
+            return _as_spelled(name)
         case "followers":
             return F.col("_tweet.user.followers_count")
         case "hashtags":

@@ -6,8 +6,10 @@ import random
 from pyspark.sql import functions as F
 
 from chirptally.functions.times import event_ms, utc_date
+from chirptally.queries import feed
 from chirptally.sources.feed import MALFORMED, NO_TEXT, decode_lines, socket_lines
 from chirptally.sources.schemas import FEED_LINES
+from tests.builders import line, write_tables
 from tests.compare import rows_of
 
 REASONS = {
@@ -29,6 +31,14 @@ REASONS = {
     '{"text":"a"} more': MALFORMED,
     '{"text":"a"},"geo":null}': MALFORMED,
     '{"text":"a",}': MALFORMED,
+    '{"text":"#a Almar"},"x":1': MALFORMED,
+    'null,"tweet":{"text":"#b Almar"}': MALFORMED,
+    '{"text":"#c Almar"},"complete":true} junk': MALFORMED,
+    '{"limit":1},"x":2': MALFORMED,
+    '{"text":"a"},{"text":"b"}': MALFORMED,
+    '{"text":"a"},{}],"x":[0': MALFORMED,
+    '{"text":"a"}]}': MALFORMED,
+    '{"text":"a","x":[0': MALFORMED,
     '{"text":"a","geo":NaN}': MALFORMED,
     '{"text":"a","geo":"\\q"}': MALFORMED,
 }
@@ -54,6 +64,23 @@ def test_reasons_do_not_depend_on_the_fields_asked_for(spark):
         assert dict(rows_of(_decode(spark, REASONS, *fields).select("value", "reason"))) == REASONS
 
 
+def test_every_line_is_either_decoded_or_rejected(spark, tmp_path):
+    lines = [line(number, 0, value) for number, value in enumerate(REASONS)]
+    data_dir = write_tables(tmp_path, feed_lines=lines)
+    rejected = dict(rows_of(feed.reject_bad_records(spark, data_dir).select("line_id", "reason")))
+    decoded = {row.line_id: None for row in feed.decode_tweets(spark, data_dir).collect()}
+    assert sorted([*rejected.items(), *decoded.items()]) == list(enumerate(REASONS.values()))
+
+
+def test_numbers_keep_their_spelling(spark, tmp_path):
+    numbers = ["12345678.9", "1e3", "1.50", "-0", "0", "1E+400", "-2.5e-7", "7", "9" * 30]
+    other = json.dumps({"text": 2.5, "name": '"text":3.5\\' * 20_000})
+    values = [f'{{"user":{other},"text": {it},"timestamp_ms":{it}}}' for it in [*numbers, '"1.0"']]
+    data_dir = write_tables(tmp_path, feed_lines=[line(n, 0, it) for n, it in enumerate(values)])
+    decoded = feed.decode_tweets(spark, data_dir).select("line_id", "text", "timestamp_ms")
+    assert rows_of(decoded) == [(n, it, it) for n, it in enumerate([*numbers, "1.0"])]
+
+
 def test_a_mistyped_field_is_null_and_spoils_no_other(spark):
     decoded = _decode(spark, FIELDS, "id", "followers", "hashtags").drop("text", "reason")
     assert {row[0]: row[1:] for row in rows_of(decoded)} == FIELDS
