@@ -8,7 +8,7 @@ from chirptally.graph.communities import both_directions, louvain, with_communit
 from chirptally.operators.hashtags import hashtag_occurrences
 from chirptally.plans.joins import join_lookup
 from chirptally.plans.ranking import top_per_group
-from chirptally.plans.staging import Staged, stage
+from chirptally.plans.staging import Staged, stage, staging_scope
 
 
 def describe_camps(tweets: DataFrame, edges: DataFrame, hashtag_limit: int) -> DataFrame:
@@ -17,19 +17,21 @@ def describe_camps(tweets: DataFrame, edges: DataFrame, hashtag_limit: int) -> D
     A camp is named after its least account. ``inside_share`` is the part of the account's retweets,
     given and received, that stays within the camp.
     """
-    edges = stage(edges).frame
-    members = louvain(edges)
-    camps = members.frame.groupBy("community").agg(
-        F.expr("min(node) AS camp"), F.expr("count(1) AS camp_size")
-    )
-    typical = _typical_hashtags(tweets, members, camps, hashtag_limit)
-    camps = stage(camps.join(typical, "community", "left"))
     inside = "sum(IF(source_community = target_community, weight, 0)) / sum(weight)"
-    accounts = stage(
-        with_communities(both_directions(edges), members)
-        .groupBy(F.expr("source AS user_id"), F.expr("source_community AS community"))
-        .agg(F.expr("sum(weight) AS retweets"), F.expr(f"{inside} AS inside_share"))
-    )
+    with staging_scope() as keep:
+        edges = stage(edges).frame
+        members = louvain(edges)
+        camps = members.frame.groupBy("community").agg(
+            F.expr("min(node) AS camp"), F.expr("count(1) AS camp_size")
+        )
+        typical = _typical_hashtags(tweets, members, camps, hashtag_limit)
+        camps = keep(stage(camps.join(typical, "community", "left")))
+        by_account = (
+            with_communities(both_directions(edges), members)
+            .groupBy(F.expr("source AS user_id"), F.expr("source_community AS community"))
+            .agg(F.expr("sum(weight) AS retweets"), F.expr(f"{inside} AS inside_share"))
+        )
+        accounts = keep(stage(by_account))
     return join_lookup(accounts.frame, camps.frame, ["community"], camps.size).select(
         "user_id", "camp", "camp_size", "retweets", "inside_share", "typical_hashtags"
     )

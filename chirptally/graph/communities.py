@@ -2,32 +2,35 @@
 
 After Blondel et al., "Fast Unfolding of Communities in Large Networks" (2008): nodes move to the
 neighbouring community that raises modularity most, communities collapse into nodes, and the same
-is done again. Unlike label propagation, modularity keeps an account that retweets everybody from
-melting all camps into one.
+is done again until modularity stops rising. Unlike label propagation, modularity keeps an account
+that retweets everybody from melting all camps into one.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirptally.plans.joins import join_lookup
-from chirptally.plans.staging import Staged, stage
+from chirptally.plans.staging import Staged, stage, staging_scope
 
 # Neighbours that move at the same time can trade places forever, so only some may in each turn.
 # Two turns in a row give every node a chance.
 _MOVING_PERCENT = 65
 
-# Collapsing stops once a level leaves this share of its nodes where they were.
-_SETTLED_SHARE = 0.75
+# Nodes stop moving once all of them together could gain less than this share of the weight that
+# still runs between communities. Finished parts of the graph have none, so they do not count.
+_TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
 class _Level:
-    """A graph with each of its ``edges`` in both directions, whose weights add up to ``volume``.
+    """The nodes of a graph that still have a neighbour, and its ``edges`` in both directions.
 
-    ``singletons`` has each node alone in its community. ``pulls`` are the edges as a sweep needs
-    them: with the degree of their source, and with one from every node to itself.
+    ``volume`` is the weight of all edges, also those of the nodes set aside. ``singletons`` has
+    each node alone in its community. ``pulls`` are the edges as a sweep needs them: with the degree
+    of their source, and with one from every node to itself.
     """
 
     edges: DataFrame
@@ -36,38 +39,63 @@ class _Level:
     volume: float
 
     @classmethod
-    def of(cls, edges: DataFrame) -> "_Level":
+    def of(cls, edges: DataFrame, volume: float | None = None) -> "_Level":
         summed = edges.groupBy("source", "target").agg(F.expr("double(sum(weight)) AS weight"))
-        edges = stage(summed).frame
-        degrees = edges.groupBy("source").agg(F.expr("sum(weight) AS degree"))
-        nodes = stage(
-            degrees.selectExpr("source AS node", "degree", "source AS community"),
-            volume=F.sum("degree"),
+        staged = stage(summed, volume=F.sum("weight"))
+        edges, volume = staged.frame, volume or staged.metrics["volume"] or 1.0
+        degrees = edges.groupBy("source").agg(
+            F.expr("sum(weight) AS degree"), F.expr("bool_or(source != target) AS linked")
         )
-        volume = nodes.metrics["volume"] or 1.0
+        linked = degrees.where("linked")
+        nodes = stage(linked.selectExpr("source AS node", "degree", "source AS community"))
         degrees = nodes.frame.selectExpr("node AS source", "degree")
         outward = join_lookup(edges.where("source != target"), degrees, ["source"], nodes.size)
         # A node does not count against its own community; this pull on itself gives that back.
         own = degrees.selectExpr("*", "source AS target", f"degree * degree / {volume}D AS weight")
-        return cls(edges, nodes, outward.unionByName(own), volume)
+        return cls(edges, nodes, stage(outward.unionByName(own)).frame, volume)
 
 
-def louvain(edges: DataFrame, final_sweeps: int = 2) -> Staged:
-    """Rows ``(node, degree, community)`` for the edges ``(source, target, weight)``, undirected."""
-    ground = _Level.of(both_directions(edges))
-    assignment = _merge_upwards(ground)
-    for turn in range(1, final_sweeps + 1):
-        assignment = _sweep(ground, assignment, turn)
-    return assignment
+def louvain(edges: DataFrame) -> Staged:
+    """Rows ``(node, degree, community)`` for undirected edges ``(source, target, weight)``.
+
+    An edge must join two different nodes.
+    """
+    with staging_scope() as keep:
+        ground = _Level.of(both_directions(edges))
+        return keep(_settle(ground, _merge_upwards(ground))[0])
 
 
 def _merge_upwards(level: _Level) -> Staged:
-    """Group a level's nodes, and their groups in turn for as long as that merges many."""
-    merged = _sweep(level, _sweep(level, level.singletons, None), turn=0)
-    if merged.metrics["unmoved"] >= _SETTLED_SHARE * merged.rows:
-        return merged
-    coarser = _Level.of(_between_communities(level.edges, merged))
-    return _compose(merged, _merge_upwards(coarser))
+    """Group a level's nodes, and their groups in turn, for as long as that raises modularity."""
+    opening = _sweep(level, level.singletons, None)
+    if not opening.metrics["promise"]:
+        return level.singletons
+    merged, quality = _settle(level, opening)
+    if quality <= opening.metrics["quality"]:
+        merged, quality = _settle(level, level.singletons)
+    if quality <= opening.metrics["quality"]:
+        return level.singletons
+    with staging_scope() as keep:
+        coarser = _Level.of(_between_communities(level.edges, merged), level.volume)
+        return keep(_compose(merged, _merge_upwards(coarser)))
+
+
+def _settle(level: _Level, start: Staged) -> tuple[Staged, float]:
+    """Let nodes move until little is left to gain; return the best state met and its quality."""
+    best, best_quality, current, fruitless = start, None, start, 0
+    for turn in count():
+        following = _sweep(level, current, turn)
+        found = following.metrics
+        if best_quality is None or found["quality"] > best_quality:
+            spent, best, best_quality, fruitless = best, current, found["quality"], 0
+        else:
+            spent, fruitless = current, fruitless + 1
+        if spent is not start:
+            spent.release()
+        if found["promise"] <= _TOLERANCE * found["between"] or fruitless == 2:
+            following.release()
+            return best, best_quality
+        current = following
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -80,8 +108,11 @@ def _sweep(level: _Level, current: Staged, turn: int | None) -> Staged:
     """Move nodes to their best neighbouring community.
 
     ``turn`` picks the nodes that may move. Without one all may, but only towards heavier nodes,
-    which is safe while every community is a single node. ``current`` is used up, unless it is the
-    level's own ``singletons``.
+    which is safe while every community is a single node.
+
+    The metrics describe ``current``. Its ``quality`` is its modularity times the volume, but for a
+    constant of the level. ``promise`` is what all nodes could gain by moving, each by itself, and
+    ``between`` the weight of the edges that leave their community.
     """
     volumes = current.frame.groupBy("community").agg(F.expr("sum(degree) AS volume"))
     targets = join_lookup(current.frame, volumes, ["community"], current.size).selectExpr(
@@ -90,25 +121,35 @@ def _sweep(level: _Level, current: Staged, turn: int | None) -> Staged:
     pulls = join_lookup(level.pulls, targets, ["target"], current.size)
     if turn is None:
         pulls = pulls.where("volume > degree OR volume = degree AND community >= source")
+        moves = "true"
+    else:
+        lot = f"bigint(hash(source, degree, '{turn // 2}')) + {50 * (turn % 2)}"
+        moves = f"pmod({lot}, 100) < {_MOVING_PERCENT}"
     gains = pulls.groupBy("source", "degree", "community", "volume").agg(
+        F.expr("sum(weight) AS weight"),
         F.expr(f"sum(weight) - degree * volume / {level.volume}D AS gain"),
         F.expr("bool_or(source = target) AS own"),
     )
-    draw = f"pmod(bigint(hash(source, degree)) + 50 * {turn}, 100)"
-    moves = "true" if turn is None else f"{draw} < {_MOVING_PERCENT}"
-    best = F.expr(f"max_by(community, struct(IF({moves}, gain, 0), own, community)) AS community")
-    moved = gains.groupBy(F.expr("source AS node"), "degree").agg(best)
-    swept = stage(moved, unmoved=F.expr("count_if(community = node)"))
-    if current is not level.singletons:
-        current.release()
-    return swept
+    moved = gains.groupBy(F.expr("source AS node"), "degree").agg(
+        F.expr(f"max_by(community, struct(IF({moves}, gain, 0), own, community)) AS community"),
+        F.expr("sum(IF(own, gain, 0)) AS kept"),
+        F.expr("max(gain) AS offered"),
+        F.expr("sum(IF(own, 0, weight)) AS leaving"),
+    )
+    return stage(
+        moved,
+        # Rounded, so that the order of adding cannot make an unchanged state look better.
+        quality=F.expr("round(coalesce(sum(kept), 0), 3)"),
+        promise=F.expr("coalesce(sum(offered - kept), 0)"),
+        between=F.expr("coalesce(sum(leaving), 0)"),
+    )
 
 
 def _compose(assignment: Staged, merged: Staged) -> Staged:
-    """Pass the moves of collapsed nodes down to their members."""
+    """Pass the moves of collapsed nodes down to their members. Those set aside keep their name."""
     renames = merged.frame.selectExpr("node AS community", "community AS merged")
-    moved = join_lookup(assignment.frame, renames, ["community"], merged.size)
-    return stage(moved.selectExpr("node", "degree", "merged AS community"))
+    moved = join_lookup(assignment.frame, renames, ["community"], merged.size, "left")
+    return stage(moved.selectExpr("node", "degree", "coalesce(merged, community) AS community"))
 
 
 def _between_communities(edges: DataFrame, assignment: Staged) -> DataFrame:

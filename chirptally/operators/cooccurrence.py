@@ -1,8 +1,9 @@
 """Hashtags that are used together in at least two tweets.
 
 A tweet is a distinct id with the hashtags of all its deliveries, so one id can hold any number of
-them. Pairs are only listed within *narrow* tweets, which bounds the work per tweet. *Wide* tweets
-are still counted exactly, by looking pairs up in them instead.
+them. Hashtags of a single tweet can be in no such pair and are left out first. Pairs are then only
+listed within *narrow* tweets, which bounds the work per tweet. *Wide* tweets are still counted
+exactly, by looking pairs up in them instead.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chirptally.operators.hashtags import hashtag_occurrences
 from chirptally.plans.joins import join_lookup
-from chirptally.plans.staging import Staged, stage
+from chirptally.plans.staging import Staged, stage, staging_scope
 
 # A tweet with more distinct hashtags than this is wide. No single post of ordinary length is.
 NARROW_HASHTAGS = 1024
@@ -34,16 +35,18 @@ class Cooccurrence:
 def cooccurrence(tweets: DataFrame, narrow_hashtags: int = NARROW_HASHTAGS) -> Cooccurrence:
     """Count the tweets that hold each pair of hashtags, and each of its two hashtags."""
     uses = hashtag_occurrences(tweets.select("id", "text"))
-    holdings = stage(uses.select("id", "hashtag").distinct()).frame
-    widths, is_wide = holdings.groupBy("id").count(), f"count > {narrow_hashtags}"
-    tagged_tweets, wide_tweets = widths.selectExpr("count(1)", f"count_if({is_wide})").first()
-    if wide_tweets:
-        shared = _count_around_wide_tweets(holdings, stage(widths.where(is_wide).select("id")))
-    else:
-        shared = _count_within_tweets(holdings)
-
-    pairs = stage(shared.where("shared >= 2")).frame
-    totals = stage(holdings.groupBy("hashtag").count().where("count >= 2"))
+    with staging_scope() as keep:
+        held = stage(uses.select("id", "hashtag").distinct()).frame
+        tagged_tweets = held.select("id").distinct().count()
+        totals = keep(stage(held.groupBy("hashtag").count().where("count >= 2")))
+        holdings = stage(join_lookup(held, totals.frame, ["hashtag"], totals.size, "semi")).frame
+        widths = holdings.groupBy("id").count()
+        wide_ids = stage(widths.where(f"count > {narrow_hashtags}").select("id"))
+        if wide_ids.rows:
+            shared = _count_around_wide_tweets(holdings, wide_ids)
+        else:
+            shared = _count_within_tweets(holdings)
+        pairs = keep(stage(shared.where("shared >= 2"))).frame
     for side in "ab":
         lookup = totals.frame.selectExpr(f"hashtag AS hashtag_{side}", f"count AS tweets_{side}")
         pairs = join_lookup(pairs, lookup, [f"hashtag_{side}"], totals.size)
@@ -57,7 +60,9 @@ def _count_within_tweets(holdings: DataFrame) -> DataFrame:
     weighted = sets.where("size(hashtags) >= 2").groupBy("hashtags").count()
     return (
         weighted.selectExpr("*", "posexplode(hashtags) AS (offset, hashtag_a)")
-        .selectExpr("*", "explode(slice(hashtags, offset + 2, size(hashtags))) AS hashtag_b")
+        .selectExpr("count", "hashtag_a", "slice(hashtags, offset + 2, size(hashtags)) AS later")
+        .transform(_spread_out)
+        .selectExpr("count", "hashtag_a", "explode(later) AS hashtag_b")
         .groupBy("hashtag_a", "hashtag_b")
         .agg(F.expr("sum(count) AS shared"))
     )
@@ -91,7 +96,13 @@ def _pairs_in_overlaps(wide: Staged) -> DataFrame:
     """The pairs of each wide tweet, among only its hashtags that another wide tweet holds too."""
     common = wide.frame.groupBy("hashtag").count().where("count >= 2").select("hashtag")
     overlaps = stage(join_lookup(wide.frame, common, ["hashtag"], wide.size))
-    firsts = overlaps.frame.withColumnRenamed("hashtag", "hashtag_a")
+    firsts = _spread_out(overlaps.frame).withColumnRenamed("hashtag", "hashtag_a")
     seconds = overlaps.frame.withColumnRenamed("hashtag", "hashtag_b")
     both = join_lookup(firsts, seconds, ["id"], overlaps.size)
     return both.where("hashtag_a < hashtag_b").select("hashtag_a", "hashtag_b")
+
+
+def _spread_out(rows: DataFrame) -> DataFrame:
+    """Deal rows to all tasks before each of them becomes many, however few they are now."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *rows.columns)

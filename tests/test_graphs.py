@@ -8,10 +8,11 @@ import pytest
 from chirptally.graph.components import connected_components
 from chirptally.graph.leaning import nearest_anchors
 from chirptally.graph.threads import reply_threads
+from chirptally.operators import cooccurrence as pairing
 from chirptally.operators.cooccurrence import cooccurrence
 from chirptally.plans.joins import BROADCAST_SETTING
 from chirptally.queries.graphs import account_communities
-from chirptally.queries.hashtags import HASHTAG_COOCCURRENCE_SQL
+from chirptally.queries.hashtags import HASHTAG_COOCCURRENCE_SQL, hashtag_cooccurrence
 from chirptally.queries.inputs import tweets_in
 from tests.builders import retweet, tweet, write_tables
 from tests.compare import assert_same, rows_of, run_statement
@@ -75,6 +76,25 @@ def test_planted_camps_are_found_despite_an_account_that_retweets_everybody(spar
     assert found == {(members[0], hashtag): set(members) for hashtag, members in camps.items()}
 
 
+def test_unrelated_pairs_of_accounts_do_not_shatter_the_camps(spark, tmp_path):
+    chance, camps = random.Random(5), [range(start, start + 300) for start in (0, 1000, 2000)]
+    pairs = [(one, other) for camp in camps for one in camp for other in chance.choices(camp, k=4)]
+    pairs += [(10_000 + number, 20_000 + number) for number in range(1000)]
+    data_dir = write_tables(tmp_path, tweets=[retweet(n, *pair) for n, pair in enumerate(pairs)])
+    sizes = rows_of(account_communities(spark, data_dir).groupBy("camp").count())
+    assert sizes == [(camp[0], 300) for camp in camps] + [(10_000 + n, 2) for n in range(1000)]
+
+
+def test_hashtags_of_a_single_tweet_are_never_paired(spark, tmp_path, monkeypatch):
+    texts = [" ".join(f"#{number}_{tag}" for tag in range(1000)) for number in range(20)]
+    data_dir = write_tables(tmp_path, tweets=[tweet(n, 0, text) for n, text in enumerate(texts)])
+    count_pairs, paired = pairing._count_within_tweets, []
+    monkeypatch.setattr(
+        pairing, "_count_within_tweets", lambda it: paired.append(it.count()) or count_pairs(it)
+    )
+    assert hashtag_cooccurrence(spark, data_dir).isEmpty() and paired == [0]
+
+
 def test_camps_of_the_sample_keep_most_retweets_to_themselves(spark, sample_dir):
     accounts = account_communities(spark, sample_dir).toPandas()
     ends = accounts.retweets.sum()
