@@ -9,7 +9,7 @@ Three units of text are in use:
 
 import string
 import unicodedata
-from functools import cache
+from functools import cache, reduce
 from itertools import chain
 
 from pyspark.sql import Column
@@ -27,7 +27,11 @@ EXPANSIONS = {"ß": "ss", "…": "..."}
 # Noise is matched first and not captured, so that no term is found inside it.
 _NOISE = r"\Art (?=@)|https?:\S*|[@&]\w+"
 _CUT_OFF = r"\.{3}(?: http|\z)"
-_TERM_OR_NOISE = rf"(?:{_NOISE}|([#a-z]\w++)(?!{_CUT_OFF})|\w+) ?"
+_TERM_OR_NOISE = rf"(?U)(?:{_NOISE}|([#\p{{L}}]\w++)(?!{_CUT_OFF})|\w+) ?"
+
+# Scripts that are written without spaces, in which every letter stands for itself.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+_ANY_WORD = rf"(?:\w++|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]])++|[{_UNSPACED}]"
 
 # Code points to search: the blocks with Latin letters, and the planes with combining marks.
 _LATIN_BLOCKS = range(0x80, 0x2200)
@@ -62,9 +66,15 @@ def _rewrite(text: Column | str, mapping: dict[str, str], deleted: str = "") ->
     return result
 
 
+def _unless_ascii(text: Column | str, plain: Column | str, rewritten: Column) -> Column:
+    """An ASCII text has nothing to fold, so it is spared the lookup of every character."""
+    plain = F.col(plain) if isinstance(plain, str) else plain
+    return F.when(F.octet_length(text) == F.length(text), plain).otherwise(rewritten)
+
+
 def fold(text: Column | str) -> Column:
     """Remove Latin accents and combining marks and straighten punctuation. Case is kept."""
-    return _rewrite(text, accented_letters() | STRAIGHT_QUOTES)
+    return _unless_ascii(text, text, _rewrite(text, accented_letters() | STRAIGHT_QUOTES))
 
 
 def match_form(text: Column | str) -> Column:
@@ -72,12 +82,14 @@ def match_form(text: Column | str) -> Column:
 
     Aliases hold only a-z, so the case of other scripts is left alone.
     """
-    return _rewrite(text, _lower_case_letters() | STRAIGHT_QUOTES, IGNORED_PUNCTUATION)
+    plain = reduce(F.replace, map(F.lit, IGNORED_PUNCTUATION), F.lower(text))
+    rewritten = _rewrite(text, _lower_case_letters() | STRAIGHT_QUOTES, IGNORED_PUNCTUATION)
+    return _unless_ascii(text, plain, rewritten)
 
 
 def word_form(text: Column | str) -> Column:
     """The whole text as words are cut from it: folded, with Latin letters in lower case."""
-    return _rewrite(text, _lower_case_letters())
+    return _unless_ascii(text, F.lower(text), _rewrite(text, _lower_case_letters()))
 
 
 def tokens(text: Column | str) -> Column:
@@ -105,6 +117,11 @@ def word_runs(folded: Column | str) -> Column:
     return F.regexp_extract_all(folded, F.lit(r"\w+"), 0)
 
 
+def words_in_any_script(folded: Column | str) -> Column:
+    """Like :func:`word_runs`, with the letters and digits of all scripts, in lower case."""
+    return F.regexp_extract_all(F.lower(folded), F.lit(_ANY_WORD), 0)
+
+
 def is_hashtag(token: Column | str) -> Column:
     """Whether a token starts with ``#``. A bare or cut-off ``#`` counts."""
     return F.startswith(token, F.lit("#"))
@@ -116,9 +133,9 @@ def is_retweet(text: Column | str) -> Column:
 
 
 def content_terms(text: Column | str) -> Column:
-    """The distinct words and hashtags that say what a text is about, folded and sorted.
+    """The distinct words and hashtags, in any script, that say what a text is about; sorted.
 
     Links, account names, the retweet marker, HTML entities and a cut-off last word are left out.
     """
-    found = F.regexp_extract_all(word_form(text), F.lit(_TERM_OR_NOISE), 1)
+    found = F.regexp_extract_all(F.lower(word_form(text)), F.lit(_TERM_OR_NOISE), 1)
     return F.sort_array(F.array_remove(F.array_distinct(found), ""))

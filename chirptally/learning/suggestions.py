@@ -1,14 +1,12 @@
 """New keywords and aliases: terms that keep the same company as a tracked name.
 
-Each name's most telling companions become the *contexts*. Every term is then described by how
-much more often than chance it appears with each context (positive pointwise mutual information),
-and compared with the names by the cosine of those descriptions. A nickname is found this way even
-if it never shares a tweet with the name. Terms are only paired with contexts, of which there is a
-fixed number, and never with each other.
+A name is described by all the terms that it meets more often than chance would have (positive
+pointwise mutual information), and a text *fits* the name by its cosine with that description. A
+term's similarity is the correlation, over all texts, between holding the term and the fit of the
+other terms. A nickname is found this way even if it never shares a tweet with the name. Terms are
+only paired with names, never with each other.
 """
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +14,7 @@ from chirptally.functions.text import content_terms
 from chirptally.operators.tracking import Subscriptions
 from chirptally.plans.joins import join_lookup
 from chirptally.plans.ranking import top_per_group
-from chirptally.plans.staging import Staged, stage
-
-CONTEXTS_PER_NAME = 40
+from chirptally.plans.staging import Staged, stage, staging_scope
 
 # Added to observed and expected counts alike, so that one chance meeting means little.
 _SMOOTHING = 2
@@ -26,58 +22,56 @@ _SMOOTHING = 2
 _KEYWORD = ["profile", "keyword"]
 
 
-def similar_terms(posts: Staged, names: list[str], min_texts: int) -> DataFrame:
+def similar_terms(posts: Staged, names: Staged) -> DataFrame:
     """Rows ``(name, term, similarity, texts)`` from distinct posts with their ``terms``."""
-    uses = posts.frame.select(F.explode("terms").alias("term"))
-    frequencies = stage(uses.groupBy("term").agg(F.expr("count(1) AS texts")).where("texts >= 2"))
-
-    companions = _association(posts, frequencies, names).where(~F.col("term").isin(names))
-    order = [F.desc(F.expr("count * strength")), "term"]
-    telling = top_per_group(companions, ["context"], order, CONTEXTS_PER_NAME)
-    contexts = sorted({row.term for row in telling.select("term").collect()})
-
-    vectors = stage(
-        _association(posts, frequencies, contexts).select("term", "texts", "context", "strength")
+    uses = posts.frame.select("terms", F.explode("terms").alias("term"))
+    frequencies = stage(uses.groupBy("term").agg(F.expr("count(1) AS texts")))
+    company = _company(posts, names, frequencies)
+    by_text = join_lookup(uses, company.frame, ["term"], company.size).groupBy("terms", "name")
+    fits = by_text.agg(F.expr("sum(weight) / sqrt(size(terms)) AS fit"))
+    # Every text has the empty term too, whose sums are those over all texts.
+    by_term = stage(
+        fits.selectExpr("*", "explode(array_append(terms, '')) AS term")
+        .groupBy("name", "term")
+        .agg(
+            F.expr("sum(fit) AS fit"),
+            F.expr("sum(fit * fit) AS squares"),
+            F.expr("sum(1 / sqrt(size(terms))) AS own_part"),
+        )
+    ).frame
+    overall = by_term.where("term = ''").selectExpr(
+        "name", f"fit / {posts.rows} AS mean", f"squares - fit * fit / {posts.rows} AS spread"
     )
-    length = F.expr("sqrt(sum(strength * strength)) AS length")
-    lengths = vectors.frame.groupBy("term").agg(length)
-    of_names = vectors.frame.where(F.col("term").isin(names)).join(lengths, "term")
-    of_names = stage(of_names.selectExpr("term AS name", "context", "strength / length AS weight"))
-    candidates = vectors.frame.where(f"texts >= {min_texts}")
+    rated = by_term.join(company.frame, ["name", "term"], "left")
+    rated = join_lookup(rated, overall, ["name"], names.size)
+    excess = "fit - own_part * coalesce(weight, 0) - texts * mean"
+    correlation = f"try_divide({excess}, sqrt(abs(spread) * texts * (1 - texts / {posts.rows})))"
     return (
-        join_lookup(candidates, of_names.frame, ["context"], of_names.size)
-        .groupBy("name", "term", "texts")
-        .agg(F.expr("sum(strength * weight) AS product"))
-        .join(lengths, "term")
-        .selectExpr("name", "term", "round(product / length, 6) AS similarity", "texts")
+        join_lookup(rated, frequencies.frame, ["term"], frequencies.size)
+        .selectExpr("name", "term", f"round({correlation}, 6) AS similarity", "texts")
+        .where("similarity > 0")
     )
 
 
-def _association(posts: Staged, frequencies: Staged, contexts: list[str]) -> DataFrame:
-    """Terms that meet a ``context`` more often than chance, with ``count`` and ``strength``."""
-    quoted = ", ".join(f"'{context}'" for context in contexts) or "NULL"
-    meetings = stage(
-        posts.frame.select(F.explode("terms").alias("context"), "terms")
-        .where(f"context IN ({quoted})")
-        .select("context", F.explode("terms").alias("term"))
-        .where("context != term")
-        .groupBy("context", "term")
-        .count()
-    ).frame
-    share = f"texts / {max(posts.rows, 1)} AS share"
-    shares = frequencies.frame.selectExpr("term AS context", share)
-    meetings = join_lookup(meetings, shares, ["context"], frequencies.size)
+def _company(posts: Staged, names: Staged, frequencies: Staged) -> Staged:
+    """For each ``name``, a vector of length 1: the ``weight`` of every ``term`` that it favours."""
+    named = posts.frame.select(F.explode("terms").alias("name"), "terms")
+    named = join_lookup(named, names.frame, ["name"], names.size, "semi")
+    met = named.select("name", F.explode("terms").alias("term")).where("name != term")
+    meetings = stage(met.groupBy("name", "term").count()).frame
+    shares = frequencies.frame.selectExpr("term AS name", f"texts / {max(posts.rows, 1)} AS share")
+    meetings = join_lookup(meetings, shares, ["name"], frequencies.size)
     meetings = join_lookup(meetings, frequencies.frame, ["term"], frequencies.size)
-    strength = F.expr(f"ln((count + {_SMOOTHING}) / (texts * share + {_SMOOTHING}))")
-    return meetings.withColumn("strength", strength).where("strength > 0")
+    # One meeting is left out, or every text would fit its own name by its rare terms alone.
+    strength = F.expr(f"ln((count - 1 + {_SMOOTHING}) / ((texts - 1) * share + {_SMOOTHING}))")
+    favoured = stage(meetings.select("name", "term", strength.alias("weight")).where("weight > 0"))
+    lengths = favoured.frame.groupBy("name").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    scaled = join_lookup(favoured.frame, lengths, ["name"], names.size)
+    return stage(scaled.selectExpr("name", "term", "weight / length AS weight"))
 
 
 def suggest_keywords(
-    tweets: DataFrame,
-    entities: DataFrame,
-    subscriptions: Subscriptions,
-    limit: int,
-    min_texts: int = 3,
+    tweets: DataFrame, entities: DataFrame, subscriptions: Subscriptions, limit: int
 ) -> DataFrame:
     """For each tracked name, the ``limit`` most similar terms that its profile does not track.
 
@@ -85,46 +79,45 @@ def suggest_keywords(
     that the term would add to the profile's feed as a keyword. ``new_alias`` says whether it would
     add mentions as an alias, which it cannot if it already contains one.
     """
-    posts = stage(tweets.select(content_terms("text").alias("terms")).distinct())
-    tracked = subscriptions.words_by_profile()
-    names = sorted(set().union(*tracked.values()))
-    candidates = _per_profile(similar_terms(posts, names, min_texts), tracked).where(
-        "array_contains(tracked, name) AND NOT array_contains(tracked, replace(term, '#'))"
-    )
-    order = [F.desc("similarity"), "term"]
-    best = top_per_group(candidates.drop("tracked"), ["profile", "name"], order, limit)
-    proposed = stage(best.withColumn("keyword", F.expr("replace(term, '#')")))
+    with staging_scope() as keep:
+        posts = stage(tweets.select(content_terms("text").alias("terms")).distinct())
+        listed = subscriptions.keywords.selectExpr("profile", "lower(keyword) AS name")
+        names = stage(listed.distinct())
+        tracked = names.frame.toDF(*_KEYWORD)
+        candidates = join_lookup(similar_terms(posts, names), names.frame, ["name"], names.size)
+        candidates = candidates.withColumn("keyword", F.expr("replace(term, '#')"))
+        untracked = join_lookup(candidates, tracked, _KEYWORD, names.size, "anti")
+        order = [F.desc("similarity"), "term"]
+        proposed = stage(top_per_group(untracked, ["profile", "name"], order, limit))
+        gains = _untracked_texts(posts, proposed, names)
+        rated = keep(stage(proposed.frame.join(gains, _KEYWORD, "left"))).frame
     owners = entities.selectExpr("profile", "entity", "aliases", "explode(aliases) AS name")
-    return (
-        proposed.frame.join(_untracked_texts(posts, proposed, tracked), _KEYWORD, "left")
-        .join(owners.distinct(), ["profile", "name"], "left")
-        .selectExpr(
-            "profile",
-            "name",
-            "entity",
-            "rank",
-            "term AS suggestion",
-            "IF(startswith(term, '#'), 'hashtag', 'word') AS kind",
-            "similarity",
-            "texts",
-            "coalesce(count, 0) AS new_texts",
-            "NOT coalesce(exists(aliases, alias -> contains(term, alias)), true) AS new_alias",
-        )
+    return rated.join(owners.distinct(), ["profile", "name"], "left").selectExpr(
+        "profile",
+        "name",
+        "entity",
+        "rank",
+        "term AS suggestion",
+        "IF(startswith(term, '#'), 'hashtag', 'word') AS kind",
+        "similarity",
+        "texts",
+        "coalesce(count, 0) AS new_texts",
+        "NOT coalesce(exists(aliases, alias -> contains(term, alias)), true) AS new_alias",
     )
 
 
-def _untracked_texts(posts: Staged, proposed: Staged, tracked: dict[str, list[str]]) -> DataFrame:
+def _untracked_texts(posts: Staged, proposed: Staged, names: Staged) -> DataFrame:
     """Per profile and proposed keyword, the ``count`` of its texts that the profile now misses."""
-    words = "array_distinct(transform(terms, term -> replace(term, '#'))) AS words"
-    missed = (
-        _per_profile(posts.frame.selectExpr(words), tracked)
-        .where("NOT arrays_overlap(words, tracked)")
-        .select("profile", F.explode("words").alias("keyword"))
+    roles = proposed.frame.selectExpr(*_KEYWORD, "false AS tracked").distinct()
+    roles = roles.union(names.frame.selectExpr("*", "true"))
+    words = "explode(array_distinct(transform(terms, term -> replace(term, '#')))) AS keyword"
+    size = proposed.size + names.size
+    return (
+        join_lookup(posts.frame.selectExpr("terms", words), roles, ["keyword"], size)
+        .groupBy("terms", "profile")
+        .agg(F.bool_or("tracked").alias("tracked"), F.collect_list("keyword").alias("keywords"))
+        .where("NOT tracked")
+        .select("profile", F.explode("keywords").alias("keyword"))
+        .groupBy(*_KEYWORD)
+        .count()
     )
-    gained = join_lookup(missed, proposed.frame, _KEYWORD, proposed.size, "semi")
-    return gained.groupBy(*_KEYWORD).count()
-
-
-def _per_profile(rows: DataFrame, tracked: dict[str, list[str]]) -> DataFrame:
-    by_profile = F.from_json(F.lit(json.dumps(tracked)), "MAP<STRING, ARRAY<STRING>>")
-    return rows.select("*", F.explode(by_profile).alias("profile", "tracked"))

@@ -2,27 +2,25 @@
 
 A short post is about one thing, so each text belongs to a single topic. Each of its terms comes
 either from that topic or from a background shared by all, which absorbs filler words in any
-language. The model is fitted by expectation-maximisation: tasks weigh their texts against the
-current topics, Spark adds up the weighted term counts, and these become the next topics.
+language. The model is fitted by expectation-maximisation: texts are weighed against the current
+topics, and their weighted terms become the next ones. It is a table with a row for every term,
+which is joined to the texts and never collected.
 """
 
-import sys
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirptally.functions.text import content_terms, match_form
 from chirptally.functions.times import arrival_window
 from chirptally.operators.dictionary import EntityDictionary
-from chirptally.plans.staging import stage
+from chirptally.plans.joins import join_lookup
+from chirptally.plans.ranking import top_per_group
+from chirptally.plans.staging import Staged, read_together, stage
 
-# The topic of texts that hold no term of the model; real topics are numbered from 1.
+# The topic of texts that share no term with any topic; real topics are numbered from 1.
 NO_TOPIC = 0
 
 # The entity of the rows that count all tweets, whomever they name.
@@ -31,158 +29,182 @@ ALL_ENTITIES = "*"
 _BACKGROUND_SHARE = 0.5
 
 # Started with only as many topics as wanted, a fit tends to split large themes and lump small ones
-# together. So it starts with more, and drops the spare ones for its last few iterations.
+# together. So it starts with more, and merges them once they have settled.
 _SEEDS_PER_TOPIC = 3
-_SETTLING_ITERATIONS = 3
 
-# Executors then need only NumPy and Arrow, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Topics are one theme if the cosine of what sets them apart from the background reaches this.
+_SAME_THEME = 0.5
+
+# A fit has settled when an iteration adds less than this share to what the topics explain.
+_TOLERANCE = 0.01
+
+# Every text has the empty term too. Its row in the model holds the sizes of the topics.
+_EACH_TERM = "explode(split(concat(' ', terms), ' ')) AS term"
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A mixture of topics over ``vocabulary``.
+    """``counts`` has each ``term`` with the expected number of its texts in ``t0``, ``t1``, ..."""
 
-    ``shares[term, topic]`` is a term's share of a topic's terms and ``background[term, 0]`` its
-    share of all terms. ``sizes`` are the expected numbers of texts.
-    """
-
-    vocabulary: pa.Array
-    background: np.ndarray
-    shares: np.ndarray
-    sizes: np.ndarray
+    counts: Staged
 
     @classmethod
-    def from_counts(cls, vocabulary: pa.Array, counts: np.ndarray) -> "TopicModel":
-        """From expected counts per topic: a row for each term, and a last one for the texts."""
-        uses, sizes = counts[:-1], counts[-1]
-        background = uses.sum(axis=1, keepdims=True) / max(uses.sum(), 1)
-        return cls(vocabulary, background, uses / np.maximum(uses.sum(axis=0), 1), sizes)
+    def of(cls, weighted_terms: DataFrame, topics: int) -> "TopicModel":
+        """Add up rows ``(term, explained, t0, t1, ...)``."""
+        columns = [f"t{topic}" for topic in range(topics)]
+        summed = weighted_terms.groupBy("term").sum("explained", *columns)
+
+        def totals(condition: str) -> str:
+            return ", ".join(f"coalesce(sum(IF({condition}, {it}, 0)), 0)" for it in columns)
+
+        return cls(
+            stage(
+                summed.toDF("term", "explained", *columns),
+                sizes=F.expr(f"array({totals("term = ''")})"),
+                volumes=F.expr(f"array({totals("term != ''")})"),
+                explained=F.expr("coalesce(sum(IF(term = '', explained, 0)), 0)"),
+            )
+        )
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The expected number of texts in each topic."""
+        return np.array(self.counts.metrics["sizes"], float)
 
     def describe(self, terms: int) -> list[str]:
         """For each topic, the terms that set it apart from the background."""
-        distinction = self.shares * np.log(np.maximum(self.shares / self.background, 1))
-        return [
-            " ".join(self.vocabulary.take(np.argsort(-column, kind="stable")[:terms]).to_pylist())
-            for column in distinction.T
-        ]
+        distinctions = self._each("{t} * ln(greatest({t} / ({share} * total), 1))")
+        scored = self._terms().selectExpr("term", f"posexplode(array({distinctions}))")
+        best = top_per_group(scored.where("col > 0"), ["pos"], [F.desc("col"), "term"], terms)
+        found = sorted(best.select("pos", "rank", "term").collect())
+        return [" ".join(row.term for row in found if row.pos == n) for n in range(len(self.sizes))]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the most probable ``topic`` of each row's ``text``, in a batch or a stream."""
-        shared = rows.sparkSession.sparkContext.broadcast((self.vocabulary, self.log_odds()))
-
-        @F.arrow_udf("bigint")
-        def best_topic(terms: pa.Array) -> pa.Array:
-            vocabulary, log_odds = shared.value
-            text_of, term_of = _known_terms(terms, vocabulary)
-            best = _weigh(log_odds, text_of, term_of, len(terms)).argmax(axis=1) + 1
-            return pa.array(np.where(np.bincount(text_of, minlength=len(terms)), best, NO_TOPIC))
-
-        return rows.withColumn("topic", best_topic(content_terms("text")))
-
-    def log_odds(self) -> np.ndarray:
-        """How much each term speaks for each topic; the last row holds the topics' priors."""
-        odds = (1 - _BACKGROUND_SHARE) * self.shares / self.background + _BACKGROUND_SHARE
-        return np.log(np.vstack([odds, self.sizes + 1]))
-
-    def pruned_to(self, topics: int) -> "TopicModel":
-        """Drop topics that are small or much like another, and put the largest first."""
-        profiles = np.maximum(np.sqrt(self.shares) - np.sqrt(self.background), 0)
-        products = profiles.T @ profiles
-        distances = np.add.outer(products.diagonal(), products.diagonal()) - 2 * products
-        np.fill_diagonal(distances, np.inf)
-        kept = np.argsort(-self.sizes, kind="stable")
-        while len(kept) > topics:
-            losses = (self.sizes[kept] + 1) * distances[np.ix_(kept, kept)].min(axis=1)
-            kept = np.delete(kept, losses.argmin())
-        return replace(self, shares=self.shares[:, kept], sizes=self.sizes[kept])
-
-
-def fit_topics(
-    tweets: DataFrame,
-    topics: int,
-    iterations: int = 12,
-    min_texts: int = 3,
-    max_share: float = 0.05,
-    vocabulary_size: int = 50_000,
-) -> TopicModel:
-    """Fit a model on every distinct text, so that a viral post weighs no more than any other.
-
-    The model knows the ``vocabulary_size`` commonest terms that occur in at least ``min_texts``
-    texts and in at most ``max_share`` of them. That bounds all that is collected or broadcast.
+        """Add the most probable ``topic`` of each row's ``text``. Copies are weighed once."""
+        keyed = stage(rows.withColumn("terms", _joined_terms())).frame
+        scores = self._each("{t}")
+        best = f"IF(telling > 0, array_position(array({scores}), best), {NO_TOPIC}) AS topic"
+        topics = stage(self._scored(keyed.select("terms").distinct()).selectExpr("terms", best))
+        assigned = join_lookup(keyed, topics.frame, ["terms"], topics.size, "left")
+        return assigned.select(*rows.columns, F.coalesce("topic", F.lit(NO_TOPIC)).alias("topic"))
+
+    def refitted(self, texts: DataFrame) -> "TopicModel":
+        """The model after one more iteration on distinct ``terms``. This one is used up."""
+        odds = self._scored(texts).selectExpr("terms", "best", *self._all("exp({t} - best) AS {t}"))
+        weights = odds.selectExpr("*", f"{self._each('{t}', ' + ')} AS total").selectExpr(
+            "terms", "best + ln(total) AS explained", *self._all("{t} / total AS {t}")
+        )
+        return self._replaced_by(weights.selectExpr("*", _EACH_TERM), len(self.sizes))
+
+    def themes(self, most: int) -> list[list[int]]:
+        """At most ``most`` groups of topics, largest first, with those much alike together."""
+        sizes, products = self.sizes + 1e-9, self._products()
+        groups = [[topic] for topic in range(len(sizes))]
+        while len(groups) > 1:
+            members = np.array([np.isin(np.arange(len(sizes)), group) * sizes for group in groups])
+            texts = members.sum(axis=1)
+            inner = members @ products @ members.T / np.outer(texts, texts)
+            first, second = np.triu_indices(len(groups), 1)
+            own, other, mutual = inner[first, first], inner[second, second], inner[first, second]
+            cosines = mutual / np.sqrt(own * other + 1e-30)
+            losses = (own + other - 2 * mutual) / (1 / texts[first] + 1 / texts[second])
+            if cosines.max() < _SAME_THEME and len(groups) <= most and texts.min() >= 1:
+                break
+            pair = cosines.argmax() if cosines.max() >= _SAME_THEME else losses.argmin()
+            groups[first[pair]] += groups.pop(second[pair])
+        return sorted(groups, key=lambda group: -sizes[group].sum())
+
+    def merged(self, groups: list[list[int]]) -> "TopicModel":
+        """The model with one topic for each group. This one is used up."""
+        sums = [f"{' + '.join(f't{it}' for it in group)} AS t{n}" for n, group in enumerate(groups)]
+        regrouped = self.counts.frame.selectExpr("term", "explained", *sums)
+        return self._replaced_by(regrouped, len(groups))
+
+    def _replaced_by(self, weighted_terms: DataFrame, topics: int) -> "TopicModel":
+        successor = TopicModel.of(weighted_terms, topics)
+        self.counts.release()
+        return successor
+
+    def _scored(self, texts: DataFrame) -> DataFrame:
+        """Each text's log-odds for each topic against the background, and the ``best`` of them."""
+        # One use of a term in each topic is handed to all topics, or a text's own rare terms would
+        # hold it wherever it began.
+        discounted = self._with_totals().selectExpr(
+            "term", "total", *self._all("IF(term = '', {t}, greatest({t} - 1, 0)) AS {t}")
+        )
+        lift = "({t} / {share} + total - telling) / total"
+        mixed = f"{1 - _BACKGROUND_SHARE}D * {lift} + {_BACKGROUND_SHARE}D"
+        log_odds = discounted.selectExpr("*", f"{self._each('{t}', ' + ')} AS telling").selectExpr(
+            "term",
+            "IF(term = '', 0, telling) AS telling",
+            *self._all(f"ln(IF(term = '', {{t}} / total + 1e-12, {mixed})) AS {{t}}"),
+        )
+        uses = texts.where("terms != ''").selectExpr("terms", _EACH_TERM)
+        columns = ["telling", *self._all("{t}")]
+        by_text = join_lookup(uses, log_odds, ["term"], self.counts.size).groupBy("terms")
+        best = f"greatest({self._each('{t}')}, t0) AS best"
+        return by_text.sum(*columns).toDF("terms", *columns).selectExpr("*", best)
+
+    def _products(self) -> np.ndarray:
+        """The inner products of what sets each two topics apart from the background."""
+        profile = self._each("greatest(sqrt({t} / {share}) - sqrt(total), 0)")
+        profiles = self._terms().selectExpr(f"array({profile}) AS profile")
+        by_topic = profiles.selectExpr("*", "posexplode(profile)").where("col > 0").groupBy("pos")
+        products = np.zeros((len(self.sizes),) * 2)
+        sums = F.expr(f"array({self._each('sum(col * profile[{n}])')})")
+        for topic, row in by_topic.agg(sums).collect():
+            products[topic] = row
+        return products
+
+    def _terms(self) -> DataFrame:
+        return self._with_totals().where("term != ''")
+
+    def _with_totals(self) -> DataFrame:
+        return self.counts.frame.selectExpr("*", f"{self._each('{t}', ' + ')} AS total")
+
+    def _all(self, template: str) -> list[str]:
+        """An expression per topic, from its number ``n``, column ``t`` and ``share`` of uses."""
+        volumes = np.array(self.counts.metrics["volumes"], float) + 1e-9
+        shares = enumerate(volumes / volumes.sum())
+        return [template.format(n=n, t=f"t{n}", share=f"{share:.6e}D") for n, share in shares]
+
+    def _each(self, template: str, separator: str = ", ") -> str:
+        return separator.join(self._all(template))
+
+
+def fit_topics(tweets: DataFrame, topics: int) -> TopicModel:
+    """Find at most ``topics`` themes, largest first, from every term of every distinct text.
+
+    A viral post thus weighs no more than any other.
     """
     seeds = _SEEDS_PER_TOPIC * topics
-    distinct = tweets.select(content_terms("text").alias("terms")).distinct()
-    texts = stage(distinct.withColumn("seed", F.pmod(F.xxhash64("terms"), F.lit(seeds))))
-    commonest = (
-        texts.frame.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(f"count BETWEEN {min_texts} AND {max(min_texts, int(max_share * texts.rows))}")
-        .orderBy(F.desc("count"), "term")
-        .limit(vocabulary_size)
-    )
-    vocabulary = commonest.toArrow()["term"].combine_chunks()
-    model = _refit(texts.frame, vocabulary, seeds, None)
-    for remaining in range(iterations, 0, -1):
-        if remaining <= _SETTLING_ITERATIONS:
-            model = model.pruned_to(topics)
-        model = _refit(texts.frame, vocabulary, len(model.sizes), model)
-    texts.release()
-    return model.pruned_to(topics)
-
-
-def _refit(
-    texts: DataFrame, vocabulary: pa.Array, topics: int, current: TopicModel | None
-) -> TopicModel:
-    """One iteration. Without a ``current`` model, each text starts in the topic of its seed."""
-    current_odds = current.log_odds() if current else None
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, current_odds))
-    names = ["term", *(f"topic_{topic}" for topic in range(topics))]
-
-    def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, log_odds = shared.value
-        counts = np.zeros((len(known) + 1, topics))
-        for batch in batches:
-            text_of, term_of = _known_terms(batch["terms"], known)
-            if log_odds is None:
-                weights = np.eye(topics)[batch["seed"].to_numpy()]
-            else:
-                weights = _weigh(log_odds, text_of, term_of, len(batch))
-            counts[:-1] += _sum_rows(weights, text_of, term_of, len(known))
-            counts[-1] += weights.sum(axis=0)
-        seen = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([seen, *counts[seen].T], names=names)
-
-    schema = ", ".join(["term BIGINT", *(f"{name} DOUBLE" for name in names[1:])])
-    totals = texts.mapInArrow(expected_counts, schema).groupBy("term").sum(*names[1:]).toArrow()
-    shared.unpersist()
-    counts = np.zeros((len(vocabulary) + 1, topics))
-    terms, *sums = (column.to_numpy() for column in totals.columns)
-    counts[terms] = np.column_stack(sums)
-    return TopicModel.from_counts(vocabulary, counts)
-
-
-def _known_terms(terms: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each use of a known term: the position of its text, and its own in the vocabulary."""
-    positions = pc.index_in(pc.list_flatten(terms), vocabulary)
-    texts = pc.list_parent_indices(terms).filter(positions.is_valid())
-    return texts.to_numpy(), positions.drop_null().to_numpy()
-
-
-def _weigh(
-    log_odds: np.ndarray, text_of: np.ndarray, term_of: np.ndarray, texts: int
-) -> np.ndarray:
-    """The probability of each topic for each text."""
-    scores = _sum_rows(log_odds, term_of, text_of, texts) + log_odds[-1]
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
-
-
-def _sum_rows(table: np.ndarray, rows: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` groups, the sum of the ``rows`` of ``table`` that belong to it."""
-    columns = np.ascontiguousarray(table.T)
-    return np.column_stack([np.bincount(groups, column[rows], size) for column in columns])
+    texts = stage(tweets.select(_joined_terms().alias("terms")).distinct())
+    # Texts start together if they share their term of least hash, as similar ones tend to.
+    seed = f"pmod(array_min(transform(split(terms, ' '), term -> xxhash64(term))), {seeds}) AS seed"
+    seeded = texts.frame.where("terms != ''").selectExpr("terms", seed)
+    starts = [f"double(seed = {topic}) AS t{topic}" for topic in range(seeds)]
+    model = TopicModel.of(seeded.selectExpr(_EACH_TERM, "0D AS explained", *starts), seeds)
+    while True:
+        model = _settled(model, read_together([texts]))
+        groups = model.themes(topics)
+        model, finished = model.merged(groups), len(groups) == len(model.sizes)
+        if finished:
+            texts.release()
+            return model
+
+
+def _settled(model: TopicModel, texts: DataFrame) -> TopicModel:
+    before = -np.inf
+    while True:
+        model = model.refitted(texts)
+        explained = model.counts.metrics["explained"]
+        if explained - before <= _TOLERANCE * max(abs(explained), 1):
+            return model
+        before = explained
+
+
+def _joined_terms() -> Column:
+    return F.array_join(content_terms("text"), " ")
 
 
 def topic_volumes(
