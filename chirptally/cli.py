@@ -49,7 +49,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"output_dir": args.tables} if args.tables else {}
     result = all_queries()[args.name](spark, args.data, **options)
     if args.output:
-        result.write.options(**FORMATS[args.format].options).save(args.output, args.format)
+        result.write.options(**FORMATS[args.format]).save(args.output, args.format)
     else:
         result.show(truncate=80)
 
@@ -80,6 +80,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         profile,
         dictionary=dictionary_in(spark, args.data, profile.name),
         subscriptions=None if args.all_lines else _subscriptions(spark, args.data, profile.name),
+        view_prefix=profile.name,
     )
     lines = "all lines" if args.all_lines else "tracked lines"
     _pin_settings(spark, args.output, f"{profile.name}, {profile.window_seconds} s, {lines}")
@@ -87,17 +88,16 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         run_live_report(receiver, _lines(spark, args))
     else:
         _run(receiver, args)
-        receiver.write_reports()
     receiver.mention_report.read().orderBy(["report_start", "entity"], ascending=[0, 1]).show()
     receiver.hashtag_report.read().orderBy("report_start", "count", ascending=False).show()
 
 
 def _pin_settings(spark: SparkSession, folder: str, settings: str) -> None:
     """Remember what a folder's counts mean, so that a restart cannot mix others into them."""
-    table = StoredTable(spark, f"{folder}/settings", "settings STRING", file_format=FORMATS["json"])
+    table = StoredTable(spark, f"{folder}/settings", "settings STRING")
     pinned = table.read().first()
     if pinned is None:
-        table.replace(spark.range(1).select(F.lit(settings).alias("settings")))
+        table.add(spark.range(1).select(F.lit(settings).alias("settings")), 0)
     elif pinned.settings != settings:
         raise SystemExit(f"{folder} holds counts for {pinned.settings}, not for {settings}")
 

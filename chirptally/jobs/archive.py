@@ -1,5 +1,7 @@
 """A stored table with the newest delivery of every tweet."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,21 +28,25 @@ def newest_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 class TweetArchive:
-    """One row per tweet id. The order of merges does not matter, and repeating one is harmless."""
+    """One row per tweet id. The order of merges does not matter, and repeating one is harmless.
+
+    Every merge is applied. If it names the ``version`` of its input, a repeat takes no space.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(spark, f"{folder}/tweets", _SCHEMA, newest_deliveries)
-        self.quarantine = Quarantine(spark, folder)
+        self.quarantine = Quarantine(spark, folder, lambda lines: lines.distinct())
 
-    def merge_tweets(self, tweets: DataFrame, load: int) -> None:
+    def merge_tweets(self, tweets: DataFrame, version: str | None = None) -> None:
         """Merge decoded tweets. Those without a text are skipped."""
         deliveries = tweets.where("text IS NOT NULL").selectExpr(
             "id", "received_at", "'archive' AS origin", "text", "user.followers_count AS followers"
         )
-        self.table.add(newest_deliveries(deliveries), load)
+        self.table.add(newest_deliveries(deliveries), _load_name("archive", version))
 
-    def merge_feed(self, lines: DataFrame, load: int) -> None:
+    def merge_feed(self, lines: DataFrame, version: str | None = None) -> None:
         """Merge raw feed lines. Those without a text or an id go to the quarantine."""
+        load = _load_name("feed", version)
         reason = F.expr(f"coalesce(reason, IF(id IS NULL, '{NO_ID}', NULL))")
         judged = decode_lines(lines, "id", "followers").withColumn("reason", reason)
         with cached(without_accepted_values(judged)) as decoded:
@@ -49,3 +55,7 @@ class TweetArchive:
             )
             self.quarantine.add(decoded.where("reason IS NOT NULL"), load)
             self.table.add(newest_deliveries(deliveries), load)
+
+
+def _load_name(origin: str, version: str | None) -> str:
+    return f"{origin}-{version or uuid.uuid4().hex}"

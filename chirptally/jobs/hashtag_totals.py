@@ -6,23 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chirptally.operators.hashtags import count_hashtags
 from chirptally.sources.stored import StoredTable, sum_by
+from chirptally.streaming.job import MicroBatchJob
 
 
 class HashtagTotals:
     """One row per hashtag, with a ``<source>_count`` for each source and their sum, ``count``."""
 
     def __init__(self, spark: SparkSession, folder: str, sources: Sequence[str]) -> None:
+        if not all(source.isidentifier() for source in sources):
+            raise ValueError("sources must be named like identifiers")
+        self._folder = folder
         self._sources = list(sources)
         by_source = "".join(f"`{source}_count` BIGINT, " for source in sources)
         schema = f"hashtag STRING, {by_source}count BIGINT"
         self.table = StoredTable(spark, f"{folder}/hashtag_totals", schema, sum_by("hashtag"))
 
-    def merge(self, texts: DataFrame, source: str, load: int) -> bool:
-        """Add the hashtags in ``texts`` to the totals. A repeated ``load`` adds nothing."""
+    def merge(self, texts: DataFrame, source: str) -> None:
+        """Add the hashtags of those files of the stream ``texts`` that are not merged yet.
+
+        Each source remembers its own files by name, so sources may come in any order and as often
+        as wanted. A file must not change once it is there.
+        """
         if source not in self._sources:
             raise ValueError(f"unknown source {source!r}; this table has {self._sources}")
+        _SourceMerge(self.table, f"{self._folder}/sources/{source}", source).run(texts)
+
+
+class _SourceMerge(MicroBatchJob):
+    def __init__(self, table: StoredTable, folder: str, source: str) -> None:
+        super().__init__(table.spark, folder)
+        self._table = table
+        self._source = source
+
+    def has_output(self) -> bool:
+        return any(load.startswith(f"{self._source}-") for load in self._table.loads())
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("text")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         by_source = [
-            f"{'count' if name == source else '0L'} AS `{name}_count`" for name in self._sources
+            f"{'count' if name == f'{self._source}_count' else '0L'} AS `{name}`"
+            for name in self._table.schema.names[1:-1]
         ]
-        counts = count_hashtags(texts).selectExpr("hashtag", *by_source, "count")
-        return self.table.add(counts, load)
+        counts = count_hashtags(batch).selectExpr("hashtag", *by_source, "count")
+        self._table.add(counts, f"{self._source}-{batch_id}")

@@ -2,12 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-from chirptally.sources.stored import StoredTable
+from chirptally.sources.stored import Merge, StoredTable
 
 
 class Quarantine(StoredTable):
     """Unchanged lines, each with the ``reason`` it was set aside, in ``folder/quarantine``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, merge: Merge | None = None) -> None:
         schema = "line_id BIGINT, received_at TIMESTAMP, reason STRING, value STRING"
-        super().__init__(spark, f"{folder}/quarantine", schema)
+        super().__init__(spark, f"{folder}/quarantine", schema, merge)

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,8 @@ logger = logging.getLogger(__name__)
 # One labelled tweet in this many is kept out of training, to measure accuracy on.
 TEST_EVERY = 5
 
-_VOCABULARY_SIZE = 1 << 18
+# Words are hashed into this many features, so every word counts however many there are.
+_FEATURES = 1 << 18
 
 _REPORT = """
     model STRING, labels ARRAY<STRING>, train_rows BIGINT, test_rows BIGINT,
@@ -29,7 +30,7 @@ class WordClassifier:
     """Multinomial naive Bayes on the presence of words, kept under ``folder``.
 
     It trains in two passes, whatever the amount of data, and does well on few short texts. The
-    table ``report`` names the newest model and gives its test ``accuracy`` next to ``baseline``,
+    table ``report`` names each model and gives its test ``accuracy`` next to ``baseline``,
     the accuracy of always answering the commonest test label.
     """
 
@@ -58,7 +59,10 @@ class WordClassifier:
 
         # Copies count once, or a pasted text would crowd out all other words of its label.
         distinct = staged.frame.where("split = 'train'").select("words", "label").distinct()
-        with cached(_with_terms(distinct).withColumn("class", _position_in(labels))) as training:
+        weighed = _with_terms(distinct).select("terms", _position_in(labels), F.lit(1.0))
+        # With this weightless row, every feature that occurs at all also varies.
+        blank = self._spark.sql("SELECT array(), 0, 0D")
+        with cached(weighed.union(blank).toDF("terms", "class", "weight")) as training:
             model = _pipeline().fit(training)
         saved = OwnFolder(self._spark, self._folder, "model")
         model.save(saved.path)
@@ -74,14 +78,14 @@ class WordClassifier:
         return _predict(PipelineModel.load(f"{self._folder}/{newest.model}"), newest.labels, rows)
 
     def newest_report(self) -> Row | None:
-        """The one row of ``report``, or ``None`` before the first training."""
-        return self.report.read().first()
+        """The last row of ``report``, or ``None`` before the first training."""
+        return self.report.read_load(self.report.next_load() - 1).first()
 
     def _write_report(self, model: str, labels: list[str], trained: int, tested: DataFrame) -> None:
         by_label = tested.groupBy("label").agg(
             F.expr("count(1) AS examples"), F.expr("count_if(predicted = label) AS correct")
         )
-        self.report.replace(
+        self.report.add(
             by_label.select(
                 F.lit(model).alias("model"),
                 F.lit(labels).alias("labels"),
@@ -89,17 +93,18 @@ class WordClassifier:
                 F.expr("coalesce(sum(examples), 0) AS test_rows"),
                 F.expr("sum(correct) / sum(examples) AS accuracy"),
                 F.expr("max(examples) / sum(examples) AS baseline"),
-            )
+            ),
+            self.report.next_load(),
         )
         if logger.isEnabledFor(logging.INFO):
             logger.info("trained in %s: %s", self._folder, self.newest_report().asDict())
 
 
 def _pipeline() -> Pipeline:
-    counts = CountVectorizer(
-        inputCol="terms", outputCol="features", binary=True, vocabSize=_VOCABULARY_SIZE
-    )
-    return Pipeline(stages=[counts, NaiveBayes(labelCol="class")])
+    hashed = HashingTF(inputCol="terms", outputCol="hashed", binary=True, numFeatures=_FEATURES)
+    # Features that no word has would soak up the smoothing, which favours the commonest label.
+    used = VarianceThresholdSelector(featuresCol="hashed", outputCol="features")
+    return Pipeline(stages=[hashed, used, NaiveBayes(labelCol="class", weightCol="weight")])
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:

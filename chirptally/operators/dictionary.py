@@ -59,6 +59,11 @@ class EntityDictionary(ABC):
     def for_each_entity(self, rows: DataFrame, name: str = "entity") -> DataFrame:
         """Repeat each summary row once per entity, to report on unmentioned entities too."""
 
+    def share_out(self, rows: DataFrame) -> DataFrame:
+        """Repeat the summary rows whose ``entity`` is null once per entity; others stay single."""
+        shared = self.for_each_entity(rows.where("entity IS NULL").drop("entity"))
+        return rows.where("entity IS NOT NULL").unionByName(shared)
+
 
 class InlineDictionary(EntityDictionary):
     """A few entities, compiled into one expression. It neither splits text nor joins."""
@@ -91,6 +96,10 @@ class InlineDictionary(EntityDictionary):
     def for_each_entity(self, rows: DataFrame, name: str = "entity") -> DataFrame:
         return rows.withColumn(name, F.explode(F.lit([entry.entity for entry in self._listed])))
 
+    def share_out(self, rows: DataFrame) -> DataFrame:
+        everyone = F.when(F.isnull("entity"), F.lit([entry.entity for entry in self._listed]))
+        return rows.withColumn("entity", F.explode(everyone.otherwise(F.array("entity"))))
+
 
 class JoinedDictionary(EntityDictionary):
     """Any number of entities, matched by joining short pieces of text to alias prefixes.

@@ -36,6 +36,15 @@ def top_hashtags(
     return top_per_group(counts, group, _most_used_first(), limit)
 
 
+def current_top(boards: DataFrame, limit: int) -> DataFrame:
+    """Each window's top hashtags, from all the lists that were drawn up while it filled.
+
+    Counts only grow, so an outdated entry always ranks below those that displaced it.
+    """
+    newest = boards.groupBy("window_start", "hashtag").agg(F.expr("max(count) AS count"))
+    return top_hashtags(newest, limit)
+
+
 def sum_windows(counts: DataFrame, *keys: Column | str) -> DataFrame:
     """Add up per-window counts by ``keys`` and hashtag; ``windows`` says how many there were."""
     return counts.groupBy(*keys, "hashtag").agg(

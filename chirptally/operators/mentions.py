@@ -20,31 +20,32 @@ def count_mentions(rows: DataFrame, dictionary: EntityDictionary, *keys: Column
     )
 
 
-def count_tokens(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """The number of ``tokens`` by ``keys``, over the rows that have a text."""
-    with_text = rows.where("text IS NOT NULL")
-    return with_text.groupBy(*keys).agg(F.sum(token_count("text")).alias("tokens"))
-
-
 def token_matches(tweets: DataFrame, dictionary: EntityDictionary) -> DataFrame:
     """One row per token and entity that it names, with the first ``alias`` that it contains."""
     found = dictionary.find(numbered_tokens(tweets, tokens(match_form("text"))), "token")
     return found.select("id", "position", "profile", "entity", first_alias("token").alias("alias"))
 
 
-def histogram(counts: DataFrame, totals: DataFrame, dictionary: EntityDictionary) -> DataFrame:
-    """Matching and other tokens per window and entity, from mention counts and token totals.
+def token_tallies(tweets: DataFrame, dictionary: EntityDictionary, window: Column) -> DataFrame:
+    """Per window, in one pass: the ``tokens`` that name each ``entity``, and under null all."""
+    texts = tweets.where("text IS NOT NULL").select(
+        window, match_form("text").alias("form"), token_count("text").alias("tokens")
+    )
+    by_entity = dictionary.find_and_keep(texts, "form").groupBy("window_start", "entity")
+    return by_entity.agg(F.expr("sum(IF(entity IS NULL, tokens, mentions)) AS tokens"))
+
+
+def histogram(tallies: DataFrame, dictionary: EntityDictionary) -> DataFrame:
+    """Matching and other tokens per window and entity, from :func:`token_tallies`.
 
     The larger side has ``rank`` 1, the other tokens on a tie. A side without tokens has no row.
     """
     sides = (
-        dictionary.for_each_entity(totals)
-        .join(counts, ["window_start", "entity"], "left")
-        .selectExpr(
-            "window_start",
-            "entity",
-            "coalesce(mentions, 0) AS hits",
-            "tokens - coalesce(mentions, 0) AS others",
+        dictionary.share_out(tallies.withColumn("is_total", F.isnull("entity")))
+        .groupBy("window_start", "entity")
+        .agg(
+            F.expr("sum(IF(is_total, 0, tokens)) AS hits"),
+            F.expr("sum(IF(is_total, tokens, -tokens)) AS others"),
         )
     )
     return sides.selectExpr(

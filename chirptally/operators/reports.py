@@ -33,22 +33,27 @@ def mention_report(
     origin: int = 0,
 ) -> DataFrame:
     """Every entity's mentions up to each cycle, for each report with an active window."""
-    reports = active_windows.select(_report_start(profile, origin)).distinct()
+    reports = active_windows.select(report_start(profile, origin)).distinct()
     silent = dictionary.for_each_entity(reports).selectExpr(
         "report_start", "entity", "report_start AS window_start", "0L AS mentions"
     )
-    heard = counts.select(_report_start(profile, origin), "entity", "window_start", "mentions")
+    heard = counts.select(report_start(profile, origin), "entity", "window_start", "mentions")
+    by_entity = heard.unionByName(silent).groupBy("report_start", "entity")
+    return by_entity.agg(*cumulative_sums("mentions", profile))
+
+
+def cumulative_sums(value: str, profile: Profile) -> list[Column]:
+    """For each cycle, the sum of ``value`` over a report's windows up to that one."""
     cycle = f"(window_start - report_start) DIV {profile.window_seconds}"
-    sums = [
-        F.expr(f"sum(IF({cycle} <= {index}, mentions, 0)) AS {name}")
+    return [
+        F.expr(f"sum(IF({cycle} <= {index}, {value}, 0)) AS {name}")
         for index, name in enumerate(cumulative_columns(profile))
     ]
-    return heard.unionByName(silent).groupBy("report_start", "entity").agg(*sums)
 
 
 def hashtag_report(counts: DataFrame, profile: Profile, origin: int = 0) -> DataFrame:
     """Each hashtag's count per report, with every window added once."""
-    return sum_windows(counts, _report_start(profile, origin))
+    return sum_windows(counts, report_start(profile, origin))
 
 
 def report_totals(mentions: DataFrame, hashtags: DataFrame, profile: Profile) -> DataFrame:
@@ -75,6 +80,7 @@ def progress_frames(report: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
-def _report_start(profile: Profile, origin: int) -> Column:
+def report_start(profile: Profile, origin: int) -> Column:
+    """The start of the report that holds ``window_start``."""
     into_report = f"pmod(window_start - {origin}L, {profile.report_seconds})"
     return F.expr(f"window_start - {into_report} AS report_start")

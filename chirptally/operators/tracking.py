@@ -31,38 +31,30 @@ class Subscriptions:
     def __init__(self, keywords: DataFrame, *profiles: str) -> None:
         self.keywords = keywords.where(F.col("profile").isin(*profiles)) if profiles else keywords
         listed = self.keywords.take(MAX_INLINE_KEYWORDS + 1)
+        self._few = len(listed) <= MAX_INLINE_KEYWORDS
+        misspelt = rf"NOT coalesce(keyword RLIKE r'\A{KEYWORD_PATTERN}\z', false)"
+        for row in listed if self._few else self.keywords.where(misspelt).take(1):
+            if not re.fullmatch(KEYWORD_PATTERN, row.keyword or ""):
+                raise ValueError(f"keyword {row.keyword!r} must be one word without accents")
         self._spellings: dict[str, set[str]] = defaultdict(set)
         for row in listed:
-            if not re.fullmatch(KEYWORD_PATTERN, row.keyword):
-                raise ValueError(f"keyword {row.keyword!r} must be one word without accents")
             self._spellings[row.profile].add(row.keyword)
-        self._few = len(listed) <= MAX_INLINE_KEYWORDS
         self._size = sum(len(row.keyword) + len(row.profile) for row in listed)
 
     def hits(self, rows: DataFrame) -> DataFrame:
         """Add ``profile`` and its sorted lower-case ``keywords`` and ``exact`` hits in ``text``.
 
         Every row comes back at least once, and at most once per profile. Where nothing hits, the
-        lists are empty or null.
+        lists are empty or null. A stream is matched batch by batch.
         """
-        if self._few and (rows.isStreaming or fits_broadcast(rows.sparkSession, self._size)):
+        if self._few and fits_broadcast(rows.sparkSession, self._size):
             return self._compiled_hits(rows)
-        if rows.isStreaming:
-            raise ValueError(
-                f"over {MAX_INLINE_KEYWORDS} keywords: match them batch by batch, or split the list"
-            )
         return self._joined_hits(rows)
 
     def tracked(self, rows: DataFrame) -> DataFrame:
         """One row per input row and profile that tracks it, with the ``keywords`` that hit."""
         return self.hits(rows).where("size(keywords) > 0").drop("exact")
 
-    def words_by_profile(self) -> dict[str, list[str]]:
-        """Each profile's distinct keywords in lower case, for lists short enough to hold."""
-        if not self._few:
-            raise ValueError(f"over {MAX_INLINE_KEYWORDS} keywords: choose fewer profiles")
-        return {profile: _lower_case(listed) for profile, listed in self._spellings.items()}
-
     def _compiled_hits(self, rows: DataFrame) -> DataFrame:
         """Search each text once for the keywords of all profiles, then share out the hits."""
         lists = list(self._spellings.values()) or [set()]

@@ -9,6 +9,7 @@ from chirptally.profiles import CANDIDATES, PARTIES
 from chirptally.queries.inputs import job_folder, lines_in, tweets_in
 from chirptally.queries.sql_parts import ACCEPTED_LINES, PARSED_LINES, TIMED_TWEETS, window_of
 from chirptally.sources.feed import accepted_lines, rejected_lines
+from chirptally.sources.tables import table_version
 
 
 def decode_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +31,9 @@ def reject_bad_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the feed lines that cannot be parsed or have no text, each with its reason."""
-    quarantine = Quarantine(spark, job_folder(spark, output_dir))
-    quarantine.replace(rejected_lines(lines_in(spark, data_dir)))
-    return quarantine.read().select("line_id", "reason", "value")
+    quarantine, lines = Quarantine(spark, job_folder(spark, output_dir)), lines_in(spark, data_dir)
+    load = quarantine.add(rejected_lines(lines), table_version(lines))
+    return quarantine.read_load(load).select("line_id", "reason", "value")
 
 
 REJECT_BAD_RECORDS_SQL = f"""

@@ -5,6 +5,7 @@ Given the same ``output_dir`` again, a job resumes where it stopped and takes in
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chirptally.operators.reports import cumulative_columns
 from chirptally.profiles import CANDIDATES, PARTIES, Profile
 from chirptally.queries.inputs import dictionary_in, job_folder, subscriptions_in
 from chirptally.queries.sql_parts import (
@@ -64,8 +65,7 @@ def _mention_report(
         subscriptions=subscriptions_in(spark, data_dir, profile.name),
         hashtags=False,
     )
-    receiver.run(_feed(spark, data_dir)).write_reports()
-    return receiver.mention_report.read()
+    return receiver.run(_feed(spark, data_dir)).mention_report.read()
 
 
 def _mention_report_sql(profile: str, seconds: int) -> str:
@@ -84,8 +84,8 @@ def _hashtag_report(
 ) -> DataFrame:
     subscriptions = subscriptions_in(spark, data_dir, profile.name)
     receiver = Receiver(spark, job_folder(spark, output_dir), profile, subscriptions=subscriptions)
-    receiver.run(_feed(spark, data_dir)).write_reports()
-    return receiver.hashtag_report.read()
+    report = receiver.run(_feed(spark, data_dir)).hashtag_report.read()
+    return report.select("report_start", "hashtag", "count", "windows")
 
 
 def _hashtag_report_sql(profile: str, seconds: int, kept: str) -> str:
@@ -147,8 +147,7 @@ PARTY_HASHTAG_REPORT_SQL = _hashtag_report_sql("parties", 300, kept="rank <= 5")
 def stream_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole receiver on the unfiltered feed; returns its stored counts per 5-minute window.
 
-    It also keeps the views ``parties_hashtags`` and ``parties_popularity`` and writes both final
-    tables.
+    After every batch it also revises both final tables and the views ``parties_*``.
     """
     receiver = Receiver(
         spark,
@@ -157,7 +156,7 @@ def stream_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
         dictionary=dictionary_in(spark, data_dir, PARTIES.name),
         view_prefix=PARTIES.name,
     )
-    receiver.run(_feed(spark, data_dir)).write_reports()
+    receiver.run(_feed(spark, data_dir))
     return receiver.counts.read().where("kind IN ('hashtag', 'mention')")
 
 
@@ -224,6 +223,50 @@ GROUP BY ALL
 """
 
 
+def live_cycle_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The receiver's scoreboard by SQL: candidates' mentions and hashtags after every cycle.
+
+    The views ``scoreboard_*`` give the same answers while the job runs, for the lines so far.
+    """
+    dictionary = dictionary_in(spark, data_dir, CANDIDATES.name)
+    folder = job_folder(spark, output_dir)
+    receiver = Receiver(spark, folder, CANDIDATES, dictionary=dictionary, view_prefix="scoreboard")
+    receiver.run(_feed(spark, data_dir))
+    cycles = f"array({', '.join(cumulative_columns(CANDIDATES))}) AS cycles"
+    return spark.sql(
+        f"""
+        SELECT report_start, before + 1L AS cycle, kind, name,
+               cumulative - coalesce(get(cycles, before - 1), 0) AS added, cumulative
+        FROM (
+            SELECT report_start, 'mention' AS kind, entity AS name, {cycles}
+            FROM scoreboard_mention_report
+            UNION ALL
+            SELECT report_start, 'hashtag', hashtag, {cycles} FROM scoreboard_hashtag_report
+        )
+        LATERAL VIEW posexplode(cycles) AS before, cumulative
+        WHERE kind = 'mention' OR cumulative > 0
+        """
+    )
+
+
+LIVE_CYCLE_TOTALS_SQL = f"""
+WITH uses AS (
+    SELECT received_at, 'hashtag' AS kind, hashtag AS name, 1 AS uses
+    FROM {hashtags_in(ACCEPTED_LINES)}
+    UNION ALL
+    SELECT received_at, 'mention', entity, mentions FROM {tested_in(ACCEPTED_LINES, "candidates")}
+)
+SELECT report_start, cycle, kind, name, sum(if(own = cycle, uses, 0))::BIGINT AS added,
+       sum(if(own <= cycle, uses, 0))::BIGINT AS cumulative
+FROM (SELECT *, {window_of(75)} AS report_start, {window_of(15)} % 75 // 15 + 1 AS own FROM uses),
+     range(1, 6) cycles(cycle)
+GROUP BY report_start, cycle, kind, name
+HAVING kind = 'mention' OR cumulative > 0
+"""
+
+
 def stream_unique_tweets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -22,7 +22,9 @@ from chirptally.queries.sql_parts import (
     mentions_in,
     window_of,
 )
+from chirptally.sources.exports import FORMATS
 from chirptally.sources.feed import accepted_lines
+from chirptally.sources.tables import stream_table, table_version
 
 
 def report_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,7 +35,7 @@ def report_sink(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         report_totals(export.mentions.read(name), export.hashtags.read(name), PARTIES).select(
             F.lit(name).alias("format"), "*"
         )
-        for name in export.mentions.copies
+        for name in FORMATS
     ]
     return reduce(lambda rows, more: rows.unionByName(more), read_back)
 
@@ -54,9 +56,8 @@ GROUP BY ALL
 def merge_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the archive's hashtag totals, then merge the feed's counts into them."""
     totals = HashtagTotals(spark, job_folder(spark, output_dir), ["archive", "feed"])
-    totals.merge(tweets_in(spark, data_dir), "archive", load=0)
-    totals.merge(accepted_lines(lines_in(spark, data_dir)), "feed", load=1)
-    totals.table.compact()
+    totals.merge(stream_table(spark, data_dir, "tweets"), "archive")
+    totals.merge(accepted_lines(stream_table(spark, data_dir, "feed_lines")), "feed")
     return totals.table.read()
 
 
@@ -75,9 +76,9 @@ GROUP BY hashtag
 def archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one row per archived tweet and merge the feed in, keeping each newest delivery."""
     archive = TweetArchive(spark, job_folder(spark, output_dir))
-    archive.merge_tweets(tweets_in(spark, data_dir), load=0)
-    archive.merge_feed(lines_in(spark, data_dir), load=1)
-    archive.table.compact()
+    tweets, lines = tweets_in(spark, data_dir), lines_in(spark, data_dir)
+    archive.merge_tweets(tweets, table_version(tweets))
+    archive.merge_feed(lines, table_version(lines))
     return archive.table.read()
 
 

@@ -21,8 +21,7 @@ from chirptally.queries.sql_parts import (
 def _histogram(spark: SparkSession, data_dir: str, seconds: int, *profiles: str) -> DataFrame:
     tweets, window = tweets_in(spark, data_dir), arrival_window(seconds)
     dictionary = dictionary_in(spark, data_dir, *profiles)
-    counts = mentions.count_mentions(tweets, dictionary, window)
-    return mentions.histogram(counts, mentions.count_tokens(tweets, window), dictionary)
+    return mentions.histogram(mentions.token_tallies(tweets, dictionary, window), dictionary)
 
 
 def _histogram_sql(seconds: int, profile: str) -> str:

@@ -1,13 +1,14 @@
-"""Fragments shared by the DuckDB statements that stand beside the queries."""
+"""Fragments shared by the DuckDB statements that stand beside the queries.
 
-from chirptally.functions.text import accented_letters
-from chirptally.functions.times import CREATED_AT_PATTERN
+They use none of the library's tables or patterns, so that a mistake in those shows.
+"""
 
 
 def folded(text: str) -> str:
     """An expression for ``text`` without accents and typographic punctuation."""
-    letters = accented_letters()
-    plain = f"""translate({text}, '{"".join(letters)}‘’“”', '{"".join(letters.values())}''''""')"""
+    base = "if(strip_accents(letter) SIMILAR TO '[A-Za-z]', strip_accents(letter), letter)"
+    bare = f"list_aggregate([{base} FOR letter IN string_split({text}, '')], 'string_agg', '')"
+    plain = f"""translate({bare}, '‘’“”', '''''""')"""
     return rf"replace(replace(regexp_replace({plain}, '\pM', '', 'g'), 'ß', 'ss'), '…', '...')"
 
 
@@ -83,9 +84,9 @@ FLAG_TOKENS = f"string_split(replace({folded('text')}, '#', ''), ' ')"
 
 HOLDS_ALIAS = "list_bool_or([contains(token, spelling) FOR spelling IN aliases])"
 
-EVENT_MS = f"""CASE
-    WHEN regexp_full_match(timestamp_ms, '[0-9]{{13}}') THEN try_cast(timestamp_ms AS BIGINT)
-    WHEN regexp_full_match(created_at, '{CREATED_AT_PATTERN}')
+EVENT_MS = r"""CASE
+    WHEN regexp_full_match(timestamp_ms, '[0-9]{13}') THEN try_cast(timestamp_ms AS BIGINT)
+    WHEN regexp_full_match(created_at, '([A-Z][a-z][a-z] ){2}\d\d \d\d:\d\d:\d\d [-+]\d{4} \d{4}')
         THEN epoch_ms(try_strptime(created_at[5:], '%b %d %H:%M:%S %z %Y'))
 END"""
 

@@ -1,15 +1,17 @@
 """Exports of result tables for other tools, in formats that keep every value intact."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from chirptally.sources.stored import PARQUET, FileFormat, StoredTable
+from chirptally.sources.folders import OwnFolder, names_in, rename
 
-# Hashtags can hold quotes, backslashes, line breaks and trailing white space. Spark's CSV
-# defaults would trim or split them, so fields are quoted as in RFC 4180 and left as they are.
-# CSV cannot tell an empty text from a null; the final tables hold neither.
-CSV = FileFormat(
-    "csv",
-    {
+# The options for both writing and reading each format. Hashtags can hold quotes, backslashes, line
+# breaks and trailing white space. Spark's CSV defaults would trim or split them, so fields are
+# quoted as in RFC 4180 and left as they are. CSV cannot tell an empty text from a null; the final
+# tables hold neither.
+FORMATS = {
+    "parquet": {},
+    "csv": {
         "header": "true",
         "quoteAll": "true",
         "escape": '"',
@@ -19,33 +21,42 @@ CSV = FileFormat(
         "ignoreTrailingWhiteSpace": "false",
         "mode": "FAILFAST",
     },
-)
-
-JSON = FileFormat("json", {"mode": "FAILFAST"})
-
-FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV, JSON)}
+    "json": {"mode": "FAILFAST"},
+}
 
 
 class Export:
-    """One table as Parquet, CSV and JSON, each in its own folder under ``path``.
+    """One table in the folders ``parquet``, ``csv`` and ``json`` under ``path``.
 
-    Writing again replaces the export: a new edition is written beside the old one and takes its
-    place once complete, so a reader never meets half of one or a mix of two.
+    Writing again replaces their files, once the new ones are complete in all formats. The library
+    deletes nothing that an earlier run made, so each earlier edition is kept in ``_earlier/N``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.copies = {
-            name: StoredTable(spark, f"{path}/{name}", schema, file_format=file_format)
-            for name, file_format in FORMATS.items()
-        }
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema)
 
     def write(self, rows: DataFrame) -> None:
         """Compute ``rows`` once, as Parquet, and copy that to the other formats."""
-        original, *others = self.copies.values()
-        original.replace(rows)
-        for copy in others:
-            copy.replace(original.read())
+        incoming = OwnFolder(self._spark, self._path, "_incoming")
+        try:
+            for name, options in FORMATS.items():
+                rows.to(self._schema).write.options(**options).save(f"{incoming.path}/{name}", name)
+                rows = self._read(incoming.path, "parquet")
+            earlier = f"{self._path}/_earlier"
+            numbers = [int(name) for name in names_in(self._spark, earlier) if name.isdigit()]
+            edition, present = max(numbers, default=0) + 1, names_in(self._spark, self._path)
+            for name in FORMATS:
+                if name in present:
+                    rename(self._spark, f"{self._path}/{name}", f"{earlier}/{edition}/{name}")
+                incoming.move(f"{self._path}/{name}", f"/{name}")
+        finally:
+            incoming.remove()
 
     def read(self, file_format: str) -> DataFrame:
-        """The newest edition in one format, read with the declared schema."""
-        return self.copies[file_format].read()
+        """The export in one format, read with the declared schema."""
+        return self._read(self._path, file_format)
+
+    def _read(self, root: str, name: str) -> DataFrame:
+        return self._spark.read.load(f"{root}/{name}", name, self._schema, **FORMATS[name])

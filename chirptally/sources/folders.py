@@ -1,12 +1,15 @@
 """Folder housekeeping on whichever file system a path names: local, HDFS or an object store."""
 
 import atexit
+import copy
 import tempfile
 import uuid
 from contextlib import closing, suppress
+from functools import lru_cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,8 +27,19 @@ class OwnFolder:
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.name = f"{label}-{uuid.uuid4().hex[:16]}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._spark = spark
         self._file_system, self._location = _locate(spark, self.path)
 
+    def move(self, path: str, inner: str = "") -> "OwnFolder | None":
+        """Move this folder, or ``inner`` within it, to ``path``; ``None`` if that is taken."""
+        moved = copy.copy(self)
+        moved.name, moved.path = path.rpartition("/")[2], path
+        _, moved._location = _locate(self._spark, path)
+        if self._file_system.exists(moved._location):
+            return None
+        rename(self._spark, self.path + inner, path)
+        return moved
+
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
 
@@ -68,6 +82,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a folder to a path that is still free."""
+    file_system, target = _locate(spark, new_path)
+    if not file_system.exists(parent := target.getParent()):
+        file_system.mkdirs(parent)
+    if file_system.exists(target) or not file_system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def shared_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
     """Write a file with a fresh name to a scratch folder, and return its full address."""
     folder = scratch_folder(spark, label)
@@ -79,8 +102,14 @@ def shared_file(spark: SparkSession, label: str, suffix: str, content: bytes) ->
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
 
 
 def _remove_at_exit(folder: OwnFolder) -> None:

@@ -1,64 +1,38 @@
-"""A file sink that takes each numbered load exactly once.
+"""Plain partitioned Parquet that takes each named load exactly once.
 
-``foreachBatch`` and batch schedulers both deliver work *at least* once. Here each load is written
-to a folder of its own, which counts only once it is complete, and a load that is already there is
-skipped. Nothing is overwritten, so an interrupted write leaves the table as it was.
+``foreachBatch`` and batch schedulers both deliver work *at least* once. A load is therefore written
+out of sight and then renamed into place as the partition ``load=NAME``, unless that is there
+already. Nothing is overwritten, and any Parquet reader can read the folder. Like Spark's own
+checkpoints, this needs a file system that renames atomically.
 """
 
-import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chirptally.sources.folders import OwnFolder, is_file, names_in
+from chirptally.functions.times import HOUR, floor_to
+from chirptally.sources.folders import OwnFolder, names_in
 
 Merge = Callable[[DataFrame], DataFrame]
 
-# With this many folders, the newest are merged into one, so that reads stay short.
-MAX_PARTS = 16
-
-# How long a superseded folder is kept for readers that have already listed it.
-GRACE_SECONDS = 120
-
-
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source, with the options for both writing and reading it."""
-
-    name: str
-    options: Mapping[str, str]
-
-
-PARQUET = FileFormat("parquet", {})
-
 
 @dataclass(frozen=True)
-class _Part:
-    """A folder that holds the loads ``first`` to ``last``."""
-
-    first: int
-    last: int
-    name: str
+class Load:
+    """The ``folders`` of a load, and those among them that this very write has ``made``."""
 
-    @classmethod
-    def named(cls, name: str) -> "_Part":
-        _, first, last, _ = name.split("-")
-        return cls(int(first), int(last), name)
-
-    def supersedes(self, other: "_Part") -> bool:
-        return self != other and self.first <= other.first and other.last <= self.last
+    folders: list[str]
+    made: list[OwnFolder]
 
 
 class StoredTable:
-    """A table under ``path``, with one writer at a time and loads numbered in rising order.
+    """A table under ``path`` with one writer at a time.
 
     ``merge`` reduces the rows of several loads to the table's rows, such as by adding counts or
-    keeping the newest row of each key. It must accept its own output and not depend on row order.
-    A load then costs a write of its own size, however large the table is. Without ``merge`` the
-    table is append-only.
+    keeping the newest row of each key. It must not depend on row order. A load then costs a write
+    of its own size, however large the table is. Without ``merge`` the table is append-only.
     """
 
     def __init__(
@@ -67,126 +41,136 @@ class StoredTable:
         path: str,
         schema: str,
         merge: Merge | None = None,
-        file_format: FileFormat = PARQUET,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._merge = merge
-        self._format = file_format
-        self._written: list[OwnFolder] = []
-        self._superseded_at: dict[str, float] = {}
-
-    def next_load(self) -> int:
-        """The lowest number that a new load can have."""
-        parts = self._parts()
-        return parts[-1].last + 1 if parts else 0
-
-    def add(self, rows: DataFrame, load: int) -> bool:
-        """Add ``rows`` as ``load`` and return true, or return false if that load is already in.
-
-        ``rows`` must already be merged among themselves: one row per key.
-        """
-        parts = self._parts()
-        if parts and load <= parts[-1].last:
-            return False
-        if len(parts) >= MAX_PARTS:
-            self._combine(_newest_of_like_size(parts))
-        self._write(rows, load, load)
-        return True
-
-    def replace(self, rows: DataFrame, load: int | None = None) -> None:
-        """Make ``rows`` the whole table in one step, unless ``load`` is already in."""
-        expected = self.next_load()
-        if load is None or load >= expected:
-            self._write(rows, 0, expected if load is None else load)
-            self._expire()
-
-    def compact(self) -> None:
-        """Merge all loads into one folder, after which reading needs no shuffle."""
-        parts = self._parts()
-        if len(parts) > 1:
-            self._combine(parts)
+        self._partition_by = list(partition_by)
+
+    def add(self, rows: DataFrame, load: int | str) -> Load:
+        """Store ``rows``, merged among themselves, as far as ``load`` is not stored yet."""
+        incoming, folders, made = OwnFolder(self.spark, self.path, "_incoming"), [], []
+        try:
+            self._laid_out(rows).write.partitionBy(*self._partition_by).parquet(incoming.path)
+            for partition in self._partitions(incoming.path):
+                folders.append(f"{self.path}{partition}/load={_load_name(load)}")
+                if moved := incoming.move(folders[-1], partition):
+                    made.append(moved)
+        finally:
+            incoming.remove()
+        return Load(folders, made)
 
     def read(self) -> DataFrame:
         """The table as it is now. Filters on the keys of ``merge`` reach the files."""
-        return self._read(self._parts())
-
-    def read_newest(self) -> DataFrame:
-        """The rows of the load added last."""
-        return self._read(self._parts()[-1:])
-
-    def read_earlier(self) -> DataFrame:
-        """The table as it was before the load added last."""
-        return self._read(self._parts()[:-1])
-
-    def current_folders(self) -> list[str]:
-        """The folders that make up the table, for tools that read its files themselves."""
-        return self._paths(self._parts())
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders whose loads are held by others. The table does not need them any more."""
-        found, current = self._all_parts(), self._parts()
-        return self._paths([part for part in found if any(c.supersedes(part) for c in current)])
-
-    def _all_parts(self) -> list[_Part]:
-        names = names_in(self.spark, self.path)
-        return [_Part.named(name) for name in names if name.startswith("loads-")]
-
-    def _parts(self) -> list[_Part]:
-        """The complete folders that no wider one supersedes, oldest first."""
-        current: list[_Part] = []
-        for part in sorted(self._all_parts(), key=lambda part: (part.first, -part.last, part.name)):
-            if (not current or part.first > current[-1].last) and self._is_complete(part.name):
-                current.append(part)
-        return current
-
-    def _is_complete(self, name: str) -> bool:
-        return is_file(self.spark, f"{self.path}/{name}/_SUCCESS")
-
-    def _paths(self, parts: list[_Part]) -> list[str]:
-        return [f"{self.path}/{part.name}" for part in parts]
-
-    def _read(self, parts: list[_Part]) -> DataFrame:
-        paths = self._paths(parts)
-        rows = self.spark.read.load(paths, self._format.name, self.schema, **self._format.options)
-        return self._merge(rows) if self._merge and len(parts) > 1 else rows
-
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        folder = OwnFolder(self.spark, self.path, f"loads-{first:08d}-{last:08d}")
-        writer = rows.to(self.schema).write.options(**self._format.options)
-        writer.save(folder.path, self._format.name)
-        if not self._is_complete(folder.name):
-            raise OSError(f"{folder.path} has no _SUCCESS marker; stored tables depend on them")
-        self._written.append(folder)
-
-    def _combine(self, parts: list[_Part]) -> None:
-        self._write(self._read(parts), parts[0].first, parts[-1].last)
-        self._expire()
-
-    def _expire(self) -> None:
-        """Remove superseded folders, but only those that this object wrote."""
-        current = {part.name for part in self._parts()}
-        now = time.monotonic()
-        for folder in [folder for folder in self._written if folder.name not in current]:
-            if now - self._superseded_at.setdefault(folder.name, now) >= GRACE_SECONDS:
-                folder.remove()
-                self._written.remove(folder)
-                del self._superseded_at[folder.name]
-
-
-def _newest_of_like_size(parts: list[_Part]) -> list[_Part]:
-    """The newest parts, back to one that holds more loads than all of them together.
-
-    Leaving that one alone keeps old data from being rewritten again and again.
+        return self._merged(self._partitions(self.path))
+
+    def read_load(self, load: Load | int | str) -> DataFrame:
+        """The rows of one load."""
+        if isinstance(load, Load):
+            return self._rows(load.folders)
+        folders = self._load_folders(self._partitions(self.path))
+        return self._rows([it for it in folders if _value_of(it) == _load_name(load)])
+
+    def loads(self) -> list[str]:
+        """The names of the stored loads. Numbered ones are in order of their numbers."""
+        return sorted(set(map(_value_of, self._load_folders(self._partitions(self.path)))))
+
+    def next_load(self) -> int:
+        """A number above those of all numbered loads."""
+        return max((int(load) + 1 for load in self.loads() if load.isdigit()), default=0)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema)
+
+    def _partitions(self, root: str) -> list[str]:
+        """The innermost partitions under ``root``, like ``/a=1/b=2``; just ``""`` without any."""
+        found = [""]
+        for column in self._partition_by:
+            inner = ((at, name) for at in found for name in names_in(self.spark, root + at))
+            found = [f"{at}/{name}" for at, name in inner if name.startswith(f"{column}=")]
+        return found
+
+    def _load_folders(self, partitions: Iterable[str]) -> list[str]:
+        return [
+            f"{self.path}{partition}/{name}"
+            for partition in partitions
+            for name in names_in(self.spark, self.path + partition)
+            if name.startswith("load=")
+        ]
+
+    def _merged(self, partitions: Iterable[str]) -> DataFrame:
+        folders = self._load_folders(partitions)
+        rows, several = self._rows(folders), len(set(map(_value_of, folders))) > 1
+        return self._merge(rows) if self._merge and several else rows
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        options = {"basePath": self.path} if folders else {}
+        rows = self.spark.read.load(folders, "parquet", self.schema, **options)
+        return rows.select(*self.schema.names)
+
+
+class TimedTable(StoredTable):
+    """A table divided into folders ``period=START`` by ``seconds``, a time in epoch seconds.
+
+    A job that reads only the periods which a batch touches does the same work at any age. Within
+    the files, rows are in order of ``sort_by``, so filters on that column skip most of them.
     """
-    start = len(parts) - 2
-    while start > 0:
-        older = parts[start - 1]
-        if older.last - older.first > parts[-1].last - parts[start].first:
-            break
-        start -= 1
-    return parts[start:]
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Merge | None = None,
+        seconds: Column | str = "window_start",
+        sort_by: str = "window_start",
+        period: int = HOUR,
+    ) -> None:
+        super().__init__(spark, path, schema, merge, ["period"])
+        self.period_start = floor_to(seconds, period)
+        self._sort_by = sort_by
+        self._period = period
+
+    def periods(self, load: Load | None = None) -> list[int]:
+        """The starts of the periods in which the table, or one of its loads, has rows."""
+        if load is None:
+            return sorted(int(_value_of(it)) for it in self._partitions(self.path))
+        return sorted(int(_value_of(it.rpartition("/")[0])) for it in load.folders)
+
+    def read_spans(self, spans: Iterable[tuple[int, int]]) -> DataFrame:
+        """All rows of the periods that overlap any span from a first to a last second."""
+        starts = {
+            start
+            for first, last in spans
+            for start in range(first - first % self._period, last + 1, self._period)
+        }
+        return self._merged(f"/period={start}" for start in sorted(starts))
+
+    def spans_of(self, rows: DataFrame, column: str = "window_start") -> list[tuple[int, int]]:
+        """For each period that ``rows`` touch, their least and greatest ``column``."""
+        by_period = rows.groupBy(self.period_start).agg(F.min(column), F.max(column))
+        return sorted((first, last) for _, first, last in by_period.collect())
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        divided = rows.to(self.schema).withColumn("period", self.period_start)
+        return divided.sortWithinPartitions("period", self._sort_by)
+
+
+def within(spans: Iterable[tuple[int, int]], column: str = "window_start") -> Column:
+    """Whether ``column`` lies in any of the spans, both ends included."""
+    joined: list[list[int]] = []
+    for first, last in sorted(spans):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    tests = [f"{column} >= {first} AND {column} <= {last}" for first, last in joined] or ["false"]
+    # Paired off as a tree, since a long chain of alternatives would overflow the planner's stack.
+    while len(tests) > 1:
+        tests = [f"({' OR '.join(tests[at : at + 2])})" for at in range(0, len(tests), 2)]
+    return F.expr(tests[0])
 
 
 def sum_by(*keys: str) -> Merge:
@@ -197,3 +181,11 @@ def sum_by(*keys: str) -> Merge:
         return rows.groupBy(*keys).agg(*sums)
 
     return merge
+
+
+def _load_name(load: int | str) -> str:
+    return f"{load:010d}" if isinstance(load, int) else load
+
+
+def _value_of(partition: str) -> str:
+    return partition.rpartition("=")[2]

@@ -14,6 +14,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_version(table: DataFrame) -> str:
+    """A name for what :func:`read_table` reads. It changes when any file comes, goes or changes."""
+    facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+    files = table.select(*facts).distinct()
+    return files.selectExpr("concat('v', hex(coalesce(bit_xor(xxhash64(*)), 0)))").first()[0]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirptally.functions.text import is_hashtag, tokens
-from chirptally.functions.times import event_ms, event_window
+from chirptally.functions.times import DAY, event_ms, event_window
 from chirptally.operators.dictionary import EntityDictionary
 from chirptally.operators.hashtags import count_hashtags
 from chirptally.operators.lateness import with_event_time
 from chirptally.operators.mentions import count_mentions
-from chirptally.sources.stored import StoredTable, sum_by
+from chirptally.sources.stored import StoredTable, TimedTable, sum_by
 from chirptally.streaming.job import MicroBatchJob
 
 HASHTAG_COUNTS = "window_start BIGINT, hashtag STRING, count BIGINT"
@@ -45,7 +45,7 @@ class HashtagCounts(MicroBatchJob):
         super().__init__(spark, folder)
         self._window_seconds = window_seconds
         add_up = sum_by("window_start", "hashtag")
-        self.counts = StoredTable(spark, f"{folder}/counts", HASHTAG_COUNTS, add_up)
+        self.counts = TimedTable(spark, f"{folder}/counts", HASHTAG_COUNTS, add_up, period=DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_event_time(stream).select(event_window(self._window_seconds), "text")
@@ -64,7 +64,7 @@ class MentionCounts(MicroBatchJob):
         self._dictionary = dictionary
         self._window_seconds = window_seconds
         add_up = sum_by("window_start", "entity")
-        self.counts = StoredTable(spark, f"{folder}/counts", MENTION_COUNTS, add_up)
+        self.counts = TimedTable(spark, f"{folder}/counts", MENTION_COUNTS, add_up, period=DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_event_time(stream).select(event_window(self._window_seconds), "text")

@@ -3,86 +3,90 @@
 Each batch revises only what its own windows can change, and does not read the counts of older ones.
 """
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirptally.functions.times import arrival_window
 from chirptally.operators.hashtag_trends import milestones
-from chirptally.operators.hashtags import count_hashtags, slide, top_hashtags
+from chirptally.operators.hashtags import (
+    count_hashtags,
+    current_top,
+    hashtag_occurrences,
+    slide,
+    top_hashtags,
+)
 from chirptally.plans.ranking import top_per_group
-from chirptally.sources.stored import StoredTable, sum_by
+from chirptally.plans.staging import stage
+from chirptally.sources.stored import StoredTable, TimedTable, sum_by, within
 from chirptally.streaming.event_time import HASHTAG_COUNTS
 from chirptally.streaming.job import MicroBatchJob
 
-
-class _CountFollower(MicroBatchJob):
-    """Stores hashtag ``counts`` per window of arrival, then revises what follows from them."""
-
-    def __init__(self, spark: SparkSession, folder: str, window_seconds: int) -> None:
-        super().__init__(spark, folder)
-        self._window_seconds = window_seconds
-        add_up = sum_by("window_start", "hashtag")
-        self.counts = StoredTable(spark, f"{folder}/counts", HASHTAG_COUNTS, add_up)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(arrival_window(self._window_seconds), "text")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.add(count_hashtags(batch, "window_start"), batch_id)
-        added = self.counts.read_newest()
-        first, last = added.selectExpr("min(window_start)", "max(window_start)").first()
-        if first is not None:
-            self._revise(first, last, batch_id)
-
-    @abstractmethod
-    def _revise(self, first: int, last: int, batch_id: int) -> None:
-        """Take in that counts have grown in windows starting from ``first`` to ``last``."""
+_add_up = sum_by("window_start", "hashtag")
 
 
-class SlidingLeaderboard(_CountFollower):
+class SlidingLeaderboard(MicroBatchJob):
     """The top hashtags of windows that last ``steps`` steps and start at every step."""
 
     def __init__(
         self, spark: SparkSession, folder: str, step_seconds: int, steps: int, limit: int
     ) -> None:
-        super().__init__(spark, folder, step_seconds)
+        super().__init__(spark, folder)
+        self._step_seconds = step_seconds
         self._steps = steps
         self._limit = limit
-        schema = f"{HASHTAG_COUNTS}, rank BIGINT"
-        self.leaderboard = StoredTable(spark, f"{folder}/leaderboard", schema, self._current_top)
-
-    def _revise(self, first: int, last: int, batch_id: int) -> None:
-        reach = self._window_seconds * (self._steps - 1)
-        changed = f"window_start BETWEEN {first - reach} AND {last}"
-        needed = f"window_start BETWEEN {first - reach} AND {last + reach}"
-        counts = slide(self.counts.read().where(needed), self._window_seconds, self._steps)
+        self.counts = TimedTable(spark, f"{folder}/counts", HASHTAG_COUNTS, _add_up)
+        self.leaderboard = StoredTable(
+            spark,
+            f"{folder}/leaderboard",
+            f"{HASHTAG_COUNTS}, rank BIGINT",
+            lambda boards: current_top(boards, limit),
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(arrival_window(self._step_seconds), "text")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        load = self.counts.add(count_hashtags(batch, "window_start"), batch_id)
+        if not (spans := self.counts.spans_of(self.counts.read_load(load))):
+            return
+        reach = self._step_seconds * (self._steps - 1)
+        changed = within((first - reach, last) for first, last in spans)
+        needed = [(first - reach, last + reach) for first, last in spans]
+        steps = self.counts.read_spans(needed).where(within(needed))
+        counts = slide(steps, self._step_seconds, self._steps)
         self.leaderboard.add(top_hashtags(counts.where(changed), self._limit), batch_id)
 
-    def _current_top(self, boards: DataFrame) -> DataFrame:
-        """Counts only grow, so an outdated entry always ranks below those that displaced it."""
-        newest = boards.groupBy("window_start", "hashtag").agg(F.expr("max(count) AS count"))
-        return top_hashtags(newest, self._limit)
 
+class HashtagMilestones(MicroBatchJob):
+    """Keeps one row in ``alerts`` per hashtag and power of ten that its total has reached.
+
+    Totals are carried in Spark's state, so a batch sees only those of its own hashtags.
+    """
 
-class HashtagMilestones(_CountFollower):
-    """Keeps one row in ``alerts`` per hashtag and power of ten that its total has reached."""
+    keeps_state = True
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, window_seconds: int) -> None:
-        super().__init__(spark, folder, window_seconds)
-        self._totals = StoredTable(
-            spark, f"{folder}/totals", "hashtag STRING, count BIGINT", sum_by("hashtag")
-        )
+        super().__init__(spark, folder)
+        self._window_seconds = window_seconds
+        self.counts = TimedTable(spark, f"{folder}/counts", HASHTAG_COUNTS, _add_up)
         schema = "hashtag STRING, milestone BIGINT, window_start BIGINT, total BIGINT"
         self.alerts = StoredTable(spark, f"{folder}/alerts", schema, _corrected_alerts)
 
-    def _revise(self, first: int, last: int, batch_id: int) -> None:
-        added = self.counts.read_newest().drop("window_start")
-        self._totals.add(sum_by("hashtag")(added), batch_id)
-        recent = self.counts.read().where(f"window_start >= {first}")
-        grown = self._totals.read().join(added, "hashtag", "semi")
-        self.alerts.add(milestones(recent, grown), batch_id)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The batch's uses of hashtags and, without a window, the new total of each of them."""
+        texts = stream.select(arrival_window(self._window_seconds), "text")
+        uses = hashtag_occurrences(texts).selectExpr("window_start", "hashtag", "1L AS count")
+        return uses.unionByName(uses.groupBy("hashtag").count(), allowMissingColumns=True)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        summed = stage(_add_up(batch), first=F.min("window_start"))
+        if (first := summed.metrics["first"]) is None:
+            return
+        self.counts.add(summed.frame.where("window_start IS NOT NULL"), batch_id)
+        recent = self.counts.read_spans([(first, self.counts.periods()[-1])])
+        totals = summed.frame.where("window_start IS NULL")
+        self.alerts.add(milestones(recent.where(f"window_start >= {first}"), totals), batch_id)
 
 
 def _corrected_alerts(alerts: DataFrame) -> DataFrame:

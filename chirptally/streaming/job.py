@@ -72,12 +72,14 @@ class MicroBatchJob(StreamJob):
 
     def start(self, stream: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
         # Without its checkpoint a job numbers batches from 0 again, and they would be skipped.
-        tables = [value for value in vars(self).values() if isinstance(value, StoredTable)]
-        is_new = _CHECKPOINT not in names_in(self.spark, self.folder)
-        if is_new and any(table.next_load() for table in tables):
+        if _CHECKPOINT not in names_in(self.spark, self.folder) and self.has_output():
             raise ValueError(f"{self.folder} has tables but no checkpoint; choose a new folder")
         return super().start(stream, interval_seconds)
 
+    def has_output(self) -> bool:
+        """Whether any batch has been stored in this job's tables."""
+        return any(it.loads() for it in vars(self).values() if isinstance(it, StoredTable))
+
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan. Spark prunes no column after it, so keep it narrow."""

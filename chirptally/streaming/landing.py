@@ -1,9 +1,12 @@
-"""Jobs that land feed lines in Parquet folders through Spark's exactly-once file sink.
+"""Jobs that land feed lines in Parquet folders, each line exactly once.
 
-Good and bad lines leave through one sink, divided by ``area``. Each line is then parsed once, and
-both sides of a batch appear together or not at all.
+Good and bad lines leave in one write, divided by ``area``, so that each line is parsed once.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +15,9 @@ from chirptally.functions.times import utc_date
 from chirptally.operators.tracking import Subscriptions
 from chirptally.sources.feed import accepted_lines, decode_lines, without_accepted_values
 from chirptally.sources.schemas import FEED_LINES
+from chirptally.sources.stored import StoredTable
 from chirptally.sources.tables import stream_files
-from chirptally.streaming.job import StreamJob
+from chirptally.streaming.job import MicroBatchJob, StreamJob
 
 _RELAYED = f"{FEED_LINES}, keyword_flag BOOLEAN, reason STRING, area STRING, profile STRING"
 
@@ -22,13 +26,11 @@ _INGESTED = """
     area STRING, event_date DATE
 """
 
-# The copies of one tweet are spread over this many tasks before the last of them are compared.
-_COPY_SHARDS = 256
-
 
-class Relay(StreamJob):
+class Relay(MicroBatchJob):
     """The producer: passes on, unchanged, the lines that each keyword profile subscribes to.
 
+    There may be any number of keywords, and they may change from one start to the next.
     Without ``subscriptions`` every line that holds a tweet is passed on, under a null profile.
     """
 
@@ -37,7 +39,7 @@ class Relay(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._subscriptions = subscriptions
-        self._path = f"{folder}/lines"
+        self._lines = StoredTable(spark, f"{folder}/lines", _RELAYED, None, ["area", "profile"])
 
     def landed(self) -> DataFrame:
         """The relayed lines with their ``profile``; ``keyword_flag`` marks the exact hits."""
@@ -49,28 +51,26 @@ class Relay(StreamJob):
 
     def follow(self, profile: str) -> DataFrame:
         """A profile's landing folder as a stream of feed lines, for a receiver to read."""
-        lines = stream_files(self.spark, self._path, "parquet", _RELAYED)
+        lines = stream_files(self.spark, self._lines.path, "parquet", f"{_RELAYED}, load STRING")
         return lines.where(F.col("profile") == profile).select("line_id", "received_at", "value")
 
     def _area(self, name: str) -> DataFrame:
-        lines = self.spark.read.schema(_RELAYED).parquet(self._path)
-        return lines.where(F.col("area") == name).drop("area")
+        return self._lines.read().where(F.col("area") == name).drop("area")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        lines = decode_lines(stream)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return decode_lines(stream)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._subscriptions is None:
-            lines = lines.selectExpr("*", "string(NULL) AS profile", "false AS keyword_flag")
+            lines = batch.selectExpr("*", "string(NULL) AS profile", "false AS keyword_flag")
         else:
             lines = (
-                self._subscriptions.hits(lines)
+                self._subscriptions.hits(batch)
                 .where("reason IS NOT NULL OR size(keywords) > 0")
                 .withColumn("keyword_flag", F.expr("size(exact) > 0"))
             )
         area = "IF(reason IS NULL, 'landing', 'quarantine') AS area"
-        routed = lines.selectExpr(
-            "line_id", "received_at", "value", "keyword_flag", "reason", area, "profile"
-        )
-        return _parquet_sink(routed, self._path).partitionBy("area", "profile")
+        self._lines.add(lines.selectExpr("*", area), batch_id)
 
 
 class Ingest(StreamJob):
@@ -115,17 +115,16 @@ class UniqueTweets(StreamJob):
         return self.spark.read.schema("id BIGINT, line_id BIGINT, text STRING").parquet(self._path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        deliveries = accepted_lines(stream, "id").where("id IS NOT NULL")
+        def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(np.unique(batch["id"].to_numpy(), return_index=True)[1])
+
+        accepted = accepted_lines(stream, "id").where("id IS NOT NULL")
+        deliveries = accepted.select("id", "line_id", "text")
         # Streaming deduplication has no step before its shuffle, so a flood of one tweet is first
-        # thinned out by shard. All but one delivery per shard stop there.
-        shard = f"pmod(hash(line_id, spark_partition_id()), {_COPY_SHARDS}) AS shard"
-        unique = (
-            deliveries.selectExpr("id", "line_id", "text", shard)
-            .dropDuplicates(["id", "shard"])
-            .drop("shard")
-            .dropDuplicates(["id"])
-        )
-        return _parquet_sink(unique, self._path)
+        # thinned out where it is read. That takes no state.
+        thinned = deliveries.mapInArrow(first_of_each_id, deliveries.schema)
+        return _parquet_sink(thinned.dropDuplicates(["id"]), self._path)
 
 
 def _parquet_sink(rows: DataFrame, path: str) -> DataStreamWriter:

@@ -4,8 +4,10 @@ import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chirptally.operators.reports import cumulative_columns
 from chirptally.sources.feed import accepted_lines
 from chirptally.streaming.job import StreamJob
 from chirptally.streaming.receiver import Receiver
@@ -27,28 +29,42 @@ class Preview(StreamJob):
         return tweets.drop("line_id", "value").writeStream.foreachBatch(show)
 
 
-def run_live_report(receiver: Receiver, lines: DataFrame, interval_seconds: float = 1.0) -> None:
-    """Run ``receiver`` for one report's cycles and write the final tables.
+def run_live_report(
+    receiver: Receiver, lines: DataFrame, interval_seconds: float = 1.0, speed: float = 1.0
+) -> DataFrame:
+    """Run ``receiver`` for one report's cycles, and return both of its final tables.
+
+    The rows are ``(kind, name, total, cum_1, ...)``, for each ``mention`` and ``hashtag``.
 
     ``lines`` must be stamped with the wall clock, as those of ``socket_lines`` and ``file_lines``
-    are. The first cycle is the window of the first line counted. If none comes for as long as a
-    report lasts, the session ends with empty tables.
+    are, or in a replay with a clock that from now on runs ``speed`` times as fast. The first cycle
+    is the window of the first line counted. If none comes for as long as a report lasts, the
+    session ends with empty tables.
     """
-    if receiver.counts.next_load() > 0:
+    if receiver.has_output():
         raise ValueError(f"{receiver.folder} holds an earlier session; choose a new folder")
-    length = receiver.profile.report_seconds
-    # One more interval lets the lines stamped at the very end reach a batch.
-    patience = length + interval_seconds
-    origin = int(time.time())
+    began, length = time.time(), receiver.profile.report_seconds
+
+    def end_of_report(origin: float) -> float:
+        # One more interval lets the lines stamped at the very end reach a batch.
+        return began + (origin + length - began) / speed + interval_seconds
+
+    receiver.origin = None
     query = receiver.start(lines, interval_seconds)
     try:
-        _read_up_to(query, origin + patience)
-        if (first_window := receiver.first_window()) is not None:
-            origin = first_window
-            _read_up_to(query, origin + patience)
+        _read_up_to(query, end_of_report(began))
+        if receiver.origin is not None:
+            _read_up_to(query, end_of_report(receiver.origin))
     finally:
         receiver.stop()
-    receiver.write_reports(origin, until=origin + length)
+
+    cycles = cumulative_columns(receiver.profile)
+    totals, own = [f"{cycles[-1]} AS total", *cycles], F.col("report_start") == receiver.origin
+    mentions = receiver.mention_report.read().where(own)
+    hashtags = receiver.hashtag_report.read().where(own)
+    return mentions.selectExpr("'mention' AS kind", "entity AS name", *totals).union(
+        hashtags.selectExpr("'hashtag'", "hashtag", *totals)
+    )
 
 
 def _read_up_to(query: StreamingQuery, moment: float) -> None:

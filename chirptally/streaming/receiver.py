@@ -1,5 +1,7 @@
 """The receiver: hashtag and mention counts over one stream of lines, up to the final tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,19 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from chirptally.functions.text import token_count
 from chirptally.functions.times import arrival_window
 from chirptally.jobs.quarantine import Quarantine
-from chirptally.operators import reports
 from chirptally.operators.dictionary import EntityDictionary
 from chirptally.operators.hashtags import hashtag_occurrences, top_hashtags
 from chirptally.operators.mentions import histogram
 from chirptally.operators.tracking import Subscriptions
-from chirptally.plans.staging import cached
+from chirptally.plans.columns import quoted
+from chirptally.plans.staging import cached, side_by_side
 from chirptally.profiles import Profile
 from chirptally.sources.feed import decode_lines, without_accepted_values
-from chirptally.sources.stored import StoredTable, sum_by
+from chirptally.sources.stored import TimedTable, sum_by, within
 from chirptally.streaming.job import MicroBatchJob
+from chirptally.streaming.scoreboard import Scoreboard, publish_sums
 
 _COUNTS = "window_start BIGINT, kind STRING, name STRING, count BIGINT"
-_WINDOW_TOP = "window_start BIGINT, hashtag STRING, count BIGINT, rank BIGINT"
 
 _add_up = sum_by("window_start", "kind", "name")
 
@@ -28,9 +30,15 @@ class Receiver(MicroBatchJob):
     """Counts hashtags and mentions per window of arrival, from one parse of each line.
 
     With ``subscriptions`` only the lines tracked for ``profile`` count. Mentions are counted if
-    there is a ``dictionary``, and hashtags unless ``hashtags`` is false. With ``view_prefix`` the
-    newest window is kept in two SQL views of the caller's session: ``<prefix>_hashtags`` and
-    ``<prefix>_popularity``.
+    there is a ``dictionary``, and hashtags unless ``hashtags`` is false. After every batch, the
+    tables ``mention_report``, ``hashtag_report`` and ``window_top`` cover all lines so far.
+
+    With ``view_prefix`` the caller's session has four SQL views while the job runs. The newest
+    window is in ``<prefix>_hashtags`` and ``<prefix>_popularity``, and the cumulative tables are
+    ``<prefix>_mention_report`` and ``<prefix>_hashtag_report``.
+
+    Reports follow one another from ``origin``, in epoch seconds. If that is set to ``None``, it
+    becomes the first window with a counted line.
     """
 
     def __init__(
@@ -46,25 +54,28 @@ class Receiver(MicroBatchJob):
     ) -> None:
         super().__init__(spark, folder)
         self.profile = profile
+        self.origin: int | None = 0
         self._dictionary = dictionary
         self._subscriptions = subscriptions
         self._hashtags = hashtags
         self._view_prefix = view_prefix
         self._newest_window: int | None = None
+        self._lasting_views: set[str] = set()
 
         self.quarantine = Quarantine(spark, folder)
-        self.counts = StoredTable(spark, f"{folder}/counts", _COUNTS, _add_up)
-        self.window_top = StoredTable(spark, f"{folder}/window_top", _WINDOW_TOP)
-        self.hashtag_report = StoredTable(
-            spark, f"{folder}/hashtag_report", reports.HASHTAG_REPORT_SCHEMA
-        )
-        self.mention_report = StoredTable(
-            spark, f"{folder}/mention_report", reports.mention_report_schema(profile)
-        )
+        self.counts = TimedTable(spark, f"{folder}/counts", _COUNTS, _add_up)
+        self._scoreboard = Scoreboard(spark, folder, profile)
+        self.mention_report = self._scoreboard.mentions
+        self.hashtag_report = self._scoreboard.hashtags
+        self.window_top = self._scoreboard.window_top
 
     def start(self, stream: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
         # Views die with their session, so a restart restores them before any new line comes.
-        self._publish(self.counts.read())
+        if self._view_prefix is not None and (periods := self.counts.periods()):
+            newest = self.counts.read_spans([(periods[-1], periods[-1])])
+            self._newest_window = self.counts.spans_of(_tokens(newest))[-1][1]
+        self._publish_window()
+        self._publish_reports()
         return super().start(stream, interval_seconds)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -72,34 +83,13 @@ class Receiver(MicroBatchJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._drop_untracked(batch)) as lines:
-            self.quarantine.add(lines.where("reason IS NOT NULL"), batch_id)
-            self.counts.add(self._tally(lines.where("reason IS NULL")), batch_id)
-        self._publish(self.counts.read_newest())
-
-    def write_reports(self, origin: int = 0, until: int | None = None) -> None:
-        """Write the final tables from the stored counts, for windows that start before ``until``.
-
-        Reports follow one another from ``origin``. Both are in epoch seconds.
-        """
-        counts = self.counts.read()
-        if until is not None:
-            counts = counts.where(f"window_start < {until}")
-        if self._dictionary is not None:
-            self.mention_report.replace(
-                reports.mention_report(
-                    _mentions(counts), _tokens(counts), self._dictionary, self.profile, origin
-                )
+            load, _ = side_by_side(
+                lambda: self.counts.add(self._tally(lines.where("reason IS NULL")), batch_id),
+                lambda: self.quarantine.add(lines.where("reason IS NOT NULL"), batch_id),
             )
-        if self._hashtags:
-            kept = _hashtags(counts)
-            if self.profile.top_hashtags is not None:
-                self.window_top.replace(top_hashtags(kept, self.profile.top_hashtags))
-                kept = self.window_top.read()
-            self.hashtag_report.replace(reports.hashtag_report(kept, self.profile, origin))
-
-    def first_window(self) -> int | None:
-        """The start of the earliest window that holds a counted line, if any does."""
-        return _tokens(self.counts.read()).selectExpr("min(window_start)").first()[0]
+        added = self.counts.read_load(load)
+        if spans := self.counts.spans_of(_tokens(added)):
+            self._revise(added, spans, batch_id)
 
     def _drop_untracked(self, lines: DataFrame) -> DataFrame:
         if self._subscriptions is None:
@@ -124,22 +114,52 @@ class Receiver(MicroBatchJob):
             )
         return _add_up(tallies)
 
-    def _publish(self, new_counts: DataFrame) -> None:
-        """Point the views at the newest window, with the counts of all batches so far."""
+    def _revise(self, added: DataFrame, spans: list[tuple[int, int]], batch_id: int) -> None:
+        """Bring the final tables and the views up to date with the windows in ``spans``."""
+        if self.origin is None:
+            self.origin = spans[0][0]
+        if self._newest_window is None or self._newest_window < spans[-1][1]:
+            self._newest_window = spans[-1][1]
+        steps = [self._publish_window]
+        if self._dictionary is not None:
+            counts = (_mentions(added), _tokens(added), self._dictionary)
+            steps.append(partial(self._scoreboard.add_mentions, *counts, self.origin, batch_id))
+        if self._hashtags:
+            counts = (_hashtags(added), _hashtags(self._counts_in(spans)))
+            steps.append(partial(self._scoreboard.add_hashtags, *counts, self.origin, batch_id))
+        side_by_side(*steps)
+        self._publish_reports()
+
+    def _counts_in(self, spans: list[tuple[int, int]]) -> DataFrame:
+        return self.counts.read_spans(spans).where(within(spans))
+
+    def _publish_window(self) -> None:
+        """Point two views at the newest window, with the counts of all batches so far."""
         if self._view_prefix is None:
             return
-        latest = _tokens(new_counts).selectExpr("max(window_start)").first()[0]
-        known = [window for window in (latest, self._newest_window) if window is not None]
-        self._newest_window = max(known, default=None)
-        counts = self.counts.read().where(F.col("window_start") == self._newest_window)
+        newest = self._newest_window
+        counts = self._counts_in([] if newest is None else [(newest, newest)])
         if self._hashtags:
             shown = _hashtags(counts)
             if self.profile.top_hashtags is not None:
                 shown = top_hashtags(shown, self.profile.top_hashtags)
-            shown.createOrReplaceTempView(f"{self._view_prefix}_hashtags")
+            shown.createOrReplaceTempView(quoted(f"{self._view_prefix}_hashtags"))
         if self._dictionary is not None:
-            popularity = histogram(_mentions(counts), _tokens(counts), self._dictionary)
-            popularity.createOrReplaceTempView(f"{self._view_prefix}_popularity")
+            tallies = counts.where("kind IN ('mention', 'tokens')").selectExpr(
+                "window_start", "IF(kind = 'mention', name, NULL) AS entity", "count AS tokens"
+            )
+            popularity = histogram(tallies, self._dictionary)
+            popularity.createOrReplaceTempView(quoted(f"{self._view_prefix}_popularity"))
+
+    def _publish_reports(self) -> None:
+        if self._view_prefix is None:
+            return
+        for table, name, condition in (
+            (self.mention_report, f"{self._view_prefix}_mention_report", "true"),
+            (self.hashtag_report, f"{self._view_prefix}_hashtag_report", "count > 0"),
+        ):
+            if name not in self._lasting_views and publish_sums(table, name, condition):
+                self._lasting_views.add(name)
 
 
 def _hashtags(counts: DataFrame) -> DataFrame:

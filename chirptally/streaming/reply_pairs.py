@@ -1,56 +1,85 @@
 """Replies paired with the tweets they answer, whichever of the two arrives first."""
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirptally.functions.times import HOUR
 from chirptally.operators.lateness import with_event_time
 from chirptally.operators.replies import reply_delays
 from chirptally.plans.joins import join_lookup
 from chirptally.plans.staging import FIELD_BYTES, stage
-from chirptally.sources.stored import StoredTable
+from chirptally.sources.stored import StoredTable, TimedTable
 from chirptally.streaming.job import MicroBatchJob
 
+# A post is filed under its own id, with a null ``reply_id``, and a reply under its parent's too.
+_ENTRIES = "bucket INT, parent_id BIGINT, reply_id BIGINT, event_ms BIGINT"
+
+_BUCKETS = 64
+
+# Spark hands a list of at most this many values to the Parquet reader one by one.
+_FEW_BUCKETS = 10
+
+# An hour in which only a few buckets are wanted gets a scan of its own, up to this many.
+_OWN_SCANS = 24
+
 
 class ReplyPairs(MicroBatchJob):
     """Keeps ``pairs`` of a reply and its parent, written at most ``max_delay_seconds`` apart.
 
     A stream-stream join would need a bound on lateness, and would hold all replies to a viral
-    tweet in one task. Instead ids and times are stored, and each batch searches only the stretch
-    of time around its own tweets.
+    tweet in one task. Instead ids and times are stored by hour of writing and bucket of the id, and
+    a batch reads only the hours and buckets in which its own tweets can have a partner.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_seconds: int) -> None:
         super().__init__(spark, folder)
         self._max_delay_ms = max_delay_seconds * 1000
-        self._posts = StoredTable(
-            spark, f"{folder}/posts", "id BIGINT, parent_id BIGINT, event_ms BIGINT"
-        )
+        written = F.unix_seconds(F.timestamp_millis("event_ms"))
+        self._entries = TimedTable(spark, f"{folder}/posts", _ENTRIES, None, written, "bucket")
         self.pairs = StoredTable(
             spark, f"{folder}/pairs", "reply_id BIGINT, parent_id BIGINT, delay_ms BIGINT", _fastest
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        parent = "nullif(in_reply_to_status_id, id) AS parent_id"
-        return with_event_time(stream).selectExpr("id", parent, "event_ms")
+        roles = "stack(2, id, NULL, nullif(in_reply_to_status_id, id), id) AS (parent_id, reply_id)"
+        entries = with_event_time(stream).selectExpr(roles, "event_ms")
+        bucket = F.expr(f"pmod(hash(parent_id), {_BUCKETS})")
+        return entries.where("parent_id IS NOT NULL").withColumn("bucket", bucket)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._posts.add(batch, batch_id)
-        new = self._posts.read_newest()
-        first, last, rows = new.selectExpr("min(event_ms)", "max(event_ms)", "count(1)").first()
-        if not rows:
+        new = self._entries.read_load(self._entries.add(batch, batch_id))
+        if not (wanted := self._wanted_buckets(new)):
             return
-        nearby = f"event_ms BETWEEN {first - self._max_delay_ms} AND {last + self._max_delay_ms}"
-        new_parents = new.selectExpr("id AS parent_id").distinct()
-        waiting = _replies(self._posts.read_earlier().where(nearby))
-        woken = join_lookup(waiting, new_parents, ["parent_id"], rows * FIELD_BYTES, "semi")
-        replies = stage(_replies(new).union(woken))
-        pairs = reply_delays(replies, self._posts.read().where(nearby), self._max_delay_ms)
-        self.pairs.add(pairs, batch_id)
-
-
-def _replies(posts: DataFrame) -> DataFrame:
-    answering = posts.where("parent_id IS NOT NULL")
-    return answering.selectExpr("parent_id", "id AS reply_id", "event_ms")
+        touched, size = new.select("parent_id").distinct(), new.count() * FIELD_BYTES
+        nearby = stage(join_lookup(self._read(wanted), touched, ["parent_id"], size, "semi")).frame
+        replies = stage(nearby.where("reply_id IS NOT NULL").drop("bucket"))
+        posts = nearby.where("reply_id IS NULL").selectExpr("parent_id AS id", "event_ms")
+        self.pairs.add(reply_delays(replies, posts, self._max_delay_ms), batch_id)
+
+    def _wanted_buckets(self, new: DataFrame) -> dict[int, set[int]]:
+        """By hour: where the replies to new posts, and the parents of new replies, can be."""
+        delay = self._max_delay_ms
+        reaches = new.groupBy(self._entries.period_start, "bucket").agg(
+            F.expr(f"min(event_ms - IF(reply_id IS NULL, 0, {delay}))"),
+            F.expr(f"max(event_ms + IF(reply_id IS NULL, {delay}, 0))"),
+        )
+        wanted = defaultdict(set)
+        for _, bucket, first_ms, last_ms in reaches.collect():
+            for hour in range(first_ms // 1000 // HOUR, last_ms // 1000 // HOUR + 1):
+                wanted[hour * HOUR].add(bucket)
+        return wanted
+
+    def _read(self, wanted: dict[int, set[int]]) -> DataFrame:
+        few = sorted(hour for hour, buckets in wanted.items() if len(buckets) <= _FEW_BUCKETS)
+        alone = few[-_OWN_SCANS:]
+        scans = [self._entries.read_spans((hour, hour) for hour in wanted if hour not in alone)]
+        for hour in alone:
+            in_bucket = F.col("bucket").isin(*wanted[hour])
+            scans.append(self._entries.read_spans([(hour, hour)]).where(in_bucket))
+        return reduce(lambda rows, more: rows.union(more), scans)
 
 
 def _fastest(pairs: DataFrame) -> DataFrame:

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from chirptally.operators import sketches
 from chirptally.operators.dictionary import EntityDictionary
 from chirptally.operators.hashtags import hashtag_occurrences
+from chirptally.sources.folders import OwnFolder
 from chirptally.sources.stored import StoredTable
 from chirptally.streaming.job import MicroBatchJob
 
+# A job keeps this many of the summaries that it wrote, for readers that have already listed one.
+_KEPT_SUMMARIES = 32
+
 
 def _greatest_totals(totals: DataFrame) -> DataFrame:
     """Totals only grow, so the greatest one stored for a name is the current one."""
@@ -35,9 +39,7 @@ class RunningTotals(MicroBatchJob):
         return uses.groupBy("kind", "name").agg(F.expr("sum(uses) AS total"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._changes.add(batch, batch_id):
-            # Spark commits a batch's state only when the batch is read, also on a replay.
-            batch.write.format("noop").mode("append").save()
+        self._changes.add(batch, batch_id)
 
     def totals(self) -> DataFrame:
         """The ``total`` of each ``kind`` and ``name`` so far; 0 for an unmentioned entity."""
@@ -51,15 +53,22 @@ class HeavyHashtags(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, capacity: int = 2000) -> None:
         super().__init__(spark, folder)
         self._capacity = capacity
-        self.summary = StoredTable(spark, f"{folder}/summary", "hashtag STRING, count BIGINT")
+        self._summaries = StoredTable(spark, f"{folder}/summary", "hashtag STRING, count BIGINT")
+        self._written: list[OwnFolder] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("text")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        updated = sketches.update_heavy_hashtags(self.summary.read(), batch, self._capacity)
-        self.summary.replace(updated, batch_id)
+        updated = sketches.update_heavy_hashtags(self.summary(), batch, self._capacity)
+        self._written += self._summaries.add(updated, batch_id).made
+        while len(self._written) > _KEPT_SUMMARIES:
+            self._written.pop(0).remove()
+
+    def summary(self) -> DataFrame:
+        """The newest summary. Each batch stores a whole one."""
+        return self._summaries.read_load(max(self._summaries.loads(), default=0))
 
     def above(self, share: float) -> DataFrame:
         """All hashtags with at least ``share`` of all uses, and perhaps some just below it."""
-        return sketches.heavy_hashtags(self.summary.read(), self._capacity, share)
+        return sketches.heavy_hashtags(self.summary(), self._capacity, share)

@@ -38,7 +38,9 @@ def test_relay_then_report(spark, awkward_dir, tmp_path):
 
     tables = Receiver(spark, report, PARTIES)
     assert_same(tables.mention_report.read(), run_statement(PARTY_MENTION_REPORT_SQL, awkward_dir))
-    assert_same(tables.hashtag_report.read(), run_statement(PARTY_HASHTAG_REPORT_SQL, awkward_dir))
+    hashtags = tables.hashtag_report.read().select("report_start", "hashtag", "count", "windows")
+    assert_same(hashtags, run_statement(PARTY_HASHTAG_REPORT_SQL, awkward_dir))
+    assert_same(spark.table("parties_hashtag_report"), tables.hashtag_report.read())
 
     with pytest.raises(SystemExit, match="300 s"):
         main(["report", *shared, *from_relay, "--output", report, "--window-seconds", "15"], spark)

@@ -13,7 +13,7 @@ from chirptally.learning.topics import ALL_ENTITIES, NO_TOPIC, fit_topics
 from chirptally.queries import models, series
 from chirptally.queries.inputs import dictionary_in, tweets_in
 from chirptally.queries.sql_parts import mentions_in, window_of
-from tests.builders import ALIASES, KEYWORDS, ORIGIN, tweet, write_tables
+from tests.builders import ALIASES, KEYWORDS, ORIGIN, append_rows, tweet, write_tables
 from tests.compare import assert_same, rows_of, run_statement
 
 _SPLIT = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END"
@@ -114,6 +114,15 @@ def test_a_saved_model_scores_new_tweets_and_ignores_test_labels(spark, tmp_path
     assert scored == {"¡bravo!": "positive", "qué FATAL": "negative"}
 
 
+def test_words_of_any_script_decide_the_tone(spark, tmp_path):
+    texts = ["ОТЛИЧНО 好", "ужасно 坏", "это отлично", "это Ужасно", "很好啊", "很坏啊"]
+    tones = ["positive", "negative"]
+    ratings = [{"tweet_id": n, "rater_id": 1, "tone": tone} for n, tone in enumerate(tones, 1)]
+    tweets = [tweet(number, 0, text) for number, text in enumerate(texts, 1)]
+    data_dir = write_tables(tmp_path, tweets=tweets, tone_labels=ratings)
+    assert [row[3] for row in rows_of(models.tone_classifier(spark, data_dir))] == tones * 3
+
+
 def test_a_flood_of_one_text_does_not_drown_out_its_label(spark, tmp_path):
     rated = [(["bravo", "hoy"], "positive"), (["fatal", "hoy"], "negative")]
     flood = [(["vota", "ya", "por", "el", "faro"], "positive")] * 500
@@ -145,13 +154,22 @@ def test_planted_themes_become_topics(spark):
     chance, themes = random.Random(2), ["agua", "tren", "luz"]
     texts = [(theme, _themed_text(chance, theme)) for theme in themes * 150]
     tweets = spark.createDataFrame([*texts, ("", "🔥"), ("", None)], "theme STRING, text STRING")
-    model = fit_topics(tweets, topics=3, max_share=0.5)
+    model = fit_topics(tweets, topics=3)
     topics = dict(pairs := rows_of(model.assign(tweets).select("theme", "topic").distinct()))
     assert len(pairs) == 4 and topics.pop("") == NO_TOPIC and set(topics.values()) == {1, 2, 3}
     for theme, topic in topics.items():
         assert all(term.startswith(theme) for term in model.describe(5)[topic - 1].split())
 
 
+def test_a_few_large_themes_are_found_in_any_script(spark, tmp_path):
+    chance, sizes = random.Random(2), {"agua": 200, "tren": 150, "свет": 100}
+    texts = [_themed_text(chance, theme) for theme, size in sizes.items() for _ in range(size)]
+    data_dir = write_tables(tmp_path, tweets=[tweet(1, 0, text) for text in texts])
+    found = rows_of(models.conversation_topics(spark, data_dir).drop("window_start", "entity"))
+    described = [(topic, {term[:4] for term in terms.split()}, n) for topic, terms, n in found]
+    assert described == [(1, {"agua"}, 200), (2, {"tren"}, 150), (3, {"свет"}, 100)]
+
+
 def test_topic_volumes_account_for_every_tweet(spark, awkward_dir):
     volumes = models.conversation_topics(spark, awkward_dir).groupBy("window_start", "entity")
     statement = f"""
@@ -169,7 +187,10 @@ def test_a_nickname_that_never_meets_the_name_is_suggested(spark, tmp_path):
     texts = {f"{name} {_themed_text(chance, subjects[name])}" for name in [*subjects] * 100}
     texts |= {_themed_text(chance, "luz") for _ in range(400)}
     tweets = [tweet(number, 0, text) for number, text in enumerate([*texts, *texts, None])]
-    suggested = models.suggest_keywords(spark, write_tables(tmp_path, tweets=tweets))
+    data_dir = write_tables(tmp_path, tweets=tweets)
+    others = [{"keyword": f"clave{number}", "profile": "candidates"} for number in range(5000)]
+    append_rows(data_dir, "track_keywords", others)
+    suggested = models.suggest_keywords(spark, data_dir)
     best = suggested.where("profile = 'candidates' AND rank = 1")
     assert rows_of(best.select("entity", "suggestion", "kind", "new_texts", "new_alias")) == [
         ("almar", "capitana", "word", pytest.approx(100, abs=2), True),

@@ -110,7 +110,9 @@ def final_plan(spark, sample_dir, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["mention_counts", "top_hashtags", "top_hashtag_totals"])
+@pytest.mark.parametrize(
+    "name", ["mention_counts", "top_hashtags", "top_hashtag_totals", "candidate_histogram"]
+)
 def test_main_analyses_scan_two_columns_once_and_stay_in_the_jvm(final_plan, name):
     plan = final_plan(name)
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<received_at:timestamp,text:string>"]
@@ -122,6 +124,10 @@ def test_a_small_dictionary_folds_each_text_once_and_joins_nothing(final_plan):
     assert plan.count("translate(") == 1 and "Join" not in plan
 
 
+def test_cut_and_uncut_texts_are_scanned_once(final_plan):
+    assert final_plan("truncation_loss").count("FileScan") == 1
+
+
 def test_top_hashtags_are_cut_before_the_shuffle(final_plan):
     assert re.search("WindowGroupLimit.*Partial", final_plan("top_hashtags"))
 

@@ -80,6 +80,8 @@ def test_repeated_tweets_are_recognised_across_restarts(spark, awkward_dir, tmp_
     ("query", "failing_table"),
     [
         (feed_streams.stream_report, "counts"),
+        (feed_streams.party_hashtag_report, "hashtag_report"),
+        (feed_streams.live_cycle_totals, "mention_report"),
         (tweet_streams.stream_hashtag_milestones, "alerts"),
         (tweet_streams.stream_reply_pairs, "pairs"),
     ],
@@ -109,7 +111,7 @@ def test_a_stop_in_the_middle_of_a_batch_is_clean(spark, tmp_path):
     dictionary = dictionary_in(spark, data_dir, PARTIES.name)
     receiver = Receiver(spark, job_folder, PARTIES, dictionary=dictionary)
     query = receiver.start(stream_table(spark, data_dir, "feed_lines", files_per_batch=1))
-    while query.isActive and not list(tmp_path.glob("job/counts/loads-00000001-*")):
+    while query.isActive and not list(tmp_path.glob("job/counts/period=*/load=*1")):
         time.sleep(0.01)
     receiver.stop()
     assert query.exception() is None and 2 <= receiver.counts.next_load() < 4
@@ -158,6 +160,105 @@ def test_views_answer_while_running_and_come_back_in_a_new_session(spark, tmp_pa
     assert views(later_session) == ([], [("olmo", 1)])
 
 
+def test_cumulative_tables_can_be_read_after_every_cycle(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", feed_lines=[line(0, 14.9, {"text": "#a Almar"})])
+    dictionary, folder = dictionary_in(spark, data_dir, CANDIDATES.name), str(tmp_path / "job")
+    receiver = Receiver(spark, folder, CANDIDATES, dictionary=dictionary, view_prefix="so_far")
+    query = receiver.start(stream_table(spark, data_dir, "feed_lines"), interval_seconds=0.1)
+
+    def totals_after(*lines):
+        append_rows(data_dir, "feed_lines", list(lines))
+        query.processAllAvailable()
+        assert_same(spark.table("so_far_mention_report"), receiver.mention_report.read())
+        statement = """
+            SELECT hashtag, cum_1, cum_2 FROM so_far_hashtag_report UNION ALL
+            SELECT entity, cum_1, cum_2 FROM so_far_mention_report WHERE cum_5 > 0"""
+        return rows_of(spark.sql(statement))
+
+    try:
+        assert totals_after() == [("#a", 1, 1), ("almar", 1, 1)]
+        second_cycle = line(1, 15, {"text": "#a #b Almar Almar"})
+        assert totals_after(second_cycle) == [("#a", 1, 2), ("#b", 0, 1), ("almar", 1, 3)]
+        assert query.isActive
+    finally:
+        receiver.stop()
+
+
+def test_a_hashtag_pushed_out_of_the_top_leaves_the_report(spark, tmp_path):
+    data_dir, job_folder = write_tables(tmp_path / "data"), str(tmp_path / "job")
+    for text in ("faro #a #b #c #d #e", "faro #f #f"):
+        append_rows(data_dir, "feed_lines", [line(1, 299, {"text": text})])
+        report = feed_streams.party_hashtag_report(spark, data_dir, job_folder)
+    assert rows_of(report) == [(ORIGIN, f"#{name}", 1 + (name == "f"), 1) for name in "abcdf"]
+
+
+def test_the_relay_takes_thousands_of_keywords_also_after_a_restart(spark, tmp_path):
+    keywords = [{"keyword": f"Clave{n}", "profile": f"p{n % 2}"} for n in range(5000)]
+    first = [line(1, 0, {"text": "#Clave4999 ¡CLÁVE0!"}), line(2, 0, {"text": "clave5000"})]
+    data_dir = write_tables(tmp_path / "data", feed_lines=first, track_keywords=keywords)
+    feed_streams.relay_tracked_feed(spark, data_dir, str(tmp_path / "job"))
+    _forget_commit(tmp_path / "job", 0)
+    append_rows(data_dir, "feed_lines", [line(3, 0, {"text": "Clave2 clave4"}), line(4, 0, "{")])
+    relayed = feed_streams.relay_tracked_feed(spark, data_dir, str(tmp_path / "job"))
+    assert rows_of(relayed.drop("value")) == [(1, "p0", False), (1, "p1", True), (3, "p0", True)]
+    assert rows_of(Relay(spark, str(tmp_path / "job")).rejected().select("line_id")) == [(4,)]
+
+    append_rows(data_dir, "track_keywords", [{"keyword": "dos palabras", "profile": "p0"}])
+    with pytest.raises(ValueError, match="dos palabras"):
+        feed_streams.relay_tracked_feed(spark, data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_report",
+        "view_sql",
+        "stream_sliding_top_hashtags",
+        "stream_hashtag_milestones",
+        "stream_reply_pairs",
+    ],
+)
+def test_a_batch_reads_nothing_of_the_hours_that_it_does_not_touch(name, without_history):
+    assert_same(*without_history[name].result())
+
+
+@pytest.fixture(scope="module")
+def without_history(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("history")
+
+    def work(name):
+        query, job_folder = QUERIES[name], root / name / "job"
+        data_dir, text = write_tables(root / name / "data"), "Almar " + "#a " * 40
+
+        def run_with(*hours):
+            posts = [tweet(2 * hour, hour * 3600, text) for hour in hours]
+            posts += [it | {"id": it["id"] + 1, "in_reply_to_status_id": it["id"]} for it in posts]
+            append_rows(data_dir, "tweets", posts)
+            append_rows(data_dir, "feed_lines", [line(n, n * 3600, {"text": text}) for n in hours])
+            return query(spark, data_dir, str(job_folder))
+
+        run_with(0, 1, 2, 3)
+        history = {path: path.read_bytes() for path in job_folder.rglob("*.parquet")}
+        run_with(6)
+        # The damage is made up for the test: any read of these files would fail. The final tables
+        # are spared, since a start takes the columns of their views from one of the files.
+        for path in history:
+            if "_report/" not in str(path.relative_to(job_folder)):
+                path.write_bytes(bytes(len(history[path])))
+        result = run_with(7, 8, 9, 10, 11, 12, 13, 14)
+        for path, content in history.items():
+            path.write_bytes(content)
+        return result.toArrow(), run_statement(statement_of(query), data_dir)
+
+    with run_ahead(request, work) as results:
+        yield results
+
+
+def test_repeated_tweets_are_remembered_in_one_store(spark, awkward_dir, tmp_path):
+    feed_streams.stream_unique_tweets(spark, awkward_dir, str(tmp_path))
+    assert [path.name for path in (tmp_path / "checkpoint" / "state").iterdir()] == ["0"]
+
+
 def test_a_receiver_can_follow_the_relay(spark, awkward_dir, tmp_path):
     relay = Relay(spark, str(tmp_path / "relay"), subscriptions_in(spark, awkward_dir))
     relay.run(stream_table(spark, awkward_dir, "feed_lines"))
@@ -165,9 +266,9 @@ def test_a_receiver_can_follow_the_relay(spark, awkward_dir, tmp_path):
     assert_same(rejected, run_statement(feed.REJECT_BAD_RECORDS_SQL, awkward_dir))
 
     receiver = Receiver(spark, str(tmp_path / "receiver"), CANDIDATES)
-    receiver.run(relay.follow(CANDIDATES.name)).write_reports()
+    report = receiver.run(relay.follow(CANDIDATES.name)).hashtag_report.read()
     expected = run_statement(feed_streams.CANDIDATE_HASHTAG_REPORT_SQL, awkward_dir)
-    assert_same(receiver.hashtag_report.read(), expected)
+    assert_same(report.select(*expected.column_names), expected)
 
 
 def test_ingest_takes_in_each_file_once(spark, tmp_path):
@@ -204,11 +305,13 @@ def test_a_live_session_stops_by_itself_after_its_cycles(spark, empty_dir, tmp_p
     dictionary = dictionary_in(spark, empty_dir, profile.name)
     receiver = Receiver(spark, str(tmp_path / "job"), profile, dictionary=dictionary)
     started = time.time()
-    run_live_report(receiver, file_lines(spark, str(tmp_path / "lines")))
+    result = rows_of(run_live_report(receiver, file_lines(spark, str(tmp_path / "lines"))))
 
+    silent = [("mention", name, 0, 0, 0, 0) for name in ("brenes", "cossio", "nunca")]
+    assert result == [("hashtag", "#ya", 1, 1, 1, 1), ("mention", "almar", 1, 1, 1, 1), *silent]
     [(report_start, *hashtag_row)] = rows_of(receiver.hashtag_report.read())
     assert int(started) <= report_start <= time.time() - profile.report_seconds
-    assert hashtag_row == ["#ya", 1, 1]
+    assert hashtag_row == ["#ya", 1, 1, 1, 1, 1]
     assert (report_start, "almar", 1, 1, 1) in rows_of(receiver.mention_report.read())
     assert rows_of(receiver.quarantine.read().select("value")) == [("not a tweet",)]
     assert not spark.streams.active

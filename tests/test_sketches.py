@@ -98,7 +98,7 @@ def test_a_full_summary_stays_small_and_within_its_error(spark, tmp_path):
         append_rows(tmp_path, "tweets", [tweet(0, 0, hashtag) for hashtag in uses])
         job = HeavyHashtags(spark, str(tmp_path / "job"), capacity)
         job.run(stream_table(spark, str(tmp_path), "tweets"))
-        summary = dict(rows_of(job.summary.read()))
+        summary = dict(rows_of(job.summary()))
         assert summary.pop(None) == exact.total() and len(summary) <= capacity
         for hashtag, count in exact.items():
             assert 0 <= count - summary.get(hashtag, 0) <= exact.total() / (capacity + 1)

@@ -1,7 +1,6 @@
 """Stored tables, exports and the batch jobs that maintain them."""
 
 import csv
-from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,11 +9,10 @@ from chirptally.jobs.archive import NO_ID, TweetArchive
 from chirptally.jobs.backfill import BackfilledCounts
 from chirptally.queries import maintenance
 from chirptally.queries.inputs import dictionary_in, lines_in, tweets_in
-from chirptally.sources import stored
 from chirptally.sources.exports import FORMATS, Export
 from chirptally.sources.feed import MALFORMED, NO_TEXT
-from chirptally.sources.stored import StoredTable, sum_by
-from tests.builders import ORIGIN
+from chirptally.sources.stored import StoredTable, TimedTable, sum_by
+from tests.builders import ORIGIN, append_rows, line, tweet, write_tables
 from tests.compare import assert_same, rows_of, run_statement, statement_of
 
 
@@ -26,40 +24,31 @@ def _ones(spark, keys):
     return spark.range(keys, numPartitions=1).selectExpr("id AS key", "1L AS count")
 
 
-def test_a_load_counts_once(spark, tmp_path):
+def test_a_load_counts_once_in_whatever_order_loads_come(spark, tmp_path):
     assert rows_of(_table(spark, tmp_path).read()) == []
-    added = [_table(spark, tmp_path).add(_ones(spark, load + 1), load) for load in (0, 1, 1, 0)]
-    assert added == [True, True, False, False]
+    added = [_table(spark, tmp_path).add(_ones(spark, load + 1), load) for load in (1, 0, 1, 0)]
+    assert [len(load.made) for load in added] == [1, 1, 0, 0]
     assert rows_of(_table(spark, tmp_path).read()) == [(0, 2), (1, 1)]
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(0, 1, 0), (0, 1, 1), (1, 1, 1)]
 
 
-def test_a_failed_or_unfinished_write_leaves_the_table_as_it_was(spark, tmp_path):
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = _table(spark, tmp_path)
     table.add(_ones(spark, 1), 0)
     with pytest.raises(SparkRuntimeException):
         table.add(spark.range(1).selectExpr("id AS key", "bigint(raise_error('no')) AS count"), 1)
-    table.add(_ones(spark, 5), 1)
-    next(tmp_path.glob("loads-00000001-*/_SUCCESS")).unlink()
     assert rows_of(table.read()) == [(0, 1)]
-    assert table.add(_ones(spark, 1), 1)
+    table.add(_ones(spark, 1), 1)
     assert rows_of(table.read()) == [(0, 2)]
 
 
-def test_compaction_keeps_totals_and_removes_only_its_own_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PARTS", 3)
-    monkeypatch.setattr(stored, "GRACE_SECONDS", 0)
-    _table(spark, tmp_path).add(_ones(spark, 1), 0)
-    [from_earlier_run] = tmp_path.iterdir()
-    table = _table(spark, tmp_path)
-    for load in range(1, 9):
-        table.add(_ones(spark, 2), load)
-    assert rows_of(table.read()) == [(0, 9), (1, 8)]
-    assert rows_of(table.read_newest()) == [(0, 1), (1, 1)]
-    assert rows_of(table.read_earlier()) == [(0, 8), (1, 7)]
-    table.compact()
-    assert rows_of(table.read()) == [(0, 9), (1, 8)]
-    assert from_earlier_run.exists() and len(list(tmp_path.iterdir())) == 2
-    assert table.obsolete_folders() == [str(from_earlier_run)]
+def test_a_load_that_was_cut_short_is_completed(spark, tmp_path):
+    table = TimedTable(spark, str(tmp_path), "window_start BIGINT")
+    rows = spark.range(-3600, 7200, 1800).toDF("window_start")
+    table.add(rows.where("window_start < 0"), 0)
+    assert table.periods(table.add(rows, 0)) == [-3600, 0, 3600]
+    assert_same(table.read(), rows)
+    assert rows_of(table.read_spans([(3599, 3599), (9000, 9001)])) == [(0,), (1800,)]
 
 
 def test_exports_damage_no_value_and_a_second_write_replaces_the_first(spark, tmp_path):
@@ -71,8 +60,7 @@ def test_exports_damage_no_value_and_a_second_write_replaces_the_first(spark, tm
         assert rows_of(export.read(name)) == [(value,) for value in sorted(values)]
 
     read_by_python = []
-    [edition] = export.copies["csv"].current_folders()
-    for path in Path(edition).glob("*.csv"):
+    for path in tmp_path.glob("csv/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             read_by_python += [row["hashtag"] for row in csv.DictReader(file)]
     assert sorted(read_by_python) == sorted(values)
@@ -83,14 +71,43 @@ def test_exports_damage_no_value_and_a_second_write_replaces_the_first(spark, tm
 )
 def test_running_a_job_twice_changes_nothing(spark, awkward_dir, tmp_path, query):
     query(spark, awkward_dir, str(tmp_path))
+    files = len(list(tmp_path.glob("*/*/*.parquet")))
     again = query(spark, awkward_dir, str(tmp_path))
     assert_same(again, run_statement(statement_of(query), awkward_dir))
+    assert len(list(tmp_path.glob("*/*/*.parquet"))) == files
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (maintenance.merge_counts, [("#a", 1, 1, 2), ("#b", 0, 2, 2), ("#c", 1, 0, 1)]),
+        (maintenance.archive_upsert, [(1, "feed", "#b"), (2, "feed", "#b"), (3, "archive", "#c")]),
+    ],
+)
+def test_a_second_run_takes_in_what_came_since(spark, tmp_path, query, expected):
+    first = {"tweets": [tweet(1, 0, "#a")], "feed_lines": [line(0, 0, {"id": 1, "text": "#a"})]}
+    data_dir, folder = write_tables(tmp_path / "data", **first), str(tmp_path / "job")
+    query(spark, data_dir, folder)
+    append_rows(data_dir, "feed_lines", [line(n, 5, {"id": n, "text": "#b"}) for n in (1, 2)])
+    append_rows(data_dir, "tweets", [tweet(3, 0, "#c")])
+    assert rows_of(query(spark, data_dir, folder).drop("received_at", "followers")) == expected
+
+
+def test_any_reader_finds_only_the_second_export(spark, tmp_path):
+    for text in ("#first", "#second"):
+        data_dir = write_tables(tmp_path / text[1:], tweets=[tweet(1, 0, text)])
+        maintenance.report_sink(spark, data_dir, str(tmp_path / "out"))
+    for name in FORMATS:
+        reader = spark.read.options(header=True, recursiveFileLookup=True).format(name)
+        for folder, hashtag in ((name, "#second"), (f"_earlier/1/{name}", "#first")):
+            exported = reader.load(f"{tmp_path}/out/hashtags/{folder}")
+            assert rows_of(exported.select("hashtag")) == [(hashtag,)]
 
 
 def test_the_archive_is_the_same_in_either_order_of_merging(spark, awkward_dir, tmp_path):
     archive = TweetArchive(spark, str(tmp_path))
-    archive.merge_feed(lines_in(spark, awkward_dir), load=0)
-    archive.merge_tweets(tweets_in(spark, awkward_dir), load=1)
+    archive.merge_feed(lines_in(spark, awkward_dir))
+    archive.merge_tweets(tweets_in(spark, awkward_dir))
     assert_same(archive.table.read(), run_statement(maintenance.ARCHIVE_UPSERT_SQL, awkward_dir))
     reasons = rows_of(archive.quarantine.read().select("reason").distinct())
     assert reasons == [(MALFORMED,), (NO_ID,), (NO_TEXT,)]
