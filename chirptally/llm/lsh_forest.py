@@ -41,8 +41,8 @@ class ForestSettings:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    target_recall: float = 0.99999
-    trees: int = 32
+    target_recall: float = 1 - 1e-8
+    trees: int = 48
     seed: int = 0
     block_weight: int = 1 << 19
 

@@ -64,7 +64,7 @@ def test_classes_links_and_pairs_are_those_of_brute_force(request, session, weig
     assert rows_of(join.one_per_class().select("doc_id")) == sorted({(it[1],) for it in expected})
     first_ids = {text: doc_id for doc_id, text in reversed(texts.items())}
     assert rows_of(join.pairs()) == _all_links({n: text for text, n in first_ids.items()})
-    assert join.depth < DEPTH and join.recall >= 0.99999
+    assert join.depth < DEPTH and join.recall >= 1 - 1e-8
 
 
 def test_the_sample_corpus(spark, sample_dir):
@@ -73,7 +73,7 @@ def test_the_sample_corpus(spark, sample_dir):
 
 def test_close_copies_end_the_search_nearer_the_leaves(spark):
     texts = [prose(seed, words) for seed in range(500) for words in (60, 61)]
-    join = JaccardJoin(documents(spark, [*enumerate(texts)]))
+    join = JaccardJoin(documents(spark, [*enumerate(texts)]), ForestSettings(target_recall=0.99999))
     assert join.depth == DEPTH and join.pairs().count() == 500
 
 
