@@ -8,7 +8,7 @@ each step takes the next entry of every pre-token simultaneously.
 import heapq
 from array import array
 from collections.abc import Callable, Iterable
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -29,6 +29,7 @@ _SYMBOLS_AT_ONCE = 1 << 17
 
 # Steps grow with a pre-token's length and each step reads all of it, so longer ones use a heap.
 _LONGEST_IN_STEP = 96
+_SKIPS_AT_ONCE = 128
 
 _SLOT_BITS = 20
 _CROWDED = -1
@@ -106,6 +107,13 @@ class MergeRules:
                 place = (entry >> (2 * _FIELD_BITS)) * size + right
                 heapq.heappush(agenda, (place << _FIELD_BITS) | (entry & _FIELD_MASK))
 
+        # Entries leave the heap by rank and position, so many in a row share a stretch and an id.
+        @lru_cache(maxsize=8)
+        def skipped(stretch: int, merged: int) -> np.ndarray:
+            first = start + stretch * _SKIPS_AT_ONCE
+            positions = np.arange(first, min(first + _SKIPS_AT_ONCE, end))
+            return skip(positions, np.full(len(positions), merged))
+
         agenda: list[int] = []
         for right in range(1, size):
             offer(right)
@@ -115,7 +123,7 @@ class MergeRules:
             current = entry_at(right)
             if current is None or current & _FIELD_MASK != merged:
                 continue
-            if skip is not None and skip(np.array([start + right]), np.array([merged]))[0]:
+            if skip and skipped(right // _SKIPS_AT_ONCE, merged)[right % _SKIPS_AT_ONCE]:
                 continue
             left, after = previous[right], following[right]
             symbols[left], symbols[right] = merged, GONE
