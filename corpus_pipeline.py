@@ -16,12 +16,12 @@ from chirptally.llm.queries import END_ID, SEQUENCE_LENGTH
 from chirptally.llm.secret_scan import redact_secrets
 from chirptally.plans.staging import stage
 
-# Below this, no language accounts for even a third of a text. Bilingual texts stay.
-MIN_LANGUAGE_SCORE = 1 / 3
+# Below this, no language accounts for half of a text, or it is too short to tell which does.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the labelled ones teach.
+    """Drop the documents that are not mainly in one of the languages that the labels teach.
 
     That includes null texts and those without a letter. A document's own label may be null or
     wrong; only its text is judged. If none has a label, every text with a letter stays.
