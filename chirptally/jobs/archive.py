@@ -16,6 +16,12 @@ NO_ID = "no_id"
 _SCHEMA = "id BIGINT, received_at TIMESTAMP, origin STRING, text STRING, followers BIGINT"
 
 
+def identified_lines(lines: DataFrame, *fields: str) -> DataFrame:
+    """Decoded lines with their ``id``, where the lack of one is a ``reason`` too."""
+    reason = F.expr(f"coalesce(reason, IF(id IS NULL, '{NO_ID}', NULL))")
+    return without_accepted_values(decode_lines(lines, "id", *fields).withColumn("reason", reason))
+
+
 def newest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each id's last delivery. Ties go to the feed, then more followers, then the smaller text."""
     order = [
@@ -47,9 +53,7 @@ class TweetArchive:
     def merge_feed(self, lines: DataFrame, version: str | None = None) -> None:
         """Merge raw feed lines. Those without a text or an id go to the quarantine."""
         load = _load_name("feed", version)
-        reason = F.expr(f"coalesce(reason, IF(id IS NULL, '{NO_ID}', NULL))")
-        judged = decode_lines(lines, "id", "followers").withColumn("reason", reason)
-        with cached(without_accepted_values(judged)) as decoded:
+        with cached(identified_lines(lines, "followers")) as decoded:
             deliveries = decoded.where("reason IS NULL").selectExpr(
                 "id", "received_at", "'feed' AS origin", "text", "followers"
             )

@@ -14,7 +14,7 @@ from chirptally.plans.staging import stage
 RETWEET_PATTERN = f"^{RETWEET_PREFIX}([A-Za-z0-9_]+):"
 
 # A text without the addressees and links that change from one pasted copy to the next.
-_MESSAGE = """array_join(
+MESSAGE = """array_join(
     filter(
         split(text, ' '),
         token -> token != '' AND NOT startswith(token, '@') AND NOT startswith(token, 'http')
@@ -42,7 +42,7 @@ def pasted_bursts(tweets: DataFrame, gap_seconds: int, min_authors: int) -> Data
     gap = gap_seconds * 1_000_000
     own_posts = tweets.where(F.isnotnull("user_id") & ~is_retweet("text"))
     posts = (
-        with_column_once(own_posts, "message", F.expr(_MESSAGE))
+        with_column_once(own_posts, "message", F.expr(MESSAGE))
         .where("message != ''")
         .selectExpr("message", "id", "user_id", "unix_micros(received_at) AS time")
         .withColumn("slot", floor_to("time", gap))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirptally.functions.text import clean_tokens, fold, is_hashtag, match_form, tokens, word_runs
+from chirptally.functions.text import clean_tokens, fold, is_hashtag, tokens, word_runs
 from chirptally.operators.dictionary import EntityDictionary
 from chirptally.operators.hashtags import count_hashtags
-from chirptally.operators.mentions import with_entity_share
+from chirptally.operators.mentions import hashtags_and_mentions, with_entity_share
 from chirptally.plans.staging import stage
 
 
@@ -60,15 +60,8 @@ def truncation_loss(tweets: DataFrame, dictionary: EntityDictionary) -> DataFram
             extended_tweet.full_text, 0, 1
         ) AS (text, shown, uncut)"""
     ).where("text IS NOT NULL")
-    found = dictionary.find_and_keep(versions.withColumn("form", match_form("text")), "form")
-    # Each text comes once more without an entity, and that row yields its hashtags.
-    names = F.when(F.isnotnull("entity"), F.array("entity"))
-    names = names.when(F.expr("contains(text, '#')"), tokens("text"))
     return (
-        found.withColumn("name", F.explode(names))
-        .where(F.isnotnull("entity") | is_hashtag("name"))
-        .withColumn("kind", F.expr("IF(entity IS NULL, 'hashtag', 'mention')"))
-        .withColumn("uses", F.expr("coalesce(mentions, 1)"))
+        hashtags_and_mentions(versions, dictionary)
         .groupBy("kind", "name")
         .agg(F.expr("sum(uses * shown) AS shown_count"), F.expr("sum(uses * uncut) AS full_count"))
         .where("shown_count != full_count")

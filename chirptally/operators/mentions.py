@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirptally.functions.text import match_form, token_count, tokens
+from chirptally.functions.text import is_hashtag, match_form, token_count, tokens
 from chirptally.operators.dictionary import EntityDictionary, first_alias
 from chirptally.operators.posts import numbered_tokens
 from chirptally.plans.joins import broadcast_if_small, join_lookup
@@ -20,6 +20,20 @@ def count_mentions(rows: DataFrame, dictionary: EntityDictionary, *keys: Column
     )
 
 
+def hashtags_and_mentions(rows: DataFrame, dictionary: EntityDictionary) -> DataFrame:
+    """Both analyses in one pass: a row for each finding, with ``kind``, ``name`` and ``uses``."""
+    found = dictionary.find_and_keep(rows.withColumn("_form", match_form("text")), "_form")
+    # Each text comes once more without an entity, and that row yields its hashtags.
+    names = F.when(F.isnotnull("entity"), F.array("entity"))
+    names = names.when(F.expr("contains(text, '#')"), tokens("text"))
+    return (
+        found.withColumn("name", F.explode(names))
+        .where(F.isnotnull("entity") | is_hashtag("name"))
+        .withColumn("kind", F.expr("IF(entity IS NULL, 'hashtag', 'mention')"))
+        .select(*rows.columns, "kind", "name", F.expr("coalesce(mentions, 1) AS uses"))
+    )
+
+
 def token_matches(tweets: DataFrame, dictionary: EntityDictionary) -> DataFrame:
     """One row per token and entity that it names, with the first ``alias`` that it contains."""
     found = dictionary.find(numbered_tokens(tweets, tokens(match_form("text"))), "token")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chirptally.jobs.audience import AudienceSketches
-from chirptally.operators import amplification, audience, sketches
+from chirptally.operators import amplification, audience, automation, sketches
 from chirptally.profiles import PARTIES
 from chirptally.queries.inputs import dictionary_in, job_folder, tweets_in
 from chirptally.queries.sql_parts import mentions_in, window_of
@@ -200,3 +200,17 @@ def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of follower counts behind each party's mentions: grass roots or big accounts."""
     dictionary = dictionary_in(spark, data_dir, PARTIES.name)
     return sketches.follower_quantiles(tweets_in(spark, data_dir), dictionary, [25, 50, 75, 90, 99])
+
+
+def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's signs of automation, and each party's mentions with and without the suspects.
+
+    A row of the ``kind`` ``account`` has the signs, their ``score`` and ``suspect``. One of the
+    kind ``party`` has ``mentions`` and ``without_suspects``.
+    """
+    tweets, dictionary = tweets_in(spark, data_dir), dictionary_in(spark, data_dir, PARTIES.name)
+    scores = automation.automation_scores(tweets)
+    accounts = scores.selectExpr("'account' AS kind", "string(user_id) AS name", "*")
+    counts = automation.mentions_without_suspects(tweets, scores, dictionary)
+    parties = counts.selectExpr("'party' AS kind", "entity AS name", "*")
+    return accounts.unionByName(parties, allowMissingColumns=True).drop("user_id", "entity")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirptally.jobs.quarantine import Quarantine
-from chirptally.operators import feed_quality, lateness, posts
+from chirptally.operators import census, feed_quality, lateness, posts
 from chirptally.profiles import CANDIDATES, PARTIES
 from chirptally.queries.inputs import job_folder, lines_in, tweets_in
 from chirptally.queries.sql_parts import ACCEPTED_LINES, PARSED_LINES, TIMED_TWEETS, window_of
@@ -134,3 +134,27 @@ SELECT width::BIGINT AS window_seconds, delay::BIGINT AS delay_seconds,
         WHERE ((event_ms // (width * 1000) + 1) * width + delay) * 1000 <= horizon) AS lost
 FROM unnest([15, 300]) widths(width), unnest([0, 7, 60, 300, 3600]) delays(delay)
 """
+
+
+def feed_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the raw feed with its types, its frequency and when it was first seen."""
+    return census.field_census(lines_in(spark, data_dir))
+
+
+FEED_SCHEMA_CENSUS_SQL = rf"""
+WITH objects AS (
+    SELECT line_id, document, if(reason IS NULL, 'tweet', 'other') AS kind,
+           make_timestamp(epoch_us(received_at)) AS seen, count(*) OVER (PARTITION BY kind) AS total
+    FROM {PARSED_LINES} WHERE document IS NOT NULL
+)
+SELECT kind, regexp_replace(node.fullkey, '\[\d+\]', '[]', 'g') AS path,
+       CASE WHEN node.type = 'VARCHAR' THEN 'string'
+            WHEN node.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(node.type) END AS json_type,
+       count(*) AS occurrences, count(DISTINCT line_id) AS lines,
+       count(DISTINCT line_id) / max(total) AS share,
+       min(seen) AS first_seen, max(seen) AS last_seen
+FROM objects, json_tree(document) node
+WHERE node.fullkey != '$'
+GROUP BY ALL
+"""

@@ -11,8 +11,10 @@ from chirptally.queries.inputs import dictionary_in, job_folder, subscriptions_i
 from chirptally.queries.sql_parts import (
     ACCEPTED_LINES,
     FLAG_TOKENS,
+    PARSED_LINES,
     WORDS,
     hashtags_in,
+    json_integer,
     mentions_in,
     tested_in,
     tracked_in,
@@ -21,6 +23,7 @@ from chirptally.queries.sql_parts import (
 from chirptally.sources.tables import stream_table
 from chirptally.streaming.landing import Relay, UniqueTweets
 from chirptally.streaming.receiver import Receiver
+from chirptally.streaming.withdrawals import Withdrawals, tweets_and_notices
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,3 +275,27 @@ def stream_unique_tweets(
 ) -> DataFrame:
     """Land each tweet of the feed exactly once, however far apart its deliveries are."""
     return UniqueTweets(spark, job_folder(spark, output_dir)).run(_feed(spark, data_dir)).tweets()
+
+
+def apply_delete_notices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take withdrawn tweets out of a stored archive, and out of its hashtag and party totals."""
+    dictionary = dictionary_in(spark, data_dir, PARTIES.name)
+    arrivals = tweets_and_notices(stream_table(spark, data_dir, "tweets"), _feed(spark, data_dir))
+    return Withdrawals(spark, job_folder(spark, output_dir), dictionary).run(arrivals).totals.read()
+
+
+APPLY_DELETE_NOTICES_SQL = f"""
+SELECT kind, name, sum(if(gone, 0, uses))::BIGINT AS remaining,
+       sum(if(gone, uses, 0))::BIGINT AS withdrawn
+FROM (
+    SELECT id, 'hashtag' AS kind, hashtag AS name, 1 AS uses FROM {hashtags_in("tweets")}
+    UNION ALL
+    SELECT id, 'mention', entity, mentions FROM {mentions_in("tweets", "parties")}
+)
+LEFT JOIN (
+    SELECT DISTINCT {json_integer("$.delete.status.id")} AS id, true AS gone FROM {PARSED_LINES}
+) USING (id)
+GROUP BY ALL
+"""

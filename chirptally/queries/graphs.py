@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirptally.graph import threads
+from chirptally.graph import cascades, threads
 from chirptally.graph.camps import describe_camps
 from chirptally.graph.components import connected_components
 from chirptally.graph.edges import hashtag_links, mention_edges, retweet_edges
@@ -137,3 +137,34 @@ def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tweets = tweets_in(spark, data_dir)
     return describe_camps(tweets, retweet_edges(tweets), hashtag_limit=5)
+
+
+def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every retweet traced to the post that it repeats, with how far and how fast that spread."""
+    return cascades.retweet_cascades(tweets_in(spark, data_dir))
+
+
+RETWEET_CASCADES_SQL = """
+WITH arrivals AS (SELECT id, epoch_us(min(received_at)) // 1000 AS ms FROM tweets GROUP BY id),
+retweets AS (
+    SELECT id, entities.user_mentions[1].id AS author, text[strpos(text, ': ') + 2:] AS body
+    FROM tweets WHERE regexp_matches(text, '^RT @[A-Za-z0-9_]+: ')
+),
+originals AS (
+    SELECT id AS original_id, user_id AS author, coalesce(extended_tweet.full_text, text) AS content
+    FROM tweets WHERE NOT starts_with(text, 'RT @')
+),
+traced AS (
+    SELECT id, max(original_id) AS original_id FROM retweets JOIN originals USING (author)
+    WHERE original_id < id
+      AND (content = body OR ends_with(body, '…') AND starts_with(content, left(body, -1)))
+    GROUP BY id
+)
+SELECT * FROM (SELECT DISTINCT id FROM retweets)
+LEFT JOIN (
+    SELECT traced.id, original_id,
+           row_number() OVER (PARTITION BY original_id ORDER BY traced.id) AS position,
+           count(*) OVER (PARTITION BY original_id) AS cascade_size, own.ms - first.ms AS delay_ms
+    FROM traced JOIN arrivals own USING (id) JOIN arrivals first ON first.id = original_id
+) USING (id)
+"""

@@ -9,6 +9,7 @@ from chirptally.functions.times import HOUR
 from chirptally.jobs.archive import TweetArchive
 from chirptally.jobs.backfill import BackfilledCounts
 from chirptally.jobs.hashtag_totals import HashtagTotals
+from chirptally.jobs.reconciliation import Reconciliation
 from chirptally.jobs.report_export import ReportExport
 from chirptally.operators.reports import report_totals
 from chirptally.operators.series import Timeline
@@ -16,6 +17,7 @@ from chirptally.profiles import PARTIES
 from chirptally.queries.inputs import dictionary_in, job_folder, lines_in, tweets_in
 from chirptally.queries.sql_parts import (
     ACCEPTED_LINES,
+    EVENT_MS,
     TIMED_TWEETS,
     entities_of,
     hashtags_in,
@@ -123,3 +125,34 @@ FROM (
 )
 GROUP BY ALL
 """
+
+
+def capture_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Per 5 minutes of writing: what archive and feed each missed, and where they disagree."""
+    tweets, lines = tweets_in(spark, data_dir), lines_in(spark, data_dir)
+    version = f"{table_version(tweets)}-{table_version(lines)}"
+    job = Reconciliation(spark, job_folder(spark, output_dir))
+    return job.compare(tweets, lines, PARTIES.window_seconds, version)
+
+
+CAPTURE_RECONCILIATION_SQL = f"""
+SELECT written // 300000 * 300 AS window_start,
+       count(*) FILTER (fed IS NULL) AS archive_only, count(*) FILTER (kept IS NULL) AS feed_only,
+       count(*) - archive_only - feed_only AS shared,
+       count(*) FILTER (NOT list_has_any(kept, fed)) AS conflicts,
+       count(*) + archive_only * feed_only / (shared + 1) AS estimated_total
+FROM (
+    SELECT min(event_ms) AS written, list(text) FILTER (archived) AS kept,
+           list(text) FILTER (NOT archived) AS fed
+    FROM (
+        SELECT id, {EVENT_MS} AS event_ms, text, true AS archived FROM tweets
+        UNION ALL
+        SELECT id, event_ms, text, false FROM {ACCEPTED_LINES}
+    )
+    WHERE id IS NOT NULL AND text IS NOT NULL GROUP BY id
+)
+WHERE written IS NOT NULL
+GROUP BY window_start
+"""

@@ -71,7 +71,8 @@ def series_of(profile: str, seconds: int) -> str:
     )"""
 
 
-def _json_integer(path: str) -> str:
+def json_integer(path: str) -> str:
+    """An expression for the member of ``document`` at ``path``, if that is an integer."""
     is_integer = f"json_type(document, '{path}') IN ('BIGINT', 'UBIGINT')"
     return f"CASE WHEN {is_integer} THEN try_cast(document ->> '{path}' AS BIGINT) END"
 
@@ -107,8 +108,8 @@ ACCEPTED_LINES = f"""(
     SELECT *, {EVENT_MS} AS event_ms
     FROM (
         SELECT line_id, received_at, value, text,
-               {_json_integer("$.id")} AS id,
-               {_json_integer("$.user.followers_count")} AS followers,
+               {json_integer("$.id")} AS id,
+               {json_integer("$.user.followers_count")} AS followers,
                document ->> '$.created_at' AS created_at,
                document ->> '$.timestamp_ms' AS timestamp_ms,
                CASE WHEN json_type(document, '$.entities.hashtags') = 'ARRAY'

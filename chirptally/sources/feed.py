@@ -22,6 +22,7 @@ _MEMBER_TYPES = {
     "user": "STRUCT<followers_count: BIGINT>",
     "entities": "STRUCT<hashtags: ARRAY<STRING>>",
     "limit": "STRING",
+    "delete": "STRUCT<status: STRUCT<id: BIGINT>>",
 }
 
 # The optional output fields, and the members that each one is read from.
@@ -33,6 +34,7 @@ _FIELD_MEMBERS = {
     "followers": ("user",),
     "hashtags": ("entities",),
     "limit_notice": ("limit",),
+    "deleted_id": ("delete",),
 }
 
 # A member name that no line can know.
@@ -77,8 +79,8 @@ def decode_lines(lines: DataFrame, *fields: str) -> DataFrame:
 
     ``reason`` is null for a JSON object with a text, ``no_text`` for any other JSON object and
     ``malformed`` for the rest. ``fields`` are any of ``id``, ``created_at``, ``timestamp_ms``,
-    ``event_ms``, ``followers``, ``hashtags`` and ``limit_notice``; one that is missing or
-    mistyped is null. Members that no field needs are skipped, not built.
+    ``event_ms``, ``followers``, ``hashtags``, ``limit_notice`` and ``deleted_id``; one that is
+    missing or mistyped is null. Members that no field needs are skipped, not built.
     """
     members = {"text"}.union(*(_FIELD_MEMBERS[field] for field in fields))
     parsed = with_column_once(lines, "_line", _parse(members))
@@ -134,6 +136,8 @@ def _field(name: str) -> Column:
             return F.transform(listed, lambda element: F.get_json_object(element, "$.text"))
         case "limit_notice":
             return F.isnotnull("_tweet.limit")
+        case "deleted_id":
+            return F.col("_tweet.delete.status.id")
         case _:
             return F.col(f"_tweet.{name}")
 

@@ -112,7 +112,7 @@ class StoredTable:
 
 
 class TimedTable(StoredTable):
-    """A table divided into folders ``period=START`` by ``seconds``, a time in epoch seconds.
+    """A table divided into folders ``period=START`` by ``clock``, a number that rises with time.
 
     A job that reads only the periods which a batch touches does the same work at any age. Within
     the files, rows are in order of ``sort_by``, so filters on that column skip most of them.
@@ -124,12 +124,12 @@ class TimedTable(StoredTable):
         path: str,
         schema: str,
         merge: Merge | None = None,
-        seconds: Column | str = "window_start",
+        clock: Column | str = "window_start",
         sort_by: str = "window_start",
         period: int = HOUR,
     ) -> None:
         super().__init__(spark, path, schema, merge, ["period"])
-        self.period_start = floor_to(seconds, period)
+        self.period_start = floor_to(clock, period)
         self._sort_by = sort_by
         self._period = period
 
@@ -140,7 +140,7 @@ class TimedTable(StoredTable):
         return sorted(int(_value_of(it.rpartition("/")[0])) for it in load.folders)
 
     def read_spans(self, spans: Iterable[tuple[int, int]]) -> DataFrame:
-        """All rows of the periods that overlap any span from a first to a last second."""
+        """All rows of the periods that overlap any span from a first to a last value."""
         starts = {
             start
             for first, last in spans

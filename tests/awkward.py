@@ -122,7 +122,10 @@ def _planted_tweets() -> list[dict]:
     ]
     followers = [retweet(5000 + n, 41 + n, 40 + n) for n in range(3)] + [retweet(5009, 41, 0)]
     long_text = [tweet(6000, 3615, "de " * 5000 + "#Final Cossío", received_at=at(3616))]
-    return chain + linked + pasted + anchors + followers + long_text
+    # Account 40 keeps posting what the others retweet.
+    echoes = [tweet(number << 40, 0, "hola", user_id=40) for number in (2, 5, 9)]
+    echoes += [retweet(number << 40, 41, 40) for number in range(1, 11)]
+    return chain + linked + pasted + anchors + followers + long_text + echoes
 
 
 def _as_json(row: dict) -> dict:

@@ -7,7 +7,7 @@ import pytest
 
 from chirptally.queries.catalog import all_queries
 from tests.background import run_ahead
-from tests.builders import ORIGIN, at, line, tweet, write_tables
+from tests.builders import ORIGIN, at, line, retweet, tweet, write_tables, written_at
 from tests.compare import rows_of
 
 DICTIONARIES = {
@@ -263,6 +263,51 @@ CASES = {
         },
         [(1, 0, 1_800_000, 2, 1), (1, 3_600_001, 3_600_001, 1, 0), (2, 5000, 5000, 2, 0)],
     ),
+    "capture_reconciliation": (
+        {
+            "tweets": [tweet(n, 300, "a") for n in range(5)] + [tweet(1, 300, "b")],
+            "feed_lines": [
+                line(0, 0, {"id": 0, "text": "b", "timestamp_ms": written_at(299.999)}),
+                line(1, 0, {"id": 1, "text": "b"}),
+                line(2, 0, {"id": 7, "text": "a", "timestamp_ms": written_at(300)}),
+                line(3, 0, {"id": 8, "text": "a"}),
+            ],
+        },
+        [(0, 0, 0, 1, 1, 1.0), (300, 3, 1, 1, 0, 6.5)],
+    ),
+    "retweet_cascades": (
+        {
+            "tweets": [
+                tweet(1, 5, "ho…", extended_tweet={"full_text": "hola"}),
+                retweet(2, 7, 1) | {"text": "RT @u1: hol…"},
+                *[retweet(3, 8, 1) | {"received_at": at(6.0019)}] * 2,
+                tweet(4, 0, "hola"),
+                retweet(5, 7, 1),
+                retweet(6, 7, 1) | {"text": "RT @u1: hol"},
+                retweet(7, 7, 2),
+            ]
+        },
+        [
+            *[(2, 1, 1, 2, -5000), (3, 1, 2, 2, 1001), (5, 4, 1, 1, 0)],
+            *[(6, None, None, None, None), (7, None, None, None, None)],
+        ],
+    ),
+    "feed_schema_census": (
+        {
+            "feed_lines": [
+                line(1, 5, '{"text":"a","x":1,"\\u0078":[[],2,3.5]}'),
+                line(2, 9, '{"text":"7"}'),
+                *[line(3, 1, "{}"), line(4, 2, '{"text":null}'), line(5, 0, '[{"y":1}]')],
+            ]
+        },
+        [
+            ("other", "$.text", "null", 1, 1, 0.5, 2, 2),
+            ("tweet", "$.text", "string", 2, 2, 1.0, 5, 9),
+            ("tweet", "$.x", "array", 1, 1, 0.5, 5, 5),
+            ("tweet", "$.x[]", "array", 1, 1, 0.5, 5, 5),
+            ("tweet", "$.x[]", "number", 2, 1, 0.5, 5, 5),
+        ],
+    ),
     "account_influence": (
         {"tweets": [_mention(1, 3), _mention(2, 3, 3, None), _mention(3, 3), _mention(None, 1)]},
         [(1, _SPOKE, 0), (2, _SPOKE, 0), (3, 1 - 2 * _SPOKE, 2)],
@@ -271,6 +316,8 @@ CASES = {
 
 
 def _from_origin(name):
+    if name.endswith("_seen"):
+        return f"unix_seconds({name}) - {ORIGIN}"
     if name.endswith(("_start", "_end")):
         return f"{name} - {ORIGIN}"
     return f"{name} - {ORIGIN * 1000}" if name in ("start_ms", "end_ms") else name

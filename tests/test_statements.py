@@ -15,7 +15,8 @@ SIZE_DEPENDENT = [
     *("candidate_comentions", "party_context_terms", "top_authors_by_party", "feed_gaps"),
     *("arrival_lag", "copy_paste_campaigns", "party_mention_report", "stream_running_totals"),
     *("stream_reply_pairs", "reply_threads", "hashtag_clusters", "account_influence"),
-    "account_leaning",
+    *("account_leaning", "retweet_cascades", "apply_delete_notices", "party_histogram"),
+    *("relay_tracked_feed", "truncation_loss"),
 ]
 
 
@@ -72,5 +73,7 @@ def test_on_empty_tables(name, on_empty, empty_dir):
         assert_same(result, run_statement(statement_of(QUERIES[name]), empty_dir))
     elif name == "approx_audience_overlap":
         assert set(result["either_authors"].to_pylist()) == {0}
+    elif name == "automated_accounts":
+        assert set(result["mentions"].to_pylist()) == {0}
     else:
         assert result.num_rows == 0
