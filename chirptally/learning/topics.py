@@ -3,22 +3,29 @@
 A short post is about one thing, so each text belongs to a single topic. Each of its terms comes
 either from that topic or from a background shared by all, which absorbs filler words in any
 language. The model is fitted by expectation-maximisation: texts are weighed against the current
-topics, and their weighted terms become the next ones. It is a table with a row for every term,
-which is joined to the texts and never collected.
+topics, and their weighted terms become the next ones.
+
+The model is a table with a row for every term, and is neither collected nor broadcast. Texts are
+dealt into blocks of bounded size, and a join brings each block the rows of its own terms.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirptally.functions.text import content_terms, match_form
 from chirptally.functions.times import arrival_window
 from chirptally.operators.dictionary import EntityDictionary
+from chirptally.plans.columns import with_column_once
 from chirptally.plans.joins import join_lookup
 from chirptally.plans.ranking import top_per_group
-from chirptally.plans.staging import Staged, read_together, stage
+from chirptally.plans.shipping import ship_package
+from chirptally.plans.staging import Staged, stage, staging_scope
 
 # The topic of texts that share no term with any topic; real topics are numbered from 1.
 NO_TOPIC = 0
@@ -36,70 +43,142 @@ _SEEDS_PER_TOPIC = 3
 _SAME_THEME = 0.5
 
 # A fit has settled when an iteration adds less than this share to what the topics explain.
-_TOLERANCE = 0.01
+_TOLERANCE = 0.02
 
-# Every text has the empty term too. Its row in the model holds the sizes of the topics.
-_EACH_TERM = "explode(split(concat(' ', terms), ' ')) AS term"
+_BLOCK_BYTES = 4 << 20
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Distinct ``texts`` as rows ``(block, terms)``, and the ``(block, term)`` that they need."""
+
+    texts: DataFrame
+    needs: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Blocks":
+        ship_package(rows.sparkSession)
+        distinct = stage(rows.select("terms").distinct())
+        block = F.expr(f"pmod(xxhash64(terms), {distinct.size // _BLOCK_BYTES + 1}) AS block")
+        texts = distinct.frame.where("terms != ' '").select(block, "terms")
+        needs = texts.selectExpr("block", "explode(split(terms, ' ')) AS term").distinct()
+        return cls(texts, stage(needs).frame)
+
+
+class _Block:
+    """One block's uses of terms, by position of the text and of the term in ``vocabulary``."""
+
+    def __init__(self, texts: pa.Table) -> None:
+        self.texts = texts["terms"].combine_chunks()
+        terms = pc.split_pattern(self.texts, " ")
+        encoded = terms.flatten().dictionary_encode()
+        self.vocabulary, self._term_of = encoded.dictionary, encoded.indices.to_numpy()
+        self._text_of = terms.value_parent_indices().to_numpy()
+
+    def scores(self, model: pa.Table, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's log-odds for each topic over the background, and whether a term tells."""
+        rows = model["uses"].take(pc.index_in(self.vocabulary, model["term"])).combine_chunks()
+        uses = np.zeros((len(rows), len(shares)))
+        uses[rows.is_valid().to_numpy(False)] = rows.flatten().to_numpy().reshape(-1, len(shares))
+        # One use of a term in each topic is handed to all topics, or a text's own rare terms would
+        # hold it wherever it began.
+        telling, totals = np.maximum(uses - 1, 0), np.maximum(uses.sum(axis=1, keepdims=True), 1)
+        lift = (telling / shares - telling.sum(axis=1, keepdims=True)) / totals
+        log_odds = np.log1p((1 - _BACKGROUND_SHARE) * lift)
+        log_odds[0], telling[0] = np.log(uses[0] / totals[0] + 1e-12), 0
+        summed = _sum_rows(np.c_[log_odds, telling.any(axis=1)], self._term_of, self._text_of)
+        return summed[:, :-1], summed[:, -1] > 0
+
+    def counts(self, weights: np.ndarray, explained: float = 0.0) -> pa.Table:
+        """The block's part of a model, if its texts belong to the topics with these weights."""
+        uses = _sum_rows(weights, self._text_of, self._term_of)
+        lists = pa.ListArray.from_arrays(np.arange(len(uses) + 1) * uses.shape[1], uses.ravel())
+        shared = np.r_[explained, np.zeros(len(uses) - 1)]
+        return pa.table({"term": self.vocabulary, "uses": lists, "explained": shared})
+
+
+_COUNTS = "term STRING, uses ARRAY<DOUBLE>, explained DOUBLE"
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``counts`` has each ``term`` with the expected number of its texts in ``t0``, ``t1``, ..."""
+    """``counts`` has each ``term`` and its expected ``uses`` in each topic.
+
+    Every text begins with the empty term, whose uses are therefore the sizes of the topics.
+    """
 
     counts: Staged
 
     @classmethod
-    def of(cls, weighted_terms: DataFrame, topics: int) -> "TopicModel":
-        """Add up rows ``(term, explained, t0, t1, ...)``."""
-        columns = [f"t{topic}" for topic in range(topics)]
-        summed = weighted_terms.groupBy("term").sum("explained", *columns)
+    def of(cls, parts: DataFrame, groups: list[list[int]]) -> "TopicModel":
+        """Add up the parts of a model, making one topic of each group of their topics."""
 
-        def totals(condition: str) -> str:
-            return ", ".join(f"coalesce(sum(IF({condition}, {it}, 0)), 0)" for it in columns)
+        def sums(members: list[list[int]], condition: str = "true") -> Column:
+            each = (" + ".join(f"uses[{topic}]" for topic in group) for group in members)
+            return F.expr(f"array({', '.join(f'sum(IF({condition}, {it}, 0))' for it in each)})")
 
+        summed = parts.groupBy("term").agg(sums(groups), F.sum("explained"))
         return cls(
             stage(
-                summed.toDF("term", "explained", *columns),
-                sizes=F.expr(f"array({totals("term = ''")})"),
-                volumes=F.expr(f"array({totals("term != ''")})"),
-                explained=F.expr("coalesce(sum(IF(term = '', explained, 0)), 0)"),
+                summed.toDF("term", "uses", "explained"),
+                sizes=sums(_apart(len(groups)), "term = ''"),
+                volumes=sums(_apart(len(groups)), "term != ''"),
+                explained=F.expr("coalesce(sum(explained), 0)"),
             )
         )
 
     @property
     def sizes(self) -> np.ndarray:
         """The expected number of texts in each topic."""
-        return np.array(self.counts.metrics["sizes"], float)
+        return np.array([size or 0 for size in self.counts.metrics["sizes"]]) + 1e-9
+
+    @property
+    def shares(self) -> np.ndarray:
+        """Each topic's share of all uses of terms."""
+        volumes = np.array([volume or 0 for volume in self.counts.metrics["volumes"]]) + 1e-9
+        return volumes / volumes.sum()
 
     def describe(self, terms: int) -> list[str]:
         """For each topic, the terms that set it apart from the background."""
-        distinctions = self._each("{t} * ln(greatest({t} / ({share} * total), 1))")
-        scored = self._terms().selectExpr("term", f"posexplode(array({distinctions}))")
+        distinction = "own * ln(greatest(own / share / total, 1))"
+        scored = self._by_topic(distinction).selectExpr("term", "posexplode(values)")
         best = top_per_group(scored.where("col > 0"), ["pos"], [F.desc("col"), "term"], terms)
         found = sorted(best.select("pos", "rank", "term").collect())
         return [" ".join(row.term for row in found if row.pos == n) for n in range(len(self.sizes))]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the most probable ``topic`` of each row's ``text``. Copies are weighed once."""
+        shares = self.shares
+
+        def best_topics(texts: pa.Table, model: pa.Table) -> pa.Table:
+            scores, told = _Block(texts).scores(model, shares)
+            best = np.where(told, scores.argmax(axis=1) + 1, NO_TOPIC)
+            return pa.table({"terms": texts["terms"], "topic": best})
+
         keyed = stage(rows.withColumn("terms", _joined_terms())).frame
-        scores = self._each("{t}")
-        best = f"IF(telling > 0, array_position(array({scores}), best), {NO_TOPIC}) AS topic"
-        topics = stage(self._scored(keyed.select("terms").distinct()).selectExpr("terms", best))
+        with staging_scope() as keep:
+            found = self._meet(_Blocks.of(keyed), best_topics, "terms STRING, topic BIGINT")
+            topics = keep(stage(found))
         assigned = join_lookup(keyed, topics.frame, ["terms"], topics.size, "left")
         return assigned.select(*rows.columns, F.coalesce("topic", F.lit(NO_TOPIC)).alias("topic"))
 
-    def refitted(self, texts: DataFrame) -> "TopicModel":
-        """The model after one more iteration on distinct ``terms``. This one is used up."""
-        odds = self._scored(texts).selectExpr("terms", "best", *self._all("exp({t} - best) AS {t}"))
-        weights = odds.selectExpr("*", f"{self._each('{t}', ' + ')} AS total").selectExpr(
-            "terms", "best + ln(total) AS explained", *self._all("{t} / total AS {t}")
-        )
-        return self._replaced_by(weights.selectExpr("*", _EACH_TERM), len(self.sizes))
+    def refitted(self, blocks: _Blocks) -> "TopicModel":
+        """The model after one more iteration. This one is used up."""
+        shares = self.shares
 
-    def themes(self, most: int) -> list[list[int]]:
-        """At most ``most`` groups of topics, largest first, with those much alike together."""
-        sizes, products = self.sizes + 1e-9, self._products()
-        groups = [[topic] for topic in range(len(sizes))]
+        def expected_counts(texts: pa.Table, model: pa.Table) -> pa.Table:
+            block = _Block(texts)
+            scores, _ = block.scores(model, shares)
+            best = scores.max(axis=1, keepdims=True)
+            odds = np.exp(scores - best)
+            totals = odds.sum(axis=1, keepdims=True)
+            return block.counts(odds / totals, (best + np.log(totals)).sum())
+
+        return self._replaced(self._meet(blocks, expected_counts, _COUNTS), _apart(len(shares)))
+
+    def merged(self, most: int) -> "TopicModel":
+        """At most ``most`` topics, largest first, and none much like another. This is used up."""
+        sizes, products, groups = self.sizes, self._products(), _apart(len(self.sizes))
         while len(groups) > 1:
             members = np.array([np.isin(np.arange(len(sizes)), group) * sizes for group in groups])
             texts = members.sum(axis=1)
@@ -112,64 +191,37 @@ class TopicModel:
                 break
             pair = cosines.argmax() if cosines.max() >= _SAME_THEME else losses.argmin()
             groups[first[pair]] += groups.pop(second[pair])
-        return sorted(groups, key=lambda group: -sizes[group].sum())
-
-    def merged(self, groups: list[list[int]]) -> "TopicModel":
-        """The model with one topic for each group. This one is used up."""
-        sums = [f"{' + '.join(f't{it}' for it in group)} AS t{n}" for n, group in enumerate(groups)]
-        regrouped = self.counts.frame.selectExpr("term", "explained", *sums)
-        return self._replaced_by(regrouped, len(groups))
+        return self._replaced(self.counts.frame, sorted(groups, key=lambda it: -sizes[it].sum()))
 
-    def _replaced_by(self, weighted_terms: DataFrame, topics: int) -> "TopicModel":
-        successor = TopicModel.of(weighted_terms, topics)
+    def _replaced(self, parts: DataFrame, groups: list[list[int]]) -> "TopicModel":
+        successor = TopicModel.of(parts, groups)
         self.counts.release()
         return successor
 
-    def _scored(self, texts: DataFrame) -> DataFrame:
-        """Each text's log-odds for each topic against the background, and the ``best`` of them."""
-        # One use of a term in each topic is handed to all topics, or a text's own rare terms would
-        # hold it wherever it began.
-        discounted = self._with_totals().selectExpr(
-            "term", "total", *self._all("IF(term = '', {t}, greatest({t} - 1, 0)) AS {t}")
-        )
-        lift = "({t} / {share} + total - telling) / total"
-        mixed = f"{1 - _BACKGROUND_SHARE}D * {lift} + {_BACKGROUND_SHARE}D"
-        log_odds = discounted.selectExpr("*", f"{self._each('{t}', ' + ')} AS telling").selectExpr(
-            "term",
-            "IF(term = '', 0, telling) AS telling",
-            *self._all(f"ln(IF(term = '', {{t}} / total + 1e-12, {mixed})) AS {{t}}"),
-        )
-        uses = texts.where("terms != ''").selectExpr("terms", _EACH_TERM)
-        columns = ["telling", *self._all("{t}")]
-        by_text = join_lookup(uses, log_odds, ["term"], self.counts.size).groupBy("terms")
-        best = f"greatest({self._each('{t}')}, t0) AS best"
-        return by_text.sum(*columns).toDF("terms", *columns).selectExpr("*", best)
+    def _meet(
+        self, blocks: _Blocks, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """What ``work`` makes of each block's texts and the model's rows for their terms."""
+        model = self.counts.frame.select("term", "uses").hint("shuffle_hash")
+        needed = blocks.needs.join(model, "term").groupBy("block")
+        return blocks.texts.groupBy("block").cogroup(needed).applyInArrow(work, schema)
 
     def _products(self) -> np.ndarray:
         """The inner products of what sets each two topics apart from the background."""
-        profile = self._each("greatest(sqrt({t} / {share}) - sqrt(total), 0)")
-        profiles = self._terms().selectExpr(f"array({profile}) AS profile")
-        by_topic = profiles.selectExpr("*", "posexplode(profile)").where("col > 0").groupBy("pos")
+        profiles = self._by_topic("greatest(sqrt(own / share) - sqrt(total), 0)")
+        by_topic = profiles.selectExpr("values", "posexplode(values)").where("col > 0")
         products = np.zeros((len(self.sizes),) * 2)
-        sums = F.expr(f"array({self._each('sum(col * profile[{n}])')})")
-        for topic, row in by_topic.agg(sums).collect():
+        sums = ", ".join(f"sum(col * values[{topic}])" for topic in range(len(products)))
+        for topic, row in by_topic.groupBy("pos").agg(F.expr(f"array({sums})")).collect():
             products[topic] = row
         return products
 
-    def _terms(self) -> DataFrame:
-        return self._with_totals().where("term != ''")
-
-    def _with_totals(self) -> DataFrame:
-        return self.counts.frame.selectExpr("*", f"{self._each('{t}', ' + ')} AS total")
-
-    def _all(self, template: str) -> list[str]:
-        """An expression per topic, from its number ``n``, column ``t`` and ``share`` of uses."""
-        volumes = np.array(self.counts.metrics["volumes"], float) + 1e-9
-        shares = enumerate(volumes / volumes.sum())
-        return [template.format(n=n, t=f"t{n}", share=f"{share:.6e}D") for n, share in shares]
-
-    def _each(self, template: str, separator: str = ", ") -> str:
-        return separator.join(self._all(template))
+    def _by_topic(self, value: str) -> DataFrame:
+        """Add ``values`` from a term's ``own`` uses by topic, its ``total`` and the ``share``."""
+        terms = self.counts.frame.where("term != ''").withColumn("shares", F.lit(self.shares))
+        terms = with_column_once(terms, "total", F.expr("aggregate(uses, 0D, (a, b) -> a + b)"))
+        values = F.expr(f"zip_with(uses, shares, (own, share) -> {value})")
+        return with_column_once(terms, "values", values)
 
 
 def fit_topics(tweets: DataFrame, topics: int) -> TopicModel:
@@ -178,33 +230,43 @@ def fit_topics(tweets: DataFrame, topics: int) -> TopicModel:
     A viral post thus weighs no more than any other.
     """
     seeds = _SEEDS_PER_TOPIC * topics
-    texts = stage(tweets.select(_joined_terms().alias("terms")).distinct())
+
+    def first_counts(texts: pa.Table) -> pa.Table:
+        return _Block(texts).counts(np.eye(seeds)[texts["seed"].to_numpy()])
+
     # Texts start together if they share their term of least hash, as similar ones tend to.
-    seed = f"pmod(array_min(transform(split(terms, ' '), term -> xxhash64(term))), {seeds}) AS seed"
-    seeded = texts.frame.where("terms != ''").selectExpr("terms", seed)
-    starts = [f"double(seed = {topic}) AS t{topic}" for topic in range(seeds)]
-    model = TopicModel.of(seeded.selectExpr(_EACH_TERM, "0D AS explained", *starts), seeds)
-    while True:
-        model = _settled(model, read_together([texts]))
-        groups = model.themes(topics)
-        model, finished = model.merged(groups), len(groups) == len(model.sizes)
-        if finished:
-            texts.release()
-            return model
+    least = "array_min(transform(split(ltrim(terms), ' '), term -> xxhash64(term)))"
+    with staging_scope() as keep:
+        blocks = _Blocks.of(tweets.select(_joined_terms().alias("terms")))
+        seeded = blocks.texts.selectExpr("*", f"pmod({least}, {seeds}) AS seed").groupBy("block")
+        model, before = TopicModel.of(seeded.applyInArrow(first_counts, _COUNTS), _apart(seeds)), 0
+        while len(model.sizes) != before:
+            model, before = _settled(model, blocks).merged(topics), len(model.sizes)
+        return TopicModel(keep(model.counts))
 
 
-def _settled(model: TopicModel, texts: DataFrame) -> TopicModel:
+def _settled(model: TopicModel, blocks: _Blocks) -> TopicModel:
     before = -np.inf
     while True:
-        model = model.refitted(texts)
+        model = model.refitted(blocks)
         explained = model.counts.metrics["explained"]
         if explained - before <= _TOLERANCE * max(abs(explained), 1):
             return model
         before = explained
 
 
+def _apart(topics: int) -> list[list[int]]:
+    return [[topic] for topic in range(topics)]
+
+
 def _joined_terms() -> Column:
-    return F.array_join(content_terms("text"), " ")
+    return F.concat(F.lit(" "), F.array_join(content_terms("text"), " "))
+
+
+def _sum_rows(table: np.ndarray, rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each group, the sum of the ``rows`` of ``table`` that belong to it."""
+    columns, rows, groups = np.ascontiguousarray(table.T), rows.astype(int), groups.astype(int)
+    return np.column_stack([np.bincount(groups, column[rows]) for column in columns])
 
 
 def topic_volumes(
