@@ -8,7 +8,7 @@ from typing import Iterator, Tuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,9 @@ from chirptally.plans.shipping import ship_package
 # Working arrays are tens of times larger than their input, so a batch is taken in blocks.
 BLOCK_BYTES = 1 << 20
 
+# Spark's default for a batch is 64 MB, of which the JVM and Python each hold several copies.
+BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _VALUE_BYTES = 8
 
 Values = pa.Array | np.ndarray | list
@@ -46,7 +49,7 @@ def with_outputs(
 
     ``compute`` gets an Arrow array for each input and returns an array for each output.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     outputs = StructType.fromDDL(schema)
     fields = list(to_arrow_type(outputs))
 
@@ -57,6 +60,7 @@ def with_outputs(
                 results = compute(*(column[part] for column in columns))
                 arrays = [_typed(values, field.type) for values, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        _release_memory()
 
     packed = unused_name(rows, "outputs")
     computed = rows.withColumn(packed, F.arrow_udf(in_blocks, outputs)(*inputs))
@@ -70,7 +74,7 @@ def map_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """A table of ``schema``: ``compute`` turns a task's blocks into any number of column sets."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     outputs = StructType.fromDDL(schema)
     fields = list(to_arrow_type(outputs))
 
@@ -83,10 +87,24 @@ def map_blocks(
         for results in compute(blocks):
             arrays = [_typed(values, field.type) for values, field in zip(results, fields)]
             yield pa.record_batch(arrays, schema=pa.schema(fields))
+        _release_memory()
 
     return rows.mapInArrow(in_blocks, outputs)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the package, and bound the session's Arrow batches unless the caller has done so."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and would keep the memory that it has freed while it idles."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _typed(values: Values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
