@@ -28,7 +28,7 @@ from chirptally.llm.lsh_forest import (
 from chirptally.llm.shingles import shingle_sets
 from chirptally.plans.columns import quoted, unused_name
 from chirptally.plans.joins import join_lookup
-from chirptally.plans.staging import Staged, stage
+from chirptally.plans.staging import Staged, stage, staging_scope
 
 
 class JaccardJoin:
@@ -101,6 +101,10 @@ class JaccardJoin:
     @cached_property
     def _groups(self) -> Staged:
         """A row for each distinct text that has a copy or a link."""
+        with staging_scope() as keep:
+            return keep(stage(self._connect()))
+
+    def _connect(self) -> DataFrame:
         touched = stage(self._verified(_sum_up_links, "node LONG, leader LONG, links LONG"))
         edges = touched.frame.where("node != leader").select("node", "leader").distinct()
         components = connected_components(edges.toDF("source", "target"))
@@ -120,14 +124,9 @@ class JaccardJoin:
             .agg(F.expr("min(struct(first_id IS NULL, first_id, digest)) AS head"))
             .selectExpr("component", "head.first_id AS class_id", "head.digest AS head")
         )
-        groups = stage(
-            join_lookup(members.frame, heads, ["component"], members.size).selectExpr(
-                "digest", "first_id", "class_id", "n_links", "digest = head AS stays"
-            )
+        return join_lookup(members.frame, heads, ["component"], members.size).selectExpr(
+            "digest", "first_id", "class_id", "n_links", "digest = head AS stays"
         )
-        touched.release()
-        members.release()
-        return groups
 
     def _verified(self, report: Callable[..., Iterator[list]], schema: str) -> DataFrame:
         """What ``report`` makes of the tiles, once the texts with a candidate are put into them."""

@@ -23,7 +23,7 @@ from chirptally.llm.arrays import Ragged, ranges, slices
 from chirptally.llm.batches import map_blocks, with_outputs
 from chirptally.llm.shingles import minhash_digits
 from chirptally.plans.joins import join_lookup
-from chirptally.plans.staging import Staged, stage
+from chirptally.plans.staging import Staged, stage, staging_scope
 
 DEPTH = 8
 
@@ -106,7 +106,8 @@ def find_candidates(texts: DataFrame, settings: ForestSettings) -> Candidates:
     that finding nothing never ends the search early. A corpus of close copies is thus done near
     the leaves, and never pays for the crowded nodes that common passages make further up.
     """
-    forest = stage(_grow(texts, settings))
+    with staging_scope() as keep:
+        forest = keep(stage(_grow(texts, settings)))
     for depth in range(DEPTH, settings.least_depth - 1, -1):
         schema = "tree INT, prefix LONG, low_block INT, high_block INT, node LONG, block INT"
         scan = partial(_members_with_candidates, settings=settings, depth=depth)

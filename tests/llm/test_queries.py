@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from chirptally.llm import queries
+from chirptally.llm.__main__ import main
 from chirptally.llm.inputs import SCHEMAS
 from chirptally.plans.staging import stage
 from tests.background import run_ahead
@@ -62,6 +63,11 @@ def test_matches_its_statement(spark, sample_dir, report, statement):
     assert_same(report(spark, sample_dir), expected)
 
 
+def test_the_command_line_writes_a_report(spark, sample_dir, tmp_path):
+    main(["page_verdicts", "--data", sample_dir, "--output", str(tmp_path / "out")], spark)
+    assert_same(spark.read.parquet(str(tmp_path / "out")), queries.page_verdicts(spark, sample_dir))
+
+
 def test_held_out_languages_are_recognised_and_their_labels_unused(spark, sample_dir, tmp_path):
     rows = rows_of(pq.read_table(f"{sample_dir}/documents.parquet"))
     held_out = {row[0]: row[2] for row in rows if zlib.crc32(str(row[0]).encode()) % 4 == 2}
