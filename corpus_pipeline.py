@@ -5,6 +5,8 @@ the last return the columns that they were given. Null, empty and very long text
 ids, further columns and empty tables are all taken; each stage says what becomes of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from chirptally.llm.language_id import fit_language_model, identify_languages
 from chirptally.llm.packing import cut_documents, place_pieces
 from chirptally.llm.queries import END_ID, SEQUENCE_LENGTH
 from chirptally.llm.secret_scan import redact_secrets
-from chirptally.plans.staging import stage
+from chirptally.plans.staging import read_together, stage, staging_scope
+from chirptally.session import build_session
 
 # Below this, no language accounts for half of a text, or it is too short to tell which does.
 MIN_LANGUAGE_SCORE = 0.5
@@ -83,8 +86,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``, writing each one's result."""
     docs, previous = corpus_table(spark, sf_dir, "documents"), None
     for _, step in STAGES:
-        written = stage(step(spark, docs, sf_dir))
+        with staging_scope() as keep:
+            written = keep(stage(step(spark, docs, sf_dir)))
         if previous is not None:
             previous.release()
-        docs, previous = written.frame, written
+        docs, previous = read_together([written]), written
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
