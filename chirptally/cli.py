@@ -83,17 +83,19 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         view_prefix=profile.name,
     )
     lines = "all lines" if args.all_lines else "tracked lines"
-    _pin_settings(spark, args.output, f"{profile.name}, {profile.window_seconds} s, {lines}")
+    shape = f"{profile.cycles} x {profile.window_seconds} s, top {profile.top_hashtags or 'all'}"
+    _pin_settings(spark, args.output, f"{profile.name}, {shape}, {lines}")
     if args.command == "live":
-        run_live_report(receiver, _lines(spark, args))
-    else:
-        _run(receiver, args)
+        report = run_live_report(receiver, _lines(spark, args))
+        report.orderBy("kind", "total", ascending=False).show()
+        return
+    _run(receiver, args)
     receiver.mention_report.read().orderBy(["report_start", "entity"], ascending=[0, 1]).show()
     receiver.hashtag_report.read().orderBy("report_start", "count", ascending=False).show()
 
 
 def _pin_settings(spark: SparkSession, folder: str, settings: str) -> None:
-    """Remember what a folder's counts mean, so that a restart cannot mix others into them."""
+    """Remember what a folder's tables mean, so that a restart cannot mix others into them."""
     table = StoredTable(spark, f"{folder}/settings", "settings STRING")
     pinned = table.read().first()
     if pinned is None:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chirptally.operators.hashtags import count_hashtags
 from chirptally.sources.stored import StoredTable, sum_by
@@ -45,9 +46,6 @@ class _SourceMerge(MicroBatchJob):
         return stream.select("text")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        by_source = [
-            f"{'count' if name == f'{self._source}_count' else '0L'} AS `{name}`"
-            for name in self._table.schema.names[1:-1]
-        ]
-        counts = count_hashtags(batch).selectExpr("hashtag", *by_source, "count")
-        self._table.add(counts, f"{self._source}-{batch_id}")
+        by_source = dict.fromkeys(self._table.schema.names[1:-1], F.lit(0))
+        by_source[f"{self._source}_count"] = F.col("count")
+        self._table.add(count_hashtags(batch).withColumns(by_source), f"{self._source}-{batch_id}")

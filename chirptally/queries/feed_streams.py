@@ -283,7 +283,8 @@ def apply_delete_notices(
     """Take withdrawn tweets out of a stored archive, and out of its hashtag and party totals."""
     dictionary = dictionary_in(spark, data_dir, PARTIES.name)
     arrivals = tweets_and_notices(stream_table(spark, data_dir, "tweets"), _feed(spark, data_dir))
-    return Withdrawals(spark, job_folder(spark, output_dir), dictionary).run(arrivals).totals.read()
+    job = Withdrawals(spark, job_folder(spark, output_dir), dictionary)
+    return job.run(arrivals).totals.read()
 
 
 APPLY_DELETE_NOTICES_SQL = f"""

@@ -41,10 +41,10 @@ def implicit_party_classifier(
 
 
 def conversation_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve themes found in the texts, and their volume per 5-minute window and party.
+    """Up to twelve themes found in the texts, and their volume per 5-minute window and party.
 
     One row per ``topic``, ``window_start`` and ``entity`` with ``n_tweets``. ``terms`` describes
-    the topic. The entity ``*`` counts all tweets, and topic 0 those without a known term.
+    the topic. The entity ``*`` counts all tweets, and topic 0 those that fit no theme.
     """
     tweets, dictionary = tweets_in(spark, data_dir), dictionary_in(spark, data_dir, PARTIES.name)
     return topic_volumes(tweets, fit_topics(tweets, topics=12), dictionary, PARTIES.window_seconds)

@@ -63,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return f"file://{tempfile.gettempdir()}"
     raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 

@@ -83,8 +83,9 @@ class HashtagMilestones(MicroBatchJob):
         summed = stage(_add_up(batch), first=F.min("window_start"))
         if (first := summed.metrics["first"]) is None:
             return
-        self.counts.add(summed.frame.where("window_start IS NOT NULL"), batch_id)
-        recent = self.counts.read_spans([(first, self.counts.periods()[-1])])
+        load = self.counts.add(summed.frame.where("window_start IS NOT NULL"), batch_id)
+        since = self.counts.periods(load)[0]
+        recent = self.counts.read_spans((it, it) for it in self.counts.periods() if it >= since)
         totals = summed.frame.where("window_start IS NULL")
         self.alerts.add(milestones(recent.where(f"window_start >= {first}"), totals), batch_id)
 
