@@ -109,18 +109,15 @@ def find_candidates(texts: DataFrame, settings: ForestSettings) -> Candidates:
     with staging_scope() as keep:
         forest = keep(stage(_grow(texts, settings)))
     for depth in range(DEPTH, settings.least_depth - 1, -1):
-        schema = "tree INT, prefix LONG, low_block INT, high_block INT, node LONG, block INT"
-        scan = partial(_members_with_candidates, settings=settings, depth=depth)
-        members = stage(
-            map_blocks(forest.frame, scan, f"{schema}, met DOUBLE, implied DOUBLE"),
-            met=F.sum("met"),
-            implied=F.sum("implied"),
-        )
-        met = (members.metrics["met"] or 0) + settings.recall_at(depth, settings.threshold)
-        recall = met / ((members.metrics["implied"] or 0) + 1)
-        if recall >= settings.target_recall or depth == settings.least_depth:
+        tally = partial(_tally_similar_pairs, settings=settings, depth=depth)
+        tallies = map_blocks(forest.frame, tally, "met DOUBLE, implied DOUBLE")
+        met, implied = tallies.groupBy().sum().fillna(0).first()
+        recall = (met + settings.recall_at(depth, settings.threshold)) / (implied + 1)
+        if recall >= settings.target_recall:
             break
-        members.release()
+    scan = partial(_members_with_candidates, settings=settings, depth=depth)
+    schema = "tree INT, prefix LONG, low_block INT, high_block INT, node LONG, block INT"
+    members = stage(map_blocks(forest.frame, scan, schema))
     forest.release()
     return Candidates(members, depth, recall)
 
@@ -204,18 +201,25 @@ def _grow(texts: DataFrame, settings: ForestSettings) -> DataFrame:
     return as_tiles(dealt)
 
 
+def _tally_similar_pairs(
+    blocks: Iterator[pa.RecordBatch], settings: ForestSettings, depth: int
+) -> Iterator[list]:
+    """How many pairs that look similar a task meets, and how many those stand for."""
+    met = implied = 0.0
+    for rows in blocks:
+        for _, _, similarity in Tiles(rows).candidate_pairs(settings, depth):
+            chances = settings.recall_at(depth, similarity[similarity >= settings.threshold])
+            met, implied = met + len(chances), implied + (1 / chances).sum()
+    yield [[met], [implied]]
+
+
 def _members_with_candidates(
     blocks: Iterator[pa.RecordBatch], settings: ForestSettings, depth: int
 ) -> Iterator[list]:
     for rows in blocks:
         tiles = Tiles(rows)
         paired = np.zeros(len(tiles.members), bool)
-        met, implied = np.zeros((2, len(tiles.members)))
-        for left, right, similarity in tiles.candidate_pairs(settings, depth):
+        for left, right, _ in tiles.candidate_pairs(settings, depth):
             paired[left] = paired[right] = True
-            similar = similarity >= settings.threshold
-            np.add.at(met, left[similar], 1.0)
-            np.add.at(implied, left[similar], 1 / settings.recall_at(depth, similarity[similar]))
         keys = [rows[name].take(tiles.tile_of[paired]) for name in TILE]
-        columns = (tiles.column("node"), tiles.column("block"), met, implied)
-        yield keys + [column[paired] for column in columns]
+        yield [*keys, tiles.column("node")[paired], tiles.column("block")[paired]]
