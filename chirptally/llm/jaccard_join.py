@@ -2,8 +2,9 @@
 
 Equal texts are first reduced to one. An LSH forest proposes pairs among the rest, and each is then
 verified on the words themselves, so no link is false. Links are counted and connected inside the
-task that verifies them: a large group of near copies is spread over many tasks, and its pairs
-never become rows unless they are asked for.
+task that verifies them, so pairs never become rows unless they are asked for. In a large group of
+near copies, those close to its centre are verified against that alone (see ``cliques``), and the
+rest is spread over many tasks.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from chirptally.graph.components import connected_components
 from chirptally.llm.arrays import Ragged
 from chirptally.llm.batches import map_blocks, valid_text
+from chirptally.llm.cliques import find_cliques, links_within
 from chirptally.llm.lsh_forest import (
-    TILE,
+    Candidates,
+    Forest,
     ForestSettings,
     Tiles,
     as_tiles,
-    find_candidates,
     with_labels,
 )
 from chirptally.llm.shingles import shingle_sets
@@ -40,6 +42,7 @@ class JaccardJoin:
 
     Creating the join runs the candidate search. ``depth`` is then the prefix length at which that
     stopped, and ``recall`` the estimated share of links between different texts that it found.
+    ``compared_in_pairs`` is how many times a text has to be sent to a tile for verification.
     """
 
     def __init__(
@@ -61,8 +64,11 @@ class JaccardJoin:
             .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         )
         self._texts = stage(distinct.withColumn("node", F.monotonically_increasing_id())).frame
-        self._candidates = find_candidates(self._texts, settings)
+        self._forest = Forest(self._texts, settings)
+        self._cliques = find_cliques(self._forest, self._rows.drop("id"))
+        self._candidates = self._forest.find_candidates(self._cliques)
         self.depth, self.recall = self._candidates.depth, self._candidates.recall
+        self.compared_in_pairs = self._candidates.members.rows
 
     def classes(self) -> DataFrame:
         """Per document: its id, ``class_id`` and ``n_links``, the number of documents linked to it.
@@ -78,9 +84,13 @@ class JaccardJoin:
         )
 
     def pairs(self) -> DataFrame:
-        """Rows ``(left_id, right_id, jaccard)`` for different texts, each under its least id."""
+        """Rows ``(left_id, right_id, jaccard)`` for different texts, each under its least id.
+
+        A group of near copies has quadratically many, which :meth:`classes` only counts.
+        """
         kind = self._texts.schema["first_id"].dataType.simpleString()
-        found = self._verified(_list_links, f"one {kind}, other {kind}, jaccard DOUBLE")
+        candidates = self._candidates if self._cliques is None else self._forest.find_candidates()
+        found = self._verified(candidates, _list_links, f"one {kind}, other {kind}, jaccard DOUBLE")
         ordered = found.selectExpr("sort_array(array(one, other)) AS ids", "jaccard")
         return ordered.selectExpr("ids[0] AS left_id", "ids[1] AS right_id", "jaccard")
 
@@ -105,7 +115,8 @@ class JaccardJoin:
             return keep(stage(self._connect()))
 
     def _connect(self) -> DataFrame:
-        touched = stage(self._verified(_sum_up_links, "node LONG, leader LONG, links LONG"))
+        sums = self._verified(self._candidates, _sum_up_links, "node LONG, leader LONG, links LONG")
+        touched = stage(sums if self._cliques is None else sums.union(links_within(self._cliques)))
         edges = touched.frame.where("node != leader").select("node", "leader").distinct()
         components = connected_components(edges.toDF("source", "target"))
         links = touched.frame.groupBy("node").agg(F.sum("links").alias("links"))
@@ -128,14 +139,17 @@ class JaccardJoin:
             "digest", "first_id", "class_id", "n_links", "digest = head AS stays"
         )
 
-    def _verified(self, report: Callable[..., Iterator[list]], schema: str) -> DataFrame:
+    def _verified(
+        self, candidates: Candidates, report: Callable[..., Iterator[list]], schema: str
+    ) -> DataFrame:
         """What ``report`` makes of the tiles, once the texts with a candidate are put into them."""
-        members = self._candidates.members.frame.select(*TILE, "node", "block")
+        members = candidates.members.frame
         wanted = stage(self._texts.join(members, "node", "left_semi").select("digest", "node"))
         contents = join_lookup(self._rows.drop("id"), wanted.frame, ["digest"], wanted.size)
         described = contents.drop("digest").dropDuplicates(["node"]).join(self._texts, "node")
         tiles = as_tiles(members.join(described, "node"), "first_id", "copies", "text")
-        return map_blocks(tiles, partial(report, settings=self._settings, depth=self.depth), schema)
+        verify = partial(report, settings=self._settings, depth=candidates.depth)
+        return map_blocks(tiles, verify, schema)
 
 
 def _digest_of(text: Column) -> Column:

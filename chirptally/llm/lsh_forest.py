@@ -5,7 +5,8 @@ so a node of the prefix trie is a run of neighbours. Texts under one node are ca
 that node may be to the root, the more of the similar pairs are found, and the more work it is.
 
 The trees are stored as *tiles*. A tile is a whole subtree or, if the subtree is too heavy for one
-task, two of the blocks that it is dealt into. Subtrees with a single text are not stored.
+task, two of the blocks that it is dealt into. Subtrees with a single text are not stored, nor are
+the tiles within a clique, whose texts are already known to be linked.
 """
 
 import math
@@ -22,18 +23,23 @@ from pyspark.sql import functions as F
 from chirptally.llm.arrays import Ragged, ranges, slices
 from chirptally.llm.batches import map_blocks, with_outputs
 from chirptally.llm.shingles import minhash_digits
-from chirptally.plans.joins import join_lookup
-from chirptally.plans.staging import Staged, stage, staging_scope
+from chirptally.plans.joins import broadcast_if_small, join_lookup
+from chirptally.plans.staging import FIELD_BYTES, Staged, stage
 
 DEPTH = 8
 
-TILE = ["tree", "prefix", "low_block", "high_block"]
+SUBTREE = ["tree", "prefix"]
+TILE = [*SUBTREE, "low_block", "high_block"]
 
 # A text weighs its shingles plus this, so that blocks are bounded in both bytes and members.
 _MEMBER_WEIGHT = 512
 
 _PAIRS_AT_ONCE = 1 << 13
 
+_CANDIDATES = """
+    tree INT, prefix LONG, low_block INT, high_block INT, node LONG, block INT, clique LONG
+"""
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -56,6 +62,11 @@ class ForestSettings:
         """The least chance that such a pair shares a prefix of ``depth`` digits in some tree."""
         return 1 - (1 - similarity**depth) ** self.trees
 
+    @property
+    def clique_threshold(self) -> float:
+        """Any two texts this similar to a third one reach the threshold with each other."""
+        return (1 + self.threshold) / 2
+
     @cached_property
     def least_depth(self) -> int:
         """The depth at which even pairs right at the threshold meet the target."""
@@ -79,7 +90,7 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Candidates:
-    """``members`` are the ``node`` and ``block`` of the texts with a candidate, by tile."""
+    """``members`` are the ``node``, ``block`` and ``clique`` of texts with a candidate, by tile."""
 
     members: Staged
     depth: int
@@ -98,34 +109,111 @@ def with_labels(texts: DataFrame, settings: ForestSettings) -> DataFrame:
     return with_outputs(texts, [F.col("text")], sign, "shingles BIGINT, labels ARRAY<BIGINT>")
 
 
-def find_candidates(texts: DataFrame, settings: ForestSettings) -> Candidates:
-    """Shorten the matched prefix until enough of the similar ``(node, shingles, labels)`` meet.
-
-    Recall is estimated from the similar pairs met so far: each stands for ``1 / p`` pairs, where
-    ``p`` is its chance of having been met. One more pair is imagined right at the threshold, so
-    that finding nothing never ends the search early. A corpus of close copies is thus done near
-    the leaves, and never pays for the crowded nodes that common passages make further up.
-    """
-    with staging_scope() as keep:
-        forest = keep(stage(_grow(texts, settings)))
-    for depth in range(DEPTH, settings.least_depth - 1, -1):
-        tally = partial(_tally_similar_pairs, settings=settings, depth=depth)
-        tallies = map_blocks(forest.frame, tally, "met DOUBLE, implied DOUBLE")
-        met, implied = tallies.groupBy().sum().fillna(0).first()
-        recall = (met + settings.recall_at(depth, settings.threshold)) / (implied + 1)
-        if recall >= settings.target_recall:
-            break
-    scan = partial(_members_with_candidates, settings=settings, depth=depth)
-    schema = "tree INT, prefix LONG, low_block INT, high_block INT, node LONG, block INT"
-    members = stage(map_blocks(forest.frame, scan, schema))
-    forest.release()
-    return Candidates(members, depth, recall)
+class Forest:
+    """The trees over ``texts``, which have a ``node`` from 0 up, ``shingles`` and ``labels``."""
+
+    def __init__(self, texts: DataFrame, settings: ForestSettings) -> None:
+        self.texts, self.settings = texts, settings
+        self._overflows = F.col("weight") > settings.block_weight
+        self._subtrees = stage(
+            self.leaves(texts)
+            .groupBy(*SUBTREE)
+            .agg(F.count("*").alias("texts"), F.sum("weight").alias("weight"))
+            .where("texts > 1")
+            .drop("texts"),
+            crowded=F.count_if(self._overflows),
+        )
+        self.is_crowded = bool(self._subtrees.metrics["crowded"])
+
+    def leaves(self, texts: DataFrame, *carried: str) -> DataFrame:
+        """Rows ``(node, tree, prefix, weight)``: where some of the texts lie in each tree."""
+        weight = F.least(F.col("shingles") + _MEMBER_WEIGHT, F.lit(self.settings.block_weight))
+        labelled = texts.where("shingles > 0").select(
+            "node", weight.alias("weight"), *carried, F.posexplode("labels").alias("tree", "label")
+        )
+        prefix = F.shiftrightunsigned("label", 8 * (DEPTH - self.settings.least_depth))
+        return labelled.withColumn("prefix", prefix).drop("label")
+
+    def crowded_subtrees(self) -> DataFrame:
+        """Rows ``(tree, prefix, weight)`` for the subtrees that are too heavy for one tile."""
+        return self._subtrees.frame.where(self._overflows)
+
+    def find_candidates(self, cliques: Staged | None = None) -> Candidates:
+        """Shorten the matched prefix until enough of the similar texts meet.
+
+        Recall is estimated from the similar pairs met so far: each stands for ``1 / p`` pairs,
+        where ``p`` is its chance of having been met. One more pair is imagined right at the
+        threshold, so that finding nothing never ends the search early. A corpus of close copies is
+        thus done near the leaves, and never pays for the crowded nodes that common passages make
+        further up. Texts to which the rows ``(node, clique)`` give one clique are not paired.
+        """
+        settings, tiles = self.settings, stage(self._tiles(cliques))
+        for depth in range(DEPTH, settings.least_depth - 1, -1):
+            tally = partial(_tally_similar_pairs, settings=settings, depth=depth)
+            tallies = map_blocks(tiles.frame, tally, "met DOUBLE, implied DOUBLE")
+            met, implied = tallies.groupBy().sum().fillna(0).first()
+            recall = (met + settings.recall_at(depth, settings.threshold)) / (implied + 1)
+            if recall >= settings.target_recall:
+                break
+        scan = partial(_members_with_candidates, settings=settings, depth=depth)
+        members = stage(map_blocks(tiles.frame, scan, _CANDIDATES))
+        tiles.release()
+        return Candidates(members, depth, recall)
+
+    def _tiles(self, cliques: Staged | None) -> DataFrame:
+        """Deal each subtree into *closed* blocks for its heaviest clique and *open* ones for the
+        rest, and let every block meet every open one.
+        """
+        texts, subtrees = self._marked(cliques)
+        capacity = self.settings.block_weight
+        divided = subtrees.where("weight > closed_weight").selectExpr(
+            *SUBTREE,
+            "heaviest",
+            f"int(ceil((weight - closed_weight) / {capacity})) AS open",
+            f"int(ceil(closed_weight / {capacity})) AS closed",
+        )
+        size = self._subtrees.rows * len(divided.columns) * FIELD_BYTES
+        shared = join_lookup(self.leaves(self.texts).drop("weight"), divided, SUBTREE, size)
+        block = "IF(inside, open + pmod(xxhash64(node), closed), pmod(xxhash64(node), open))"
+        dealt = (
+            shared.join(texts.select("node", "labels", "clique"), "node")
+            .withColumn("inside", F.expr("clique <=> heaviest"))
+            .withColumn("block", F.expr(block).cast("int"))
+            .withColumn("other", F.expr("explode(sequence(0, open - 1 + IF(inside, 0, closed)))"))
+            .withColumn("low_block", F.least("block", "other"))
+            .withColumn("high_block", F.greatest("block", "other"))
+        )
+        return as_tiles(dealt)
+
+    def _marked(self, cliques: Staged | None) -> tuple[DataFrame, DataFrame]:
+        """The texts with their ``clique``, and the subtrees with their heaviest and its weight.
+
+        A text in no clique is given one of its own, with a negative number.
+        """
+        alone = -1 - F.col("node")
+        if cliques is None:
+            no_clique = {"heaviest": F.lit(None).cast("long"), "closed_weight": F.lit(0)}
+            subtrees = self._subtrees.frame.withColumns(no_clique)
+            return self.texts.withColumn("clique", alone), subtrees
+        known = broadcast_if_small(cliques.frame.select("node", "clique"), cliques.size)
+        heaviest = (
+            self.leaves(self.texts.join(known, "node"), "clique")
+            .groupBy(*SUBTREE, "clique")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy(*SUBTREE)
+            .agg(F.expr("max(struct(weight, clique)) AS top"))
+        )
+        subtrees = self._subtrees.frame.join(heaviest, SUBTREE, "left").withColumns(
+            {"heaviest": F.col("top.clique"), "closed_weight": F.zeroifnull("top.weight")}
+        )
+        texts = self.texts.join(known, "node", "left")
+        return texts.withColumn("clique", F.coalesce("clique", alone)), subtrees
 
 
 def as_tiles(members: DataFrame, *carried: str) -> DataFrame:
     """One row per tile, with its ``members`` sorted by their label in that tile's tree."""
     label = F.get("labels", "tree").alias("label")
-    member = F.struct(label, "node", "block", "labels", *carried)
+    member = F.struct(label, "node", "block", "clique", "labels", *carried)
     return members.groupBy(*TILE).agg(F.sort_array(F.collect_list(member)).alias("members"))
 
 
@@ -142,6 +230,7 @@ class Tiles:
         # Only members on different sides are paired. In a single block, each is its own side.
         alone = np.arange(len(self.members))
         self._sides = np.where(one_block[self.tile_of], alone, self.column("block"))
+        self._cliques = self.column("clique")
 
     def column(self, name: str) -> np.ndarray:
         return self.members.field(name).to_numpy()
@@ -152,7 +241,7 @@ class Tiles:
         """Portions of ``(left, right, share of equal digits)``, in order of ``left``.
 
         A pair belongs to the first tree in which it shares ``depth`` digits, so in the whole forest
-        it comes up once.
+        it comes up once. Pairs within a clique do not come up.
         """
         labels = self.members.field("labels").flatten().to_numpy().view(np.uint64)
         labels, shift = labels.reshape(-1, settings.trees), 8 * (DEPTH - depth)
@@ -164,6 +253,7 @@ class Tiles:
             left = np.repeat(members[part], later[part])
             right = ranges(members[part] + 1, later[part])
             across = self._sides[left] != self._sides[right]
+            across &= self._cliques[left] != self._cliques[right]
             left, right = left[across], right[across]
             differences = labels.take(left, axis=0) ^ labels.take(right, axis=0)
             equal = (differences.view(np.uint8) == 0).view(np.uint64)
@@ -174,33 +264,6 @@ class Tiles:
             yield left[own], right[own], agreement[own] / (settings.trees * DEPTH)
 
 
-def _grow(texts: DataFrame, settings: ForestSettings) -> DataFrame:
-    leaves = texts.where("shingles > 0").select(
-        "node", "shingles", F.posexplode("labels").alias("tree", "label")
-    )
-    leaves = leaves.select(
-        "node",
-        "tree",
-        F.shiftrightunsigned("label", 8 * (DEPTH - settings.least_depth)).alias("prefix"),
-        F.least(F.col("shingles") + _MEMBER_WEIGHT, F.lit(settings.block_weight)).alias("weight"),
-    )
-    subtrees = stage(
-        leaves.groupBy("tree", "prefix")
-        .agg(F.count("*").alias("texts"), F.sum("weight").alias("weight"))
-        .where("texts > 1")
-        .selectExpr("tree", "prefix", f"int(ceil(weight / {settings.block_weight})) AS blocks")
-    )
-    shared = join_lookup(leaves.drop("weight"), subtrees.frame, ["tree", "prefix"], subtrees.size)
-    dealt = (
-        shared.join(texts.select("node", "labels"), "node")
-        .withColumn("block", F.expr("int(pmod(xxhash64(node), blocks))"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-    )
-    return as_tiles(dealt)
-
-
 def _tally_similar_pairs(
     blocks: Iterator[pa.RecordBatch], settings: ForestSettings, depth: int
 ) -> Iterator[list]:
@@ -222,4 +285,4 @@ def _members_with_candidates(
         for left, right, _ in tiles.candidate_pairs(settings, depth):
             paired[left] = paired[right] = True
         keys = [rows[name].take(tiles.tile_of[paired]) for name in TILE]
-        yield [*keys, tiles.column("node")[paired], tiles.column("block")[paired]]
+        yield [*keys, *(tiles.column(name)[paired] for name in ("node", "block", "clique"))]

@@ -22,6 +22,19 @@ def shingle_sets(texts: pa.Array, size: int) -> Ragged:
     return Ragged(pairs % base, starts.offsets).keep(np.diff(pairs, prepend=-1) != 0)
 
 
+def similarities(texts: pa.Array, others: pa.Array, size: int) -> np.ndarray:
+    """The exact Jaccard similarity of each text to the other in its row; 0 without any words."""
+    distinct = others.dictionary_encode()
+    sets = shingle_sets(pa.concat_arrays([texts, distinct.dictionary]), size)
+    own = sets.take(np.arange(len(texts)))
+    partners = len(texts) + distinct.indices.to_numpy().astype(np.int64)
+    held = sets.owners() * len(sets.values) + sets.values
+    wanted = np.repeat(partners, own.lengths) * len(sets.values) + own.values
+    found = held.take(np.searchsorted(held, wanted), mode="clip") == wanted
+    shared = Ragged(found, own.offsets).sums()
+    return shared / np.maximum(own.lengths + sets.lengths[partners] - shared, 1)
+
+
 def minhash_digits(
     texts: pa.Array, size: int, digits: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:

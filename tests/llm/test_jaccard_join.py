@@ -10,7 +10,7 @@ import pytest
 from chirptally.llm.jaccard_join import JaccardJoin
 from chirptally.llm.lsh_forest import DEPTH, ForestSettings
 from chirptally.llm.queries import near_duplicate_classes
-from chirptally.llm.shingles import minhash_digits
+from chirptally.llm.shingles import minhash_digits, similarities
 from tests.compare import rows_of
 from tests.llm.corpora import assert_carries_the_rest, documents, odd_documents, prose, texts_in
 
@@ -67,6 +67,32 @@ def test_classes_links_and_pairs_are_those_of_brute_force(request, session, weig
     assert join.depth < DEPTH and join.recall >= 1 - 1e-8
 
 
+def test_a_crowd_of_near_copies_is_counted_without_listing_candidates(spark):
+    crowd = [_edited(prose(2, 200), seed, 1) for seed in range(3000)]
+    join = JaccardJoin(documents(spark, [*enumerate(crowd + crowd[:10])]))
+    assert rows_of(join.classes().drop("doc_id").distinct()) == [(0, 3009)]
+    assert join.compared_in_pairs == 0
+
+
+def test_cliques_that_touch_each_other_and_outsiders_lose_no_link(spark):
+    first = prose(2, 200)
+    second, far = _edited(first, -1, 3), f"{' '.join(first.split()[:150])} {prose(3, 50)}"
+    texts = [_edited(base, seed, 1) for base in (first, second, far) for seed in range(60)]
+    texts += [_edited(first, seed, 2 + seed % 4) for seed in range(60, 120)] + texts[::7]
+    numbered = dict(enumerate(texts))
+    join = JaccardJoin(documents(spark, [*numbered.items()]), ForestSettings(block_weight=20_000))
+    assert rows_of(join.classes()) == _classes(numbered)
+
+
+def test_similarities_are_exact():
+    texts = [*_planted().values()][:120]
+    others = [prose(2, 150), "two words"] * 60
+    sets = [(_shingles(text), _shingles(other)) for text, other in zip(texts, others)]
+    found = similarities(pa.array(texts), pa.array(others), 5)
+    assert found.tolist() == [len(a & b) / len(a | b) for a, b in sets]
+    assert similarities(pa.array(["", " "]), pa.array(["", "word"]), 5).tolist() == [0, 0]
+
+
 def test_the_sample_corpus(spark, sample_dir):
     assert rows_of(near_duplicate_classes(spark, sample_dir)) == _classes(texts_in(sample_dir))
 
