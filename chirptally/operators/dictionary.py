@@ -127,7 +127,9 @@ class JoinedDictionary(EntityDictionary):
             F.regexp_extract_all(form, F.lit(f"(?=([a-z]{{{length}}}))"), 1)
             for length in self._lengths
         ]
-        probes = rows.withColumn("_piece", F.explode(F.array_distinct(F.concat(*pieces))))
+        # The join tests ``form`` for null, which would otherwise clean every text a second time.
+        cleaned = with_column_once(rows, form, F.col(form))
+        probes = cleaned.withColumn("_piece", F.explode(F.array_distinct(F.concat(*pieces))))
         candidates = join_lookup(probes, self._index, ["_piece"], self.size)
         hits = candidates.where(F.contains(form, "_alias"))
         # Only the first alias that the text holds speaks for its entity. That leaves one row per

@@ -124,6 +124,10 @@ def test_a_small_dictionary_folds_each_text_once_and_joins_nothing(final_plan):
     assert plan.count("translate(") == 1 and "Join" not in plan
 
 
+def test_a_large_dictionary_folds_each_text_once(final_plan):
+    assert final_plan("watchlist_mentions").count("translate(") == 1
+
+
 def test_cut_and_uncut_texts_are_scanned_once(final_plan):
     assert final_plan("truncation_loss").count("FileScan") == 1
 

@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from itertools import islice, product
 
 import pytest
 from hypothesis import given, settings
@@ -106,6 +107,23 @@ def test_dictionaries_on_either_side_of_the_inline_limit(spark, size, kind):
     assert rows_of(found) == [("it's 1", 3), ("it's 2", 2), ("it's 3", 1)]
 
 
+@pytest.mark.parametrize("others", [0, 5000])
+def test_nested_and_overlapping_aliases_in_a_dictionary_of_any_size(spark, others):
+    listed = [["ma"], ["marea"], ["mareante"], ["rea", "area"], ["ante", "mareantes"]]
+    unused = map("".join, islice(product("qwxyz", repeat=6), others))
+    rows = [(aliases[0], "p", aliases) for aliases in [*listed, *([alias] for alias in unused)]]
+    entries = spark.createDataFrame(rows, "entity STRING, profile STRING, aliases ARRAY<STRING>")
+    texts = _frame(spark, ["Mareante mama área", "m a", "", None, "#mareantes"])
+    assert rows_of(JoinedDictionary(entries).mentions(texts).drop("text")) == [
+        *((0, "ante", 1), (0, "ma", 2), (0, "marea", 1), (0, "mareante", 1), (0, "rea", 2)),
+        *((4, "ante", 1), (4, "ma", 1), (4, "marea", 1), (4, "mareante", 1), (4, "rea", 1)),
+    ]
+
+
+def test_an_empty_dictionary_finds_nothing(spark, empty_dir):
+    assert dictionary_in(spark, empty_dir, "unlisted").mentions(_frame(spark, ["faro"])).isEmpty()
+
+
 def test_content_terms_leave_out_what_is_not_content(spark):
     texts = ["RT @ana: Más #Voto &amp; más 2024 y luz… https://x.example/abc", "¿Sí? cort…", None]
     terms = _frame(spark, texts).select("id", rules.content_terms("text").alias("terms"))
