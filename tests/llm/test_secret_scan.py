@@ -46,7 +46,7 @@ def _by_plain_patterns(text):
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -100,6 +100,17 @@ def test_redaction_covers_overlaps_once_and_reaches_the_end_of_a_long_text(spark
     assert scan_secrets(redacted).select("secrets").first().secrets == []
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    key = "AKIA" + "Z" * 12
+    rows = [(1, f"😀 Token = '{'0a' * 16}' secret=short api_key:{key}"), (2, "password=1234567")]
+    found = document_secrets(spark, corpora.write_corpus(tmp_path, documents=rows))
+    spans = "assign:2:43,hex:11:43,assign:58:82,access:66:82"
+    assert sorted(found.collect()) == [
+        (1, 2, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+
+
 def test_odd_rows(spark):
     result = scan_secrets(redact_secrets(corpora.odd_documents(spark)))
     assert result.select("text", "secrets").collect() == [(row[1], []) for row in ODD_DOCUMENTS]
