@@ -1,14 +1,16 @@
 """A word-based classifier that is trained once, saved, and used again on later tweets."""
 
 import logging
+import sys
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chirptally.plans.staging import cached, stage
+from chirptally.plans.staging import cached, stage, staging_scope
 from chirptally.sources.folders import OwnFolder
 from chirptally.sources.stored import StoredTable
 
@@ -59,11 +61,9 @@ class WordClassifier:
 
         # Copies count once, or a pasted text would crowd out all other words of its label.
         distinct = staged.frame.where("split = 'train'").select("words", "label").distinct()
-        weighed = _with_terms(distinct).select("terms", _position_in(labels), F.lit(1.0))
-        # With this weightless row, every feature that occurs at all also varies.
-        blank = self._spark.sql("SELECT array(), 0, 0D")
-        with cached(weighed.union(blank).toDF("terms", "class", "weight")) as training:
-            model = _pipeline().fit(training)
+        training = _with_terms(distinct).select("terms", _position_in(labels).alias("class"))
+        with staging_scope():
+            model = _fit(stage(training).frame, len(labels))
         saved = OwnFolder(self._spark, self._folder, "model")
         model.save(saved.path)
         tested = _predict(model, labels, staged.frame.where("split = 'test'"))
@@ -100,11 +100,23 @@ class WordClassifier:
             logger.info("trained in %s: %s", self._folder, self.newest_report().asDict())
 
 
-def _pipeline() -> Pipeline:
-    hashed = HashingTF(inputCol="terms", outputCol="hashed", binary=True, numFeatures=_FEATURES)
-    # Features that no word has would soak up the smoothing, which favours the commonest label.
-    used = VarianceThresholdSelector(featuresCol="hashed", outputCol="features")
-    return Pipeline(stages=[hashed, used, NaiveBayes(labelCol="class", weightCol="weight")])
+def _fit(training: DataFrame, classes: int) -> PipelineModel:
+    """Naive Bayes on rows ``(terms, class)``, with add-one smoothing of the features in use.
+
+    The other features are set to zero. Selecting columns instead would walk through the whole
+    vocabulary for every row; this way a row costs only as much as its own words.
+    """
+    hashing = HashingTF(inputCol="terms", outputCol="hashed", binary=True, numFeatures=_FEATURES)
+    examples = hashing.transform(training).selectExpr("hashed AS features", "class")
+    with cached(examples.select(Summarizer.max(F.col("features")).alias("features"))) as used:
+        mask = ElementwiseProduct(
+            scalingVec=used.first().features, inputCol="hashed", outputCol="features"
+        )
+        # Features that no word has would soak up the smoothing, which favours the commonest label.
+        # So it comes as one more example per class, and the estimator's own only avoids log(0).
+        smoothing = used.withColumn("class", F.expr(f"explode(sequence(0, {classes - 1}))"))
+        bayes = NaiveBayes(labelCol="class", smoothing=sys.float_info.min)
+        return PipelineModel([hashing, mask, bayes.fit(examples.union(smoothing))])
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Models against brute force, held-out labels and structure planted in made-up texts."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -132,6 +133,23 @@ def test_a_flood_of_one_text_does_not_drown_out_its_label(spark, tmp_path):
     assert rows_of(result.where("id = 2")) == [(2, "unlabelled", None, "positive")]
 
 
+def test_scoring_does_not_slow_down_with_the_vocabulary(spark, tmp_path):
+    def examples(rows, vocabulary):
+        terms = f"transform(sequence(0, 49), n -> string((id * 50 + n) % {vocabulary})) AS words"
+        return spark.range(rows, numPartitions=1).selectExpr("id", terms, "string(id % 2) AS label")
+
+    def seconds_to_score(vocabulary):
+        classifier = WordClassifier(spark, str(tmp_path / str(vocabulary)))
+        classifier.train(examples(5_000, vocabulary))
+        scored = classifier.score(examples(40_000, vocabulary))
+        start = time.perf_counter()
+        assert scored.selectExpr("count(predicted)").first()[0] == 40_000
+        return time.perf_counter() - start
+
+    few, many = seconds_to_score(100), seconds_to_score(250_000)
+    assert many < 3 * few + 3
+
+
 def test_tone_by_party_counts_each_tweet_once_and_trusts_ratings_first(spark, tmp_path):
     texts = {1: "bravo", 2: "fatal", 3: "bravo Faro", 4: "fatal Olmo Faro", 5: "bravo Olmo"}
     tweets = [tweet(number, 0, text) for number, text in texts.items()]
