@@ -6,6 +6,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VarianceThresholdSelectorModel
 
 from chirptally.functions.text import content_terms, words
 from chirptally.learning.classifier import WordClassifier
@@ -150,6 +152,24 @@ def test_scoring_does_not_slow_down_with_the_vocabulary(spark, tmp_path):
     assert many < 3 * few + 3
 
 
+def test_the_tone_model_ignores_unseen_words_without_searching_its_vocabulary(spark, tmp_path):
+    rated = {1: ("bravo hoy", "positive"), 2: ("bravo", "positive"), 3: ("fatal", "negative")}
+    data_dir = write_tables(
+        tmp_path / "data",
+        tweets=[tweet(key, 0, text) for key, (text, _) in rated.items()],
+        tone_labels=[{"tweet_id": key, "rater_id": 1, "tone": it[1]} for key, it in rated.items()],
+    )
+    folder = str(tmp_path / "model")
+    models.tone_classifier(spark, data_dir, folder)
+    model = PipelineModel.load(f"{folder}/{WordClassifier(spark, folder).newest_report().model}")
+    later = spark.sql("VALUES (array('fatal', '')), (array('fatal', 'nuevo', '')) AS later(terms)")
+    # Add-one smoothing over four terms, among them the empty one that every text has.
+    odds = np.array([2 / 5 * 2 / 6 * 2 / 6, 3 / 5 * 1 / 9 * 3 / 9])
+    chances = [row.probability.toArray() for row in model.transform(later).collect()]
+    assert chances == [pytest.approx(odds / odds.sum(), abs=1e-12)] * 2
+    assert not any(isinstance(step, VarianceThresholdSelectorModel) for step in model.stages)
+
+
 def test_tone_by_party_counts_each_tweet_once_and_trusts_ratings_first(spark, tmp_path):
     texts = {1: "bravo", 2: "fatal", 3: "bravo Faro", 4: "fatal Olmo Faro", 5: "bravo Olmo"}
     tweets = [tweet(number, 0, text) for number, text in texts.items()]
