@@ -6,9 +6,12 @@ language. The model is fitted by expectation-maximisation: texts are weighed aga
 topics, and their weighted terms become the next ones.
 
 The model is a table with a row for every term, and is neither collected nor broadcast. Texts are
-dealt into blocks of bounded size, and a join brings each block the rows of its own terms.
+dealt into blocks of bounded size, which stay where they are for the whole fit. A join brings each
+task what the model can tell of its blocks' terms, and the task adds up their counts before they are
+shuffled.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,7 +28,7 @@ from chirptally.plans.columns import with_column_once
 from chirptally.plans.joins import join_lookup
 from chirptally.plans.ranking import top_per_group
 from chirptally.plans.shipping import ship_package
-from chirptally.plans.staging import Staged, stage, staging_scope
+from chirptally.plans.staging import Staged, cached, stage, staging_scope
 
 # The topic of texts that share no term with any topic; real topics are numbered from 1.
 NO_TOPIC = 0
@@ -47,22 +50,31 @@ _TOLERANCE = 0.02
 
 _BLOCK_BYTES = 4 << 20
 
+# Once all cores have work, a task takes up to this many blocks, since they share many terms.
+_BLOCKS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class _Blocks:
-    """Distinct ``texts`` as rows ``(block, terms)``, and the ``(block, term)`` that they need."""
+    """Distinct ``texts`` as rows ``(task, block, terms)``, and each ``(task, term)`` in them."""
 
     texts: DataFrame
     needs: DataFrame
+    tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "_Blocks":
         ship_package(rows.sparkSession)
         distinct = stage(rows.select("terms").distinct())
-        block = F.expr(f"pmod(xxhash64(terms), {distinct.size // _BLOCK_BYTES + 1}) AS block")
+        blocks = distinct.size // _BLOCK_BYTES + 1
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(blocks, cores * math.ceil(blocks / (cores * _BLOCKS_PER_TASK)))
+        block = F.expr(f"pmod(xxhash64(terms), {blocks}) AS block")
         texts = distinct.frame.where("terms != ' '").select(block, "terms")
-        needs = texts.selectExpr("block", "explode(split(terms, ' ')) AS term").distinct()
-        return cls(texts, stage(needs).frame)
+        texts = texts.selectExpr(f"int(block % {tasks}) AS task", "*")
+        needs = texts.selectExpr("task", "explode(split(terms, ' ')) AS term").distinct()
+        dealt = texts.repartitionById(tasks, "task").sortWithinPartitions("task")
+        return cls(dealt, stage(needs).frame, tasks)
 
 
 class _Block:
@@ -77,15 +89,14 @@ class _Block:
 
     def scores(self, model: pa.Table, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log-odds for each topic over the background, and whether a term tells."""
-        rows = model["uses"].take(pc.index_in(self.vocabulary, model["term"])).combine_chunks()
-        uses = np.zeros((len(rows), len(shares)))
-        uses[rows.is_valid().to_numpy(False)] = rows.flatten().to_numpy().reshape(-1, len(shares))
-        # One use of a term in each topic is handed to all topics, or a text's own rare terms would
-        # hold it wherever it began.
-        telling, totals = np.maximum(uses - 1, 0), np.maximum(uses.sum(axis=1, keepdims=True), 1)
+        rows = model.take(pc.index_in(self.vocabulary, model["term"]))
+        told = rows["telling"].combine_chunks()
+        telling = np.zeros((len(rows), len(shares)))
+        telling[told.is_valid().to_numpy(False)] = np.reshape(told.flatten(), (-1, len(shares)))
+        totals = np.maximum(rows["total"].fill_null(0).to_numpy(), 1)[:, None]
         lift = (telling / shares - telling.sum(axis=1, keepdims=True)) / totals
         log_odds = np.log1p((1 - _BACKGROUND_SHARE) * lift)
-        log_odds[0], telling[0] = np.log(uses[0] / totals[0] + 1e-12), 0
+        log_odds[0], telling[0] = np.log(telling[0] / totals[0] + 1e-12), 0
         summed = _sum_rows(np.c_[log_odds, telling.any(axis=1)], self._term_of, self._text_of)
         return summed[:, :-1], summed[:, -1] > 0
 
@@ -98,6 +109,7 @@ class _Block:
 
 
 _COUNTS = "term STRING, uses ARRAY<DOUBLE>, explained DOUBLE"
+_TOTAL_USES = "aggregate(uses, 0D, (a, b) -> a + b)"
 
 
 @dataclass(frozen=True)
@@ -201,10 +213,24 @@ class TopicModel:
     def _meet(
         self, blocks: _Blocks, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """What ``work`` makes of each block's texts and the model's rows for their terms."""
-        model = self.counts.frame.select("term", "uses").hint("shuffle_hash")
-        needed = blocks.needs.join(model, "term").groupBy("block")
-        return blocks.texts.groupBy("block").cogroup(needed).applyInArrow(work, schema)
+        """What ``work`` makes of each block's texts and the evidence of their terms."""
+        needed = blocks.needs.join(self._evidence().hint("shuffle_hash"), "term")
+        dealt = needed.repartitionById(blocks.tasks, "task").groupBy("task")
+        met = blocks.texts.groupBy("task").cogroup(dealt)
+        return met.applyInArrow(lambda texts, model: _by_block(work, texts, model), schema)
+
+    def _evidence(self) -> DataFrame:
+        """Each ``term`` that can sway a text, with its ``telling`` uses by topic and its ``total``.
+
+        One use of a term in each topic is handed to all topics, or a text's own rare terms would
+        hold it wherever it began. That leaves mostly zeros, and of most terms nothing. The empty
+        term keeps the sizes of the topics.
+        """
+        return self.counts.frame.where("term = '' OR array_max(uses) > 1").selectExpr(
+            "term",
+            "IF(term = '', uses, transform(uses, own -> greatest(own - 1, 0))) AS telling",
+            f"{_TOTAL_USES} AS total",
+        )
 
     def _products(self) -> np.ndarray:
         """The inner products of what sets each two topics apart from the background."""
@@ -219,7 +245,7 @@ class TopicModel:
     def _by_topic(self, value: str) -> DataFrame:
         """Add ``values`` from a term's ``own`` uses by topic, its ``total`` and the ``share``."""
         terms = self.counts.frame.where("term != ''").withColumn("shares", F.lit(self.shares))
-        terms = with_column_once(terms, "total", F.expr("aggregate(uses, 0D, (a, b) -> a + b)"))
+        terms = with_column_once(terms, "total", F.expr(_TOTAL_USES))
         values = F.expr(f"zip_with(uses, shares, (own, share) -> {value})")
         return with_column_once(terms, "values", values)
 
@@ -238,10 +264,12 @@ def fit_topics(tweets: DataFrame, topics: int) -> TopicModel:
     least = "array_min(transform(split(ltrim(terms), ' '), term -> xxhash64(term)))"
     with staging_scope() as keep:
         blocks = _Blocks.of(tweets.select(_joined_terms().alias("terms")))
-        seeded = blocks.texts.selectExpr("*", f"pmod({least}, {seeds}) AS seed").groupBy("block")
-        model, before = TopicModel.of(seeded.applyInArrow(first_counts, _COUNTS), _apart(seeds)), 0
-        while len(model.sizes) != before:
-            model, before = _settled(model, blocks).merged(topics), len(model.sizes)
+        seeded = blocks.texts.selectExpr("*", f"pmod({least}, {seeds}) AS seed").groupBy("task")
+        parts = seeded.applyInArrow(lambda texts: _by_block(first_counts, texts), _COUNTS)
+        with cached(blocks.texts):
+            model, before = TopicModel.of(parts, _apart(seeds)), 0
+            while len(model.sizes) != before:
+                model, before = _settled(model, blocks).merged(topics), len(model.sizes)
         return TopicModel(keep(model.counts))
 
 
@@ -255,6 +283,12 @@ def _settled(model: TopicModel, blocks: _Blocks) -> TopicModel:
         before = explained
 
 
+def _by_block(work: Callable[..., pa.Table], texts: pa.Table, *shared: pa.Table) -> pa.Table:
+    """Apply ``work`` to one block of a task's texts at a time, which bounds its arrays."""
+    blocks = (texts.filter(pc.equal(texts["block"], block)) for block in pc.unique(texts["block"]))
+    return pa.concat_tables(work(block, *shared) for block in blocks)
+
+
 def _apart(topics: int) -> list[list[int]]:
     return [[topic] for topic in range(topics)]
 

@@ -3,6 +3,8 @@
 import random
 import time
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from pyspark.ml.feature import VarianceThresholdSelectorModel
 from chirptally.functions.text import content_terms, words
 from chirptally.learning.classifier import WordClassifier
 from chirptally.learning.examples import implicit_entity_examples
-from chirptally.learning.topics import ALL_ENTITIES, NO_TOPIC, fit_topics
+from chirptally.learning.topics import ALL_ENTITIES, NO_TOPIC, TopicModel, fit_topics
 from chirptally.queries import models, series
 from chirptally.queries.inputs import dictionary_in, tweets_in
 from chirptally.queries.sql_parts import mentions_in, window_of
@@ -208,6 +210,39 @@ def test_a_few_large_themes_are_found_in_any_script(spark, tmp_path):
     assert described == [(1, {"agua"}, 200), (2, {"tren"}, 150), (3, {"свет"}, 100)]
 
 
+def test_an_iteration_moves_neither_texts_nor_terms_that_tell_nothing(spark, monkeypatch):
+    chance, refitted, received, plans = random.Random(2), TopicModel.refitted, set(), []
+
+    def watched(model, blocks):
+        met = model._meet(blocks, lambda _, rows: rows.select(["term"]), "term STRING")
+        received.update(row.term for row in met.collect())
+        with redirect_stdout(StringIO()) as plan:
+            met.explain()
+        plans.append(plan.getvalue())
+        return refitted(model, blocks)
+
+    monkeypatch.setattr(TopicModel, "refitted", watched)
+    themes = enumerate(["agua", "tren"] * 100)
+    texts = [(f"{_themed_text(chance, theme)} solo{number}",) for number, theme in themes]
+    fit_topics(spark.createDataFrame(texts, "text STRING"), topics=2)
+    assert {term[:4] for term in received} == {"", "agua", "tren", "rell"}
+    for plan in plans:
+        above_texts, kept, _ = plan.partition("InMemoryTableScan")
+        assert kept and "Exchange" not in above_texts
+
+
+def test_topics_do_not_depend_on_how_texts_are_dealt_into_blocks(spark, monkeypatch):
+    chance = random.Random(2)
+    texts = [(_themed_text(chance, theme),) for theme in ["agua", "agua", "tren"] * 100]
+    tweets = spark.createDataFrame(texts, "text STRING")
+    whole = fit_topics(tweets, topics=2)
+    expected = rows_of(whole.assign(tweets))
+    monkeypatch.setattr("chirptally.learning.topics._BLOCK_BYTES", 1000)
+    dealt = fit_topics(tweets, topics=2)
+    assert dealt.sizes == pytest.approx(whole.sizes)
+    assert rows_of(dealt.assign(tweets)) == expected
+
+
 def test_topic_volumes_account_for_every_tweet(spark, awkward_dir):
     volumes = models.conversation_topics(spark, awkward_dir).groupBy("window_start", "entity")
     statement = f"""
