@@ -8,13 +8,19 @@ Three units of text are in use:
 """
 
 import string
+import sys
 import unicodedata
 from functools import cache, reduce
 from itertools import chain
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from chirptally.plans.shipping import ship_package
+
 RETWEET_PREFIX = "RT @"
 
 # Punctuation that is deleted, not spaced, before names are looked for: "N.N." reads as "nn".
@@ -31,7 +37,12 @@ _TERM_OR_NOISE = rf"(?U)(?:{_NOISE}|([#\p{{L}}]\w++)(?!{_CUT_OFF})|\w+) ?"
 
 # Scripts that are written without spaces, in which every letter stands for itself.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-_ANY_WORD = rf"(?:\w++|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]])++|[{_UNSPACED}]"
+
+# What a character is to the words around it.
+_GAP, _WORD_PART, _WHOLE_WORD = range(3)
+
+# Texts are cut into words this many at a time, which keeps the arrays of their characters small.
+_TEXTS_AT_ONCE = 500
 
 # Code points to search: the blocks with Latin letters, and the planes with combining marks.
 _LATIN_BLOCKS = range(0x80, 0x2200)
@@ -117,9 +128,74 @@ def word_runs(folded: Column | str) -> Column:
     return F.regexp_extract_all(folded, F.lit(r"\w+"), 0)
 
 
-def words_in_any_script(folded: Column | str) -> Column:
-    """Like :func:`word_runs`, with the letters and digits of all scripts, in lower case."""
-    return F.regexp_extract_all(F.lower(folded), F.lit(_ANY_WORD), 0)
+def words_in_any_script(text: Column | str) -> Column:
+    """Like :func:`words`, with the letters and digits of all scripts, in lower case.
+
+    Many texts are folded and cut at once by table lookups, which costs a fraction of what a
+    pattern does that asks for the script of each character.
+    """
+    role_table = _role_table()
+
+    def cut_words(texts: pa.Array) -> pa.Array:
+        parts = [texts.slice(at, _TEXTS_AT_ONCE) for at in range(0, len(texts), _TEXTS_AT_ONCE)]
+        return pa.concat_arrays([_cut_words(part, role_table) for part in parts or [texts]])
+
+    ship_package(SparkSession.active())
+    return F.arrow_udf(cut_words, "ARRAY<STRING>")(text)
+
+
+def _cut_words(texts: pa.Array, role_table: np.ndarray) -> pa.Array:
+    points = _code_points(_folded_lines(texts).lower())
+    roles = role_table.take(points, mode="clip")
+    in_word = roles != _GAP
+    begins = in_word & ((roles == _WHOLE_WORD) | (np.roll(roles, 1) != _WORD_PART))
+    spelled = _spelled(points.compress(in_word)).encode()
+    first_bytes = np.flatnonzero(np.frombuffer(spelled, np.uint8) & 0xC0 != 0x80)
+    starts = first_bytes.compress(begins.compress(in_word))
+    bounds = np.append(starts, len(spelled)).astype(np.int32)
+    found = pa.StringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, spelled)))
+    ends = np.searchsorted(np.flatnonzero(begins), np.flatnonzero(points == ord("\n")))
+    return pa.ListArray.from_arrays(np.append(0, ends), found, mask=texts.is_null())
+
+
+def _folded_lines(texts: pa.Array) -> str:
+    """The :func:`word_form` of each text on a line of its own."""
+    lines = pc.replace_substring(texts.fill_null(""), "\n", " ").to_numpy(zero_copy_only=False)
+    points = _folding_table().take(_code_points("\n".join([*lines, ""])))
+    folded = _spelled(points[points >= 0])
+    for char, spelling in EXPANSIONS.items():
+        folded = folded.replace(char, spelling)
+    return folded
+
+
+@cache
+def _folding_table() -> np.ndarray:
+    """For each code point the one it is folded to, or -1 if it is deleted."""
+    table, letters = np.arange(sys.maxunicode + 1, dtype="<i4"), _lower_case_letters()
+    table[_code_points("".join(letters))] = _code_points("".join(letters.values()))
+    table[_code_points(_combining_marks())] = -1
+    return table
+
+
+@cache
+def _role_table() -> np.ndarray:
+    """The role of each code point, as Spark's patterns see it. The last stands for all beyond."""
+    all_but_surrogates = _spelled(np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<i4"))
+    alphabet = SparkSession.active().createDataFrame(pa.table({"chars": [all_but_surrogates]}))
+    kept = [F.regexp_replace("chars", f"[^{kind}]++", "") for kind in (r"\p{L}\p{N}_", _UNSPACED)]
+    letters, unspaced = map(_code_points, alphabet.select(*kept).first())
+    table = np.full(max(letters[-1], unspaced[-1]) + 2, _GAP, np.uint8)
+    table[letters] = _WORD_PART
+    table[unspaced] = _WHOLE_WORD
+    return table
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<i4")
+
+
+def _spelled(points: np.ndarray) -> str:
+    return points.tobytes().decode("utf-32-le")
 
 
 def is_hashtag(token: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from chirptally.learning.scoring import likeliest_class
 from chirptally.plans.staging import cached, stage, staging_scope
 from chirptally.sources.folders import OwnFolder
 from chirptally.sources.stored import StoredTable
@@ -45,37 +46,40 @@ class WordClassifier:
         """Learn from rows ``(id, words, label)`` and return each with ``split`` and ``predicted``.
 
         A null label marks a row to be predicted only. Without training rows nothing is saved and
-        all predictions are null.
+        all predictions are null. Only labelled rows are stored; the result reads ``examples`` anew.
         """
         split = f"""CASE
             WHEN label IS NULL THEN 'unlabelled' WHEN id % {TEST_EVERY} = 0 THEN 'test' ELSE 'train'
         END AS split"""
+        rows = examples.selectExpr("id", split, "label", "words")
         staged = stage(
-            examples.selectExpr("id", split, "label", "words"),
+            rows.where("label IS NOT NULL"),
             labels=F.expr("sort_array(collect_set(IF(split = 'train', label, NULL)))"),
             train_rows=F.expr("count_if(split = 'train')"),
         )
         labels = list(staged.metrics["labels"])
         if not labels:
-            return staged.frame.selectExpr("id", "split", "label", "string(NULL) AS predicted")
+            return rows.selectExpr("id", "split", "label", "string(NULL) AS predicted")
 
         # Copies count once, or a pasted text would crowd out all other words of its label.
         distinct = staged.frame.where("split = 'train'").select("words", "label").distinct()
         training = _with_terms(distinct).select("terms", _position_in(labels).alias("class"))
         with staging_scope():
-            model = _fit(stage(training).frame, len(labels))
+            model = _fit(training, len(labels))
         saved = OwnFolder(self._spark, self._folder, "model")
         model.save(saved.path)
-        tested = _predict(model, labels, staged.frame.where("split = 'test'"))
+        predicted = _prediction(self._spark, model, labels)
+        tested = staged.frame.where("split = 'test'").select("label", predicted)
         self._write_report(saved.name, labels, staged.metrics["train_rows"], tested)
-        return _predict(model, labels, staged.frame).drop("words")
+        return rows.select("id", "split", "label", predicted)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows with ``words``, batch or stream, using the saved model."""
         newest = self.newest_report()
         if newest is None:
             raise ValueError(f"no model has been trained in {self._folder}")
-        return _predict(PipelineModel.load(f"{self._folder}/{newest.model}"), newest.labels, rows)
+        model = PipelineModel.load(f"{self._folder}/{newest.model}")
+        return rows.select("*", _prediction(self._spark, model, newest.labels))
 
     def newest_report(self) -> Row | None:
         """The last row of ``report``, or ``None`` before the first training."""
@@ -107,7 +111,7 @@ def _fit(training: DataFrame, classes: int) -> PipelineModel:
     vocabulary for every row; this way a row costs only as much as its own words.
     """
     hashing = HashingTF(inputCol="terms", outputCol="hashed", binary=True, numFeatures=_FEATURES)
-    examples = hashing.transform(training).selectExpr("hashed AS features", "class")
+    examples = stage(hashing.transform(training).selectExpr("hashed AS features", "class")).frame
     with cached(examples.select(Summarizer.max(F.col("features")).alias("features"))) as used:
         mask = ElementwiseProduct(
             scalingVec=used.first().features, inputCol="hashed", outputCol="features"
@@ -128,6 +132,5 @@ def _position_in(labels: list[str]) -> Column:
     return F.array_position(F.lit(labels), F.col("label")) - 1
 
 
-def _predict(model: PipelineModel, labels: list[str], rows: DataFrame) -> DataFrame:
-    predicted = F.get(F.lit(labels), F.expr("int(prediction)"))
-    return model.transform(_with_terms(rows)).select(*rows.columns, predicted.alias("predicted"))
+def _prediction(spark: SparkSession, model: PipelineModel, labels: list[str]) -> Column:
+    return F.get(F.lit(labels), likeliest_class(spark, model, "words")).alias("predicted")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirptally.functions.text import is_retweet, match_form, word_form, words_in_any_script
+from chirptally.functions.text import is_retweet, match_form, words_in_any_script
 from chirptally.operators.dictionary import EntityDictionary
 from chirptally.plans.ranking import strict_leaders
 from chirptally.plans.staging import stage
@@ -14,7 +14,7 @@ def tone_examples(tweets: DataFrame, ratings: DataFrame) -> DataFrame:
     votes = ratings.where("tone IS NOT NULL").distinct().groupBy("tweet_id", "tone").count()
     labels = strict_leaders(votes, ["tweet_id"], "tone", "count").toDF("id", "label", "votes")
     labelled = _one_text_per_id(tweets).join(labels, "id", "left")
-    return labelled.select("id", words_in_any_script(word_form("text")).alias("words"), "label")
+    return _as_examples(labelled)
 
 
 def implicit_entity_examples(tweets: DataFrame, dictionary: EntityDictionary) -> DataFrame:
@@ -40,7 +40,13 @@ def implicit_entity_examples(tweets: DataFrame, dictionary: EntityDictionary) ->
         ), ' ')"""
     )
     unambiguous = forms.join(named, "id", "left").where("entities IS NULL OR entities = 1")
-    return unambiguous.select("id", words_in_any_script(other_tokens).alias("words"), "label")
+    return _as_examples(unambiguous.withColumn("text", other_tokens))
+
+
+def _as_examples(labelled: DataFrame) -> DataFrame:
+    """Training reads its examples twice. Texts cost far less to store than lists of words."""
+    texts = stage(labelled.select("id", "text", "label")).frame
+    return texts.select("id", words_in_any_script("text").alias("words"), "label")
 
 
 def _one_text_per_id(tweets: DataFrame) -> DataFrame:
